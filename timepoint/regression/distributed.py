@@ -1,0 +1,118 @@
+"""Normal equations of any size, solved by joins and aggregations.
+
+Only a few numbers per setting leave the cluster in an iteration. The matrix rows of common levels
+and numeric values are long; adaptive execution splits their join partitions.
+"""
+
+from itertools import cycle
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from timepoint.functions.arrays import dot
+from timepoint.functions.common import constant_array
+from timepoint.functions.weighted import RECORDS
+from timepoint.regression.equations import EncodedRows, Solution, conjugate_gradients
+from timepoint.regression.features import FeatureSpec, input_of, term_prefix
+from timepoint.regression.levels import LevelTable
+from timepoint.workspace import materialize, scratch_folder, small_table, store
+
+
+def _per_setting_and_slot(values: np.ndarray, element_type: str) -> Column:
+    table = constant_array(values.tolist(), f"array<array<{element_type}>>")
+    return table[F.col("setting")][input_of("term")]
+
+
+class _Iterate:
+    """One row per setting and free term. Each iteration is stored, over the one before the last."""
+
+    def __init__(self, matrix: DataFrame, start: DataFrame, settings: int):
+        self._matrix, self._settings = matrix, settings
+        self._folders = cycle([scratch_folder(matrix.sparkSession, "iterate") for _ in range(2)])
+        self.state = start
+
+    def measure(self) -> np.ndarray:
+        r, p, q, d = map(F.col, "rpqd")
+        products = self._matrix.join(self.state.select("setting", F.col("term").alias("other"), p), "other")
+        products = products.groupBy("setting", "term").agg(F.sum(F.col("value") * p).alias("q"))
+        state = self.state.drop("q").join(products, ["setting", "term"])
+        self.state = store(state.withColumn("q", q + F.col("penalty") * p), next(self._folders))
+        totals = self.state.groupBy("setting").agg(*map(F.sum, (r * r / d, p * q, q * r / d, q * q / d)))
+        sums = np.zeros((4, self._settings))
+        for setting, *values in totals.collect():
+            sums[:, setting] = values
+        return sums
+
+    def advance(self, step: np.ndarray, momentum: np.ndarray) -> None:
+        x, r, p, q, d = map(F.col, "xrpqd")
+        step, momentum = (constant_array(v.tolist(), "array<double>")[F.col("setting")] for v in (step, momentum))
+        moved = self.state.withColumns({"x": x + step * p, "r": r - step * q})
+        self.state = moved.withColumn("p", r / d + momentum * p)
+
+
+class DistributedEquations:
+    """:class:`~timepoint.regression.equations.Equations` over stored level sums."""
+
+    def __init__(self, level_sums: DataFrame, spec: FeatureSpec):
+        self._spark = level_sums.sparkSession
+        self._level_sums = level_sums
+        self._spec = spec
+        self._numeric_terms = [term_prefix(slot) for slot in range(len(spec.onehot), len(spec.inputs) + 2)]
+
+    def _matrix(self, rows: EncodedRows) -> DataFrame:
+        """The entries ``term``, ``other``, ``value`` on both sides of the diagonal."""
+        terms = self._numeric_terms
+        chosen = self._level_sums.where(F.col("fold").isin(*rows.folds))
+        encoding = constant_array(rows.level_encoding.T.tolist(), "array<array<double>>")
+        encoded = F.map_from_arrays(F.lit(terms), F.transform(encoding, lambda weights: dot(weights, "sums")))
+        upper = chosen.select("term", "other", F.col(RECORDS).alias("value")).union(
+            chosen.where(F.isnotnull("sums")).select("term", F.explode(encoded))
+        )
+        lower = upper.where(F.col("term") != F.col("other")).select("other", "term", "value")
+        numeric = [(terms[i], terms[j], value) for (i, j), value in np.ndenumerate(rows.numeric_products)]
+        entries = upper.union(lower).union(small_table(self._spark, numeric, "a string, b string, value double"))
+        return entries.groupBy("term", "other").agg(F.sum("value").alias("value"))
+
+    def solve(self, rows: EncodedRows, active: np.ndarray, penalties: np.ndarray) -> Solution:
+        """Solve all settings side by side, so that they share each pass over the matrix."""
+        matrix = materialize(self._matrix(rows))
+        term, other, value = F.col("term"), F.col("other"), F.col("value")
+        is_level = ~term.isin(self._numeric_terms)
+        first_levels = matrix.where(is_level).groupBy(input_of(term)).agg(F.min(term)).collect()
+        features = matrix.where(~term.isin([first for _, first in first_levels])).groupBy(term).agg(
+            F.sum(F.when(other == term, value)).alias("d"),
+            F.sum(F.when(other == self._numeric_terms[-1], value)).alias("r"),
+        )
+        start = (
+            features.withColumn("setting", F.explode(F.lit(list(range(len(active))))))
+            .withColumn("penalty", _per_setting_and_slot(penalties, "double"))
+            .withColumn("d", F.col("d") + F.col("penalty"))
+            .where(_per_setting_and_slot(active, "boolean") & (F.col("d") > 0))
+            .withColumns({"x": F.lit(0.0), "p": F.col("r") / F.col("d")})
+        )
+        iterate = _Iterate(matrix, start, len(active))
+        conjugate_gradients(iterate)
+        solved = iterate.state.select("setting", term, F.col("x").alias("coefficient"))
+        numeric = np.zeros((len(active), len(self._numeric_terms)))
+        for setting, numeric_term, coefficient in solved.where(~is_level).collect():
+            numeric[setting, self._numeric_terms.index(numeric_term)] = coefficient
+        return Solution(solved.where(is_level), numeric)
+
+    def contribution_products(self, rows: EncodedRows, solution: Solution) -> np.ndarray:
+        """Sum the matrix by pairs of slots, weighting each entry by its two coefficients."""
+        numeric = [(s, self._numeric_terms[i], f) for (s, i), f in np.ndenumerate(solution.numeric_factors())]
+        factors = solution.levels.union(small_table(self._spark, numeric, "s int, term string, factor double"))
+        weighted = F.sum(F.col("value") * F.col("coefficient")).alias("value")
+        halves = self._matrix(rows).join(factors.withColumnRenamed("term", "other"), "other")
+        halves = halves.groupBy("setting", "term", input_of("other").alias("slot")).agg(weighted)
+        totals = halves.join(factors, ["setting", "term"]).groupBy("setting", input_of("term"), "slot").agg(weighted)
+        slots = len(self._spec.inputs) + 2
+        products = np.zeros((len(solution.numeric), slots, slots))
+        for setting, i, j, value in totals.collect():
+            products[setting, i, j] = value
+        return products
+
+    def level_coefficients(self, solution: Solution, setting: int) -> LevelTable:
+        """Select one setting's fitted levels."""
+        return LevelTable.measured(solution.levels.where(F.col("setting") == setting).drop("setting"), self._spec)

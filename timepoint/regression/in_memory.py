@@ -1,0 +1,132 @@
+"""Normal equations that measured small enough to be solved in memory."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from timepoint.functions.weighted import RECORDS
+from timepoint.regression.equations import EncodedRows, Solution, conjugate_gradients
+from timepoint.regression.features import INPUT_DIGITS, FeatureSpec
+from timepoint.regression.levels import ROW_OVERHEAD_BYTES, LevelTable
+
+
+@dataclass(frozen=True)
+class _Matrix:
+    """Sparse between levels, dense between levels and numeric values. Levels come first."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+    mixed: np.ndarray
+    numeric: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        levels, numeric = np.split(vector, [len(self.mixed)])
+        sparse = np.bincount(self.rows, self.counts * levels[self.columns], len(levels))
+        return np.concatenate([sparse + self.mixed @ numeric, levels @ self.mixed + self.numeric @ numeric])
+
+    def diagonal(self) -> np.ndarray:
+        return np.concatenate([self.mixed[:, -2], np.diag(self.numeric)])
+
+    def label_products(self) -> np.ndarray:
+        return np.concatenate([self.mixed[:, -1], self.numeric[:, -1]])
+
+
+class _Iterate:
+    def __init__(self, matrix: _Matrix, free: np.ndarray, penalty: np.ndarray):
+        diagonal = matrix.diagonal() + penalty
+        self._matrix, self._penalty = matrix, penalty
+        self._inverse = np.divide(1, diagonal, out=np.zeros(len(free)), where=free & (diagonal > 0))
+        self._r = matrix.label_products()
+        self._p = self._r * self._inverse
+        self._q = np.zeros(len(free))
+        self.x = np.zeros(len(free))
+
+    def measure(self) -> np.ndarray:
+        r, p = self._r, self._p
+        q = self._q = self._matrix.times(p) + self._penalty * p
+        z = r * self._inverse
+        return np.array([(r * z).sum(), (p * q).sum(), (q * z).sum(), (q * q * self._inverse).sum()])
+
+    def advance(self, step: np.ndarray, momentum: np.ndarray) -> None:
+        self.x += step * self._p
+        self._r -= step * self._q
+        self._p = self._r * self._inverse + momentum * self._p
+
+
+class InMemoryEquations:
+    """:class:`~timepoint.regression.equations.Equations` over collected level sums."""
+
+    def __init__(self, level_sums: DataFrame, spec: FeatureSpec):
+        table = level_sums.toArrow()
+        self._spark = level_sums.sparkSession
+        self._onehot_count = len(spec.onehot)
+        self._terms = pc.unique(table["term"]).sort()
+        level_slots = pc.utf8_slice_codeunits(self._terms, 0, INPUT_DIGITS).cast(pa.int64()).to_numpy()
+        self._slots = np.concatenate([level_slots, np.arange(len(spec.onehot), len(spec.inputs) + 2)])
+
+        term, other = (pc.index_in(table[name], self._terms).to_numpy() for name in ("term", "other"))
+        self._folds, self._records = table["fold"].to_numpy(), table[RECORDS].to_numpy()
+        pairs, self._pair_of_row = np.unique(term.astype(np.int64) << 32 | other, return_inverse=True)
+        self._pairs = np.divmod(pairs, 1 << 32)
+        self._is_level = term == other
+        self._level_of_sums = term[self._is_level]
+        self._sums = pc.list_flatten(table["sums"]).to_numpy()
+
+    def _matrix(self, rows: EncodedRows) -> _Matrix:
+        chosen = np.isin(self._folds, list(rows.folds))
+        counts = np.bincount(self._pair_of_row, self._records * chosen)
+        sums = self._sums.reshape(-1, len(rows.level_encoding)) * chosen[self._is_level, None]
+        mixed = np.zeros((len(self._terms), len(rows.numeric_products)))
+        np.add.at(mixed, self._level_of_sums, sums @ rows.level_encoding)
+        left, right = self._pairs
+        mirrored = left != right
+        return _Matrix(
+            rows=np.concatenate([left, right[mirrored]]),
+            columns=np.concatenate([right, left[mirrored]]),
+            counts=np.concatenate([counts, counts[mirrored]]),
+            mixed=mixed,
+            numeric=rows.numeric_products,
+        )
+
+    def solve(self, rows: EncodedRows, active: np.ndarray, penalties: np.ndarray) -> Solution:
+        """Solve the settings one by one, so that the well-conditioned ones stop early."""
+        matrix, level_count = self._matrix(rows), len(self._terms)
+        present = np.flatnonzero(matrix.diagonal()[:level_count])
+        is_feature = np.arange(len(self._slots)) >= level_count
+        is_feature[np.delete(present, np.unique(self._slots[present], return_index=True)[1])] = True
+        levels, numeric = [], []
+        for setting_active, penalty in zip(active, penalties):
+            free = is_feature & setting_active[self._slots]
+            iterate = _Iterate(matrix, free, penalty[self._slots])
+            conjugate_gradients(iterate)
+            levels.append(np.ma.array(iterate.x, mask=~free)[:level_count])
+            numeric.append(iterate.x[level_count:])
+        return Solution(levels, np.array(numeric))
+
+    def contribution_products(self, rows: EncodedRows, solution: Solution) -> np.ndarray:
+        """Sum the matrix by pairs of slots, weighting each entry by its two coefficients."""
+        matrix, onehot = self._matrix(rows), self._onehot_count
+        slots = self._slots[: len(self._terms)]
+        slot_pairs = slots[matrix.rows] * onehot + slots[matrix.columns]
+        results = []
+        for levels, numeric in zip(solution.levels, solution.numeric_factors()):
+            levels = levels.filled(0)
+            weights = matrix.counts * levels[matrix.rows] * levels[matrix.columns]
+            sparse = np.bincount(slot_pairs, weights, onehot**2).reshape(onehot, onehot)
+            mixed = (np.equal.outer(np.arange(onehot), slots) * levels) @ matrix.mixed * numeric
+            results.append(np.block([[sparse, mixed], [mixed.T, matrix.numeric * np.outer(numeric, numeric)]]))
+        return np.array(results)
+
+    def level_coefficients(self, solution: Solution, setting: int) -> LevelTable:
+        """Hand one setting's fitted levels back to Spark."""
+        levels = solution.levels[setting]
+        fitted = np.flatnonzero(~np.ma.getmaskarray(levels))
+        terms = self._terms.take(fitted)
+        row_bytes = pc.binary_length(terms).to_numpy() + ROW_OVERHEAD_BYTES
+        sizes = np.bincount(self._slots[fitted], row_bytes, self._onehot_count).astype(int)
+        table = pa.table({"term": terms, "coefficient": levels.compressed()})
+        return LevelTable(self._spark.createDataFrame(table), sizes.tolist())
