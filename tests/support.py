@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import math
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -31,6 +32,25 @@ def write_table(folder: Path, name: str, rows: Sequence[Mapping[str, Any]]) -> s
     return str(folder / f"{name}.parquet")
 
 
+def read_text_folder(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text(encoding="utf-8").splitlines()]
+
+
+def read_csv_folder(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder's CSV files, read by Python's own reader."""
+    rows = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under the folder was last written, to show that it was left alone."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:

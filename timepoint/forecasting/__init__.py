@@ -1,8 +1 @@
 """Quantile forecasts of lateness series: the models, their training and their scores."""
-
-from pyspark import cloudpickle
-
-import timepoint
-
-# Task code travels with the job, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(timepoint)

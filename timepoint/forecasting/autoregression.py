@@ -1,8 +1,12 @@
 """One linear autoregression shared by all series."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +14,19 @@ from timepoint.forecasting.forecaster import with_steps
 from timepoint.functions.arrays import dot, tail
 from timepoint.functions.common import constant_array
 from timepoint.operators import moments
-from timepoint.operators.windows import HORIZON, slot_at, training_windows
+from timepoint.operators.batches import sum_over_batches
+from timepoint.operators.windows import HORIZON, slot_at
+
+_WINDOWS_AT_ONCE = 1 << 14
+
+
+def _window_products(batch: pa.RecordBatch, length: int) -> np.ndarray:
+    """Summed products over every run of ``length`` values that lies within one series."""
+    owner = pc.list_parent_indices(batch["target"]).to_numpy()
+    windows = sliding_window_view(pc.list_flatten(batch["target"]).to_numpy(), length)
+    starts = np.flatnonzero(owner[: len(windows)] == owner[length - 1 :])
+    chunks = np.split(starts, range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE))
+    return sum(moments.row_products(windows[chunk]) for chunk in chunks)
 
 
 @dataclass(frozen=True)
@@ -23,10 +39,8 @@ class Autoregression:
     @classmethod
     def fit(cls, series: DataFrame, lags: int = 12, alpha: float = 0.001) -> "Autoregression | None":
         """The exact ridge optimum over every value with ``lags`` before it; none if there is no such value."""
-        names = [f"value_{i}" for i in range(lags + 1)]
-        windows = training_windows(series, context=lags, horizon=1, min_past=lags)
-        examples = windows.select(*(F.col("past")[i] for i in range(lags)), F.col("future")[0]).toDF(*names)
-        products = moments.product_matrix(examples.agg(moments.product_sums(names)).first()[0], len(names))
+        long_enough = series.where(F.size("target") > lags).select("target")
+        products = sum_over_batches(long_enough, partial(_window_products, length=lags + 1), (lags + 2, lags + 2))
         if products[0, 0] == 0:
             return None
         means, covariance = products[0, 1:] / products[0, 0], moments.covariance_matrix(products)

@@ -6,11 +6,11 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.arrays import array_mean, sorted_quantile
+from timepoint.operators.batches import padded_matrix
 from timepoint.operators.columns import drop_incomplete
 from timepoint.operators.ranking import top_k
 from timepoint.operators.scaling import fit_scale
@@ -48,15 +48,6 @@ def summarize_values(df: DataFrame, column: str, levels: Sequence[float] = LEVEL
     return ascending.withColumns({"mean": array_mean(column), **quantiles}).drop(column)
 
 
-def padded_matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Lists as the rows of a matrix, aligned at their ends and padded on the left with NaN."""
-    lengths = pc.list_value_length(lists).to_numpy()
-    width = lengths.max(initial=0) if width is None else width
-    matrix = np.full((len(lengths), width), np.nan)
-    matrix[np.arange(width) >= (width - lengths)[:, None]] = pc.list_flatten(lists).to_numpy()
-    return matrix
-
-
 @dataclass(frozen=True)
 class ContextQuantiles:
     """The untrained forecaster: every step is expected to look like the context."""

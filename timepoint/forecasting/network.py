@@ -1,43 +1,18 @@
-"""A small quantile network that can be pretrained on some series and fine-tuned on others.
+"""A small quantile network that can be pretrained on some series and fine-tuned on others."""
 
-Training is data-parallel with periodic averaging (McMahan et al., 2017): windows are dealt into
-shards of bounded size, every shard takes the same number of AdamW steps from the shared weights,
-and the results are averaged into the next checkpoint.
-"""
-
-import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from timepoint.forecasting.forecaster import LEVELS, BatchForecaster, padded_matrix
-from timepoint.forecasting.progress import VECTOR_ENTRIES, TrainingRun, sum_vectors, vector_entries
-from timepoint.functions.arrays import tail
+from timepoint.forecasting.forecaster import LEVELS, BatchForecaster
 from timepoint.functions.draws import SEED
 from timepoint.operators.windows import HORIZON, TRAINING_CONTEXT
 from timepoint.sources.folders import Folder
 
 MODEL_FILE = "network.json"
 
-# AdamW: decay of the two moving averages, guard against division by zero, and weight decay.
-_FIRST_DECAY, _SECOND_DECAY, _EPSILON, _WEIGHT_DECAY = 0.9, 0.999, 1e-8, 0.01
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """How long and how fast to train. The defaults suit fine-tuning; the rate falls linearly to 0."""
-
-    steps: int = 10_000
-    checkpoint_every: int = 1_000
-    batch_size: int = 32
-    learning_rate: float = 5e-5
-    seed: int = SEED
-
 
 @dataclass(frozen=True)
 class QuantileNetwork:
@@ -63,82 +38,37 @@ class QuantileNetwork:
         second = np.zeros((hidden + 1) * horizon * len(levels))
         return cls(context, horizon, tuple(levels), hidden, np.concatenate([first, second]))
 
-    def _layers(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _layers(self) -> tuple[np.ndarray, np.ndarray]:
         """The two weight matrices, each with its biases as last row."""
         cut = (self.context + 1) * self.hidden
-        return parameters[:cut].reshape(-1, self.hidden), parameters[cut:].reshape(self.hidden + 1, -1)
+        return self.parameters[:cut].reshape(-1, self.hidden), self.parameters[cut:].reshape(self.hidden + 1, -1)
 
-    def _rescaled(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs relative to each latest value and spread, short ones padded with their mean."""
+    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, second = self._layers()
+        hidden = np.maximum(inputs @ first[:-1] + first[-1], 0)
+        return hidden, (hidden @ second[:-1] + second[-1]).reshape(len(inputs), self.horizon, -1)
+
+    def rescale(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The inputs, and the latest value and spread they are relative to. Padding becomes the mean."""
         recent = contexts[:, -self.context :]
         recent = np.pad(recent, ((0, 0), (self.context - recent.shape[1], 0)), constant_values=np.nan)
         latest, mean = recent[:, -1:], np.nanmean(recent, axis=1, keepdims=True)
         spread = 1 + np.nanstd(recent, axis=1, keepdims=True)
         return (np.where(np.isnan(recent), mean, recent) - latest) / spread, latest, spread
 
-    def _forward(self, parameters: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first, second = self._layers(parameters)
-        hidden = np.maximum(inputs @ first[:-1] + first[-1], 0)
-        return hidden, (hidden @ second[:-1] + second[-1]).reshape(len(inputs), self.horizon, -1)
-
-    def _gradient(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Gradient of a batch's mean pinball loss."""
-        hidden, outputs = self._forward(parameters, inputs)
-        at_output = ((outputs > targets[:, :, None]) - np.array(self.levels)).reshape(len(inputs), -1) / outputs.size
-        at_hidden = at_output @ self._layers(parameters)[1][:-1].T * (hidden > 0)
+    def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Gradient of a rescaled batch's mean pinball loss with respect to the parameters."""
+        hidden, outputs = self._forward(inputs)
+        slopes = (outputs > targets[:, :, None]) - np.array(self.levels)
+        at_output = slopes.reshape(len(inputs), -1) / outputs.size
+        at_hidden = at_output @ self._layers()[1][:-1].T * (hidden > 0)
         parts = (inputs.T @ at_hidden, at_hidden.sum(axis=0), hidden.T @ at_output, at_output.sum(axis=0))
         return np.concatenate([part.ravel() for part in parts])
 
-    def _train_shard(self, shard: pa.Table, state: np.ndarray, steps: range, schedule: Schedule) -> np.ndarray:
-        """Take the steps on one shard. ``state`` stacks the parameters and AdamW's two averages."""
-        shard = shard.sort_by("draw")
-        inputs, latest, spread = self._rescaled(padded_matrix(shard["past"]))
-        targets = (padded_matrix(shard["future"]) - latest) / spread
-        order = np.random.default_rng([schedule.seed, steps.start]).permutation(len(inputs))
-        parameters, first, second = state.copy()
-        for step, batch in zip(steps, np.resize(order, (len(steps), schedule.batch_size))):
-            gradient = self._gradient(parameters, inputs[batch], targets[batch])
-            first += (1 - _FIRST_DECAY) * (gradient - first)
-            second += (1 - _SECOND_DECAY) * (gradient**2 - second)
-            size = np.sqrt(second / (1 - _SECOND_DECAY ** (step + 1))) + _EPSILON
-            move = first / (1 - _FIRST_DECAY ** (step + 1)) / size + _WEIGHT_DECAY * parameters
-            parameters -= schedule.learning_rate * (1 - step / schedule.steps) * move
-        return np.array([parameters, first, second])
-
-    def train(self, windows: DataFrame, output: str, schedule: Schedule = Schedule()) -> "QuantileNetwork":
-        """Continue training on ``past`` and ``future`` windows, with checkpoints in ``output``.
-
-        There are as many shards as it takes to see every window between two checkpoints.
-        """
-        examples = windows.select(
-            F.xxhash64("item_id", "cut").alias("draw"), tail("past", self.context).alias("past"), "future"
-        )
-        start = np.array([self.parameters, *np.zeros((2, self.parameters.size))])
-        run = TrainingRun(examples, output, [asdict(schedule), self.levels], start)
-        count = max(math.ceil(run.examples / (schedule.checkpoint_every * schedule.batch_size)), 1)
-        shards = examples.withColumn("shard", F.pmod("draw", F.lit(count))).repartition(count, "shard")
-
-        def advance(state: np.ndarray, done: int, mark: int) -> np.ndarray:
-            def on_shard(shard: pa.Table) -> pa.Table:
-                trained = self._train_shard(shard, state, range(done, mark), schedule)
-                return pa.table(vector_entries(len(shard) * trained))
-
-            entries = shards.groupBy("shard").applyInArrow(on_shard, VECTOR_ENTRIES)
-            averaged = sum_vectors(entries, state.size).reshape(state.shape) / run.examples
-            # Single precision hides the order in which shards were added up, so that reruns agree.
-            return averaged.astype(np.float32).astype(float)
-
-        marks = [*range(schedule.checkpoint_every, schedule.steps, schedule.checkpoint_every), schedule.steps]
-        shards.persist(StorageLevel.DISK_ONLY)
-        try:
-            return replace(self, parameters=run.complete(marks, advance)[0])
-        finally:
-            shards.unpersist()
-
     def predict(self, contexts: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
         """Sorted quantiles, and their average as the mean, for a batch of padded contexts."""
-        inputs, latest, spread = self._rescaled(contexts)
-        outputs = np.sort(self._forward(self.parameters, inputs)[1][:, :horizon])
+        inputs, latest, spread = self.rescale(contexts)
+        outputs = np.sort(self._forward(inputs)[1][:, :horizon])
         quantiles = latest[:, :, None] + spread[:, :, None] * outputs
         return quantiles, quantiles.mean(axis=2)
 

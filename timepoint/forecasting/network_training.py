@@ -1,0 +1,87 @@
+"""Data-parallel training of the quantile network, by periodic averaging (McMahan et al., 2017).
+
+Windows are dealt into shards of bounded size. Each shard takes the same number of AdamW steps from
+the shared weights, and the results are averaged into the next checkpoint.
+"""
+
+import math
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from timepoint.forecasting.network import QuantileNetwork
+from timepoint.forecasting.progress import TrainingRun
+from timepoint.functions.draws import SEED
+from timepoint.operators.batches import padded_matrix, sum_over_groups
+from timepoint.workspace import materialize
+
+# Shards are dealt by hash, so they are filled a little short of what their steps can see.
+_SHARD_FILL = 0.95
+# AdamW: decay of the two moving averages, guard against division by zero, and weight decay.
+_FIRST_DECAY, _SECOND_DECAY, _EPSILON, _WEIGHT_DECAY = 0.9, 0.999, 1e-8, 0.01
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast to train. The defaults suit fine-tuning; the rate falls linearly to 0."""
+
+    steps: int = 10_000
+    checkpoint_every: int = 1_000
+    batch_size: int = 32
+    learning_rate: float = 5e-5
+    seed: int = SEED
+
+    @property
+    def checkpoints(self) -> list[int]:
+        """The steps after which shards are averaged and progress is saved."""
+        return [*range(self.checkpoint_every, self.steps, self.checkpoint_every), self.steps]
+
+
+def _take_steps(
+    network: QuantileNetwork, shard: pa.Table, state: np.ndarray, steps: range, schedule: Schedule
+) -> np.ndarray:
+    """Train on one shard. ``state`` stacks the parameters and AdamW's two moving averages."""
+    shard = shard.sort_by("draw")
+    inputs, latest, spread = network.rescale(padded_matrix(shard["past"]))
+    targets = (padded_matrix(shard["future"]) - latest) / spread
+    order = np.random.default_rng([schedule.seed, steps.start]).permutation(len(inputs))
+    parameters, first, second = state.copy()
+    network = replace(network, parameters=parameters)
+    for step, batch in zip(steps, np.resize(order, (len(steps), schedule.batch_size))):
+        gradient = network.gradient(inputs[batch], targets[batch])
+        first += (1 - _FIRST_DECAY) * (gradient - first)
+        second += (1 - _SECOND_DECAY) * (gradient**2 - second)
+        size = np.sqrt(second / (1 - _SECOND_DECAY ** (step + 1))) + _EPSILON
+        move = first / (1 - _FIRST_DECAY ** (step + 1)) / size + _WEIGHT_DECAY * parameters
+        parameters -= schedule.learning_rate * (1 - step / schedule.steps) * move
+    return np.array([parameters, first, second])
+
+
+def fit_network(network: QuantileNetwork, windows: DataFrame, output: str, schedule: Schedule) -> QuantileNetwork:
+    """Continue training on ``past`` and ``future`` windows, with checkpoints in ``output``.
+
+    There are as many shards as it takes to see every window. They take turns, a part of them for
+    each checkpoint, so a large input is read once and not once per checkpoint.
+    """
+    examples = windows.select(F.xxhash64("item_id", "cut").alias("draw"), "past", "future")
+    start = np.array([network.parameters, *np.zeros((2, network.parameters.size))])
+    run = TrainingRun(examples, output, [asdict(schedule), network.levels], start)
+    marks = schedule.checkpoints
+    shards = max(math.ceil(run.examples / (_SHARD_FILL * marks[0] * schedule.batch_size)), 1)
+    turns = min(shards, len(marks))
+    sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
+    dealt = materialize(sharded.withColumn("turn", F.col("shard") % turns), partition_by="turn")
+
+    def advance(state: np.ndarray, done: int, mark: int) -> np.ndarray:
+        def weighted_state(shard: pa.Table) -> np.ndarray:
+            return len(shard) * np.append(_take_steps(network, shard, state, range(done, mark), schedule), 1)
+
+        in_turn = dealt.where(F.col("turn") == marks.index(mark) % turns)
+        total, (seen,) = np.split(sum_over_groups(in_turn, "shard", weighted_state, (state.size + 1,)), [-1])
+        # Single precision hides the order in which shards were added up, so that reruns agree.
+        return (total / seen).astype(np.float32).astype(float).reshape(state.shape) if seen else state
+
+    return replace(network, parameters=run.complete(marks, advance)[0])

@@ -5,7 +5,7 @@ a few summaries of the context. Training follows Hunter and Lange (2000): each p
 solves a weighted least-squares problem that lies above the pinball loss.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.forecasting.forecaster import LEVELS, level_names, padded_matrix, with_steps
-from timepoint.forecasting.progress import VECTOR_ENTRIES, TrainingRun, sum_vectors, vector_entries
+from timepoint.forecasting.forecaster import LEVELS, level_names, with_steps
+from timepoint.forecasting.progress import TrainingRun
 from timepoint.forecasting.scoring import SLOTS_PER_DAY
 from timepoint.functions import arrays
 from timepoint.functions.common import constant_array
+from timepoint.operators.batches import padded_matrix, sum_over_batches
 from timepoint.sources.folders import Folder
 from timepoint.workspace import materialize
 
@@ -71,22 +72,16 @@ def _with_features(contexts: DataFrame, levels: Sequence[float]) -> DataFrame:
 
 def _weighted_sums(examples: DataFrame, weights: np.ndarray, levels: Sequence[float], smoothing: float) -> np.ndarray:
     """Per step and level, the normal equations of one pass, with their right side as last column."""
-    horizon, _, width = weights.shape
     tilt = 2 * np.array(levels) - 1
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((horizon, len(levels), width, width + 1))
-        for batch in batches:
-            x, changes = padded_matrix(batch["features"], width), padded_matrix(batch["changes"], horizon)
-            for step, level in np.ndindex(horizon, len(levels)):
-                y = changes[:, step]
-                closeness = 1 / (smoothing + np.abs(y - x @ weights[step, level]))
-                sums[step, level, :, :-1] += (x.T * closeness) @ x
-                sums[step, level, :, -1] += (closeness * y + tilt[level]) @ x
-        yield vector_entries(sums)
-
-    entries = examples.mapInArrow(accumulate, VECTOR_ENTRIES)
-    return sum_vectors(entries, weights.size * (width + 1)).reshape(*weights.shape, width + 1)
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        x, y = padded_matrix(batch["features"]), padded_matrix(batch["changes"]).T[:, None]
+        closeness = 1 / (smoothing + np.abs(y - weights @ x.T))
+        left = np.tensordot(closeness, x[:, :, None] * x[:, None, :], axes=1)
+        right = (closeness * y + tilt[:, None]) @ x
+        return np.concatenate([left, right[..., None]], axis=-1)
+
+    return sum_over_batches(examples, summarize, (*weights.shape, weights.shape[-1] + 1))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""What iterative training needs: adding up the tasks' results, and surviving a stop."""
+"""Checkpoints that let iterative training survive a stop."""
 
 import hashlib
 import json
@@ -6,27 +6,11 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.sources.folders import Folder
 
-VECTOR_ENTRIES = "index bigint, value double"
-
-
-def vector_entries(vector: np.ndarray) -> pa.RecordBatch:
-    """A task's result as :data:`VECTOR_ENTRIES` rows."""
-    return pa.record_batch({"index": np.arange(vector.size), "value": vector.ravel()})
-
-
-def sum_vectors(entries: DataFrame, size: int) -> np.ndarray:
-    """Add up the tasks' vectors on the cluster, so that one comes back however many tasks ran."""
-    totals = entries.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    vector = np.zeros(size)
-    vector[totals["index"].to_numpy()] = totals["value"].to_numpy()
-    return vector
-
 
 class TrainingRun:
     """Checkpoints of one training run in ``output``.

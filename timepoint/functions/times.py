@@ -140,8 +140,8 @@ def weekend_flag(day_index: ColumnOrName, days: Sequence[int] = (5, 6)) -> Colum
 
 def day_name(date: ColumnOrName) -> Column:
     """Full English name of the weekday."""
-    names = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-    return F.lit(list(names))[F.weekday(date)]
+    names = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    return F.get(F.lit(names), F.weekday(date))
 
 
 def cyclical_encode(value: ColumnOrName, period: float, pi: float = FEATURE_PI) -> tuple[Column, Column]:

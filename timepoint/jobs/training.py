@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.forecasting.forecaster import LEVELS, ContextQuantiles, Forecaster, level_names
-from timepoint.forecasting.network import QuantileNetwork, Schedule
+from timepoint.forecasting.network import QuantileNetwork
+from timepoint.forecasting.network_training import Schedule, fit_network
 from timepoint.forecasting.pooled import PASSES, PooledForecaster
 from timepoint.forecasting.scoring import backtest, compare_models
 from timepoint.operators import windows
@@ -61,12 +62,12 @@ def train_network(
 ) -> DataFrame:
     """Fine-tune a saved network, or train a new one, save it, and forecast the test series with it.
 
-    ``schedule`` overrides fields of :class:`~timepoint.forecasting.network.Schedule`.
+    ``schedule`` overrides fields of :class:`~timepoint.forecasting.network_training.Schedule`.
     """
     network = QuantileNetwork.untrained() if pretrained is None else QuantileNetwork.load(spark, pretrained)
     train, test = _train_and_test(spark, series, test_series)
     examples = windows.training_windows(train, network.context, network.horizon, min_past)
-    network.train(examples, output, Schedule(**(schedule or {}))).save(spark, output)
+    fit_network(network, examples, output, Schedule(**(schedule or {}))).save(spark, output)
     return _held_out_forecasts(test, QuantileNetwork.load(spark, output), network.context, network.horizon)
 
 

@@ -3,19 +3,26 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from timepoint.operators import moments
+from timepoint.operators.batches import sum_over_batches
 from timepoint.operators.columns import columns_of_type, drop_incomplete
 from timepoint.workspace import small_table
 
 
 def _correlations(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], float | None]:
-    rows = drop_incomplete(df.select(*columns))
-    centred = moments.about_origin(rows, columns, moments.pick_origin(rows, columns))
-    products = moments.product_matrix(centred.agg(moments.product_sums(columns)).first()[0], len(columns))
-    covariance = moments.covariance_matrix(products)
+    rows = drop_incomplete(df, columns).select([F.col(name).cast("double") for name in columns])
+    origin = moments.pick_origin(rows, columns)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        return moments.row_products(np.array([column.to_numpy() for column in batch.columns]).T - origin)
+
+    covariance = moments.covariance_matrix(sum_over_batches(rows, products, (len(columns) + 1,) * 2))
+    covariance = (covariance + covariance.T) / 2
     spread = np.sqrt(np.maximum(np.diag(covariance), 0))
     scale = np.outer(spread, spread)
     return {

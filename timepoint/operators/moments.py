@@ -36,6 +36,12 @@ def product_matrix(triangle: Sequence[float | None], columns: int) -> np.ndarray
     return upper + np.triu(upper, 1).T
 
 
+def row_products(rows: np.ndarray) -> np.ndarray:
+    """The :func:`product_matrix` of a batch of rows, for more columns than an aggregate handles well."""
+    with_ones = np.column_stack([np.ones(len(rows)), rows])
+    return with_ones.T @ with_ones
+
+
 def covariance_matrix(products: np.ndarray) -> np.ndarray:
     """Population covariances of the columns of a :func:`product_matrix`; zeros without rows."""
     count = max(products[0, 0], 1.0)

@@ -18,17 +18,16 @@ texts AS (
            unnest([{", ".join(_ONEHOT)}]) AS level
     FROM usable),
 numbers AS (
-    SELECT row_id, training, unnest(range(9)) AS place, unnest({_SCALED}) AS name,
-           unnest([{", ".join(_SCALED)}]) AS value
-    FROM usable),
+    SELECT row_id, training, unnest({_SCALED}) AS name, unnest([{", ".join(_SCALED)}]) AS value FROM usable),
 indicators AS (
     SELECT *, row_number() OVER (ORDER BY block, level NULLS LAST) - 1 AS position
     FROM (SELECT block, name, level, count(*) AS records FROM texts WHERE training GROUP BY block, name, level
           QUALIFY row_number() OVER (PARTITION BY block ORDER BY level NULLS LAST) > 1)),
 scalers AS (
-    SELECT name, (SELECT count(*) FROM indicators) + 1 + place AS position, count(*) AS records,
+    SELECT name, (SELECT count(*) FROM indicators) + 1 + place AS position, count(value) AS records,
            avg(value) AS centre, CASE WHEN min(value) = max(value) THEN 1 ELSE stddev_pop(value) END AS spread
-    FROM numbers WHERE training GROUP BY name, place)"""
+    FROM (SELECT unnest(range(9)) AS place, unnest({_SCALED}) AS name)
+    LEFT JOIN (SELECT * FROM numbers WHERE training) USING (name) GROUP BY name, place)"""
 
 ENCODED_FEATURES = f"""{_ENCODERS}
 SELECT position::INT AS position, 'onehot__' || name || '_' || coalesce(level, 'nan') AS feature, records,

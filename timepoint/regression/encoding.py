@@ -53,7 +53,8 @@ class FeatureEncoder:
 
     def features(self) -> DataFrame:
         """Every feature's position, name and training rows, and the scale of the standardised ones."""
-        scales = [(None, None), *self.numeric.scales]
+        unscaled = (None, None)
+        scales = [unscaled, *(scale if self.records else unscaled for scale in self.numeric.scales)]
         numeric = [
             (term, position, self.records, *scale)
             for position, (term, scale) in enumerate(zip(self.spec.numeric_terms, scales), self.indicators)

@@ -1,31 +1,17 @@
-"""Spark session defaults for the command line and for tests."""
+"""The Spark session of the command line and the tests. The library works in any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has not chosen a value. No result depends on them.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Cross-product aggregates have up to 190 sums; keep them in whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("timepoint").config(
-        map={
-            "spark.ui.enabled": "false",
-            # Recording the Python call site of every column makes wide plans slow to build.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
-    if master is not None:
-        builder = builder.master(master)
-    spark = builder.getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    builder = SparkSession.builder.appName("timepoint").config(map={**_DEFAULTS, **(settings or {})})
+    return (builder if master is None else builder.master(master)).getOrCreate()

@@ -38,21 +38,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for results that several later steps read."""
-    return store(df, scratch_folder(df.sparkSession, "stage"))
+    return store(df, scratch_folder(df.sparkSession, "stage"), partition_by)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A table of a few computed rows. Sent as Arrow, it has a known size and needs no Python tasks."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
