@@ -25,6 +25,8 @@ from timepoint.plans import (
 STATEMENTS = {
     preparation.ingest_stop_csv: preparation_sql.TYPED_DELIVERIES,
     preparation.prepare_stop_records: preparation_sql.PREPARED_RECORDS,
+    preparation.corrected_stop_records: preparation_sql.CORRECTED_RECORDS,
+    preparation.stop_record_summary: preparation_sql.RECORD_SUMMARY,
     preparation.build_feature_table: preparation_sql.FEATURE_TABLE_SUMMARY,
     preparation.reload_feature_period: preparation_sql.FEATURE_TABLE_BY_DATE,
     preparation.feature_csv_handoff: preparation_sql.REGRESSION_INPUTS,
@@ -53,9 +55,12 @@ STATEMENTS = {
     routes.peak_offpeak_by_route: routes_sql.PEAK_AGAINST_OFFPEAK,
     routes.variant_hour_interaction: routes_sql.VARIANT_HOUR_INTERACTION,
     routes.delay_growth_between_stops: routes_sql.DELAY_GROWTH,
+    routes.lateness_by_stop_sequence: routes_sql.PUNCTUALITY_BY_SEQUENCE,
+    routes.timetable_adjustments: routes_sql.BEST_TIMETABLE_SHIFTS,
     routes.route_load_factor: routes_sql.ROUTE_LOAD,
     routes.occupancy_lateness: routes_sql.LATENESS_BY_LOAD,
     routes.service_frequency: routes_sql.SERVICE_FREQUENCY,
+    routes.headway_regularity: routes_sql.HEADWAY_REGULARITY,
     routes.crowded_route_hours: routes_sql.CROWDED_HOURS,
     regression.fit_feature_encoders: regression_sql.ENCODED_FEATURES,
     regression.design_matrix: regression_sql.DESIGN_MATRIX,
@@ -67,6 +72,7 @@ STATEMENTS = {
     series.series_gap_report: series_sql.SERIES_GAPS,
     series.parse_series_text: series_sql.PARSED_SERIES,
     series.unpack_series: series_sql.UNPACKED_SERIES,
+    series.series_start_split: series_sql.START_SPLIT,
     series.first_series_contexts: series_sql.FIRST_CONTEXTS,
     series.training_windows: series_sql.TRAINING_WINDOWS,
     series.backtest_windows: series_sql.BACKTEST_WINDOWS,
@@ -79,6 +85,7 @@ STATEMENTS = {
     forecasts.forecast_mase_by_item: forecasts_sql.MASE_BY_ITEM,
     forecasts.forecast_loss_by_level: forecasts_sql.LOSS_BY_LEVEL,
     forecasts.forecast_error_by_step: forecasts_sql.ERROR_BY_STEP,
+    forecasts.fine_tuning_gain: forecasts_sql.FINE_TUNING_GAIN,
     streams.stream_feature_table: streams_sql.FEATURE_TABLE,
     streams.stream_bucket_counts: streams_sql.BUCKET_COUNTS,
     streams.stream_route_windows: streams_sql.ROUTE_SLOTS,

@@ -110,6 +110,24 @@ def compare_models(
     return scores.fillna(0, "n_items").drop("n_unscaled")
 
 
+def paired_gain(points: DataFrame, baseline: str, challenger: str) -> DataFrame:
+    """Per step, how much closer one model's median is than another's, on the items that both forecast.
+
+    ``t_statistic`` is the mean gain over its standard error; beyond about 2 it is hardly chance.
+    """
+
+    def error_of(model: str) -> Column:
+        return F.max(F.when(F.col("model") == model, F.abs(_median_error())))
+
+    pairs = points.groupBy("item_id", "step").agg((error_of(baseline) - error_of(challenger)).alias("gain"))
+    return pairs.where(F.isnotnull("gain")).groupBy("step").agg(
+        F.count("*").alias("n_items"),
+        F.avg("gain").alias("avg_gain"),
+        (F.count_if(F.col("gain") > _SLACK) / F.count("*")).alias("win_share"),
+        F.try_divide(F.avg("gain") * F.sqrt(F.count("*")), F.stddev_samp("gain")).alias("t_statistic"),
+    )
+
+
 def loss_by_level(points: DataFrame, levels: Sequence[float]) -> DataFrame:
     """Loss per model and level. For a calibrated model ``below_share`` is near the level."""
     per_level = []

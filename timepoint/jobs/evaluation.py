@@ -15,6 +15,6 @@ def evaluate(spark: SparkSession, name: str, series: str, paths: str, output: st
     """Score each model's sample paths on the data set ``name``, and write ``dataset, model, MASE, WQL``."""
     points = path_points(read_series_parquet(spark, series), read_as(spark, paths, "forecast_paths"), DECILES, horizon)
     scores = materialize(model_scores(points, DECILES))
-    metrics = scores.select(F.lit(name).alias("dataset"), "model", F.col("mase").alias("MASE"), F.col("wql").alias("WQL"))
+    metrics = scores.select(F.lit(name), "model", "mase", "wql").toDF("dataset", "model", "MASE", "WQL")
     write_csv(metrics, output)
     return scores

@@ -1,7 +1,5 @@
 """The exploration job: overview tables, and the numbers behind each chart."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from timepoint.operators import profiles
 from timepoint.operators.columns import drop_incomplete
 from timepoint.operators.correlation import correlation_matrix
 from timepoint.operators.distributions import histogram, kernel_density
-from timepoint.sources.csv_files import write_csv
+from timepoint.sources.csv_files import write_csv, write_csv_tables
 from timepoint.sources.feature_store import FileFormat, read_stop_calls
 from timepoint.workspace import materialize, run_together, small_table
 
@@ -24,8 +22,8 @@ def _write_overview(calls: DataFrame, output: str) -> DataFrame:
         for section in profiles.OVERVIEW_SECTIONS
     }
     pairs = groups.where(F.col("section") == "bus_type").withColumnRenamed("label", "bus_configuration")
-    tables["charts/bus_type_pivot"] = profiles.pivot_counts(pairs, "bus_configuration", "bucket", profiles.BUCKET_COLUMNS)
-    run_together(calls.sparkSession, *(partial(write_csv, rows, f"{output}/{name}") for name, rows in tables.items()))
+    pivot = profiles.pivot_counts(pairs, "bus_configuration", "bucket", profiles.BUCKET_COLUMNS)
+    write_csv_tables({**tables, "charts/bus_type_pivot": pivot}, output)
     return overview
 
 

@@ -1,7 +1,6 @@
 """Building the feature table, whole or one period at a time, and exporting samples of it."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +10,18 @@ from timepoint.functions.times import WeekStart
 from timepoint.operators.profiles import run_summary
 from timepoint.operators.records import prepare_records, select_features
 from timepoint.operators.sampling import SAMPLE_SIZES, sample_ladder
-from timepoint.sources.csv_files import publish_csv, write_csv
+from timepoint.sources.csv_files import publish_csv, write_csv_tables
 from timepoint.sources.deliveries import read_deliveries
 from timepoint.sources.feature_store import read_features, replace_period
 from timepoint.sources.tables import read_as
-from timepoint.workspace import materialize, run_together
+from timepoint.workspace import materialize
 
 
 def export_samples(ladder: DataFrame, sizes: Sequence[int], output: str) -> DataFrame:
     """Replace one CSV folder ``sample_SIZE`` per size of a sample ladder, which is drawn only once."""
     drawn = materialize(ladder)
-    samples = {size: drawn.where(F.col("sample_size") == size).drop("sample_size") for size in sizes}
-    run_together(drawn.sparkSession, *(partial(write_csv, rows, f"{output}/sample_{size}") for size, rows in samples.items()))
+    samples = {f"sample_{size}": drawn.where(F.col("sample_size") == size).drop("sample_size") for size in sizes}
+    write_csv_tables(samples, output)
     return drawn
 
 

@@ -21,10 +21,11 @@ def _totals(calls: DataFrame, *by: str) -> DataFrame:
     return calls.groupBy(*by).agg(F.count("*").alias(RECORDS), F.sum(LATENESS).alias("minutes"))
 
 
-def scorecard(calls: DataFrame, key: str) -> DataFrame:
-    """Mean, spread, quantiles and punctuality of every group, ranked from the latest down."""
+def punctuality_summary(calls: DataFrame, key: str) -> DataFrame:
+    """Mean, spread and exact quantiles of each group's lateness, and its early, on-time and late shares."""
     lateness = F.col(LATENESS)
-    groups = frequencies(drop_incomplete(calls, [LATENESS]), key, LATENESS).groupBy(key).agg(
+    counts = frequencies(drop_incomplete(calls, [LATENESS]), key, LATENESS)
+    return counts.groupBy(key).agg(
         weighted.count().alias(RECORDS),
         weighted.mean(lateness).alias("avg_lateness"),
         weighted.deviation(lateness).alias("sd_lateness"),
@@ -34,10 +35,34 @@ def scorecard(calls: DataFrame, key: str) -> DataFrame:
         weighted.share((lateness > EARLY_LIMIT) & (lateness <= ON_TIME_LIMIT)).alias("on_time_share"),
         weighted.share(lateness > ON_TIME_LIMIT).alias("late_share"),
     )
+
+
+def scorecard(calls: DataFrame, key: str) -> DataFrame:
+    """The :func:`punctuality_summary` with each group's ``position``, from the latest down."""
+    groups = punctuality_summary(calls, key)
     ranked = with_position(groups, [F.desc("avg_lateness"), F.asc_nulls_last(key)])
     return ranked.select(key, F.col("position").cast("int"), *groups.columns[1:])
 
 
+def best_timetable_shift(calls: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The whole minutes by which to move each group's times so that most of its calls are on time.
+
+    Each lateness value votes for the shifts that would make it on time. Ties go to the smallest
+    move, then to the earlier time.
+    """
+    counts = frequencies(drop_incomplete(calls, [LATENESS]), *by, LATENESS)
+    lateness, shift = F.col(LATENESS), F.col("shift")
+    helpful = F.sequence(F.ceil(lateness - ON_TIME_LIMIT), F.ceil(lateness - EARLY_LIMIT) - 1)
+    sized = counts.withColumn("calls", F.sum(RECORDS).over(Window.partitionBy(*by)))
+    votes = sized.withColumn("shift", F.explode(helpful)).groupBy(*by, "calls", "shift")
+    shares = votes.agg((weighted.count() / F.col("calls")).alias("share"))
+    return shares.groupBy(*by, F.col("calls").alias(RECORDS)).agg(
+        F.max(F.when(shift == 0, F.col("share")).otherwise(0.0)).alias("on_time_share"),
+        F.max_by(shift, F.struct("share", -F.abs(shift), -shift)).cast("int").alias("shift_minutes"),
+        F.max("share").alias("shifted_on_time_share"),
+    )
+
+
 def lateness_percentiles(calls: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group and ``level_pct``, the least lateness that this part of the calls doesn't exceed.
 

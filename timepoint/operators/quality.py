@@ -12,16 +12,23 @@ from timepoint.functions.lateness import CAP_MINUTES, bucketize, clamp, nearest_
 from timepoint.functions.text import INTEGER, matches
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import columns_of_type, drop_incomplete, frequencies, with_overall
-from timepoint.workspace import materialize
+from timepoint.workspace import materialize, small_table
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Column types from the narrowest up, each with the types of cell that it can hold.
+_COLUMN_TYPES = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "date": ["date"],
+}
 
 
-def _row_per_column(columns: Sequence[str], fields: Sequence[Sequence[Column]]) -> Column:
-    """Generator: turn one row of per-column aggregates into one row for each column."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *own) for name, own in zip(columns, fields)]
-    return F.inline(F.array(*rows))
+def _with_every_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a row of nulls per ``column_name``, so that each is reported even for an empty table."""
+    names = small_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    return rows.unionByName(names.coalesce(1), allowMissingColumns=True)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -38,6 +45,18 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def type_drift(stored: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Each column's type in a table and in a copy read without its schema, and the values lost on the way."""
+    before, after = column_profile(stored).alias("before"), column_profile(inferred).alias("after")
+    return before.join(after, "column_name").select(
+        "column_name",
+        F.col("before.data_type").alias("stored_type"),
+        F.col("after.data_type").alias("inferred_type"),
+        F.col("before.non_null"),
+        (F.col("before.non_null") - F.col("after.non_null")).alias("lost"),
+    )
+
+
 def cardinality(df: DataFrame, is_new: Column | bool = False) -> DataFrame:
     """Exact number of levels of each text column, and of those found only where ``is_new`` holds."""
     columns = columns_of_type(df, StringType)
@@ -45,32 +64,29 @@ def cardinality(df: DataFrame, is_new: Column | bool = False) -> DataFrame:
     levels = cells.groupBy("column_name", "level").agg(
         F.count("*").alias(RECORDS), F.bool_and("_new").alias("only_new")
     )
-    every_column = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(columns)).alias("column_name"))
-    totals = levels.unionByName(every_column, allowMissingColumns=True).groupBy("column_name").agg(
+    nulls = weighted.count(F.isnull("level"))
+    return _with_every_column(levels, columns).groupBy("column_name").agg(
         F.count("level").alias("levels"),
         F.count_if(F.isnotnull("level") & F.col("only_new")).alias("new_levels"),
-        weighted.count(F.isnull("level")).alias("nulls"),
+        nulls.alias("nulls"),
+        (nulls == 0).alias("all_text"),
     )
-    return totals.withColumn("all_text", F.col("nulls") == 0)
 
 
 def approximate_cardinality(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
-    """Estimated distinct values of each column per group, and for all rows under a null group.
+    """Estimated distinct values of each column per non-null group, and for all rows under a null one.
 
     Only fixed-size HyperLogLog sketches are shuffled; the overall row is their union.
     """
-    # Sketches ignore empty text, so they are fed hashes.
-    sketches = [
-        [
-            F.count(name).alias("non_null"),
-            F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS).alias("sketch"),
-        ]
-        for name in columns
-    ]
-    groups = df.groupBy(by).agg(_row_per_column(columns, sketches))
-    overall = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    scoped = groups.withColumn(by, F.explode(F.array_distinct(F.array(by, F.lit(None)))))
-    return scoped.unionByName(overall, allowMissingColumns=True).groupBy(by, "column_name").agg(
+
+    def summary(name: str) -> Column:
+        # Sketches ignore empty text, so they are fed hashes.
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
+        return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("non_null"), sketch.alias("sketch"))
+
+    groups = df.groupBy(by).agg(F.inline(F.array(*map(summary, columns))))
+    own_and_overall = groups.withColumn(by, F.explode(F.array_distinct(F.array(by, F.lit(None)))))
+    return _with_every_column(own_and_overall, columns).groupBy(by, "column_name").agg(
         F.coalesce(F.sum("non_null"), F.lit(0)).alias("non_null"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("levels"),
     )
@@ -78,15 +94,13 @@ def approximate_cardinality(df: DataFrame, by: str, columns: Sequence[str]) -> D
 
 def _cell_type(cell: Column) -> Column:
     whole = first_match([(cell.try_cast(name).isNotNull(), name) for name in ("int", "bigint")], "double")
-    return first_match(
-        [
-            (cell.isNull(), None),
-            (matches(cell, INTEGER), whole),
-            (matches(cell, rf"{INTEGER}(?:\.\d+)?(?:[eE]{INTEGER})?"), "double"),
-            (matches(cell, r"\d{4}-\d\d-\d\d") & cell.try_cast("date").isNotNull(), "date"),
-        ],
-        otherwise="string",
-    )
+    cases = [
+        (cell.isNull(), None),
+        (matches(cell, INTEGER), whole),
+        (matches(cell, rf"{INTEGER}(?:\.\d+)?(?:[eE]{INTEGER})?"), "double"),
+        (matches(cell, r"\d{4}-\d\d-\d\d") & cell.try_cast("date").isNotNull(), "date"),
+    ]
+    return first_match(cases, otherwise="string")
 
 
 def infer_types(cells: DataFrame, by: str) -> DataFrame:
@@ -95,18 +109,17 @@ def infer_types(cells: DataFrame, by: str) -> DataFrame:
     ``leading_zeros`` counts numbers like ``007``, which a numeric type would damage.
     """
     row = F.array(*(name for name in cells.columns if name != by))
-    typed = cells.select(by, F.posexplode(row).alias("index", "cell")).withColumn("type", _cell_type(F.col("cell")))
-    is_number = F.col("type").isin("int", "bigint", "double")
-    padded = (is_number & F.col("cell").rlike(r"\A[+-]?0\d")).alias("padded")
-    filled = weighted.count(F.isnotnull("type"))
-    holds = {"int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double"], "date": ["date"]}
-    fits = [((filled > 0) & (weighted.count(F.col("type").isin(types)) == filled), name) for name, types in holds.items()]
-    counts = frequencies(typed, by, (F.col("index") + 1).alias("position"), "type", padded)
+    cell, cell_type = F.col("cell"), F.col("type")
+    typed = cells.select(by, F.posexplode(row).alias("index", "cell")).withColumn("type", _cell_type(cell))
+    is_number = cell_type.isin(_COLUMN_TYPES["double"])
+    padded = (is_number & cell.rlike(r"\A[+-]?0\d")).alias("padded")
+    counts = frequencies(typed, by, (F.col("index") + 1).alias("position"), cell_type, padded)
+    fitting = [(F.bool_and(cell_type.isin(held)), name) for name, held in _COLUMN_TYPES.items()]
     return counts.groupBy(by, "position").agg(
-        filled.alias("filled"),
+        weighted.count(cell_type.isNotNull()).alias("filled"),
         weighted.count(is_number).alias("numbers"),
         weighted.count(F.col("padded")).alias("leading_zeros"),
-        first_match(fits, otherwise="string").alias("inferred_type"),
+        first_match(fitting, otherwise="string").alias("inferred_type"),
     )
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions import weighted
-from timepoint.functions.lateness import LATENESS
+from timepoint.functions.lateness import LATENESS, clamp, nearest_day_delay
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import drop_incomplete, frequencies, with_overall
 
 CROWDED_SHARE = 0.85
+# Limits on the actual gap between two services, as multiples of the scheduled one.
+BUNCHED_BELOW = 0.25
+STRETCHED_ABOVE = 1.5
 
 
 def _hour_of(minute: str) -> Column:
@@ -72,6 +75,32 @@ def service_frequency(scheduled: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def headway_regularity(timed: DataFrame, by: Sequence[str], frequent_minutes: int = 60) -> DataFrame:
+    """How well each group keeps the scheduled gaps between services that follow each other at a stop.
+
+    A gap is bunched below a quarter of its scheduled length and stretched above one and a half
+    times it. Only gaps of up to ``frequent_minutes`` count, and of a service's reports the least late.
+    """
+    stop_day = [*by, "transit_stop", "calendar_date"]
+    services = drop_incomplete(timed, stop_day).groupBy(*stop_day, "scheduled_minute")
+    services = services.agg(F.min(clamp(nearest_day_delay("delay"))).alias("delay"))
+    in_order = Window.partitionBy(*stop_day).orderBy("scheduled_minute")
+    gaps = services.withColumns(
+        {
+            "planned": F.col("scheduled_minute") - F.lag("scheduled_minute").over(in_order),
+            "error": F.col("delay") - F.lag("delay").over(in_order),
+        }
+    )
+    planned, actual = F.col("planned"), F.col("planned") + F.col("error")
+    return gaps.where(planned <= frequent_minutes).groupBy(*by).agg(
+        F.count("*").alias("gaps"),
+        F.avg(planned).alias("avg_scheduled_gap"),
+        F.avg(F.abs("error")).alias("avg_gap_error"),
+        (F.count_if(actual < BUNCHED_BELOW * planned) / F.count("*")).alias("bunched_share"),
+        (F.count_if(actual > STRETCHED_ABOVE * planned) / F.count("*")).alias("stretched_share"),
+    )
+
+
 def crowded_hours(
     scheduled: DataFrame, levels: DataFrame, by: Sequence[str], crowded_share: float = CROWDED_SHARE
 ) -> DataFrame:

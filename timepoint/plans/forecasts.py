@@ -87,3 +87,10 @@ def forecast_loss_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each outside model's error and 80% band change with the distance ahead."""
     return scoring.error_by_step(_path_points(spark, data_dir))
+
+
+def fine_tuning_gain(
+    spark: SparkSession, data_dir: str, baseline: str = "pretrained", challenger: str = "fine_tuned"
+) -> DataFrame:
+    """Whether the fine-tuned outside model beats the pretrained one item by item, at each step."""
+    return scoring.paired_gain(_path_points(spark, data_dir), baseline, challenger)

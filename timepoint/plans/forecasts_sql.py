@@ -87,3 +87,13 @@ SELECT model, step, count(*) AS n_items, avg(actual - q50) AS bias, avg(abs(actu
        avg(q90 - q10) AS band_width, avg((actual BETWEEN q10 - 1e-9 AND q90 + 1e-9)::INT) AS coverage
 FROM {_POINTS} GROUP BY ALL
 """
+
+FINE_TUNING_GAIN = f"""
+WITH errors AS (SELECT model, item_id, step, abs(actual - q50) AS error FROM {_POINTS}),
+pairs AS (
+    SELECT step, a.error - b.error AS gain FROM errors a JOIN errors b USING (item_id, step)
+    WHERE a.model = 'pretrained' AND b.model = 'fine_tuned')
+SELECT step, count(*) AS n_items, avg(gain) AS avg_gain, avg((gain > 1e-9)::INT) AS win_share,
+       avg_gain / nullif(stddev_samp(gain) / sqrt(n_items), 0) AS t_statistic
+FROM pairs GROUP BY step
+"""

@@ -8,9 +8,11 @@ from timepoint.jobs.features import build_features, export_samples, load_period
 from timepoint.jobs.ingest import ingest
 from timepoint.operators import sampling
 from timepoint.operators.columns import period_labels
+from timepoint.operators.profiles import run_summary
+from timepoint.operators.quality import type_drift
 from timepoint.operators.records import add_lateness_bucket, prepare_records
 from timepoint.regression.features import STORED_INPUTS
-from timepoint.sources.csv_files import read_csv_columns, write_csv
+from timepoint.sources.csv_files import read_csv_columns, read_csv_inferred, write_csv
 from timepoint.sources.feature_store import read_features
 from timepoint.sources.tables import read_table, table_path
 from timepoint.workspace import scratch_folder
@@ -26,6 +28,16 @@ def prepare_stop_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_records(read_table(spark, data_dir, "stop_records"))
 
 
+def corrected_stop_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared records with midnight crossings timed correctly and a Saturday-Sunday weekend."""
+    return prepare_records(read_table(spark, data_dir, "stop_records"), wrap_midnight=True, week_start="mon")
+
+
+def stop_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared records in all, per lateness bucket and per period, without writing anything."""
+    return run_summary(prepare_records(read_table(spark, data_dir, "stop_records")))
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table and its samples from the CSV lines, and summarise it."""
     return build_features(spark, table_path(data_dir, "stop_csv_lines"), scratch_folder(spark, "features"))
@@ -48,6 +60,13 @@ def feature_csv_handoff(spark: SparkSession, data_dir: str, files: int | None =
     return read_csv_columns(spark, folder, calls.schema, ["row_id", *STORED_INPUTS])
 
 
+def handoff_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consumer without the schema makes of the CSV hand-off: each column's stored and inferred type."""
+    calls, folder = read_table(spark, data_dir, "labelled_stops"), scratch_folder(spark, "handoff")
+    write_csv(calls, folder)
+    return type_drift(calls, read_csv_inferred(spark, folder))
+
+
 def stratified_sample_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export samples of about 10,000, 50,000 and 100,000 calls, and list the rows of each."""
     calls = add_lateness_bucket(read_table(spark, data_dir, "labelled_stops"))

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of :mod:`timepoint.plans.preparation`."""
 
 from timepoint import schemas
-from timepoint.plans.shared_sql import CALENDAR_FEATURES, CSV_CELLS, DECIMAL, RECORDS, bucket, cleaned_records
+from timepoint.plans.shared_sql import CALENDAR_FEATURES, CSV_CELLS, DECIMAL, RECORDS, bucket, capped, cleaned_records
 
 _CELL_READERS = {
     "string": "{cell}",
@@ -27,13 +27,28 @@ SELECT calendar_date, timetable_time, route, route_variant, direction, transit_s
 FROM {RECORDS} WHERE reported
 """
 
-FEATURE_TABLE_SUMMARY = f"""
-WITH features AS (SELECT * FROM {cleaned_records(f"({TYPED_DELIVERIES})")} WHERE reported)
+CORRECTED_RECORDS = f"""
+SELECT * EXCLUDE (delay, corrected, day) REPLACE (
+           corrected AS lateness_minutes, {bucket("corrected")} AS lateness_bucket, day AS day_of_week,
+           CASE WHEN day >= 5 THEN 1 ELSE 0 END AS is_weekend,
+           sin(2 * 3.14159::DOUBLE * day / 7) AS day_of_week_sin, cos(2 * 3.14159::DOUBLE * day / 7) AS day_of_week_cos)
+FROM (SELECT *, (date_diff('minute', timetable_time, actual_time) + 2160) % 1440 - 720 AS delay,
+             {capped("delay")} AS corrected, (isodow(calendar_date) - 1)::INT AS day
+      FROM ({PREPARED_RECORDS}))
+"""
+
+_SUMMARY = f"""
 SELECT 'total' AS section, 'all' AS label, count(*) AS records FROM features
 UNION ALL SELECT 'bucket', {bucket("lateness_minutes")}, count(*) FROM features GROUP BY 2
 UNION ALL SELECT 'dataset', dataset, count(*) FROM features GROUP BY 2
 """
 
+RECORD_SUMMARY = f"WITH features AS ({PREPARED_RECORDS}) {_SUMMARY}"
+
+FEATURE_TABLE_SUMMARY = f"""
+WITH features AS (SELECT * FROM {cleaned_records(f"({TYPED_DELIVERIES})")} WHERE reported) {_SUMMARY}
+"""
+
 FEATURE_TABLE_BY_DATE = f"""
 SELECT dataset, calendar_date, count(*) AS records, count(lateness_minutes) AS timed,
        avg(lateness_minutes) AS avg_lateness

@@ -47,6 +47,18 @@ def delay_growth_between_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_growth(timed_records(read_table(spark, data_dir, "stop_records")))
 
 
+def lateness_by_stop_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How lateness and its spread build up from a trip's first stop to its last."""
+    return punctuality.punctuality_summary(read_table(spark, data_dir, "labelled_stops"), "transit_stop_sequence")
+
+
+def timetable_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shift of each route variant's time at each stop that would put most of its calls on time."""
+    timing_point = ["route_variant", "transit_stop"]
+    calls = drop_incomplete(read_table(spark, data_dir, "labelled_stops"), timing_point)
+    return punctuality.best_timetable_shift(calls, timing_point)
+
+
 def route_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean load and passengers of every route and direction."""
     records = clean_records(read_table(spark, data_dir, "stop_records"))
@@ -65,6 +77,12 @@ def service_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.service_frequency(scheduled, ["route", "direction", "transit_stop"])
 
 
+def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the buses of each route and direction bunch up or leave long gaps."""
+    timed = timed_records(read_table(spark, data_dir, "stop_records"))
+    return service.headway_regularity(timed, ["route", "direction"])
+
+
 def crowded_route_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes and hours in which most trips get crowded: candidates for more or larger buses."""
     scheduled = scheduled_records(read_table(spark, data_dir, "stop_records"))

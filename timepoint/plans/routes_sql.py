@@ -4,14 +4,28 @@ from timepoint.plans.shared_sql import RECORDS, TIMED_RECORDS
 
 _LABELLED = "(SELECT *, lateness_minutes AS late FROM labelled_stops WHERE lateness_minutes IS NOT NULL)"
 
+_PUNCTUALITY = """
+    count(*) AS records, avg(late) AS avg_lateness, stddev_samp(late) AS sd_lateness,
+    quantile_cont(late, 0.5) AS q50, quantile_cont(late, 0.9) AS q90, avg((late <= -1)::INT) AS early_share,
+    avg((late > -1 AND late <= 1)::INT) AS on_time_share, avg((late > 1)::INT) AS late_share"""
+
 ROUTE_SCORECARD = f"""
-SELECT route, (row_number() OVER (ORDER BY avg(late) DESC, route NULLS LAST))::INT AS position,
-       count(*) AS records, avg(late) AS avg_lateness, stddev_samp(late) AS sd_lateness,
-       quantile_cont(late, 0.5) AS q50, quantile_cont(late, 0.9) AS q90, avg((late <= -1)::INT) AS early_share,
-       avg((late > -1 AND late <= 1)::INT) AS on_time_share, avg((late > 1)::INT) AS late_share
+SELECT route, (row_number() OVER (ORDER BY avg(late) DESC, route NULLS LAST))::INT AS position, {_PUNCTUALITY}
 FROM {_LABELLED} GROUP BY route
 """
 
+PUNCTUALITY_BY_SEQUENCE = f"SELECT transit_stop_sequence, {_PUNCTUALITY} FROM {_LABELLED} GROUP BY ALL"
+
+BEST_TIMETABLE_SHIFTS = f"""
+SELECT route_variant, transit_stop, count(*) AS records, avg((late > -1 AND late <= 1)::INT) AS on_time_share,
+       shift_minutes, avg((late - shift_minutes > -1 AND late - shift_minutes <= 1)::INT) AS shifted_on_time_share
+FROM (SELECT *, unnest(range(-61, 62))::INT AS shift_minutes FROM {_LABELLED})
+WHERE route_variant IS NOT NULL AND transit_stop IS NOT NULL
+GROUP BY route_variant, transit_stop, shift_minutes
+QUALIFY row_number() OVER (PARTITION BY route_variant, transit_stop
+                           ORDER BY shifted_on_time_share DESC, abs(shift_minutes), shift_minutes) = 1
+"""
+
 ROUTE_PERCENTILES = f"""
 SELECT dataset, route, level_pct, len(sorted) AS records, sorted[(level_pct * records + 99) // 100] AS lateness
 FROM (SELECT dataset, route, list_sort(list(lateness_minutes)) AS sorted, unnest([5, 25, 50, 75, 95]) AS level_pct
@@ -97,6 +111,21 @@ SELECT route, direction, transit_stop, hour(timetable_time)::INT AS timetable_hr
 FROM gaps GROUP BY route, direction, transit_stop, timetable_hr
 """
 
+HEADWAY_REGULARITY = f"""
+WITH services AS (
+    SELECT route, direction, transit_stop, calendar_date, epoch(timetable_time) / 60 AS scheduled,
+           scheduled + greatest(-60, least(60, min((delay + 2160) % 1440 - 720))) AS arrived
+    FROM {TIMED_RECORDS} WHERE route IS NOT NULL AND direction IS NOT NULL AND transit_stop IS NOT NULL
+    GROUP BY route, direction, transit_stop, calendar_date, timetable_time),
+gaps AS (
+    SELECT *, scheduled - lag(scheduled) OVER day AS planned, arrived - lag(arrived) OVER day AS actual FROM services
+    WINDOW day AS (PARTITION BY route, direction, transit_stop, calendar_date ORDER BY scheduled))
+SELECT route, direction, count(*) AS gaps, avg(planned) AS avg_scheduled_gap,
+       avg(abs(actual - planned)) AS avg_gap_error, avg((actual < planned / 4)::INT) AS bunched_share,
+       avg((actual > planned * 1.5)::INT) AS stretched_share
+FROM gaps WHERE planned <= 60 GROUP BY ALL
+"""
+
 CROWDED_HOURS = f"""
 WITH runs AS (
     SELECT route, direction, calendar_date, vehicletrip, hour(min(timetable_time))::INT AS timetable_hr,

@@ -9,7 +9,7 @@ from timepoint.operators import series, windows
 from timepoint.operators.columns import period_labels
 from timepoint.operators.ranking import top_k
 from timepoint.sources.tables import read_table, table_path
-from timepoint.workspace import scratch_folder
+from timepoint.workspace import materialize, scratch_folder
 
 
 def _observed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,12 @@ def unpack_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.unpack_series(_items(spark, data_dir))
 
 
+def series_start_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which packed series are for training and which for testing, by the 0.8 quantile of their starts."""
+    starts = read_table(spark, data_dir, "packed_series").select("item_id", "row_id", "start")
+    return windows.split_by_start(materialize(windows.first_per_item(starts))).drop("row_id")
+
+
 def first_series_contexts(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """A preview of the first items, with the recent values that a forecaster would see."""
     sized = read_table(spark, data_dir, "packed_series").withColumn("n_values", F.size("target"))

@@ -57,6 +57,13 @@ SELECT item_id, position::INT AS position, start_time + position * INTERVAL 15 M
 FROM (SELECT item_id, start_time, unnest(range(n)) AS position, unnest(target) AS value FROM {FIRST_SERIES})
 """
 
+START_SPLIT = f"""
+SELECT item_id, start,
+       CASE WHEN epoch(start_time) <= quantile_cont(epoch(start_time), 0.8) OVER () + 0.001
+            THEN 'train' ELSE 'test' END AS split
+FROM {FIRST_SERIES}
+"""
+
 FIRST_CONTEXTS = f"""
 SELECT (row_number() OVER (ORDER BY item_id))::INT AS position, item_id, n::INT AS n_values,
        target[greatest(n - 47, 1):] AS context

@@ -2,8 +2,10 @@
 
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import frequencies
@@ -15,6 +17,7 @@ from timepoint.sources.folders import Folder
 from timepoint.workspace import run_together, small_table
 
 _LEVELS = "term string, position int, records bigint"
+_SPARSE_VECTOR = 0
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,18 @@ class FeatureEncoder:
             F.slice(values, unset + 1, len(self.spec.inputs)).alias("feature_values"),
         )
 
+    def to_vectors(self, rows: DataFrame, name: str = "features") -> DataFrame:
+        """Add the same features as one sparse vector column, which MLlib's learners take."""
+        parts = F.struct(
+            F.lit(_SPARSE_VECTOR).alias("type"),
+            F.col("width").alias("size"),
+            F.col("positions").alias("indices"),
+            F.col("feature_values").alias("values"),
+        )
+        # Spark can't cast a struct to a vector, but it reads one from JSON without leaving the JVM.
+        vectors = F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))
+        return self.transform(rows).select(*rows.columns, vectors[0].alias(name))
+
     def save(self, path: str) -> None:
         """Write the encoders to a folder, replacing earlier ones."""
         self.levels.rows.write.parquet(f"{path}/levels", mode="overwrite")

@@ -42,14 +42,17 @@ class LinearModel:
 
         The intercept has the position -1 and no place.
         """
-        features = with_position(self.coefficients(), ["term"])
-        placed = with_position(features, [F.desc("coefficient"), "position"], "place").select(
-            (F.col("position") - 1).cast("int").alias("position"), "feature", "coefficient", F.col("place").cast("int")
+        features = with_position(self.coefficients(), ["term"], "rank")
+        placed = with_position(features, [F.desc("coefficient"), "rank"], "place")
+        intercept = small_table(
+            placed.sparkSession, [(0, "intercept", self.intercept)], "rank bigint, feature string, coefficient double"
         )
-        row = (-1, "intercept", self.intercept, None)
-        intercept = small_table(placed.sparkSession, [row], "position int, feature string, coefficient double, place int")
-        return placed.union(intercept).select(
-            "position", "feature", "coefficient", F.abs("coefficient").alias("abs_coefficient"), "place"
+        return placed.unionByName(intercept, allowMissingColumns=True).select(
+            (F.col("rank") - 1).cast("int").alias("position"),
+            "feature",
+            "coefficient",
+            F.abs("coefficient").alias("abs_coefficient"),
+            F.col("place").cast("int"),
         )
 
     def save(self, path: str) -> None:

@@ -1,7 +1,8 @@
 """Choosing settings by cross-validation, and predictors by backward elimination."""
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from timepoint.regression.features import FeatureSpec
 from timepoint.regression.training import Fits, Score, Setting, Trainer
-from timepoint.workspace import small_table
+from timepoint.workspace import run_together, small_table
 
 RIDGE_ALPHAS = (0.001, 0.01, 0.1, 1.0)
 
@@ -45,7 +46,7 @@ class SearchResult(NamedTuple):
         return small_table(spark, rows, f"{schema}, is_best boolean")
 
 
-def _mean_r2(scores: Sequence[Score]) -> float | None:
+def _mean_r2(scores: Iterable[Score]) -> float | None:
     defined = [score.r2 for score in scores if score.r2 is not None]
     return fmean(defined) if defined else None
 
@@ -65,12 +66,16 @@ def grid_search(
     """
     folds = frozenset(folds)
     trainer = Trainer(rows, spec, [folds, *(folds - {fold} for fold in folds)])
-    training, validation = [], []
-    for fold in sorted(folds):
+
+    def hold_out(fold: int) -> tuple[list[Score], list[Score]]:
         fits = trainer.fit(folds - {fold}, settings)
-        training.append(trainer.score(fits, folds - {fold}))
-        validation.append(trainer.score(fits, {fold}))
-    trials = list(map(Trial, settings, map(_mean_r2, zip(*training)), map(_mean_r2, zip(*validation))))
+        return trainer.score(fits, folds - {fold}), trainer.score(fits, {fold})
+
+    training, validation = zip(*run_together(rows.sparkSession, *(partial(hold_out, fold) for fold in folds)))
+    trials = [
+        Trial(setting, _mean_r2(scores[i] for scores in training), _mean_r2(scores[i] for scores in validation))
+        for i, setting in enumerate(settings)
+    ]
     winners = {}
     for trial in sorted(trials, key=_best_first):
         winners.setdefault(trial.setting.model, trial.setting)

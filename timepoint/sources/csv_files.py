@@ -1,10 +1,13 @@
 """CSV and text files that the jobs write, and readers that get every value back unchanged."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from timepoint.workspace import run_together
+
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 # Values may hold line breaks, so a file is read by one task. This keeps those tasks short.
 _ROWS_PER_FILE = 1_000_000
@@ -29,6 +32,12 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     ).csv(path, mode="overwrite")
 
 
+def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each named table as a CSV folder inside ``folder``, all at the same time."""
+    writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    run_together(next(iter(tables.values())).sparkSession, *writes)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files written by :func:`write_csv`. A cell that doesn't fit the schema is an error."""
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NEVER_WRITTEN, mode="FAILFAST")
@@ -45,7 +54,7 @@ def read_csv_columns(spark: SparkSession, path: str, schema: StructType, columns
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown layout, at the cost of one more pass. Codes like ``007`` become numbers."""
-    return spark.read.csv(path, header=True, escape='"', inferSchema=True)
+    return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=True)
 
 
 def publish_csv(df: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading arriving files, and running a stream into one of two exactly-once sinks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +11,9 @@ from timepoint import schemas
 # A backlog is worked off in batches of about this much input, so that a failure repeats little.
 BATCH_BYTES = 64 << 30
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def table_folder(output: str) -> str:
     """Where a streaming job keeps its table."""
@@ -24,9 +28,23 @@ def read_arrivals(spark: SparkSession, source: str, name: str, batch_bytes: int
     return spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
-def _run(writer: DataStreamWriter, output: str, every: str | None) -> None:
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give streams started here RocksDB state, which may outgrow memory, unless the session chose a store."""
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    with _state_on_disk(spark):
+        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -35,7 +53,7 @@ def _run(writer: DataStreamWriter, output: str, every: str | None) -> None:
 
 def append_rows(rows: DataFrame, output: str, every: str | None) -> DataFrame:
     """Append to a Parquet table whose own log hides the files of unfinished batches; return it."""
-    _run(rows.writeStream.format("parquet").option("path", table_folder(output)), output, every)
+    _run(rows.sparkSession, rows.writeStream.format("parquet").option("path", table_folder(output)), output, every)
     return rows.sparkSession.read.schema(rows.schema).parquet(table_folder(output))
 
 
@@ -43,4 +61,4 @@ def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None, mode: str = "append"
 ) -> None:
     """Pass each batch and its number to ``handle``, which must be safe to call twice for one number."""
-    _run(rows.writeStream.outputMode(mode).foreachBatch(handle), output, every)
+    _run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle), output, every)
