@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import rows_of, run_sql, write_table
+from tests.support import write_delivered_files, write_table
 from timepoint import schemas
 from timepoint.session import get_session
 
@@ -60,11 +60,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def delivered_files(awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> tuple[str, dict[str, str]]:
     """The awkward CSV lines as real files: their folder, and each period's file name."""
     folder = tmp_path_factory.mktemp("deliveries")
-    sql = "SELECT dataset, file_name, list(line_text ORDER BY line_no) FROM stop_csv_lines GROUP BY ALL"
-    files = rows_of(run_sql(sql, awkward_dir))
-    for _, name, lines in files:
-        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
-    return str(folder), {dataset: name for dataset, name, _ in files}
+    return str(folder), write_delivered_files(awkward_dir, folder)
 
 
 @pytest.fixture(scope="session")

@@ -32,6 +32,15 @@ def write_table(folder: Path, name: str, rows: Sequence[Mapping[str, Any]]) -> s
     return str(folder / f"{name}.parquet")
 
 
+def write_delivered_files(data_dir: str, folder: Path) -> dict[str, str]:
+    """Write a data folder's archived CSV lines as real files, and return each period's file name."""
+    sql = "SELECT dataset, file_name, list(line_text ORDER BY line_no) FROM stop_csv_lines GROUP BY ALL"
+    files = rows_of(run_sql(sql, data_dir))
+    for _, name, lines in files:
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return {dataset: name for dataset, name, _ in files}
+
+
 def read_text_folder(folder: Path) -> list[str]:
     """The lines of a folder's part files, in order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text(encoding="utf-8").splitlines()]

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, frame, rows_of, run_sql, write_table
+from tests.support import assert_same_table, rows_of, run_sql, write_table
 from timepoint.forecasting import pooled, scoring
 from timepoint.forecasting.forecaster import LEVELS, BatchForecaster, ContextQuantiles, forecast_quantiles
 from timepoint.forecasting.network import QuantileNetwork
@@ -78,7 +78,8 @@ def test_a_callers_model_gets_padded_contexts_in_batches(spark):
 
 
 def test_scores_that_can_be_worked_by_hand(spark):
-    histories = small_table(spark, [("a", [1.0, 2.0, 4.0, 7.0]), ("flat", [3.0, 3.0])], "item_id string, history array<double>")
+    rows = [("a", [1.0, 2.0, 4.0, 7.0]), ("flat", [3.0, 3.0])]
+    histories = small_table(spark, rows, "item_id string, history array<double>")
     points = scoring.with_naive_error(histories).withColumns(
         {"model": F.lit("m"), "q10": F.lit(6.0), "q50": F.lit(7.0), "q90": F.lit(9.0)}
     )
@@ -158,7 +159,7 @@ def test_pooled_training_resumes_where_it_stopped(awkward_windows, tmp_path, mon
 
 def test_without_windows_the_pooled_forecaster_is_the_untrained_one(spark, awkward_windows, tmp_path):
     model = PooledForecaster.fit(awkward_windows.limit(0), 12, str(tmp_path))
-    series = frame(spark, "packed_series", [{"item_id": "a", "target": [1.0, 5.0, 2.0]}, {"item_id": "b", "target": [4.0]}])
+    series = small_table(spark, [("a", [1.0, 5.0, 2.0]), ("b", [4.0])], "item_id string, target array<double>")
     columns = ["item_id", "step", "q10", "q50", "q90"]
     expected = forecast_quantiles(series, ContextQuantiles()).select(columns)
     assert_same_table(forecast_quantiles(series, model).select(columns), expected)
@@ -202,7 +203,8 @@ def test_network_training_resumes_from_its_last_checkpoint(awkward_windows, tmp_
     schedule = Schedule(steps=5, checkpoint_every=2, batch_size=4, learning_rate=0.01)
     whole = fit_network(QuantileNetwork.untrained(), awkward_windows, str(tmp_path / "whole"), schedule)
     shutil.copytree(tmp_path / "whole", tmp_path / "stopped", ignore=shutil.ignore_patterns("checkpoint-*5"))
-    resumed = fit_network(QuantileNetwork.untrained(), awkward_windows.repartition(3), str(tmp_path / "stopped"), schedule)
+    reordered = awkward_windows.repartition(3)
+    resumed = fit_network(QuantileNetwork.untrained(), reordered, str(tmp_path / "stopped"), schedule)
     assert len(list((tmp_path / "stopped").glob("run-*"))) == 1
     assert np.array_equal(resumed.parameters, whole.parameters)
 

@@ -32,7 +32,8 @@ def test_only_plain_spaces_are_stripped(evaluate):
 
 
 def test_a_missing_part_gives_no_series_key(evaluate):
-    assert evaluate(text.series_key([F.lit("900-1"), "x"]), ["hub", "", None], "string") == ["900-1_hub", "900-1_", None]
+    found = evaluate(text.series_key([F.lit("900-1"), "x"]), ["hub", "", None], "string")
+    assert found == ["900-1_hub", "900-1_", None]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

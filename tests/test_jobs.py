@@ -1,5 +1,7 @@
 """What the batch jobs write, and what they leave alone when they run again."""
 
+from datetime import date, datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -35,9 +37,10 @@ def test_ingesting_again_replaces_the_table(spark, delivered_files, tmp_path):
 
 
 def test_quarantine_names_the_broken_rules(spark, tmp_path):
-    good = {"calendar_date": pd.Timestamp("2024-11-18"), "timetable_time": "08:00", "actual_time": "08:01", "dataset": "d"}
+    good = {"calendar_date": date(2024, 11, 18), "timetable_time": "08:00", "actual_time": "08:01", "dataset": "d"}
     bad = good | {"route": "bad", "actual_time": "8:01", "calendar_date": None}
-    records = write_table(tmp_path, "stop_records", [good | {"route": "fine"}, *[good | {"route": "thrice"}] * 3, bad, bad])
+    rows = [good | {"route": "fine"}, *[good | {"route": "thrice"}] * 3, bad, bad]
+    records = write_table(tmp_path, "stop_records", rows)
     validate(spark, records, write_table(tmp_path, "collection_weeks", []), str(tmp_path / "quarantine"))
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("route", "broken_rules", "copies")) == [
         ("bad", ["no_date", "bad_actual_time", "repeated"], 1),
@@ -79,7 +82,8 @@ def test_loading_a_period_leaves_the_others_untouched(spark, tmp_path):
 def test_exploration_writes_every_table_and_chart(spark, awkward_dir, tmp_path):
     overview = explore(spark, table_path(awkward_dir, "labelled_stops"), str(tmp_path))
     for section, count in overview.groupBy("section").count().collect():
-        assert [int(row["position"]) for row in read_csv_folder(tmp_path / "tables" / section)] == [*range(1, count + 1)]
+        positions = [int(row["position"]) for row in read_csv_folder(tmp_path / "tables" / section)]
+        assert positions == list(range(1, count + 1))
     assert [row["name"] for row in read_csv_folder(tmp_path / "schema")] == schemas.LABELLED_STOPS.names
     charts = {
         "summary_statistics": exploration_sql.SUMMARY_STATISTICS,
@@ -128,7 +132,7 @@ def test_next_calls_come_from_a_callers_model_in_minutes(spark, tmp_path):
 
         return latest_value
 
-    tied = {"timetable_time": pd.Timestamp("2024-11-18 08:00")}
+    tied = {"timetable_time": datetime(2024, 11, 18, 8)}
     calls = [tied | {"row_id": row_id, "lateness_minutes": late} for row_id, late in ((3, 7.0), (1, 2.0), (2, -4.0))]
     source = write_table(tmp_path, "labelled_stops", calls)
     forecast_next_calls(spark, source, str(tmp_path / "out"), model=BatchForecaster(load))
@@ -138,7 +142,8 @@ def test_next_calls_come_from_a_callers_model_in_minutes(spark, tmp_path):
 def test_evaluation_writes_one_line_per_model(spark, sample_dir, tmp_path):
     series, paths = table_path(sample_dir, "packed_series"), table_path(sample_dir, "forecast_paths")
     scores = evaluate(spark, "weekly", series, paths, str(tmp_path)).collect()
-    written = [(row["dataset"], row["model"], float(row["MASE"]), float(row["WQL"])) for row in read_csv_folder(tmp_path)]
+    lines = read_csv_folder(tmp_path)
+    written = [(line["dataset"], line["model"], float(line["MASE"]), float(line["WQL"])) for line in lines]
     assert sorted(written) == sorted(("weekly", row.model, row.mase, row.wql) for row in scores)
 
 

@@ -52,8 +52,8 @@ def widening_band_network():
 def test_an_onnx_network_forecasts_every_readable_series(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "band.onnx").write_bytes(widening_band_network())
-    targets = ["[1, 2.5]", "[7]", "[]"]
-    source = write_table(tmp_path, "series_text", [{"row_id": i, "item_id": "a", "target": t} for i, t in enumerate(targets)])
+    rows = [{"row_id": i, "item_id": "a", "target": text} for i, text in enumerate(["[1, 2.5]", "[7]", "[]"])]
+    source = write_table(tmp_path, "series_text", rows)
     found = forecast_series(spark, source, str(tmp_path / "out"), "parquet", str(tmp_path / "band.onnx"), horizon=2)
     assert rows_of(found) == [
         (0, "a", 1, 1.5, 2.5, 3.5),

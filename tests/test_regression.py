@@ -6,7 +6,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+from pyspark.ml.regression import LinearRegression
 
 from tests.brute_force import dense_fit, design, usable_calls
 from tests.support import assert_same_table, read_csv_folder, read_text_folder, rows_of, write_table
@@ -62,6 +62,15 @@ def test_ridge_finds_the_optimum(spark, problem):
     assert list(by_size.place) == list(range(1, len(table))) and np.isnan(table.place.iloc[0])
 
 
+def test_mllib_finds_the_same_optimum_on_the_encoded_vectors(spark, awkward):
+    train = model_rows(read_table(spark, awkward.data_dir, "labelled_stops")).where("dataset != 'new_year'")
+    vectors = FeatureEncoder.fit(train, LATENESS_FEATURES).to_vectors(train)
+    # MLlib divides its penalty by the label's deviation.
+    penalty = 0.001 * awkward.train.lateness_minutes.std(ddof=0)
+    learner = LinearRegression(labelCol="lateness_minutes", regParam=penalty, standardization=False, solver="normal")
+    assert learner.fit(vectors).coefficients.toArray() == pytest.approx(awkward.ridge.coefficients, abs=1e-6)
+
+
 def test_least_squares_reaches_the_least_error_despite_collinearity(spark, problem):
     found = pandas_of(regression.ols_coefficients(spark, problem.data_dir)).sort_values("position").coefficient
     exact = dense_fit(problem.train, 0)
@@ -175,7 +184,8 @@ def test_the_regression_job_reports_and_keeps_earlier_reports(spark, awkward, tm
     assert f"R2 {test_row.r2:.4f}, RMSE {test_row.rmse:.4f}" in report[1]
     assert len(coefficients) == model.coefficients().count() and coefficients == sorted(coefficients, reverse=True)
     assert report[-1] == f"intercept: {model.intercept:.4f}"
-    assert [len(read_csv_folder(tmp_path / name)) for name in ("search", "column_profile", "cardinality")] == [10, 11, 4]
+    for name, count in {"search": 10, "column_profile": 11, "cardinality": 4}.items():
+        assert len(read_csv_folder(tmp_path / name)) == count
     for name in ("ols", "ridge"):
         assert len(pd.read_parquet(tmp_path / name / "residuals")) == test_row.records
         assert len(pd.read_parquet(tmp_path / name / "normal_quantiles")) == test_row.records

@@ -53,9 +53,10 @@ def test_ladder_keeps_the_mix_at_every_size(spark, large_sample_dir, calls):
 
 
 def test_a_sample_larger_than_the_table_is_the_table(spark):
-    assert sampling.sample_ladder(spark.range(50), [50, 99], "id").count() == 100
-    assert sampling.sample_ladder(spark.range(50), [99]).count() == 50
-    assert sampling.stratified_sample(spark.range(50).withColumn("s", F.col("id") % 2), "s", [0, 1], 99, "id").count() == 50
+    rows = spark.range(50).withColumn("stratum", F.col("id") % 2)
+    assert sampling.sample_ladder(rows, [50, 99], "id").count() == 100
+    assert sampling.sample_ladder(rows, [99]).count() == 50
+    assert sampling.stratified_sample(rows, "stratum", [0, 1], 99, "id").count() == 50
 
 
 def test_exact_sample_fills_every_quota(spark, large_sample_dir, calls):

@@ -2,7 +2,6 @@
 
 from datetime import datetime, timedelta
 
-import pandas as pd
 import pytest
 
 from tests.support import frame, rows_of, run_sql
@@ -65,7 +64,8 @@ def test_the_first_row_is_the_lowest_numbered_or_else_the_earliest(spark):
 @pytest.mark.parametrize(("days", "tested"), [([1, 2, 3, 4, 5], 1), ([1, 2, 3, 4, 5, 6], 1), ([1, 2, 3, 5, 5], 0)])
 def test_series_up_to_the_cutoff_are_for_training(spark, days, tested):
     split = windows.split_by_start(packed(spark, *({"start": f"2024-01-0{day} 00:00:00"} for day in days)))
-    assert [row.split for row in split.orderBy("start").collect()] == ["train"] * (len(days) - tested) + ["test"] * tested
+    expected = ["train"] * (len(days) - tested) + ["test"] * tested
+    assert [row.split for row in split.orderBy("start").collect()] == expected
 
 
 def test_training_windows_with_a_stride(spark):
@@ -74,12 +74,13 @@ def test_training_windows_with_a_stride(spark):
 
 
 @pytest.mark.parametrize(
-    ("offset", "rolls", "origins"), [(None, 1, [7]), (None, 3, [1, 4, 7]), (-7, 3, [3, 6]), (2, 2, [2, 5]), (-10, 2, [])]
+    ("offset", "rolls", "origins"),
+    [(None, 1, [7]), (None, 3, [1, 4, 7]), (-7, 3, [3, 6]), (2, 2, [2, 5]), (-10, 2, [])],
 )
 def test_backtest_origins(spark, offset, rolls, origins):
     values = [float(i) for i in range(10)]
     found = windows.backtest_windows(packed(spark, {"target": values}), horizon=3, offset=offset, rolls=rolls)
     assert rows_of(found) == [
-        ("a", roll, EIGHT + origin * pd.Timedelta("15min"), values[:origin], values[origin : origin + 3])
+        ("a", roll, EIGHT + timedelta(minutes=15 * origin), values[:origin], values[origin : origin + 3])
         for roll, origin in enumerate(origins)
     ]

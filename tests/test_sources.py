@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_table, frame, read_csv_folder, rows_of, run_sql
+from tests.support import assert_same_table, frame, read_csv_folder, rows_of, run_sql, write_table
 from timepoint import schemas, workspace
 from timepoint.operators.windows import parse_series
+from timepoint.plans.preparation import handoff_type_drift
 from timepoint.plans.preparation_sql import TYPED_DELIVERIES
 from timepoint.sources import csv_files, series_files
 from timepoint.sources.deliveries import read_deliveries
@@ -21,7 +22,8 @@ def test_delivered_files_read_like_their_archived_lines(spark, awkward_dir, deli
 
 @pytest.mark.parametrize("files", [None, 2])
 def test_csv_keeps_every_value(spark, tmp_path, files):
-    texts = [None, "", " ", "007", " a\t", "\xa0é", "a,b", '"', '""', 'a "b" ', "a\\", '\\"', "#", "a\nb", "a\r\nb", "\r", "\\N"]
+    texts = [None, "", " ", "007", " a\t", "\xa0é", "a,b", '"', '""', 'a "b" ']
+    texts += ["a\\", '\\"', "#", "a\nb", "a\r\nb", "\r", "\\N"]
     moments = [datetime(2024, 3, 10, 2, 30), datetime(1500, 1, 1, 0, 0, 1, 123456), datetime(9999, 12, 31), None]
     rows = [(text, i, moments[i % 4], date(1500 + 50 * i, 3, 1), i / 7, text) for i, text in enumerate(texts)]
     table = small_table(spark, [*rows, (None,) * 6], "a string, i int, t timestamp_ntz, d date, x double, z string")
@@ -40,6 +42,16 @@ def test_inferred_types_turn_codes_into_numbers(spark, tmp_path):
     assert csv_files.read_csv_inferred(spark, str(tmp_path)).collect() == [(7, 1.5)]
 
 
+def test_type_drift_shows_what_inference_damages(spark, tmp_path):
+    calls = [{"row_id": 1, "route": "007", "suburb": "hub"}, {"row_id": 2**40, "route": "900", "suburb": ""}]
+    write_table(tmp_path, "labelled_stops", calls)
+    drift = {name: rest for name, *rest in handoff_type_drift(spark, str(tmp_path)).collect()}
+    assert set(drift) == set(schemas.LABELLED_STOPS.names)
+    assert drift["row_id"] == ["bigint", "bigint", 2, 0]
+    assert drift["route"] == ["string", "int", 2, 0]
+    assert drift["suburb"] == ["string", "string", 2, 1]
+
+
 def test_series_survive_both_file_formats(spark, tmp_path):
     row = {"item_id": "007_åby, north", "start": "2024-03-10 02:30:00", "target": [1 / 3, -1e-9], "freq": "15min"}
     series = frame(spark, "packed_series", [row])

@@ -50,7 +50,8 @@ def test_a_constant_column_correlates_with_nothing(spark):
     r = {(a, b): value for a, b, value in correlation.correlation_matrix(table).collect()}
     assert (r["flat", "flat"], r["flat", "up"], r["up", "down"]) == (None, None, pytest.approx(-1))
     screened = correlation.screen_predictors(table.withColumn("y", table.up), ["flat", "up", "down"], "y")
-    assert rows_of(screened.drop("label_r")) == [("down", 1, True, None), ("flat", 3, False, None), ("up", 2, False, "down")]
+    expected = [("down", 1, True, None), ("flat", 3, False, None), ("up", 2, False, "down")]
+    assert rows_of(screened.drop("label_r")) == expected
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -61,7 +62,8 @@ def test_screening_keeps_no_two_collinear_predictors(spark, request, tables):
     assert [row.label_r for row in rows] == pytest.approx([r[row.variable, "lateness_minutes"] for row in rows])
     assert len(rows) == 15 and rows == sorted(rows, key=lambda row: (-round(abs(row.label_r), 6), row.variable))
     for index, row in enumerate(rows):
-        blockers = [other.variable for other in rows[:index] if other.kept and abs(r[row.variable, other.variable]) >= 0.8]
+        kept = [other.variable for other in rows[:index] if other.kept]
+        blockers = [name for name in kept if abs(r[row.variable, name]) >= 0.8]
         assert (row.kept, row.blocked_by) == (not blockers, blockers[0] if blockers else None)
 
 
@@ -76,7 +78,8 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark):
         ("skewed", 40, skewed.mean(), pytest.approx(low, abs=0.2), pytest.approx(high, abs=0.2)),
         (None, 3, 7, 7, 7),
     ]
-    assert rows_of(distributions.bootstrap_mean_interval(table.repartition(5), ["name"], "x", resamples=20_000)) == found
+    again = distributions.bootstrap_mean_interval(table.repartition(5), ["name"], "x", resamples=20_000)
+    assert rows_of(again) == found
 
 
 def test_bootstrap_of_many_rows_nears_the_normal_interval(spark, sample_dir):

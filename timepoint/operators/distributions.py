@@ -42,6 +42,7 @@ def describe(df: DataFrame, columns: Sequence[str], weight: str | None = None) -
     numbers = [(wall_seconds(c) if c in times else F.col(c)).cast("double").alias(c) for c in columns]
     cells = df.select(*numbers, _weight(weight)).unpivot(RECORDS, list(columns), "variable", "value")
     counts = _value_counts(cells, ["variable"], "value", RECORDS)
+    # Both broadcast tables below have one row per described column.
     means = counts.groupBy("variable").agg(weighted.mean("value").alias("mean"))
     summary = grouped_quantiles(
         counts.join(F.broadcast(means), "variable"),

@@ -1,7 +1,7 @@
 """Which routes, suburbs, hours and stretches of road run late.
 
 Every window here runs over rows that are already aggregated, so its size is set by the calendar,
-the clock or the length of a trip, not by how busy a route is.
+the clock or the range of lateness, not by how busy a route is.
 """
 
 from collections.abc import Sequence
@@ -103,8 +103,7 @@ def persistently_late(calls: DataFrame, key: str, date: str = "calendar_date") -
     """The groups that run later than the whole network on more than half of their days."""
     daily = _totals(drop_incomplete(calls, [key, date, LATENESS]), key, date)
     network = daily.groupBy(date).agg((F.sum("minutes") / F.sum(RECORDS)).alias("network_mean"))
-    # One row per calendar day is small enough to broadcast.
-    days = daily.join(F.broadcast(network), date).select(
+    days = daily.join(network, date).select(
         key, date, (F.col("minutes") / F.col(RECORDS) - F.col("network_mean")).alias("excess")
     )
     worse = F.col("excess") > 0
@@ -145,21 +144,25 @@ def hour_interaction(calls: DataFrame, key: str) -> DataFrame:
 def delay_growth(timed: DataFrame) -> DataFrame:
     """Minutes of lateness gained between stops that follow each other directly in a trip.
 
-    Where a trip reports one sequence number several times, the least late report counts.
+    Where a trip reports one sequence number several times, the least late report counts. A report
+    starts one link of its trip and ends the one before, so one aggregation per link both picks the
+    reports and pairs them, and no trip is ever gathered whole.
     """
     trip, sequence = ("calendar_date", "vehicletrip"), "transit_stop_sequence"
     reports = drop_incomplete(timed, [*trip, sequence, "transit_stop"])
-    calls = reports.groupBy(*trip, sequence).agg(F.min(F.struct(LATENESS, "transit_stop")).alias("call"))
-    along_trip = Window.partitionBy(*trip).orderBy(sequence)
-    linked = calls.withColumns(
-        {"next": F.lead("call").over(along_trip), "next_sequence": F.lead(sequence).over(along_trip)}
+    roles = reports.withColumn("ends_link", F.explode(F.lit([False, True])))
+    report, ends_link = F.struct(LATENESS, "transit_stop"), F.col("ends_link")
+    links = roles.groupBy(F.col(sequence) - ends_link.cast("bigint"), *trip).agg(
+        F.min(F.when(~ends_link, report)).alias("start"), F.min(F.when(ends_link, report)).alias("end")
     )
-    passes = linked.where(F.col("next_sequence") - 1 == F.col(sequence))
-    gain = F.col(f"next.{LATENESS}") - F.col(f"call.{LATENESS}")
-    stretch = F.col("call.transit_stop").alias("from_stop"), F.col("next.transit_stop").alias("to_stop")
-    return passes.groupBy(*stretch).agg(
+    passes = drop_incomplete(links, ["start", "end"]).select(
+        F.col("start.transit_stop").alias("from_stop"),
+        F.col("end.transit_stop").alias("to_stop"),
+        (F.col("end")[LATENESS] - F.col("start")[LATENESS]).alias("gain"),
+    )
+    return passes.groupBy("from_stop", "to_stop").agg(
         F.count("*").alias("passes"),
-        F.avg(gain).alias("avg_gain"),
-        F.max(gain).alias("max_gain"),
-        (F.count_if(gain > 0) / F.count("*")).alias("losing_share"),
+        F.avg("gain").alias("avg_gain"),
+        F.max("gain").alias("max_gain"),
+        (F.count_if(F.col("gain") > 0) / F.count("*")).alias("losing_share"),
     )
