@@ -33,8 +33,8 @@ def test_the_example_jobs_feed_each_other(sample_dir, tmp_path, capsys):
 
 @pytest.mark.usefixtures("spark")
 def test_a_query_can_be_stored(sample_dir, tmp_path):
-    main(["query", "time_of_day_profile", "--data", sample_dir, "--output", str(tmp_path), "--show", "0"])
-    assert sorted(pd.read_parquet(tmp_path).time_bin) == list(range(96))
+    main(["query", "time_of_day_profile", "--data", sample_dir, "--output", str(tmp_path / "new"), "--show", "0"])
+    assert sorted(pd.read_parquet(tmp_path / "new").time_bin) == list(range(96))
 
 
 def test_everything_is_listed(capsys):

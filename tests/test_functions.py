@@ -127,6 +127,7 @@ def test_normal_quantile_has_double_precision(evaluate):
     probabilities = [*np.logspace(-300, -1, 200).tolist(), *np.linspace(0.001, 0.999, 200).tolist(), 0.5, 1 - 1e-13]
     expected = [NormalDist().inv_cdf(p) for p in probabilities]
     assert evaluate(normal.normal_quantile("x"), probabilities, "double") == pytest.approx(expected, rel=1e-14)
+    assert evaluate(normal.normal_quantile("x"), [0.0, 1.0, None], "double") == [None] * 3
 
 
 def test_weighted_aggregates_equal_those_of_the_rows(spark):

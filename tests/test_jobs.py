@@ -30,10 +30,12 @@ from timepoint.sources.folders import Folder
 from timepoint.sources.tables import table_path
 
 
-def test_ingesting_again_replaces_the_table(spark, delivered_files, tmp_path):
+def test_ingesting_again_replaces_the_table_and_nothing_else(spark, delivered_files, tmp_path):
     raw, periods = delivered_files
-    first = ingest(spark, raw, str(tmp_path), periods).count()
-    assert ingest(spark, raw, str(tmp_path), periods).count() == first == len(pd.read_parquet(tmp_path))
+    (tmp_path / "notes.txt").write_text("not the job's")
+    first, second = (ingest(spark, raw, str(tmp_path), periods).count() for _ in range(2))
+    assert first == second == len(pd.read_parquet(tmp_path / "stop_records"))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_quarantine_names_the_broken_rules(spark, tmp_path):
@@ -41,7 +43,7 @@ def test_quarantine_names_the_broken_rules(spark, tmp_path):
     bad = good | {"route": "bad", "actual_time": "8:01", "calendar_date": None}
     rows = [good | {"route": "fine"}, *[good | {"route": "thrice"}] * 3, bad, bad]
     records = write_table(tmp_path, "stop_records", rows)
-    validate(spark, records, write_table(tmp_path, "collection_weeks", []), str(tmp_path / "quarantine"))
+    validate(spark, records, write_table(tmp_path, "collection_weeks", []), str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("route", "broken_rules", "copies")) == [
         ("bad", ["no_date", "bad_actual_time", "repeated"], 1),
         ("bad", ["no_date", "bad_actual_time"], 1),
@@ -106,7 +108,7 @@ def test_written_series_feed_the_forecast_job(spark, awkward_dir, tmp_path):
     assert counts == dict(result.groupBy("split").count().collect())
     for split, count in counts.items():
         assert pd.read_parquet(tmp_path / split).shape == (count, 4)
-    forecast_series(spark, str(tmp_path / "all"), str(tmp_path / "forecasts"))
+    forecast_series(spark, str(tmp_path / "all"), str(tmp_path))
     written = read_csv_folder(tmp_path / "forecasts")
     assert len(written) == 12 * sum(counts.values()) and list(written[0]) == ["item_id", "step", "q10", "q50", "q90"]
 
@@ -135,14 +137,14 @@ def test_next_calls_come_from_a_callers_model_in_minutes(spark, tmp_path):
     tied = {"timetable_time": datetime(2024, 11, 18, 8)}
     calls = [tied | {"row_id": row_id, "lateness_minutes": late} for row_id, late in ((3, 7.0), (1, 2.0), (2, -4.0))]
     source = write_table(tmp_path, "labelled_stops", calls)
-    forecast_next_calls(spark, source, str(tmp_path / "out"), model=BatchForecaster(load))
-    assert read_text_folder(tmp_path / "out") == [f"call {step}: 7.0000 minutes" for step in range(1, 13)]
+    forecast_next_calls(spark, source, str(tmp_path), model=BatchForecaster(load))
+    assert read_text_folder(tmp_path / "next_calls") == [f"call {step}: 7.0000 minutes" for step in range(1, 13)]
 
 
 def test_evaluation_writes_one_line_per_model(spark, sample_dir, tmp_path):
     series, paths = table_path(sample_dir, "packed_series"), table_path(sample_dir, "forecast_paths")
     scores = evaluate(spark, "weekly", series, paths, str(tmp_path)).collect()
-    lines = read_csv_folder(tmp_path)
+    lines = read_csv_folder(tmp_path / "metrics")
     written = [(line["dataset"], line["model"], float(line["MASE"]), float(line["WQL"])) for line in lines]
     assert sorted(written) == sorted(("weekly", row.model, row.mase, row.wql) for row in scores)
 

@@ -16,12 +16,11 @@ from timepoint.workspace import small_table
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_positions_run_on_across_partitions(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "_POSITIONS_PER_BLOCK", 50)
+def test_positions_run_on_across_partitions(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["hot", "hot", "hot", "a", "z", ""]), key) for key in rng.sample(range(10_000), 700)]
-    numbered = ranking.with_position(small_table(spark, rows, "item string, key int"), ["item", F.desc("key")])
-    found = ranking.with_group_position(numbered, "item", "within").orderBy("position").collect()
+    table = small_table(spark, rows, "item string, key int")
+    found = ranking.with_group_position(table, "item", [F.desc("key")], "within").orderBy("position").collect()
 
     ordered = sorted(rows, key=lambda row: (row[0], -row[1]))
     items = [item for item, _ in ordered]

@@ -23,7 +23,6 @@ from timepoint.session import get_session
 from timepoint.streaming.forecasts import stream_forecasts
 from timepoint.streaming.monitors import stream_route_slots, stream_summary
 from timepoint.streaming.records import stream_features, stream_scores
-from timepoint.workspace import store
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -83,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query over a folder of tables")
     query.add_argument("name", choices=QUERIES, metavar="QUERY")
     query.add_argument("--data", required=True, help="folder that holds the tables as NAME.parquet")
-    query.add_argument("--output", help="Parquet folder to replace with the result")
+    query.add_argument("--output", help="new Parquet folder for the result")
     for command in (job, query):
         command.add_argument("--master", help="Spark master; leave unset under spark-submit")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
@@ -109,6 +108,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         result = QUERIES[args.name](get_session(args.master), args.data)
         if args.output is not None:
-            result = store(result, args.output)
+            result.write.parquet(args.output, mode="errorifexists")
+            result = result.sparkSession.read.parquet(args.output)
     if args.show > 0:
         result.show(args.show, truncate=40)

@@ -56,7 +56,8 @@ class ContextQuantiles:
 
     def forecast(self, contexts: DataFrame, horizon: int) -> DataFrame:
         """Repeat the context's own mean and quantiles."""
-        return with_steps(summarize_values(contexts, "context", self.levels), horizon)
+        steps = with_steps(summarize_values(contexts, "context", self.levels), horizon)
+        return steps.select(*contexts.drop("context").columns, "step", "mean", *level_names(self.levels))
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ from timepoint.workspace import materialize
 
 # Shards are dealt by hash, so they are filled a little short of what their steps can see.
 _SHARD_FILL = 0.95
+_MIN_SIDE_BY_SIDE = 4
 # AdamW: decay of the two moving averages, guard against division by zero, and weight decay.
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON, _WEIGHT_DECAY = 0.9, 0.999, 1e-8, 0.01
 
@@ -70,16 +71,17 @@ def fit_network(network: QuantileNetwork, windows: DataFrame, output: str, sched
     start = np.array([network.parameters, *np.zeros((2, network.parameters.size))])
     run = TrainingRun(examples, output, [asdict(schedule), network.levels], start)
     marks = schedule.checkpoints
-    shards = max(math.ceil(run.examples / (_SHARD_FILL * marks[0] * schedule.batch_size)), 1)
-    turns = min(shards, len(marks))
-    sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
-    dealt = materialize(sharded.withColumn("turn", F.col("shard") % turns), partition_by="turn")
+    needed = max(math.ceil(run.examples / (_SHARD_FILL * marks[0] * schedule.batch_size)), 1)
+    side_by_side = max(math.ceil(needed / len(marks)), _MIN_SIDE_BY_SIDE)
+    turns = math.ceil(needed / side_by_side)
+    places = {"shard": F.pmod("draw", F.lit(side_by_side)), "turn": F.pmod(F.shiftright("draw", 32), F.lit(turns))}
+    dealt = materialize(examples.withColumns({name: place.cast("int") for name, place in places.items()}), "turn")
 
     def advance(state: np.ndarray, done: int, mark: int) -> np.ndarray:
         def weighted_state(shard: pa.Table) -> np.ndarray:
             return len(shard) * np.append(_take_steps(network, shard, state, range(done, mark), schedule), 1)
 
-        in_turn = dealt.where(F.col("turn") == marks.index(mark) % turns)
+        in_turn = dealt.where(F.col("turn") == marks.index(mark) % turns).repartitionById(side_by_side, "shard")
         total, (seen,) = np.split(sum_over_groups(in_turn, "shard", weighted_state, (state.size + 1,)), [-1])
         # Single precision hides the order in which shards were added up, so that reruns agree.
         return (total / seen).astype(np.float32).astype(float).reshape(state.shape) if seen else state

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from timepoint.forecasting.forecaster import LEVELS, level_names, summarize_values
 from timepoint.functions import weighted
 from timepoint.functions.weighted import RECORDS
-from timepoint.operators.columns import frequencies
+from timepoint.operators.columns import broadcast_if_small, frequencies
 from timepoint.operators.quantiles import grouped_quantiles
 
-MAX_PATHS_PER_TASK = 10_000
+MAX_PATHS_PER_TASK = 2_000
 _FORECAST = ["model", "item_id"]
 
 
@@ -25,7 +25,7 @@ def _within_one_task(paths: DataFrame, levels: Sequence[float]) -> DataFrame:
 
 
 def _across_tasks(paths: DataFrame, levels: Sequence[float]) -> DataFrame:
-    values = paths.select(*_FORECAST, "path_no", F.posexplode("path_values").alias("index", "value")).distinct()
+    values = paths.distinct().select(*_FORECAST, F.posexplode("path_values").alias("index", "value"))
     counts = frequencies(values, *_FORECAST, (F.col("index") + 1).alias("step"), "value")
     summaries = weighted.count().cast("int").alias("paths"), weighted.mean("value").alias("mean")
     return grouped_quantiles(counts, [*_FORECAST, "step"], "value", level_names(levels), *summaries)
@@ -42,5 +42,6 @@ def path_quantiles(
     large = frequencies(paths, *_FORECAST).where(F.col(RECORDS) > max_paths_per_task)
     if large.isEmpty():
         return _within_one_task(paths, levels)
+    large = broadcast_if_small(large)
     usual = _within_one_task(paths.join(large, _FORECAST, "left_anti"), levels)
     return usual.unionByName(_across_tasks(paths.join(large, _FORECAST, "left_semi"), levels))

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All but the normal quantile run inside the JVM."""

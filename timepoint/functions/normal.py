@@ -1,44 +1,14 @@
 """The standard normal distribution, which Spark SQL lacks."""
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from timepoint.functions.common import ColumnOrName, as_column
 
-# Numerator and denominator of the three rational approximations in Wichura (1988), "Algorithm
-# AS 241: The percentage points of the normal distribution", from the highest power down.
-_CENTRE = (
-    (2.5090809287301226727e3, 3.3430575583588128105e4, 6.7265770927008700853e4, 4.5921953931549871457e4,
-     1.3731693765509461125e4, 1.9715909503065514427e3, 1.3314166789178437745e2, 3.3871328727963666080),
-    (5.2264952788528545610e3, 2.8729085735721942674e4, 3.9307895800092710610e4, 2.1213794301586595867e4,
-     5.3941960214247511077e3, 6.8718700749205790830e2, 4.2313330701600911252e1, 1.0),
-)
-_TAIL = (
-    (7.7454501427834140764e-4, 2.2723844989269184583e-2, 2.4178072517745061177e-1, 1.2704582524523683826,
-     3.6478483247632046050, 5.7694972214606914055, 4.6303378461565452959, 1.4234371107496835773),
-    (1.0507500716444168432e-9, 5.4759380849953449460e-4, 1.5198666563616457197e-2, 1.4810397642748007459e-1,
-     6.8976733498510000455e-1, 1.6763848301838038494, 2.0531916266377588219, 1.0),
-)
-_FAR_TAIL = (
-    (2.0103343992922881327e-7, 2.7115555687434875782e-5, 1.2426609473880784386e-3, 2.6532189526576123093e-2,
-     2.9656057182850489123e-1, 1.7848265399172913358, 5.4637849111641143699, 6.6579046435011037772),
-    (2.0442631033899397856e-15, 1.4215117583164458887e-7, 1.8463183175100546818e-5, 7.8686913114561325910e-4,
-     1.4875361290850614853e-2, 1.3692988092273580531e-1, 5.9983220655588793769e-1, 1.0),
-)
-
-
-def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    return reduce(lambda value, coefficient: value * x + coefficient, coefficients)
-
-
-def _rational(x: Column, coefficients: tuple[Sequence[float], Sequence[float]]) -> Column:
-    numerator, denominator = coefficients
-    return _polynomial(x, numerator) / _polynomial(x, denominator)
-
 
 def normal_density(z: ColumnOrName) -> Column:
     """Height of the bell curve at ``z``."""
@@ -47,10 +17,16 @@ def normal_density(z: ColumnOrName) -> Column:
 
 
 def normal_quantile(probability: ColumnOrName) -> Column:
-    """Inverse distribution function, to double precision, for probabilities between 0 and 1."""
-    probability = as_column(probability)
-    offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
-    distance = F.when(depth <= 5, _rational(depth - 1.6, _TAIL)).otherwise(_rational(depth - 5, _FAR_TAIL))
-    central = offset * _rational(0.180625 - offset * offset, _CENTRE)
-    return F.when(F.abs(offset) <= 0.425, central).otherwise(F.signum(offset) * distance)
+    """Inverse distribution function; null unless the probability is strictly between 0 and 1.
+
+    This runs in Python on Arrow batches. As an expression, a double-precision approximation is too
+    long for the JVM to compile and runs several times slower.
+    """
+
+    @F.arrow_udf("double")
+    def invert(probabilities: pa.Array) -> pa.Array:
+        return pa.array(map(NormalDist().inv_cdf, probabilities.to_numpy().tolist()), pa.float64())
+
+    probability = as_column(probability).cast("double")
+    inside = (probability > 0) & (probability < 1)
+    return F.when(inside, invert(F.when(inside, probability).otherwise(0.5)))

@@ -1,4 +1,5 @@
 """Batch jobs: each reads its inputs from paths, writes its outputs and returns a table to report.
 
-A job's parameters after ``spark`` are the keys of its section in the configuration file.
+A job's parameters after ``spark`` are the keys of its section in the configuration file. A job
+replaces only the folders that it names inside ``output``, never ``output`` itself.
 """

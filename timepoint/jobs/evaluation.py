@@ -12,9 +12,9 @@ from timepoint.workspace import materialize
 
 
 def evaluate(spark: SparkSession, name: str, series: str, paths: str, output: str, horizon: int = HORIZON) -> DataFrame:
-    """Score each model's sample paths on the data set ``name``, and write ``dataset, model, MASE, WQL``."""
+    """Score each model's sample paths on the data set ``name``, and write the CSV ``metrics``."""
     points = path_points(read_series_parquet(spark, series), read_as(spark, paths, "forecast_paths"), DECILES, horizon)
     scores = materialize(model_scores(points, DECILES))
     metrics = scores.select(F.lit(name), "model", "mase", "wql").toDF("dataset", "model", "MASE", "WQL")
-    write_csv(metrics, output)
+    write_csv(metrics, f"{output}/metrics")
     return scores

@@ -16,7 +16,7 @@ from timepoint.regression.model import LinearModel
 from timepoint.regression.selection import RIDGE_ALPHAS, grid_search, settings_grid
 from timepoint.regression.training import Score, fit_linear
 from timepoint.sources.csv_files import write_csv
-from timepoint.sources.feature_store import FileFormat, read_stop_calls, with_row_id
+from timepoint.sources.feature_store import FileFormat, read_stop_calls, select_with_row_id
 from timepoint.sources.folders import Folder
 from timepoint.workspace import run_together, small_table, store
 
@@ -68,8 +68,7 @@ def explain(
     Writes ``column_profile``, ``cardinality`` and ``search`` in ``output``, and in ``ols`` and
     ``ridge`` the saved ``model``, a new numbered report and the diagnostics of the test rows.
     """
-    calls = read_stop_calls(spark, source, file_format)
-    calls = with_row_id(calls.select([name for name in calls.columns if name in ("row_id", *STORED_INPUTS)]))
+    calls = select_with_row_id(read_stop_calls(spark, source, file_format), STORED_INPUTS)
     rows, *_ = run_together(
         spark,
         lambda: train_test_split(model_rows(calls), "row_id", test_size, folds, seed).fillna(_TEST_FOLD, "fold"),

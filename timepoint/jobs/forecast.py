@@ -9,7 +9,7 @@ from timepoint.forecasting.saved import load_forecaster
 from timepoint.functions.lateness import LATENESS
 from timepoint.operators.windows import HORIZON, TRAINING_CONTEXT, ZERO_SHOT_CONTEXT, readable_series
 from timepoint.sources.csv_files import publish_csv
-from timepoint.sources.feature_store import FileFormat, read_stop_calls, with_row_id
+from timepoint.sources.feature_store import FileFormat, read_stop_calls, select_with_row_id
 from timepoint.sources.series_files import read_series_text
 from timepoint.sources.tables import read_as
 
@@ -23,11 +23,10 @@ def forecast_series(
     context: int = ZERO_SHOT_CONTEXT,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Forecast quantiles for every readable series kept as text, and write them as CSV."""
+    """Forecast quantiles for every readable series kept as text, and write them as CSV ``forecasts``."""
     series = readable_series(read_series_text(spark, source, file_format)).drop("start", "freq")
     forecasts = forecast_quantiles(series, load_forecaster(spark, model), context, horizon)
-    keys = [*series.drop("target").columns, "step"]
-    return publish_csv(forecasts.select(*keys, *forecasts.drop(*keys, "mean").columns), output)
+    return publish_csv(forecasts.drop("mean"), f"{output}/forecasts")
 
 
 def forecast_next_calls(
@@ -39,16 +38,16 @@ def forecast_next_calls(
     context: int = TRAINING_CONTEXT,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Forecast the lateness of the network's next stop calls from its latest, and write it as text."""
-    calls = read_stop_calls(spark, source, file_format)
-    calls = with_row_id(calls.select([c for c in calls.columns if c in ("row_id", "timetable_time", LATENESS)]))
+    """Forecast the lateness of the network's next stop calls from its latest, as text in ``next_calls``."""
+    calls = select_with_row_id(read_stop_calls(spark, source, file_format), ["timetable_time", LATENESS])
     forecaster = load_forecaster(spark, model)
     steps = forecast_next_rows(calls, "timetable_time", LATENESS, "row_id", forecaster, context, horizon)
     coming = steps.where(F.col("step") > 0).coalesce(1).sortWithinPartitions("step")
-    coming.select(F.format_string("call %d: %.4f minutes", "step", "minutes")).write.mode("overwrite").text(output)
+    lines = coming.select(F.format_string("call %d: %.4f minutes", "step", "minutes"))
+    lines.write.mode("overwrite").text(f"{output}/next_calls")
     return steps
 
 
 def summarize_paths(spark: SparkSession, paths: str, output: str) -> DataFrame:
-    """Reduce outside models' sample paths to a mean and three quantiles per step, written as CSV."""
-    return publish_csv(path_quantiles(read_as(spark, paths, "forecast_paths")), output)
+    """Reduce outside models' sample paths to a mean and three quantiles per step, as CSV ``path_quantiles``."""
+    return publish_csv(path_quantiles(read_as(spark, paths, "forecast_paths")), f"{output}/path_quantiles")

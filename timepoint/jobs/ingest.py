@@ -11,12 +11,12 @@ from timepoint.workspace import store
 
 
 def ingest(spark: SparkSession, raw: str, output: str, periods: Mapping[str, str] | None = None) -> DataFrame:
-    """Store the delivered CSV files as one typed, labelled Parquet table, replacing earlier output."""
-    return store(read_deliveries(spark, raw, periods), output)
+    """Store the delivered CSV files as one typed, labelled Parquet table, ``stop_records``."""
+    return store(read_deliveries(spark, raw, periods), f"{output}/stop_records")
 
 
-def validate(spark: SparkSession, records: str, weeks: str, quarantine: str) -> DataFrame:
-    """Write the stop records that break a rule to quarantine, and count failures per dataset and rule."""
+def validate(spark: SparkSession, records: str, weeks: str, output: str) -> DataFrame:
+    """Write the stop records that break a rule to ``quarantine``, and count failures per dataset and rule."""
     raw = read_as(spark, records, "stop_records")
-    failing = store(failing_records(raw, read_as(spark, weeks, "collection_weeks")), quarantine)
+    failing = store(failing_records(raw, read_as(spark, weeks, "collection_weeks")), f"{output}/quarantine")
     return rule_summary(raw, failing)

@@ -11,6 +11,8 @@ from timepoint.functions.common import ColumnOrName, all_of
 from timepoint.functions.text import clean_text
 from timepoint.functions.weighted import RECORDS
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def lowercase_names(df: DataFrame) -> DataFrame:
     """Lower-case every column name."""
@@ -55,6 +57,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow lookup table for broadcast once its rows are counted; leave a larger one to be shuffled."""
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
 def frequencies(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """A frequency table: each distinct combination once, with the number of its ``records``."""
     return df.groupBy(*columns).agg(F.count("*").alias(RECORDS))

@@ -11,46 +11,47 @@ from pyspark.sql import functions as F
 from timepoint.functions.common import ColumnOrName, as_column, constant_array, first_match
 from timepoint.workspace import materialize
 
-_POSITIONS_PER_BLOCK = 1_000_000
 # A pass of order_statistics cuts each open interval into at most 2**12 + 1 bins.
 _BIN_BITS = 12
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows, numbered by ``position`` from 1. Each task passes on only its own best."""
-    return df.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    best = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
-    """Number all rows from 1, without gaps, in the given order.
+def _numbered_ranges(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Sort rows within ranges of the order, and offset each ``_range`` by the sizes of those before.
 
-    Rows are sorted within ranges of the order, and each range is offset by the sizes of those
-    before it. Range bounds come from a sample, so the ranges are stored before they are counted.
-    End ``order`` with a tie-breaker if one value may be very common.
+    Range bounds come from a sample, so the ranges are stored before they are counted.
     """
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(
-        ranges.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
-    sizes = sorted(stored.groupBy("_range").agg(F.count("*"), F.min("_row")).collect())
+    stored = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    sizes = sorted(stored.groupBy("_range").agg(F.count("*"), F.min("_id")).collect())
     offsets, rows_before = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
-    for index, size, first_row in sizes:
-        offsets[index] = rows_before + 1 - first_row
+    for index, size, first_id in sizes:
+        offsets[index] = rows_before + 1 - first_id
         rows_before += size
-    position = F.col("_row") + constant_array(offsets, "array<bigint>")[F.col("_range")]
-    return stored.withColumn(name, position).drop("_range", "_row")
+    position = F.col("_id") + constant_array(offsets, "array<bigint>")[F.col("_range")]
+    return stored.withColumn(name, position).drop("_id")
+
+
+def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
+    """Number all rows from 1, without gaps. End ``order`` with a tie-breaker if a value may be very common."""
+    return _numbered_ranges(df, order, name).drop("_range")
 
 
-def with_group_position(numbered: DataFrame, group: str, name: str) -> DataFrame:
-    """Number the rows of each non-null group from 1, given a ``position`` that sorts by group first.
+def with_group_position(df: DataFrame, group: str, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number rows by a non-null group and then ``order``: ``position`` in all, and ``name`` per group.
 
-    Groups are matched to their first position block by block, so a hot one spreads over many tasks.
+    Groups are matched to their first position range by range, so a hot one stays spread over tasks.
     """
-    blocks = numbered.withColumn("_block", F.floor(F.col("position") / _POSITIONS_PER_BLOCK))
-    starts = blocks.groupBy(group, "_block").agg(F.min("position").alias("_start"))
+    numbered = _numbered_ranges(df, [group, *order], "position")
+    starts = numbered.groupBy(group, "_range").agg(F.min("position").alias("_start"))
     starts = starts.withColumn("_start", F.min("_start").over(Window.partitionBy(group)))
-    joined = blocks.join(starts, [group, "_block"])
-    return joined.select(*numbered.columns, (F.col("position") - F.col("_start") + 1).alias(name))
+    within_group = F.col("position") - F.col("_start") + 1
+    return numbered.join(starts, [group, "_range"]).select(*df.columns, "position", within_group.alias(name))
 
 
 def with_running_total(df: DataFrame, by: Sequence[str], order: str, weight: str) -> DataFrame:

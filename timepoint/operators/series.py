@@ -14,7 +14,7 @@ from timepoint.functions.text import series_key
 from timepoint.functions.times import SLOT_MINUTES
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import drop_incomplete
-from timepoint.operators.ranking import with_group_position, with_position
+from timepoint.operators.ranking import with_group_position
 
 ITEM_PARTS = ("route_variant", "suburb")
 SERIES_INPUTS = (*ITEM_PARTS, "timetable_time", LATENESS, "seated_capacity", "standing_capacity")
@@ -37,11 +37,10 @@ def series_observations(calls: DataFrame) -> DataFrame:
 
 def sort_observations(observations: DataFrame, key: str = "row_id") -> DataFrame:
     """Number observations by item, time and key: ``position`` in all, ``item_position`` per item."""
-    order = ["item_id", "timetable_time", key]
-    numbered = with_position(observations.select(*order, LATENESS), order)
-    return with_group_position(numbered, "item_id", "item_position").select(
-        "position", "item_id", "item_position", key, "timetable_time", LATENESS
-    )
+    copied = [key, "timetable_time", LATENESS]
+    rows = observations.select("item_id", *copied)
+    numbered = with_group_position(rows, "item_id", ["timetable_time", key], "item_position")
+    return numbered.select("position", "item_id", "item_position", *copied)
 
 
 def resample_mean(observations: DataFrame, minutes: int = SLOT_MINUTES) -> DataFrame:

@@ -1,7 +1,7 @@
 """How often buses come and how full they are.
 
 Records carry an occupancy bucket instead of a passenger count. ``levels`` maps each
-``capacity_bucket`` to a ``load_share``; Spark broadcasts it after checking its size.
+``capacity_bucket`` to a ``load_share``.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from timepoint.functions import weighted
 from timepoint.functions.lateness import LATENESS, clamp, nearest_day_delay
 from timepoint.functions.weighted import RECORDS
-from timepoint.operators.columns import drop_incomplete, frequencies, with_overall
+from timepoint.operators.columns import broadcast_if_small, drop_incomplete, frequencies, with_overall
 
 CROWDED_SHARE = 0.85
 # Limits on the actual gap between two services, as multiples of the scheduled one.
@@ -24,9 +24,13 @@ def _hour_of(minute: str) -> Column:
     return F.floor(F.col(minute) / 60).cast("int").alias("timetable_hr")
 
 
+def _with_load_share(df: DataFrame, levels: DataFrame, how: str = "inner") -> DataFrame:
+    return df.join(broadcast_if_small(levels), "capacity_bucket", how)
+
+
 def load_factor(records: DataFrame, levels: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean load and passengers per group, over the records whose bucket is rated."""
-    return records.join(levels, "capacity_bucket", "left").groupBy(*by).agg(
+    return _with_load_share(records, levels, "left").groupBy(*by).agg(
         F.count("*").alias(RECORDS),
         F.count("load_share").alias("rated"),
         F.avg("load_share").alias("load_factor"),
@@ -40,7 +44,7 @@ def load_lateness_fit(calls: DataFrame, levels: DataFrame, key: str) -> DataFram
     together = weighted.scatter("load_share", LATENESS)
     load_spread = weighted.scatter("load_share", "load_share")
     fits = with_overall(
-        counts.join(levels, "capacity_bucket"),
+        _with_load_share(counts, levels),
         [key],
         weighted.count().alias(RECORDS),
         weighted.mean("load_share").alias("avg_load"),
@@ -105,7 +109,7 @@ def crowded_hours(
     scheduled: DataFrame, levels: DataFrame, by: Sequence[str], crowded_share: float = CROWDED_SHARE
 ) -> DataFrame:
     """The groups and starting hours in which more than half of the trips get crowded somewhere."""
-    rated = drop_incomplete(scheduled, [*by, "vehicletrip"]).join(levels, "capacity_bucket")
+    rated = _with_load_share(drop_incomplete(scheduled, [*by, "vehicletrip"]), levels)
     trips = rated.groupBy(*by, "calendar_date", "vehicletrip").agg(
         F.min("scheduled_minute").alias("start"),
         F.max("total_capacity").alias("capacity"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.times import is_clock
 from timepoint.functions.weighted import RECORDS
-from timepoint.operators.columns import frequencies
+from timepoint.operators.columns import broadcast_if_small, frequencies
 
 REPEATED = "repeated"
 
@@ -30,7 +30,7 @@ def failing_records(raw: DataFrame, weeks: DataFrame) -> DataFrame:
     Equal rows are combined on the map side and stay combined: a record gives one row for its first
     copy, if that fails, and one for all further copies, however many there are.
     """
-    distinct = frequencies(raw, *raw.columns).join(weeks, "dataset", "left")
+    distinct = frequencies(raw, *raw.columns).join(broadcast_if_small(weeks), "dataset", "left")
     broken = F.concat_ws(",", *(F.when(fails, name) for name, fails in _row_rules().items()))
     checked = distinct.withColumn("_broken", broken)
     first = F.struct(F.col("_broken").alias("rules"), F.lit(1).cast("bigint").alias("copies"))

@@ -1,5 +1,6 @@
 """The stored feature table, and the other forms in which prepared stop calls reach a job."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +50,8 @@ def read_stop_calls(spark: SparkSession, path: str, file_format: FileFormat = "p
     raise ValueError(f"file_format must be 'parquet' or 'csv', not {file_format!r}")
 
 
-def with_row_id(calls: DataFrame) -> DataFrame:
-    """Make sure that rows have a ``row_id``. New ids are stored, so that every later pass sees the same."""
+def select_with_row_id(calls: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns and a unique ``row_id``. Newly made ids are stored, so that every pass sees the same."""
     if "row_id" in calls.columns:
-        return calls
-    return materialize(calls.withColumn("row_id", F.monotonically_increasing_id()))
+        return calls.select("row_id", *columns)
+    return materialize(calls.select(F.monotonically_increasing_id().alias("row_id"), *columns))
