@@ -1,13 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 import csv
-import math
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -69,38 +70,37 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, in an order that doesn't depend on how they were computed."""
+def _ordered(table: DataFrame | pa.Table) -> pa.Table:
+    """The table sorted by its exact columns and then by its rounded decimals; lists are left out."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: ([repr(v) for v in row if not _is_inexact(v)], repr(_coarse(row))))
-
+    scalars = [column for column in table.columns if not pa.types.is_list(column.type)]
+    keys = [column for column in scalars if not pa.types.is_floating(column.type)]
+    keys += [pc.round(column, 5) for column in scalars if pa.types.is_floating(column.type)]
+    keys = pa.table({str(index): key for index, key in enumerate(keys)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
-def _is_inexact(value: Any) -> bool:
-    return isinstance(value, (float, list))
 
-
-def _coarse(value: Any) -> Any:
-    if isinstance(value, (list, tuple)):
-        return [_coarse(element) for element in value]
-    return round(value, 5) + 0.0 if isinstance(value, float) else value
+def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, ascending with nulls last, however they were computed."""
+    return list(zip(*(column.to_pylist() for column in _ordered(table).columns)))
 
 
-def _close(actual: Any, expected: Any, tolerance: float) -> bool:
-    if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
-        return len(actual) == len(expected) and all(_close(a, e, tolerance) for a, e in zip(actual, expected))
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
-    return actual == expected
+def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray, tolerance: float) -> None:
+    assert actual.is_null().equals(expected.is_null()), f"nulls of {name}"
+    if pa.types.is_list(expected.type):
+        assert pc.list_value_length(actual).equals(pc.list_value_length(expected)), f"lengths of {name}"
+        actual, expected = pc.list_flatten(actual), pc.list_flatten(expected)
+    assert actual.type == expected.type, f"type of {name}"
+    if pa.types.is_floating(expected.type):
+        np.testing.assert_allclose(actual, expected, rtol=tolerance, atol=tolerance, err_msg=name)
+    else:
+        assert actual.equals(expected), f"{name}: {actual.combine_chunks().diff(expected.combine_chunks())}"
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Assert equal column names, types and rows, in any row order and up to rounding."""
-    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
+    actual, expected = _ordered(actual), _ordered(expected)
     assert actual.column_names == expected.column_names
-    assert [getattr(t, "value_type", t) for t in actual.schema.types] == [
-        getattr(t, "value_type", t) for t in expected.schema.types
-    ]
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert found == wanted or _close(found, wanted, tolerance), f"{found} != {wanted}"
+    for name in expected.column_names:
+        _assert_same_column(name, actual[name], expected[name], tolerance)

@@ -6,15 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import (
-    assert_same_table,
-    file_times,
-    read_csv_folder,
-    read_text_folder,
-    rows_of,
-    run_sql,
-    write_table,
-)
+from tests.support import assert_same_table, file_times, read_csv_folder, read_text_folder, run_sql, write_table
 from timepoint import schemas
 from timepoint.forecasting.forecaster import BatchForecaster
 from timepoint.jobs import end_to_end
@@ -44,9 +36,10 @@ def test_quarantine_names_the_broken_rules(spark, tmp_path):
     rows = [good | {"route": "fine"}, *[good | {"route": "thrice"}] * 3, bad, bad]
     records = write_table(tmp_path, "stop_records", rows)
     validate(spark, records, write_table(tmp_path, "collection_weeks", []), str(tmp_path))
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("route", "broken_rules", "copies")) == [
-        ("bad", ["no_date", "bad_actual_time", "repeated"], 1),
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("route", "broken_rules", "copies")
+    assert sorted(quarantined.collect()) == [
         ("bad", ["no_date", "bad_actual_time"], 1),
+        ("bad", ["no_date", "bad_actual_time", "repeated"], 1),
         ("thrice", ["repeated"], 2),
     ]
 

@@ -247,13 +247,15 @@ def test_beyond_the_size_limits_the_cluster_gives_the_same_fit(spark, monkeypatc
     def outcome(trainer):
         fits = trainer.fit({1}, settings)
         scores = [(score.r2, score.rmse, score.strength(["kind", "step"])) for score in trainer.score(fits, {0})]
-        return np.array(scores), trainer.model(fits, settings[1]).predict(rows).toArrow()
+        model = trainer.model(fits, settings[1])
+        return np.array(scores), model.predict(rows).toArrow(), model.coefficient_table().toArrow()
 
-    expected_scores, expected_predictions = outcome(Trainer(rows, TOY, [{1}]))
+    expected_scores, *expected_tables = outcome(Trainer(rows, TOY, [{1}]))
     monkeypatch.setattr(levels, "BROADCAST_BYTES", 0)
-    scores, predictions = outcome(Trainer(rows, TOY, [{1}], in_memory_bytes=0))
+    scores, *tables = outcome(Trainer(rows, TOY, [{1}], in_memory_bytes=0))
     assert scores == pytest.approx(expected_scores, abs=1e-7)
-    assert_same_table(predictions, expected_predictions, tolerance=1e-7)
+    for table, expected in zip(tables, expected_tables):
+        assert_same_table(table, expected, tolerance=1e-7)
 
 
 def test_an_id_is_refused_as_ordinal_column(spark, monkeypatch):

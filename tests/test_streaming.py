@@ -1,5 +1,6 @@
 """Streams end up with the batch result, however rows arrive and wherever a run stops."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -47,13 +48,14 @@ def test_stops_and_replays_change_nothing(spark, request, tmp_path, job, table,
     assert_same_table(run_with_stops(job, spark, table_path(data_dir, table), tmp_path), run_sql(sql, data_dir))
 
 
-def test_scores_are_appended_exactly_once(spark, awkward_dir, tmp_path):
+def test_scores_are_appended_once_with_the_models_own_calendar(spark, awkward_dir, tmp_path):
     calls = read_table(spark, awkward_dir, "labelled_stops")
-    model = fit_linear(model_rows(calls), LATENESS_FEATURES, 0.001)
+    spec = replace(LATENESS_FEATURES, week_start="mon")
+    model = fit_linear(model_rows(calls, spec), spec, 0.001)
     model.save(str(tmp_path / "model"))
     job = partial(stream_scores, model=str(tmp_path / "model"))
     streamed = run_with_stops(job, spark, table_path(awkward_dir, "labelled_stops"), tmp_path)
-    assert_same_table(streamed, residuals(model, model_rows(calls, labelled=False), ["row_id", "dataset"]))
+    assert_same_table(streamed, residuals(model, model_rows(calls, spec, labelled=False), ["row_id", "dataset"]))
 
 
 def test_closed_slots_stay_in_the_table_and_ignore_stragglers(spark, tmp_path):

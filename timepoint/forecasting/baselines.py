@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.forecasting.scoring import SLOTS_PER_DAY
 from timepoint.functions.arrays import last_value, sorted_quantile, tail
+from timepoint.functions.times import SLOTS_PER_DAY
 from timepoint.operators.windows import HORIZON, ZERO_SHOT_CONTEXT, backtest_windows, first_per_item
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from timepoint.forecasting.forecaster import LEVELS, level_names, with_steps
 from timepoint.forecasting.progress import TrainingRun
-from timepoint.forecasting.scoring import SLOTS_PER_DAY
 from timepoint.functions import arrays
 from timepoint.functions.common import constant_array
+from timepoint.functions.times import SLOTS_PER_DAY
 from timepoint.operators.batches import padded_matrix, sum_over_batches
 from timepoint.sources.folders import Folder
 from timepoint.workspace import materialize
@@ -26,9 +26,12 @@ MODEL_FILE = "pooled.json"
 PASSES = 6
 
 _RECENT_SLOTS = 12
+# Number of features that follow the quantiles.
 _SUMMARIES = 12
 # Pull towards the untrained forecaster, in windows' worth of evidence; it decides where data is scarce.
 _PRIOR_WINDOWS = 20
+# A further pull per window keeps the equations solvable where features repeat each other.
+_PRIOR_PER_WINDOW = 1e-6
 # Minutes by which the loss's corner is blunted: halved each pass, from the first value to the second.
 _SMOOTHING = (0.5, 0.03)
 
@@ -104,7 +107,7 @@ class PooledForecaster:
         examples = materialize(featured.select("features", changes.alias("changes")))
         untrained = np.tile(np.eye(len(levels), len(levels) + _SUMMARIES), (horizon, 1, 1))
         run = TrainingRun(examples, output, list(levels), untrained)
-        prior = _PRIOR_WINDOWS + 1e-6 * run.examples
+        prior = _PRIOR_WINDOWS + _PRIOR_PER_WINDOW * run.examples
 
         def one_pass(weights: np.ndarray, done: int, _: int) -> np.ndarray:
             sums = _weighted_sums(examples, weights, levels, max(_SMOOTHING[0] / 2**done, _SMOOTHING[1]))

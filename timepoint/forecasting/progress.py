@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from timepoint.sources.folders import Folder
 
+_STATE_FILE = "state.json"
+
 
 class TrainingRun:
     """Checkpoints of one training run in ``output``.
@@ -28,14 +30,14 @@ class TrainingRun:
 
     def complete(self, marks: Sequence[int], advance: Callable[[np.ndarray, int, int], np.ndarray]) -> np.ndarray:
         """Call ``advance(state, done, mark)`` up to each mark not yet reached, saving after each."""
-        done, state = 0, self._start
-        if saved := self._folder.complete_children():
-            checkpoint = self._folder.child(saved[-1]).read_json("state.json")
-            done, state = checkpoint["step"], np.array(checkpoint["state"])
-        for mark in marks if self.examples else ():
-            if mark > done:
-                done, state = mark, advance(state, done, mark)
-                folder = self._folder.child(f"checkpoint-{done:09d}")
-                folder.write_json("state.json", {"step": done, "state": state.tolist()})
-                folder.mark_complete()
+        if self.examples == 0:
+            return self._start
+        folders = {mark: self._folder.child(f"checkpoint-{mark:09d}") for mark in marks}
+        done = max((mark for mark in marks if folders[mark].is_complete()), default=0)
+        state = np.array(folders[done].read_json(_STATE_FILE)) if done else self._start
+        for mark in [mark for mark in marks if mark > done]:
+            state = advance(state, done, mark)
+            folders[mark].write_json(_STATE_FILE, state.tolist())
+            folders[mark].mark_complete()
+            done = mark
         return state

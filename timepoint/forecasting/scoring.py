@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from timepoint.forecasting.forecaster import LEVELS, Forecaster, forecast_quantiles, level_names
 from timepoint.forecasting.paths import path_quantiles
 from timepoint.functions.arrays import mean_absolute_change, tail
+from timepoint.functions.times import SLOTS_PER_DAY
 from timepoint.operators.columns import union_all
 from timepoint.operators.windows import HORIZON, backtest_windows, first_per_item
 from timepoint.workspace import small_table
 
-SLOTS_PER_DAY = 96
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 # An actual that equals a quantile but for rounding counts as equal to it.
 _SLACK = 1e-9

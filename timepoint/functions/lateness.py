@@ -6,11 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from timepoint.functions.common import ColumnOrName, as_column, first_match
-from timepoint.functions.times import seconds_between
+from timepoint.functions.times import MINUTES_PER_DAY, seconds_between
 
 LATENESS = "lateness_minutes"
 CAP_MINUTES = 60
-MINUTES_PER_DAY = 1440
 
 # A call is early at or below the first of these limits, late above the second, extreme above the third.
 EARLY_LIMIT = -1

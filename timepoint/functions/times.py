@@ -15,7 +15,9 @@ from timepoint.functions.text import matches
 
 WeekStart = Literal["sun", "mon"]
 
+MINUTES_PER_DAY = 1440
 SLOT_MINUTES = 15
+SLOTS_PER_DAY = MINUTES_PER_DAY // SLOT_MINUTES
 AFTERNOON_PEAK = ((15, 18),)
 # Stored features and fitted models use pi to five decimals.
 FEATURE_PI = 3.14159

@@ -1,6 +1,7 @@
 """The regression jobs: the full search with reports and diagnostics, and a single saved fit."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import count
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.functions.draws import SEED
+from timepoint.functions.times import WeekStart
 from timepoint.operators.quality import cardinality, column_profile
 from timepoint.operators.sampling import train_test_split
 from timepoint.regression import diagnostics
@@ -15,7 +17,7 @@ from timepoint.regression.features import LATENESS_FEATURES, STORED_INPUTS, mode
 from timepoint.regression.model import LinearModel
 from timepoint.regression.selection import RIDGE_ALPHAS, grid_search, settings_grid
 from timepoint.regression.training import Score, fit_linear
-from timepoint.sources.csv_files import write_csv
+from timepoint.sources.csv_files import write_csv, write_csv_tables
 from timepoint.sources.feature_store import FileFormat, read_stop_calls, select_with_row_id
 from timepoint.sources.folders import Folder
 from timepoint.workspace import run_together, small_table, store
@@ -53,6 +55,15 @@ def _write_diagnostics(model: LinearModel, test: DataFrame, output: str) -> None
     )
 
 
+def _write_winner(model: LinearModel, scores: Mapping[str, Score], test: DataFrame, output: str) -> None:
+    run_together(
+        test.sparkSession,
+        lambda: _write_diagnostics(model, test, output),
+        lambda: _write_report(model, scores, Folder(test.sparkSession, output)),
+        lambda: model.save(f"{output}/model"),
+    )
+
+
 def explain(
     spark: SparkSession,
     source: str,
@@ -62,44 +73,49 @@ def explain(
     test_size: float = 0.3,
     folds: int = 5,
     seed: int = SEED,
+    week_start: WeekStart = "sun",
 ) -> DataFrame:
     """Cross-validate least squares and ridge on a random split, and report on the two winners.
 
     Writes ``column_profile``, ``cardinality`` and ``search`` in ``output``, and in ``ols`` and
     ``ridge`` the saved ``model``, a new numbered report and the diagnostics of the test rows.
     """
+    spec = replace(LATENESS_FEATURES, week_start=week_start)
     calls = select_with_row_id(read_stop_calls(spark, source, file_format), STORED_INPUTS)
-    rows, *_ = run_together(
+    profile = {"column_profile": column_profile(calls), "cardinality": cardinality(calls).drop("new_levels")}
+    rows, _ = run_together(
         spark,
-        lambda: train_test_split(model_rows(calls), "row_id", test_size, folds, seed).fillna(_TEST_FOLD, "fold"),
-        lambda: write_csv(column_profile(calls), f"{output}/column_profile"),
-        lambda: write_csv(cardinality(calls).drop("new_levels"), f"{output}/cardinality"),
+        lambda: train_test_split(model_rows(calls, spec), "row_id", test_size, folds, seed),
+        lambda: write_csv_tables(profile, output),
     )
-    splits = {"train": range(1, folds + 1), "test": [_TEST_FOLD]}
-    search = grid_search(rows, LATENESS_FEATURES, splits["train"], settings_grid(alphas))
-    all_scores = {split: search.trainer.score(search.winners, chosen) for split, chosen in splits.items()}
+    test, training_folds = rows.where(F.col("split") == "test"), range(1, folds + 1)
+    search = grid_search(rows.fillna(_TEST_FOLD, "fold"), spec, training_folds, settings_grid(alphas))
+    trainer, winners = search.trainer, search.winners
+    all_scores = {"train": trainer.score(winners, training_folds), "test": trainer.score(winners, [_TEST_FOLD])}
 
     results, writes = [], [partial(write_csv, search.table(spark).coalesce(1), f"{output}/search")]
-    for index, setting in enumerate(search.winners.settings):
-        model, folder = search.trainer.model(search.winners, setting), f"{output}/{setting.model}"
+    for index, setting in enumerate(winners.settings):
         scores = {split: of_winners[index] for split, of_winners in all_scores.items()}
+        model = trainer.model(winners, setting)
+        writes.append(partial(_write_winner, model, scores, test, f"{output}/{setting.model}"))
         results += [
             (setting.model, split, score.records, setting.alpha, setting.fit_intercept, score.r2, score.rmse)
             for split, score in scores.items()
         ]
-        writes += [
-            partial(_write_diagnostics, model, rows.where(F.col("split") == "test"), folder),
-            partial(_write_report, model, scores, Folder(spark, folder)),
-            partial(model.save, f"{folder}/model"),
-        ]
     run_together(spark, *writes)
     return small_table(spark, results, _RESULT)
 
 
 def fit_model(
-    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", alpha: float = RIDGE_ALPHAS[0]
+    spark: SparkSession,
+    source: str,
+    output: str,
+    file_format: FileFormat = "parquet",
+    alpha: float = RIDGE_ALPHAS[0],
+    week_start: WeekStart = "sun",
 ) -> DataFrame:
     """Fit one linear model on all usable stop calls, save it for scoring, and list its coefficients."""
-    model = fit_linear(model_rows(read_stop_calls(spark, source, file_format)), LATENESS_FEATURES, alpha)
+    spec = replace(LATENESS_FEATURES, week_start=week_start)
+    model = fit_linear(model_rows(read_stop_calls(spark, source, file_format), spec), spec, alpha)
     model.save(output)
     return model.coefficient_table().orderBy("place")

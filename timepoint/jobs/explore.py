@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.functions.lateness import LATENESS
+from timepoint.functions.times import WeekStart
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators import profiles
 from timepoint.operators.columns import drop_incomplete
@@ -38,19 +39,24 @@ def _write_lateness_charts(complete: DataFrame, charts: str) -> None:
     )
 
 
-def explore(spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet") -> DataFrame:
+def explore(
+    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", week_start: WeekStart = "sun"
+) -> DataFrame:
     """Profile lateness by time, place and bus type, writing ``schema``, ``tables`` and ``charts`` as CSV.
 
-    The overview tables, which are returned, cover all rows; the charts cover the complete ones.
+    The overview tables, which are returned, and the pivot cover all rows; the other charts cover the
+    rows without any null. Eleven outputs share four scans.
     """
     calls = read_stop_calls(spark, source, file_format)
+    if file_format == "csv":
+        calls = materialize(calls)
     complete, charts = drop_incomplete(calls), f"{output}/charts"
-    variables = profiles.add_time_variables(complete)
+    variables = profiles.add_time_variables(complete, week_start)
     overview, *_ = run_together(
         spark,
         lambda: _write_overview(calls, output),
         lambda: _write_lateness_charts(complete, charts),
-        lambda: write_csv(profiles.describe_variables(complete), f"{charts}/summary_statistics"),
+        lambda: write_csv(profiles.describe_variables(complete, week_start), f"{charts}/summary_statistics"),
         lambda: write_csv(correlation_matrix(variables, profiles.NUMERIC_VARIABLES), f"{charts}/correlations"),
         lambda: write_csv(small_table(spark, calls.dtypes, "name string, type string").coalesce(1), f"{output}/schema"),
     )

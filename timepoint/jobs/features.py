@@ -19,7 +19,8 @@ from timepoint.workspace import materialize
 
 def export_samples(ladder: DataFrame, sizes: Sequence[int], output: str) -> DataFrame:
     """Replace one CSV folder ``sample_SIZE`` per size of a sample ladder, which is drawn only once."""
-    drawn = materialize(ladder)
+    # A sample is spread thinly over all of the table's tasks, each of which would write a tiny file.
+    drawn = materialize(ladder.hint("rebalance"))
     samples = {f"sample_{size}": drawn.where(F.col("sample_size") == size).drop("sample_size") for size in sizes}
     write_csv_tables(samples, output)
     return drawn

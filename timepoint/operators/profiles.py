@@ -5,6 +5,7 @@ at least the columns they group by, so that one scan can feed several of them.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from timepoint.functions import times, weighted
 from timepoint.functions.common import ColumnOrName, first_match
 from timepoint.functions.draws import SEED
-from timepoint.functions.lateness import ALL_BUCKETS, LATENESS, MINUTES_PER_DAY, bucketize
+from timepoint.functions.lateness import ALL_BUCKETS, LATENESS, bucketize
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import drop_incomplete, frequencies, union_all
 from timepoint.operators.distributions import bootstrap_mean_interval, describe
@@ -43,9 +44,9 @@ BUCKET_COLUMNS = dict(
 )
 
 
-def add_time_variables(calls: DataFrame) -> DataFrame:
+def add_time_variables(calls: DataFrame, week_start: times.WeekStart = "sun") -> DataFrame:
     """Add the :data:`NUMERIC_VARIABLES` that follow from the date and the scheduled time."""
-    return add_calendar_features(calls).withColumns(
+    return add_calendar_features(calls, week_start).withColumns(
         {
             "time_seconds": times.seconds_since_midnight("timetable_time"),
             "time_bin": times.time_of_day_bin("timetable_time"),
@@ -54,7 +55,7 @@ def add_time_variables(calls: DataFrame) -> DataFrame:
     )
 
 
-def describe_variables(complete: DataFrame) -> DataFrame:
+def describe_variables(complete: DataFrame, week_start: times.WeekStart = "sun") -> DataFrame:
     """Summary statistics of every stored and derived variable of complete stop calls.
 
     Stored columns are counted first, so the derived ones are computed once per distinct time.
@@ -62,7 +63,7 @@ def describe_variables(complete: DataFrame) -> DataFrame:
     stored = (*STORED_NUMBERS, *STORED_TIMES)
     counts = complete.groupingSets([[name] for name in stored], *stored).agg(F.count("*").alias(RECORDS))
     dated_weekend = F.when(F.isnotnull("calendar_date"), F.col("is_weekend"))
-    variables = add_time_variables(counts).withColumn("is_weekend", dated_weekend)
+    variables = add_time_variables(counts, week_start).withColumn("is_weekend", dated_weekend)
     return describe(variables, (*NUMERIC_VARIABLES, *STORED_TIMES), weight=RECORDS)
 
 
@@ -102,10 +103,11 @@ def sampled_time_profile(calls: DataFrame, size: int, key: str, seed: int = SEED
 
 def overview_groups(calls: DataFrame) -> DataFrame:
     """Mean lateness per quarter hour, suburb, route, and pair of bus type and bucket, in one scan."""
-    sections = OVERVIEW_SECTIONS
     keyed = calls.withColumns({"time_bin": times.time_of_day_bin("timetable_time"), "bucket": bucketize(LATENESS)})
-    groups = keyed.groupingSets(list(sections.values()), *(key for keys in sections.values() for key in keys)).agg(
-        first_match((F.grouping(keys[0]) == 0, name) for name, keys in sections.items()).alias("section"),
+    key_sets = list(OVERVIEW_SECTIONS.values())
+    section = first_match((F.grouping(keys[0]) == 0, name) for name, keys in OVERVIEW_SECTIONS.items())
+    groups = keyed.groupingSets(key_sets, *chain.from_iterable(key_sets)).agg(
+        section.alias("section"),
         F.count("*").alias(RECORDS),
         F.avg(LATENESS).alias("avg_lateness"),
     )
@@ -117,8 +119,9 @@ def overview_tables(groups: DataFrame, worst: int = 20, commonest: int = 10) ->
     """From :func:`overview_groups`: the day in order, the worst places and the commonest pairs."""
     ties = [F.asc_nulls_last("label"), F.asc_nulls_last("bucket")]
     latest_first = [F.desc_nulls_last("avg_lateness"), *ties]
+    all_bins_and_untimed = times.SLOTS_PER_DAY + 1
     reports = {
-        "time_of_day": (ties, MINUTES_PER_DAY // times.SLOT_MINUTES + 1),
+        "time_of_day": (ties, all_bins_and_untimed),
         "suburb": (latest_first, worst),
         "route": (latest_first, worst),
         "bus_type": ([F.desc(RECORDS), *ties], commonest),

@@ -15,12 +15,6 @@ from timepoint.workspace import materialize
 _BIN_BITS = 12
 
 
-def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """The first ``k`` rows, numbered by ``position`` from 1. Each task passes on only its own best."""
-    best = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
-    return best.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
-
-
 def _numbered_ranges(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort rows within ranges of the order, and offset each ``_range`` by the sizes of those before.
 
@@ -37,11 +31,24 @@ def _numbered_ranges(df: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     return stored.withColumn(name, position).drop("_id")
 
 
-def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
-    """Number all rows from 1, without gaps. End ``order`` with a tie-breaker if a value may be very common."""
+def with_position(
+    df: DataFrame, order: Sequence[ColumnOrName], name: str = "position", fits_one_task: bool = False
+) -> DataFrame:
+    """Number all rows from 1, without gaps. End ``order`` with a tie-breaker if a value may be very common.
+
+    A caller that knows the table's size to be small can say so, which saves storing it.
+    """
+    if fits_one_task:
+        return df.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
     return _numbered_ranges(df, order, name).drop("_range")
 
 
+def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """The first ``k`` rows, numbered by ``position`` from 1. Each task passes on only its own best."""
+    best = with_position(df.orderBy(*order).limit(k), order, fits_one_task=True)
+    return best.withColumn("position", F.col("position").cast("int"))
+
+
 def with_group_position(df: DataFrame, group: str, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number rows by a non-null group and then ``order``: ``position`` in all, and ``name`` per group.
 

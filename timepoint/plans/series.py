@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.functions.lateness import MINUTES_PER_DAY
+from timepoint.functions.times import MINUTES_PER_DAY
 from timepoint.jobs.series import build_series, merge_slots, read_slots
 from timepoint.operators import series, windows
 from timepoint.operators.columns import period_labels

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.common import ColumnOrName, as_column, constant_array
 from timepoint.functions.lateness import LATENESS
+from timepoint.functions.times import WeekStart
 from timepoint.operators.columns import drop_incomplete
 from timepoint.operators.records import CYCLICAL_FEATURES, add_calendar_features
 from timepoint.operators.scaling import Scale
@@ -33,17 +34,22 @@ def input_of(term: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The model's inputs, in feature order: indicator blocks, one ranked column, scaled columns."""
+    """The model's inputs, in feature order: indicator blocks, one ranked column, scaled columns.
+
+    ``week_start`` says how the calendar features count days. It is saved with the model, so that
+    scoring derives them as training did.
+    """
 
     onehot: tuple[str, ...]
     ordinal: str
     scaled: tuple[str, ...]
     label: str
+    week_start: WeekStart = "sun"
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> "FeatureSpec":
         """Rebuild a spec from its saved fields."""
-        return cls(tuple(saved["onehot"]), saved["ordinal"], tuple(saved["scaled"]), saved["label"])
+        return cls(**{**saved, "onehot": tuple(saved["onehot"]), "scaled": tuple(saved["scaled"])})
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -87,9 +93,10 @@ _REQUIRED = ("calendar_date", "timetable_time", "transit_stop_sequence", "seated
 STORED_INPUTS = (*LATENESS_FEATURES.onehot, *_REQUIRED, LATENESS)
 
 
-def model_rows(calls: DataFrame, labelled: bool = True) -> DataFrame:
-    """The stop calls that :data:`LATENESS_FEATURES` can encode, with their calendar features."""
-    return add_calendar_features(drop_incomplete(calls, [*_REQUIRED, LATENESS] if labelled else _REQUIRED))
+def model_rows(calls: DataFrame, spec: FeatureSpec = LATENESS_FEATURES, labelled: bool = True) -> DataFrame:
+    """The stop calls that have every numeric input, and the label if asked, with their calendar features."""
+    usable = drop_incomplete(calls, [*_REQUIRED, spec.label] if labelled else _REQUIRED)
+    return add_calendar_features(usable, spec.week_start)
 
 
 def ordinal_code(column: str, known: tuple[int, ...]) -> Column:

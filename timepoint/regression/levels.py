@@ -27,6 +27,11 @@ class LevelTable:
         sizes = dict(rows.groupBy(input_of("term")).agg(size).collect())
         return cls(rows, [sizes.get(number, 0) for number in range(len(spec.onehot))])
 
+    @property
+    def is_small(self) -> bool:
+        """Whether all columns' levels together fit in one task."""
+        return sum(self.sizes) <= BROADCAST_BYTES
+
     def look_up(self, df: DataFrame, spec: FeatureSpec, value: str) -> tuple[DataFrame, list[Column]]:
         """Join ``value`` on for each one-hot column; null for a level that the table lacks.
 

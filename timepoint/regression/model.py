@@ -42,8 +42,8 @@ class LinearModel:
 
         The intercept has the position -1 and no place.
         """
-        features = with_position(self.coefficients(), ["term"], "rank")
-        placed = with_position(features, [F.desc("coefficient"), "rank"], "place")
+        features = with_position(self.coefficients(), ["term"], "rank", self.levels.is_small)
+        placed = with_position(features, [F.desc("coefficient"), "rank"], "place", self.levels.is_small)
         intercept = small_table(
             placed.sparkSession, [(0, "intercept", self.intercept)], "rank bigint, feature string, coefficient double"
         )

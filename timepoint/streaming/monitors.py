@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions import times
-from timepoint.functions.lateness import LATENESS, MINUTES_PER_DAY, ON_TIME_LIMIT
+from timepoint.functions.lateness import LATENESS, ON_TIME_LIMIT
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import frequencies
 from timepoint.operators.records import prepare_records, timed_records
@@ -37,7 +37,7 @@ def stream_route_slots(
     """
     timed = timed_records(read_arrivals(spark, source, "stop_records"))
     # Watermarks need zoned times, so the wall clock is read as UTC here and back again below.
-    minute = F.unix_date("calendar_date").cast("bigint") * MINUTES_PER_DAY + F.col("scheduled_minute")
+    minute = F.unix_date("calendar_date").cast("bigint") * times.MINUTES_PER_DAY + F.col("scheduled_minute")
     events = timed.select("route", LATENESS, F.timestamp_seconds(minute * 60).alias("scheduled"))
     if close_after is not None:
         events = events.withWatermark("scheduled", close_after)

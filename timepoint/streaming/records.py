@@ -17,5 +17,6 @@ def stream_features(spark: SparkSession, source: str, output: str, every: str |
 
 def stream_scores(spark: SparkSession, source: str, model: str, output: str, every: str | None = None) -> DataFrame:
     """Predict the lateness of arriving stop calls with a saved linear model, labelled or not."""
-    rows = model_rows(read_arrivals(spark, source, "labelled_stops"), labelled=False)
-    return append_rows(residuals(LinearModel.load(spark, model), rows, ["row_id", "dataset"]), output, every)
+    fitted = LinearModel.load(spark, model)
+    rows = model_rows(read_arrivals(spark, source, "labelled_stops"), fitted.spec, labelled=False)
+    return append_rows(residuals(fitted, rows, ["row_id", "dataset"]), output, every)
