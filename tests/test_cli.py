@@ -29,6 +29,9 @@ def test_the_example_jobs_feed_each_other(sample_dir, tmp_path, capsys):
         assert len(header_and_rows) == 2, job
     series = sum(int(row["series"]) for row in read_csv_folder(tmp_path / "series" / "counts"))
     assert len(read_csv_folder(tmp_path / "forecasts")) == 12 * series
+    assert len(list((tmp_path / "prepared" / "sample_10000").glob("part-*"))) == 1
+    scores = read_csv_folder(tmp_path / "comparison" / "scores")
+    assert {row["model"] for row in scores if row["wql"]} == {"zero_shot", "in_domain", "network"}
 
 
 @pytest.mark.usefixtures("spark")

@@ -14,6 +14,7 @@ from timepoint.regression.diagnostics import residuals
 from timepoint.regression.features import LATENESS_FEATURES, model_rows
 from timepoint.regression.training import fit_linear
 from timepoint.sources.tables import read_table, table_path
+from timepoint.streaming import runner
 from timepoint.streaming.forecasts import stream_forecasts
 from timepoint.streaming.monitors import stream_route_slots, stream_summary
 from timepoint.streaming.records import stream_features, stream_scores
@@ -48,6 +49,16 @@ def test_stops_and_replays_change_nothing(spark, request, tmp_path, job, table,
     assert_same_table(run_with_stops(job, spark, table_path(data_dir, table), tmp_path), run_sql(sql, data_dir))
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES", 1)
+    read_table(spark, awkward_dir, "stop_csv_lines").repartition(3).write.parquet(str(tmp_path / "inbox"))
+    settings = spark.conf.getAll
+    counts = stream_summary(spark, str(tmp_path / "inbox"), str(tmp_path))
+    assert_same_table(counts, run_sql(streams_sql.BUCKET_COUNTS, awkward_dir))
+    assert len(list((tmp_path / "table").iterdir())) == 3
+    assert spark.conf.getAll == settings
+
+
 def test_scores_are_appended_once_with_the_models_own_calendar(spark, awkward_dir, tmp_path):
     calls = read_table(spark, awkward_dir, "labelled_stops")
     spec = replace(LATENESS_FEATURES, week_start="mon")

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -93,6 +94,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("timepoint").setLevel(logging.INFO)
     if args.command == "list":
         for title, functions in (("Jobs", JOBS), ("Queries", QUERIES)):
             print(f"{title}:")

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from timepoint.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _STATE_FILE = "state.json"
 
 
@@ -39,5 +42,6 @@ class TrainingRun:
             state = advance(state, done, mark)
             folders[mark].write_json(_STATE_FILE, state.tolist())
             folders[mark].mark_complete()
+            logger.info("Saved checkpoint %d of %d in %s", mark, marks[-1], self._folder.path)
             done = mark
         return state

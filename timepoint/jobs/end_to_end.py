@@ -1,5 +1,6 @@
 """One restartable run from raw stop records to every item's next three hours."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -15,6 +16,8 @@ from timepoint.sources.folders import Folder
 from timepoint.sources.series_files import read_series_parquet, write_series_parquet
 from timepoint.sources.tables import read_as
 
+logger = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, str, str], None]
 
 _FORECASTS = "item_id string, step int, slot timestamp_ntz, q10 double, q50 double, q90 double"
@@ -41,7 +44,9 @@ def _run_stages(spark: SparkSession, source: str, output: str, stages: Mapping[s
     input_version = source
     for name, stage in stages.items():
         folder = Folder(spark, f"{output}/{name}")
-        if not folder.is_complete() or folder.read_json(_LINEAGE_FILE)["input"] != input_version:
+        if folder.is_complete() and folder.read_json(_LINEAGE_FILE)["input"] == input_version:
+            logger.info("Skipping the finished stage %s", name)
+        else:
             stage(spark, source, folder.path)
             folder.write_json(_LINEAGE_FILE, {"input": input_version, "version": uuid.uuid4().hex})
             folder.mark_complete()

@@ -17,12 +17,12 @@ from timepoint.sources.tables import read_as
 from timepoint.workspace import materialize
 
 
-def export_samples(ladder: DataFrame, sizes: Sequence[int], output: str) -> DataFrame:
+def export_samples(ladder: DataFrame, sizes: Sequence[int], output: str, files: int | None = None) -> DataFrame:
     """Replace one CSV folder ``sample_SIZE`` per size of a sample ladder, which is drawn only once."""
     # A sample is spread thinly over all of the table's tasks, each of which would write a tiny file.
     drawn = materialize(ladder.hint("rebalance"))
     samples = {f"sample_{size}": drawn.where(F.col("sample_size") == size).drop("sample_size") for size in sizes}
-    write_csv_tables(samples, output)
+    write_csv_tables(samples, output, files)
     return drawn
 
 
@@ -35,18 +35,22 @@ def build_features(
     seed: int = SEED,
     wrap_midnight: bool = False,
     week_start: WeekStart = "sun",
+    table_files: int | None = None,
+    sample_files: int | None = None,
 ) -> DataFrame:
     """From the delivered CSV files to the CSV feature table, its samples and a summary.
 
     Writes ``features``, ``sample_SIZE`` and ``summary`` in ``output``. Samples and summary come from
-    the written table, so they describe what later jobs will read.
+    the written table, so they describe what later jobs will read. The numbers of files follow the
+    size of the data unless they are given.
     """
     prepared = prepare_records(read_deliveries(spark, raw, periods), wrap_midnight, week_start)
-    features = publish_csv(select_features(prepared), f"{output}/features")
+    features = publish_csv(select_features(prepared), f"{output}/features", table_files)
     summary = publish_csv(run_summary(features), f"{output}/summary")
     total = summary.where(F.col("section") == "total").first().records
     if sample_sizes:
-        export_samples(sample_ladder(features, sample_sizes, seed=seed, total=total), sample_sizes, output)
+        ladder = sample_ladder(features, sample_sizes, seed=seed, total=total)
+        export_samples(ladder, sample_sizes, output, sample_files)
     return summary.orderBy(F.desc("section"), F.desc("records"), "label")
 
 

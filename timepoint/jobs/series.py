@@ -1,5 +1,7 @@
 """Building the series that forecasters read, and keeping slot means current between builds."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from timepoint.functions.weighted import RECORDS
 from timepoint.operators import series
 from timepoint.operators.columns import union_all
 from timepoint.operators.windows import TRAINING_SHARE, split_by_start
-from timepoint.sources.csv_files import write_csv
+from timepoint.sources.csv_files import publish_csv
 from timepoint.sources.feature_store import FileFormat, read_stop_calls
 from timepoint.sources.series_files import write_series_csv, write_series_parquet
 from timepoint.sources.upsert_table import UpsertTable
 from timepoint.workspace import materialize, run_together
 
+logger = logging.getLogger(__name__)
+
 _SLOT_KEY = ["item_id", "slot"]
 _STORED_SLOTS = "item_id string, slot timestamp_ntz, records bigint, minutes double, datasets array<string>"
 
@@ -41,13 +45,14 @@ def build_series(
         stored = write_series_parquet(expanded.where(F.col("split") == name), f"{output}/{name}")
         return stored.withColumn("split", F.lit(name))
 
-    train, test, *_ = run_together(
+    train, test, _, counts = run_together(
         spark,
         lambda: write_split("train"),
         lambda: write_split("test"),
         lambda: write_series_csv(expanded, f"{output}/all"),
-        lambda: write_csv(packed.groupBy("split").agg(F.count("*").alias("series")), f"{output}/counts"),
+        lambda: publish_csv(packed.groupBy("split").agg(F.count("*").alias("series")), f"{output}/counts"),
     )
+    logger.info("Series built, by split: %s", dict(counts.collect()))
     return union_all([train, test])
 
 

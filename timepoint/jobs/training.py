@@ -14,6 +14,7 @@ from timepoint.forecasting.forecaster import LEVELS, ContextQuantiles, Forecaste
 from timepoint.forecasting.network import QuantileNetwork
 from timepoint.forecasting.network_training import Schedule, fit_network
 from timepoint.forecasting.pooled import PASSES, PooledForecaster
+from timepoint.forecasting.saved import load_forecaster
 from timepoint.forecasting.scoring import backtest, compare_models
 from timepoint.operators import windows
 from timepoint.operators.windows import HORIZON, MIN_PAST, TRAINING_CONTEXT
@@ -79,9 +80,17 @@ def compare_forecasters(
     context: int = TRAINING_CONTEXT,
     horizon: int = HORIZON,
     min_past: int = MIN_PAST,
+    others: Mapping[str, Forecaster | str] | None = None,
 ) -> DataFrame:
-    """Score the untrained and a newly trained forecaster on the same test series, as CSV ``scores``."""
+    """Score the untrained and a newly trained forecaster on the same test series, as CSV ``scores``.
+
+    ``others`` names further forecasters, or the paths of saved ones, to score along with them.
+    """
     train, test = _train_and_test(spark, series, test_series)
     examples = windows.training_windows(train, context, horizon, min_past)
-    models = {"zero_shot": ContextQuantiles(), "in_domain": PooledForecaster.fit(examples, horizon, f"{output}/model")}
+    models = {
+        "zero_shot": ContextQuantiles(),
+        "in_domain": PooledForecaster.fit(examples, horizon, f"{output}/model"),
+        **{name: load_forecaster(spark, model) for name, model in (others or {}).items()},
+    }
     return publish_csv(compare_models(test, models, context, horizon), f"{output}/scores")

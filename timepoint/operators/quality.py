@@ -96,6 +96,8 @@ def _cell_type(cell: Column) -> Column:
     whole = first_match([(cell.try_cast(name).isNotNull(), name) for name in ("int", "bigint")], "double")
     cases = [
         (cell.isNull(), None),
+        # Most text is told from numbers and dates by its first character, without any pattern.
+        (cell >= ":", "string"),
         (matches(cell, INTEGER), whole),
         (matches(cell, rf"{INTEGER}(?:\.\d+)?(?:[eE]{INTEGER})?"), "double"),
         (matches(cell, r"\d{4}-\d\d-\d\d") & cell.try_cast("date").isNotNull(), "date"),

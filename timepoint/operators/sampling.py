@@ -14,6 +14,7 @@ from timepoint.functions.draws import SEED, shuffle_order, uniform
 from timepoint.operators.columns import frequencies
 from timepoint.operators.ranking import order_statistics
 
+# Rows in each exported sample.
 SAMPLE_SIZES = (10_000, 50_000, 100_000)
 
 
@@ -114,6 +115,8 @@ def train_test_split(
 
     The test set has exactly its share of the rows, rounded up, and folds differ by one row at most.
     """
+    if not 0 <= test_size < 1 or folds < 1:
+        raise ValueError("test_size must be at least 0 and below 1, and folds at least 1")
 
     def sizes(count: int) -> list[int]:
         test = math.ceil(Fraction(str(test_size)) * count)

@@ -13,42 +13,51 @@ from pyspark.sql import functions as F
 from timepoint.functions.arrays import dot
 from timepoint.functions.common import constant_array
 from timepoint.functions.weighted import RECORDS
-from timepoint.regression.equations import EncodedRows, Solution, conjugate_gradients
+from timepoint.regression.equations import LABEL, EncodedRows, Solution, conjugate_gradients
 from timepoint.regression.features import FeatureSpec, input_of, term_prefix
 from timepoint.regression.levels import LevelTable
 from timepoint.workspace import materialize, scratch_folder, small_table, store
 
 
-def _per_setting_and_slot(values: np.ndarray, element_type: str) -> Column:
-    table = constant_array(values.tolist(), f"array<array<{element_type}>>")
-    return table[F.col("setting")][input_of("term")]
+def _per_setting(values: np.ndarray, element_type: str) -> Column:
+    return constant_array(values.tolist(), f"array<{element_type}>")[F.col("setting")]
+
+
+def _per_setting_and_block(values: np.ndarray, element_type: str) -> Column:
+    return _per_setting(values, f"array<{element_type}>")[input_of("term")]
 
 
 class _Iterate:
     """One row per setting and free term. Each iteration is stored, over the one before the last."""
 
     def __init__(self, matrix: DataFrame, start: DataFrame, settings: int):
-        self._matrix, self._settings = matrix, settings
+        self._matrix = matrix
+        self._moving = np.ones(settings, dtype=bool)
         self._folders = cycle([scratch_folder(matrix.sparkSession, "iterate") for _ in range(2)])
         self.state = start
 
     def measure(self) -> np.ndarray:
-        r, p, q, d = map(F.col, "rpqd")
-        products = self._matrix.join(self.state.select("setting", F.col("term").alias("other"), p), "other")
-        products = products.groupBy("setting", "term").agg(F.sum(F.col("value") * p).alias("q"))
-        state = self.state.drop("q").join(products, ["setting", "term"])
-        self.state = store(state.withColumn("q", q + F.col("penalty") * p), next(self._folders))
+        r, p, q, d = (F.col(name) for name in ("r", "p", "q", "d"))
+        moving = self.state.where(_per_setting(self._moving, "boolean"))
+        directions = moving.select("setting", F.col("term").alias("other"), p)
+        entries = self._matrix.join(directions, "other")
+        products = entries.groupBy("setting", "term").agg(F.sum(F.col("value") * p).alias("q"))
+        state = self.state.drop("q").join(products, ["setting", "term"], "left")
+        penalised = F.coalesce(q + F.col("penalty") * p, F.lit(0.0))
+        self.state = store(state.withColumn("q", penalised), next(self._folders))
+
         totals = self.state.groupBy("setting").agg(*map(F.sum, (r * r / d, p * q, q * r / d, q * q / d)))
-        sums = np.zeros((4, self._settings))
+        sums = np.zeros((4, len(self._moving)))
         for setting, *values in totals.collect():
             sums[:, setting] = values
         return sums
 
     def advance(self, step: np.ndarray, momentum: np.ndarray) -> None:
-        x, r, p, q, d = map(F.col, "xrpqd")
-        step, momentum = (constant_array(v.tolist(), "array<double>")[F.col("setting")] for v in (step, momentum))
-        moved = self.state.withColumns({"x": x + step * p, "r": r - step * q})
-        self.state = moved.withColumn("p", r / d + momentum * p)
+        x, r, p, q, d = (F.col(name) for name in ("x", "r", "p", "q", "d"))
+        self._moving = step != 0
+        length = _per_setting(step, "double")
+        moved = self.state.withColumns({"x": x + length * p, "r": r - length * q})
+        self.state = moved.withColumn("p", r / d + _per_setting(momentum, "double") * p)
 
 
 class DistributedEquations:
@@ -58,7 +67,7 @@ class DistributedEquations:
         self._spark = level_sums.sparkSession
         self._level_sums = level_sums
         self._spec = spec
-        self._numeric_terms = [term_prefix(slot) for slot in range(len(spec.onehot), len(spec.inputs) + 2)]
+        self._numeric_terms = [term_prefix(block) for block in range(len(spec.onehot), len(spec.inputs) + 2)]
 
     def _matrix(self, rows: EncodedRows) -> DataFrame:
         """The entries ``term``, ``other``, ``value`` on both sides of the diagonal."""
@@ -82,13 +91,13 @@ class DistributedEquations:
         first_levels = matrix.where(is_level).groupBy(input_of(term)).agg(F.min(term)).collect()
         features = matrix.where(~term.isin([first for _, first in first_levels])).groupBy(term).agg(
             F.sum(F.when(other == term, value)).alias("d"),
-            F.sum(F.when(other == self._numeric_terms[-1], value)).alias("r"),
+            F.sum(F.when(other == self._numeric_terms[LABEL], value)).alias("r"),
         )
         start = (
             features.withColumn("setting", F.explode(F.lit(list(range(len(active))))))
-            .withColumn("penalty", _per_setting_and_slot(penalties, "double"))
+            .withColumn("penalty", _per_setting_and_block(penalties, "double"))
             .withColumn("d", F.col("d") + F.col("penalty"))
-            .where(_per_setting_and_slot(active, "boolean") & (F.col("d") > 0))
+            .where(_per_setting_and_block(active, "boolean") & (F.col("d") > 0))
             .withColumns({"x": F.lit(0.0), "p": F.col("r") / F.col("d")})
         )
         iterate = _Iterate(matrix, start, len(active))
@@ -100,15 +109,15 @@ class DistributedEquations:
         return Solution(solved.where(is_level), numeric)
 
     def contribution_products(self, rows: EncodedRows, solution: Solution) -> np.ndarray:
-        """Sum the matrix by pairs of slots, weighting each entry by its two coefficients."""
+        """Sum the matrix by pairs of blocks, weighting each entry by its two coefficients."""
         numeric = [(s, self._numeric_terms[i], f) for (s, i), f in np.ndenumerate(solution.numeric_factors())]
         factors = solution.levels.union(small_table(self._spark, numeric, "s int, term string, factor double"))
         weighted = F.sum(F.col("value") * F.col("coefficient")).alias("value")
         halves = self._matrix(rows).join(factors.withColumnRenamed("term", "other"), "other")
-        halves = halves.groupBy("setting", "term", input_of("other").alias("slot")).agg(weighted)
-        totals = halves.join(factors, ["setting", "term"]).groupBy("setting", input_of("term"), "slot").agg(weighted)
-        slots = len(self._spec.inputs) + 2
-        products = np.zeros((len(solution.numeric), slots, slots))
+        halves = halves.groupBy("setting", "term", input_of("other").alias("block")).agg(weighted)
+        totals = halves.join(factors, ["setting", "term"]).groupBy("setting", input_of("term"), "block").agg(weighted)
+        blocks = len(self._spec.inputs) + 2
+        products = np.zeros((len(solution.numeric), blocks, blocks))
         for setting, i, j, value in totals.collect():
             products[setting, i, j] = value
         return products

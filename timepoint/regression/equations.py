@@ -2,7 +2,7 @@
 
 Their matrix has a row per one-hot level and per numeric value, and is sparse. It is held either in
 memory or as a DataFrame, depending on its measured size; this module has what both forms share.
-Arrays with one entry per *slot* follow the model's inputs, then the constant, then the label.
+Arrays with one entry per *block* follow the model's inputs, then the constant, then the label.
 """
 
 import warnings
@@ -13,6 +13,10 @@ import numpy as np
 
 from timepoint.regression.levels import LevelTable
 
+# Where the constant 1 and the label stand in every array over blocks or over numeric values.
+CONSTANT, LABEL = -2, -1
+
+# The iteration stops once the residual has shrunk to this part of its first size.
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 5000
 
@@ -29,7 +33,7 @@ class EncodedRows:
     @property
     def records(self) -> int:
         """Number of rows: the constant's product with itself."""
-        return round(self.numeric_products[-2, -2])
+        return round(self.numeric_products[CONSTANT, CONSTANT])
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class Solution:
     def numeric_factors(self) -> np.ndarray:
         """The numeric coefficients, with 1 for the constant and the label."""
         factors = self.numeric.copy()
-        factors[:, -2:] = 1
+        factors[:, [CONSTANT, LABEL]] = 1
         return factors
 
 
@@ -51,9 +55,9 @@ class Equations(Protocol):
     """Sums of products that can be solved for coefficients and that can score them."""
 
     def solve(self, rows: EncodedRows, active: np.ndarray, penalties: np.ndarray) -> Solution:
-        """Minimise squared error plus penalised squared coefficients, given per setting and slot.
+        """Minimise squared error plus penalised squared coefficients, given per setting and block.
 
-        Inactive slots and each one-hot column's first level keep the coefficient 0.
+        Inactive blocks and each one-hot column's first level keep the coefficient 0.
         """
 
     def contribution_products(self, rows: EncodedRows, solution: Solution) -> np.ndarray:

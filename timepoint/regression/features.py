@@ -81,6 +81,7 @@ class FeatureSpec:
         return F.concat(F.lit(stems)[input_of(term)], level)
 
 
+# The fourteen predictors of lateness, by the way each is encoded.
 LATENESS_FEATURES = FeatureSpec(
     onehot=("direction", "bus_configuration", "route_variant", "suburb"),
     ordinal="transit_stop_sequence",

@@ -8,34 +8,46 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from timepoint.functions.weighted import RECORDS
-from timepoint.regression.equations import EncodedRows, Solution, conjugate_gradients
+from timepoint.regression.equations import CONSTANT, LABEL, EncodedRows, Solution, conjugate_gradients
 from timepoint.regression.features import INPUT_DIGITS, FeatureSpec
 from timepoint.regression.levels import ROW_OVERHEAD_BYTES, LevelTable
 
 
 @dataclass(frozen=True)
-class _Matrix:
-    """Sparse between levels, dense between levels and numeric values. Levels come first."""
+class _Pattern:
+    """Which pairs of levels occur together, on both sides of the diagonal and sorted by row."""
 
     rows: np.ndarray
     columns: np.ndarray
+    row_starts: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Matrix:
+    """Sparse between levels, dense between levels and numeric values. In vectors, levels come first."""
+
+    pattern: _Pattern
     counts: np.ndarray
     mixed: np.ndarray
     numeric: np.ndarray
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         levels, numeric = np.split(vector, [len(self.mixed)])
-        sparse = np.bincount(self.rows, self.counts * levels[self.columns], len(levels))
-        return np.concatenate([sparse + self.mixed @ numeric, levels @ self.mixed + self.numeric @ numeric])
+        sparse = np.add.reduceat(self.counts * levels.take(self.pattern.columns), self.pattern.row_starts)
+        # einsum stays on this thread, whereas @ would compete with the other folds for BLAS threads.
+        of_levels = sparse + np.einsum("ij,j->i", self.mixed, numeric)
+        return np.concatenate([of_levels, np.einsum("ij,i->j", self.mixed, levels) + self.numeric @ numeric])
 
     def diagonal(self) -> np.ndarray:
-        return np.concatenate([self.mixed[:, -2], np.diag(self.numeric)])
+        return np.concatenate([self.mixed[:, CONSTANT], np.diag(self.numeric)])
 
     def label_products(self) -> np.ndarray:
-        return np.concatenate([self.mixed[:, -1], self.numeric[:, -1]])
+        return np.concatenate([self.mixed[:, LABEL], self.numeric[:, LABEL]])
 
 
 class _Iterate:
+    """One setting's vectors. Terms that aren't free have an inverse diagonal of 0, so they never move."""
+
     def __init__(self, matrix: _Matrix, free: np.ndarray, penalty: np.ndarray):
         diagonal = matrix.diagonal() + penalty
         self._matrix, self._penalty = matrix, penalty
@@ -65,59 +77,63 @@ class InMemoryEquations:
         self._spark = level_sums.sparkSession
         self._onehot_count = len(spec.onehot)
         self._terms = pc.unique(table["term"]).sort()
-        level_slots = pc.utf8_slice_codeunits(self._terms, 0, INPUT_DIGITS).cast(pa.int64()).to_numpy()
-        self._slots = np.concatenate([level_slots, np.arange(len(spec.onehot), len(spec.inputs) + 2)])
-
-        term, other = (pc.index_in(table[name], self._terms).to_numpy() for name in ("term", "other"))
-        self._folds, self._records = table["fold"].to_numpy(), table[RECORDS].to_numpy()
-        pairs, self._pair_of_row = np.unique(term.astype(np.int64) << 32 | other, return_inverse=True)
-        self._pairs = np.divmod(pairs, 1 << 32)
-        self._is_level = term == other
-        self._level_of_sums = term[self._is_level]
+        self._level_blocks = pc.utf8_slice_codeunits(self._terms, 0, INPUT_DIGITS).cast(pa.int64()).to_numpy()
+        self._blocks = np.concatenate([self._level_blocks, np.arange(len(spec.onehot), len(spec.inputs) + 2)])
+
+        term, other = (pc.index_in(table[name], self._terms).to_numpy().astype(np.int64) for name in ("term", "other"))
+        folds, on_diagonal = table["fold"].to_numpy(), term == other
         self._sums = pc.list_flatten(table["sums"]).to_numpy()
+        self._sums_level, self._sums_fold = term[on_diagonal], folds[on_diagonal]
+
+        def with_mirrored(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+            return np.concatenate([upper, lower[~on_diagonal]])
+
+        size, records = len(self._terms), table[RECORDS].to_numpy()
+        places = with_mirrored(term * size + other, other * size + term)
+        distinct_places, self._count_place = np.unique(places, return_inverse=True)
+        self._counts, self._count_fold = with_mirrored(records, records), with_mirrored(folds, folds)
+        rows, columns = np.divmod(distinct_places, size)
+        self._pattern = _Pattern(rows, columns, np.searchsorted(rows, np.arange(size)))
 
     def _matrix(self, rows: EncodedRows) -> _Matrix:
-        chosen = np.isin(self._folds, list(rows.folds))
-        counts = np.bincount(self._pair_of_row, self._records * chosen)
-        sums = self._sums.reshape(-1, len(rows.level_encoding)) * chosen[self._is_level, None]
-        mixed = np.zeros((len(self._terms), len(rows.numeric_products)))
-        np.add.at(mixed, self._level_of_sums, sums @ rows.level_encoding)
-        left, right = self._pairs
-        mirrored = left != right
-        return _Matrix(
-            rows=np.concatenate([left, right[mirrored]]),
-            columns=np.concatenate([right, left[mirrored]]),
-            counts=np.concatenate([counts, counts[mirrored]]),
-            mixed=mixed,
-            numeric=rows.numeric_products,
-        )
+        folds = list(rows.folds)
+        counts = np.bincount(self._count_place, self._counts * np.isin(self._count_fold, folds))
+        chosen = np.isin(self._sums_fold, folds)
+        encoded = self._sums.reshape(-1, len(rows.level_encoding))[chosen] @ rows.level_encoding
+        mixed = np.array([np.bincount(self._sums_level[chosen], sums, len(self._terms)) for sums in encoded.T]).T
+        return _Matrix(self._pattern, counts, mixed, rows.numeric_products)
+
+    def _features(self, matrix: _Matrix) -> np.ndarray:
+        """Mask of the numeric terms, and of the levels that the rows have, less each column's first."""
+        present = np.flatnonzero(matrix.mixed[:, CONSTANT])
+        _, first_levels = np.unique(self._level_blocks[present], return_index=True)
+        mask = np.arange(len(self._blocks)) >= len(self._terms)
+        mask[np.delete(present, first_levels)] = True
+        return mask
 
     def solve(self, rows: EncodedRows, active: np.ndarray, penalties: np.ndarray) -> Solution:
         """Solve the settings one by one, so that the well-conditioned ones stop early."""
-        matrix, level_count = self._matrix(rows), len(self._terms)
-        present = np.flatnonzero(matrix.diagonal()[:level_count])
-        is_feature = np.arange(len(self._slots)) >= level_count
-        is_feature[np.delete(present, np.unique(self._slots[present], return_index=True)[1])] = True
-        levels, numeric = [], []
+        matrix = self._matrix(rows)
+        features, levels, numeric = self._features(matrix), [], []
         for setting_active, penalty in zip(active, penalties):
-            free = is_feature & setting_active[self._slots]
-            iterate = _Iterate(matrix, free, penalty[self._slots])
+            free = features & setting_active[self._blocks]
+            iterate = _Iterate(matrix, free, penalty[self._blocks])
             conjugate_gradients(iterate)
-            levels.append(np.ma.array(iterate.x, mask=~free)[:level_count])
-            numeric.append(iterate.x[level_count:])
+            levels.append(np.ma.array(iterate.x, mask=~free)[: len(self._terms)])
+            numeric.append(iterate.x[len(self._terms) :])
         return Solution(levels, np.array(numeric))
 
     def contribution_products(self, rows: EncodedRows, solution: Solution) -> np.ndarray:
-        """Sum the matrix by pairs of slots, weighting each entry by its two coefficients."""
-        matrix, onehot = self._matrix(rows), self._onehot_count
-        slots = self._slots[: len(self._terms)]
-        slot_pairs = slots[matrix.rows] * onehot + slots[matrix.columns]
+        """Sum the matrix by pairs of blocks, weighting each entry by its two coefficients."""
+        matrix, pattern, onehot = self._matrix(rows), self._pattern, self._onehot_count
+        block_pairs = self._level_blocks[pattern.rows] * onehot + self._level_blocks[pattern.columns]
+        in_block = np.equal.outer(np.arange(onehot), self._level_blocks)
         results = []
-        for levels, numeric in zip(solution.levels, solution.numeric_factors()):
-            levels = levels.filled(0)
-            weights = matrix.counts * levels[matrix.rows] * levels[matrix.columns]
-            sparse = np.bincount(slot_pairs, weights, onehot**2).reshape(onehot, onehot)
-            mixed = (np.equal.outer(np.arange(onehot), slots) * levels) @ matrix.mixed * numeric
+        for fitted, numeric in zip(solution.levels, solution.numeric_factors()):
+            levels = fitted.filled(0)
+            weights = matrix.counts * levels[pattern.rows] * levels[pattern.columns]
+            sparse = np.bincount(block_pairs, weights, onehot**2).reshape(onehot, onehot)
+            mixed = (in_block * levels) @ matrix.mixed * numeric
             results.append(np.block([[sparse, mixed], [mixed.T, matrix.numeric * np.outer(numeric, numeric)]]))
         return np.array(results)
 
@@ -127,6 +143,6 @@ class InMemoryEquations:
         fitted = np.flatnonzero(~np.ma.getmaskarray(levels))
         terms = self._terms.take(fitted)
         row_bytes = pc.binary_length(terms).to_numpy() + ROW_OVERHEAD_BYTES
-        sizes = np.bincount(self._slots[fitted], row_bytes, self._onehot_count).astype(int)
+        sizes = np.bincount(self._level_blocks[fitted], row_bytes, self._onehot_count).astype(int)
         table = pa.table({"term": terms, "coefficient": levels.compressed()})
         return LevelTable(self._spark.createDataFrame(table), sizes.tolist())

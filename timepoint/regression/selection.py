@@ -13,6 +13,7 @@ from timepoint.regression.features import FeatureSpec
 from timepoint.regression.training import Fits, Score, Setting, Trainer
 from timepoint.workspace import run_together, small_table
 
+# The ridge penalties that the search tries.
 RIDGE_ALPHAS = (0.001, 0.01, 0.1, 1.0)
 
 
@@ -65,6 +66,8 @@ def grid_search(
     go to the smaller penalty, then to the setting with an intercept.
     """
     folds = frozenset(folds)
+    if len(folds) < 2:
+        raise ValueError("Cross-validation needs at least two folds.")
     trainer = Trainer(rows, spec, [folds, *(folds - {fold} for fold in folds)])
 
     def hold_out(fold: int) -> tuple[list[Score], list[Score]]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators import moments
 from timepoint.operators.scaling import Scale
+from timepoint.regression.equations import CONSTANT, LABEL
 from timepoint.regression.features import FeatureSpec, NumericEncoder, ordinal_code
 
 # An ordinal column is a place in a short sequence, such as a trip. This many values, counted once
@@ -30,7 +31,7 @@ class NumericSums:
         self.columns = (*spec.scaled, spec.label)
         self.origin = moments.pick_origin(rows, self.columns)
         centred = moments.about_origin(rows, self.columns, self.origin)
-        extremes = [F.expr(f"array({', '.join(f'{end}(`{c}`)' for c in self.columns)})") for end in ("min", "max")]
+        extremes = [F.array(*map(extreme, self.columns)) for extreme in (F.min, F.max)]
         groups = centred.groupBy("fold", spec.ordinal).agg(moments.product_sums(self.columns), *extremes)
         groups = groups.limit(MAX_ORDINAL_GROUPS + 1).collect()
         if len(groups) > MAX_ORDINAL_GROUPS:
@@ -58,18 +59,19 @@ class NumericSums:
         centres = self.origin + products[0, 1:] / max(products[0, 0], 1)
         variances = np.diag(moments.covariance_matrix(products))
         spreads = np.sqrt(np.where(self.varying(folds) & (variances > 0), variances, 1))
-        scales = map(Scale, centres[:-1].tolist(), spreads[:-1].tolist())
+        scales = map(Scale, centres[:LABEL].tolist(), spreads[:LABEL].tolist())
         return NumericEncoder(tuple(np.unique(self._ordinals[chosen]).tolist()), tuple(scales))
 
     def encoding_matrix(self, encoder: NumericEncoder) -> np.ndarray:
         """Maps the row vector (ordinal code, 1, columns about the origin) to the encoded layout."""
+        code, one, first_column = range(3)
         size = len(self.columns) + 2
         matrix = np.zeros((size, size))
-        matrix[0, 0] = matrix[1, -2] = matrix[-1, -1] = 1
-        matrix[1, -1] = self.origin[-1]
+        matrix[code, code] = matrix[one, CONSTANT] = matrix[LABEL, LABEL] = 1
+        matrix[one, LABEL] = self.origin[LABEL]
         for i, scale in enumerate(encoder.scales):
-            matrix[i + 2, i + 1] = 1 / scale.spread
-            matrix[1, i + 1] = (self.origin[i] - scale.centre) / scale.spread
+            matrix[first_column + i, 1 + i] = 1 / scale.spread
+            matrix[one, 1 + i] = (self.origin[i] - scale.centre) / scale.spread
         return matrix
 
     def encoded_products(self, folds: Collection[int], encoder: NumericEncoder) -> np.ndarray:
@@ -100,7 +102,13 @@ def level_sums(
     terms = spec.level_terms()
     pairs = [F.struct(a.alias("term"), b.alias("other")) for i, a in enumerate(terms) for b in terms[i:]]
     paired = cells.select("fold", F.inline(F.array(*pairs)), "sums", F.col("sums")[0].alias(RECORDS))
-    totals = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(len(values)))})")
+    totals = F.array(*(F.sum(F.col("sums")[i]) for i in range(len(values))))
     return paired.groupBy("fold", "term", "other").agg(
         F.sum(RECORDS).alias(RECORDS), F.when(F.col("term") == F.col("other"), totals).alias("sums")
     )
+
+
+def collected_bytes(sums: DataFrame) -> int:
+    """About how much memory stored :func:`level_sums` would take if they were collected."""
+    numbers = 3 + F.coalesce(F.array_size("sums"), F.lit(0))
+    return sums.agg(F.sum(F.octet_length("term") + F.octet_length("other") + 8 * numbers)).first()[0] or 0

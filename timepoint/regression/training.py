@@ -1,5 +1,6 @@
 """Least squares and ridge fits on any combination of folds, from two passes over the rows."""
 
+import logging
 import math
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -9,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.regression.distributed import DistributedEquations
-from timepoint.regression.equations import EncodedRows, Equations, Solution
+from timepoint.regression.equations import CONSTANT, LABEL, EncodedRows, Equations, Solution
 from timepoint.regression.features import FeatureSpec, NumericEncoder
 from timepoint.regression.in_memory import InMemoryEquations
 from timepoint.regression.model import LinearModel
-from timepoint.regression.sums import NumericSums, level_sums
+from timepoint.regression.sums import NumericSums, collected_bytes, level_sums
 from timepoint.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 IN_MEMORY_BYTES = 256 << 20
 
 
@@ -82,11 +85,13 @@ class Trainer:
         self._encoders = {frozenset(folds): self._numeric.fit_encoder(folds) for folds in training_sets}
         self._rankings = sorted({encoder.ordinal_values for encoder in self._encoders.values()})
         sums = materialize(level_sums(rows, spec, self._numeric, self._rankings))
-        row_bytes = "octet_length(term) + octet_length(other) + 8 * coalesce(array_size(sums), 0) + 24"
-        fits_in_memory = (sums.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= in_memory_bytes
-        self._equations: Equations = (InMemoryEquations if fits_in_memory else DistributedEquations)(sums, spec)
+        size = collected_bytes(sums)
+        form = InMemoryEquations if size <= in_memory_bytes else DistributedEquations
+        logger.info("The sums of products take %d bytes; using %s", size, form.__name__)
+        self._equations: Equations = form(sums, spec)
 
     def _encoded(self, folds: Collection[int], encoder: NumericEncoder) -> EncodedRows:
+        # A level's sums end with one ordinal code per ranking, of which only this encoder's counts.
         code, values = np.split(self._numeric.encoding_matrix(encoder), [1])
         own_code = np.outer([ranking == encoder.ordinal_values for ranking in self._rankings], code)
         products = self._numeric.encoded_products(folds, encoder)
@@ -105,16 +110,17 @@ class Trainer:
     def score(self, fits: Fits, folds: Collection[int]) -> list[Score]:
         """Score each fitted setting on the rows of the folds."""
         rows = self._encoded(folds, fits.encoder)
-        inputs, label_varies = self.spec.inputs, self._numeric.varying(folds)[-1]
+        inputs, label_varies = self.spec.inputs, self._numeric.varying(folds)[LABEL]
         all_products = self._equations.contribution_products(rows, fits.solution) / max(rows.records, 1)
         scores = []
-        for products, intercept in zip(all_products, fits.solution.numeric[:, -2]):
+        for products, intercept in zip(all_products, fits.solution.numeric[:, CONSTANT]):
+            # A row's error is the inputs' contributions plus the intercept minus the label.
             error = np.array([1.0] * len(inputs) + [intercept, -1.0])
             squared_error = max(float(error @ products @ error), 0.0)
-            covariance = products - np.outer(products[-2], products[-2])
-            r2 = 1 - squared_error / float(covariance[-1, -1]) if label_varies else None
+            covariance = products - np.outer(products[CONSTANT], products[CONSTANT])
+            r2 = 1 - squared_error / float(covariance[LABEL, LABEL]) if label_varies else None
             rmse = math.sqrt(squared_error) if rows.records else None
-            scores.append(Score(rows.records, r2, rmse, inputs, covariance[:-2, :-2]))
+            scores.append(Score(rows.records, r2, rmse, inputs, covariance[:CONSTANT, :CONSTANT]))
         return scores
 
     def model(self, fits: Fits, setting: Setting) -> LinearModel:

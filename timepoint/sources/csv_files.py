@@ -32,9 +32,9 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     ).csv(path, mode="overwrite")
 
 
-def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+def write_csv_tables(tables: Mapping[str, DataFrame], folder: str, files: int | None = None) -> None:
     """Write each named table as a CSV folder inside ``folder``, all at the same time."""
-    writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    writes = [partial(write_csv, rows, f"{folder}/{name}", files) for name, rows in tables.items()]
     run_together(next(iter(tables.values())).sparkSession, *writes)
 
 
@@ -57,7 +57,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=True)
 
 
-def publish_csv(df: DataFrame, path: str) -> DataFrame:
+def publish_csv(df: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write a result as CSV and return the written rows, so that it isn't computed twice."""
-    write_csv(df, path)
+    write_csv(df, path, files)
     return read_csv(df.sparkSession, path, df.schema)

@@ -1,5 +1,7 @@
 """Running aggregates. Spark's state store counts; each batch upserts only the rows that changed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,17 @@ from timepoint.sources.deliveries import parse_lines
 from timepoint.sources.upsert_table import UpsertTable
 from timepoint.streaming.runner import for_each_batch, read_arrivals, table_folder
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {_STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+# Every state partition is committed in every batch, which a few rows per period don't repay.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
-def _keep_current(aggregates: DataFrame, keys: list[str], output: str, every: str | None) -> DataFrame:
+def _keep_current(
+    aggregates: DataFrame, keys: list[str], output: str, every: str | None, settings: Mapping[str, str]
+) -> DataFrame:
     table = UpsertTable(aggregates.sparkSession, table_folder(output), aggregates.schema, keys)
-    for_each_batch(aggregates, table.upsert, output, every, mode="update")
+    for_each_batch(aggregates, table.upsert, output, every, settings)
     return table.read()
 
 
@@ -23,7 +32,7 @@ def stream_summary(spark: SparkSession, source: str, output: str, every: str | N
     """Count records per period and lateness bucket, straight from arriving CSV lines."""
     keys = ["dataset", "lateness_bucket"]
     records = prepare_records(parse_lines(read_arrivals(spark, source, "stop_csv_lines")))
-    counts = _keep_current(frequencies(records, *keys), keys, output, every)
+    counts = _keep_current(frequencies(records, *keys), keys, output, every, _SMALL_STATE)
     return counts.withColumn("share", F.col(RECORDS) / F.sum(RECORDS).over(Window.partitionBy("dataset")))
 
 
@@ -32,8 +41,9 @@ def stream_route_slots(
 ) -> DataFrame:
     """Track each route's lateness per 15 minutes of scheduled time, correcting slots as late rows come.
 
-    By default every row counts however late it is, so the state has a row per route and slot. Set
-    ``close_after``, say to ``"35 days"``, to drop the state of older slots and ignore their stragglers.
+    By default every row counts however late it is, so the state has a row per route and slot; it is
+    kept on disk unless the session chose a store. Set ``close_after``, say to ``"35 days"``, to drop
+    the state of older slots and ignore their stragglers.
     """
     timed = timed_records(read_arrivals(spark, source, "stop_records"))
     # Watermarks need zoned times, so the wall clock is read as UTC here and back again below.
@@ -48,4 +58,5 @@ def stream_route_slots(
         F.count_if(F.col(LATENESS) > ON_TIME_LIMIT).alias("late_records"),
     )
     slots = windows.withColumn("slot", times.from_wall_seconds(F.unix_seconds("slot.start")))
-    return _keep_current(slots, ["route", "slot"], output, every)
+    settings = _STATE_ON_DISK if spark.conf.get(_STATE_STORE, None) is None else {}
+    return _keep_current(slots, ["route", "slot"], output, every, settings)

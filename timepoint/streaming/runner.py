@@ -1,50 +1,52 @@
 """Reading arriving files, and running a stream into one of two exactly-once sinks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from timepoint import schemas
 
 # A backlog is worked off in batches of about this much input, so that a failure repeats little.
 BATCH_BYTES = 64 << 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def table_folder(output: str) -> str:
     """Where a streaming job keeps its table."""
     return f"{output}/table"
 
 
-def read_arrivals(spark: SparkSession, source: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def read_arrivals(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Stream a Parquet file, or a folder that such files arrive in, with the named table's schema."""
     parent, separator, last = source.rstrip("/").rpartition("/")
     # File streams take a folder or a pattern. As a pattern, the name may be a single file too.
     pattern = f"{parent}{separator}{{{last}}}"
-    return spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started here RocksDB state, which may outgrow memory, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment. A stream started meanwhile keeps its own copy of them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
+def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
@@ -53,12 +55,21 @@ def _run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
 
 def append_rows(rows: DataFrame, output: str, every: str | None) -> DataFrame:
     """Append to a Parquet table whose own log hides the files of unfinished batches; return it."""
-    _run(rows.sparkSession, rows.writeStream.format("parquet").option("path", table_folder(output)), output, every)
+    _wait_for(_start(rows.writeStream.format("parquet").option("path", table_folder(output)), output, every))
     return rows.sparkSession.read.schema(rows.schema).parquet(table_folder(output))
 
 
 def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None, mode: str = "append"
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    output: str,
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Pass each batch and its number to ``handle``, which must be safe to call twice for one number."""
-    _run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle), output, every)
+    """Pass each batch's new or changed rows and its number to ``handle``, which may see a number twice.
+
+    ``settings`` are Spark settings for this stream alone.
+    """
+    with _session_settings(rows.sparkSession, settings or {}):
+        query = _start(rows.writeStream.outputMode("update").foreachBatch(handle), output, every)
+    _wait_for(query)

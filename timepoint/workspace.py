@@ -1,4 +1,4 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results on shared storage, where they outlive any executor, and running steps side by side."""
 
 import tempfile
 import uuid
@@ -29,13 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).make_temporary_child("timepoint").path
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).make_temporary_child("timepoint").path
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage that lasts until the application ends."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
