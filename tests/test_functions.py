@@ -47,6 +47,12 @@ def test_only_strict_clocks_become_times(spark, evaluate, ansi):
     assert found == [SKIPPED_IN_SPRING, datetime(2024, 3, 10, 23, 59)] + [None] * 7
 
 
+def test_every_minute_of_the_day_is_read_and_no_lookalike(evaluate):
+    clocks = [f"{hour:02d}:{minute:02d}" for hour in range(24) for minute in range(60)]
+    lookalikes = ["0705", "07:5", "07: 5", "+7:05", "07:-5", "07::05", "\t07:05", "07:05\xa0", "०७:०५", "--:--"]
+    assert evaluate(times.parse_clock("x"), clocks + lookalikes, "string") == [*range(1440), *[None] * 10]
+
+
 def test_times_survive_text_and_seconds_whatever_the_zone(evaluate):
     moments = [SKIPPED_IN_SPRING, datetime(1969, 12, 31, 23, 59, 1), None]
     assert evaluate(times.format_time("x"), moments, "timestamp_ntz")[0] == "2024-03-10 02:30:00"
@@ -56,9 +62,8 @@ def test_times_survive_text_and_seconds_whatever_the_zone(evaluate):
 
 @pytest.mark.parametrize(("wrap", "expected"), [(False, [-1435, 1]), (True, [5, 1])])
 def test_midnight_is_crossed_only_on_request(evaluate, wrap, expected):
-    scheduled = F.lit("2024-01-05 23:58:00").cast("timestamp_ntz")
-    actual = [datetime(2024, 1, 5, 0, 3), datetime(2024, 1, 5, 23, 59)]
-    assert evaluate(lateness.delay_minutes("x", scheduled, wrap), actual, "timestamp_ntz") == expected
+    delay = lateness.delay_minutes(times.parse_clock("x"), F.lit(23 * 60 + 58), wrap)
+    assert evaluate(delay, ["00:03", "23:59"], "string") == expected
 
 
 def test_half_a_day_late_counts_as_early(evaluate):

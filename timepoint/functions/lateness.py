@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from timepoint.functions.common import ColumnOrName, as_column, first_match
-from timepoint.functions.times import MINUTES_PER_DAY, seconds_between
+from timepoint.functions.times import MINUTES_PER_DAY
 
 LATENESS = "lateness_minutes"
 CAP_MINUTES = 60
@@ -30,13 +30,13 @@ def nearest_day_delay(minutes: ColumnOrName) -> Column:
 
 
 def delay_minutes(actual: ColumnOrName, scheduled: ColumnOrName, wrap_midnight: bool = False) -> Column:
-    """Signed minutes from the scheduled to the actual time; positive is late.
+    """Signed minutes from the scheduled to the actual minute of the day; positive is late.
 
-    Both clocks of a record carry its service date, so 23:58 scheduled and 00:03 actual reads as
+    Both clocks of a record belong to its service date, so 23:58 scheduled and 00:03 actual reads as
     1,435 minutes early unless ``wrap_midnight`` is set.
     """
-    minutes = seconds_between(scheduled, actual) / 60
-    return nearest_day_delay(minutes) if wrap_midnight else minutes
+    minutes = as_column(actual) - as_column(scheduled)
+    return (nearest_day_delay(minutes) if wrap_midnight else minutes).cast("double")
 
 
 def clamp(value: ColumnOrName, low: float = -CAP_MINUTES, high: float = CAP_MINUTES) -> Column:

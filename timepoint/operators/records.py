@@ -46,10 +46,11 @@ def prepare_records(
     lateness and the bucket ``Unknown``.
     """
     reported = clean_records(drop_incomplete(raw, ["actual_time"]))
-    timed = reported.withColumns({clock: times.combine_date_clock("calendar_date", clock) for clock in CLOCKS})
-    delayed = timed.withColumn("delay", delay_minutes("actual_time", "timetable_time", wrap_midnight))
-    capped = add_lateness_bucket(delayed.withColumn(LATENESS, clamp("delay")))
-    return add_calendar_features(capped, week_start).select(*PREPARED_COLUMNS)
+    delay = delay_minutes(times.parse_clock("actual_time"), times.parse_clock("timetable_time"), wrap_midnight)
+    clocks = {clock: times.combine_date_clock("calendar_date", clock) for clock in CLOCKS}
+    timed = reported.withColumns({"delay": delay, **clocks})
+    capped = timed.withColumn(LATENESS, F.when(F.isnotnull("calendar_date"), clamp("delay")))
+    return add_calendar_features(add_lateness_bucket(capped), week_start).select(*PREPARED_COLUMNS)
 
 
 def select_features(prepared: DataFrame) -> DataFrame:
@@ -64,10 +65,7 @@ def scheduled_records(raw: DataFrame) -> DataFrame:
 
 
 def timed_records(raw: DataFrame) -> DataFrame:
-    """Scheduled records whose lateness is known, with it uncapped (``delay``) and capped.
-
-    Lateness equals that of :func:`prepare_records`, but no timestamps are built on the way.
-    """
+    """Scheduled records whose lateness is known, with it uncapped (``delay``) and capped."""
     timed = scheduled_records(raw.where(times.is_clock("actual_time")))
-    delay = times.clock_minutes("actual_time") - F.col("scheduled_minute")
-    return timed.withColumn("delay", delay.cast("double")).withColumn(LATENESS, clamp("delay"))
+    delay = delay_minutes(times.clock_minutes("actual_time"), "scheduled_minute")
+    return timed.withColumn("delay", delay).withColumn(LATENESS, clamp("delay"))
