@@ -13,7 +13,7 @@ from tests.support import assert_same_table, read_csv_folder, read_text_folder,
 from timepoint.jobs.explain import explain
 from timepoint.operators.sampling import train_test_split
 from timepoint.plans import regression
-from timepoint.regression import diagnostics, levels, sums
+from timepoint.regression import diagnostics, levels, ordinals
 from timepoint.regression.encoding import FeatureEncoder
 from timepoint.regression.features import LATENESS_FEATURES, FeatureSpec, model_rows
 from timepoint.regression.model import LinearModel
@@ -252,13 +252,20 @@ def test_beyond_the_size_limits_the_cluster_gives_the_same_fit(spark, monkeypatc
 
     expected_scores, *expected_tables = outcome(Trainer(rows, TOY, [{1}]))
     monkeypatch.setattr(levels, "BROADCAST_BYTES", 0)
-    scores, *tables = outcome(Trainer(rows, TOY, [{1}], in_memory_bytes=0))
+    monkeypatch.setattr(ordinals, "MAX_LISTED_VALUES", 0)
+    scores, *tables = outcome(Trainer(rows, TOY, [{0, 1}, {1}], in_memory_bytes=0))
     assert scores == pytest.approx(expected_scores, abs=1e-7)
     for table, expected in zip(tables, expected_tables):
         assert_same_table(table, expected, tolerance=1e-7)
 
 
-def test_an_id_is_refused_as_ordinal_column(spark, monkeypatch):
-    monkeypatch.setattr(sums, "MAX_ORDINAL_GROUPS", 3)
-    with pytest.raises(ValueError, match="too many values"):
-        fit_linear(small_table(spark, [("a", "p", i, 1.0, 1.0) for i in range(4)], TOY_COLUMNS), TOY)
+@pytest.mark.usefixtures("many_partitions")
+def test_more_ordinal_values_than_can_be_listed_are_ranked_and_saved(spark, tmp_path):
+    ranks = range(ordinals.MAX_LISTED_VALUES + 1)
+    train = [("a", "p", rank * rank - 50, rank % 2, 3 + rank / 100) for rank in ranks]
+    fit_linear(small_table(spark, train + train[:1] * 4000, TOY_COLUMNS), TOY).save(str(tmp_path))
+    model = LinearModel.load(spark, str(tmp_path))
+    assert isinstance(model.encoder.ranking, ordinals.StoredRanking)
+    unseen = ("a", "p", -48, 0.0, 2.99)
+    scored = pandas_of(model.predict(small_table(spark, [*train, unseen], TOY_COLUMNS)))
+    assert len(scored) == len(train) + 1 and list(scored.predicted) == pytest.approx(list(scored.y), abs=1e-6)

@@ -29,10 +29,10 @@ def product_sums(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def product_matrix(triangle: Sequence[float | None], columns: int) -> np.ndarray:
+def product_matrix(triangle: Sequence[float], columns: int) -> np.ndarray:
     """The symmetric matrix of a :func:`product_sums` value. Row 0 holds the count and the sums."""
     upper = np.zeros((columns + 1, columns + 1))
-    upper[np.triu_indices(columns + 1)] = [total or 0.0 for total in triangle]
+    upper[np.triu_indices(columns + 1)] = triangle
     return upper + np.triu(upper, 1).T
 
 

@@ -12,7 +12,7 @@ from timepoint.operators.columns import frequencies
 from timepoint.operators.ranking import with_position
 from timepoint.regression.features import FeatureSpec, NumericEncoder, input_of
 from timepoint.regression.levels import LevelTable
-from timepoint.regression.sums import NumericSums
+from timepoint.regression.sums import NumericSums, RawRows
 from timepoint.sources.folders import Folder
 from timepoint.workspace import run_together, small_table
 
@@ -37,7 +37,7 @@ class FeatureEncoder:
         numbered, numeric = run_together(
             train.sparkSession,
             lambda: with_position(counts, ["term"], "rank"),
-            lambda: NumericSums(train.withColumn("fold", F.lit(1)), spec).fit_encoder({1}),
+            lambda: NumericSums(RawRows(train.withColumn("fold", F.lit(1)), spec, [{1}])).fit_encoder({1}),
         )
         columns = numbered.groupBy(input_of("term")).agg(
             F.min("rank").alias("first"), F.count("*").alias("levels"), F.sum(RECORDS).alias(RECORDS)
@@ -70,10 +70,11 @@ class FeatureEncoder:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each row's sparse vector as ``width``, ascending ``positions`` and ``feature_values``."""
         joined, found = self.levels.look_up(rows, self.spec, "position")
+        joined, numeric = self.numeric.encode(joined, self.spec)
         # Sorting brings the nulls of dropped and unseen levels to the front, where they are cut off.
         unset = sum(position.isNull().cast("int") for position in found)
         positions = F.sort_array(F.array(*found, *map(F.lit, range(self.indicators, self.width))))
-        values = F.array(*[F.lit(1.0)] * len(found), *self.numeric.encode(self.spec))
+        values = F.array(*[F.lit(1.0)] * len(found), *numeric)
         return joined.select(
             *rows.columns,
             F.lit(self.width).alias("width"),
@@ -98,7 +99,7 @@ class FeatureEncoder:
         self.levels.rows.write.parquet(f"{path}/levels", mode="overwrite")
         document = {
             "spec": asdict(self.spec),
-            "numeric": asdict(self.numeric),
+            "numeric": self.numeric.save(path),
             "level_sizes": self.levels.sizes,
             "indicators": self.indicators,
             "records": self.records,
@@ -111,7 +112,7 @@ class FeatureEncoder:
         saved = Folder(spark, path).read_json("encoder.json")
         return cls(
             FeatureSpec.from_json(saved["spec"]),
-            NumericEncoder.from_json(saved["numeric"]),
+            NumericEncoder.load(spark, path, saved["numeric"]),
             LevelTable(spark.read.schema(_LEVELS).parquet(f"{path}/levels"), saved["level_sizes"]),
             saved["indicators"],
             saved["records"],

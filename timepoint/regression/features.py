@@ -9,15 +9,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.functions.common import ColumnOrName, as_column, constant_array
+from timepoint.functions.common import ColumnOrName, as_column
 from timepoint.functions.lateness import LATENESS
 from timepoint.functions.times import WeekStart
 from timepoint.operators.columns import drop_incomplete
 from timepoint.operators.records import CYCLICAL_FEATURES, add_calendar_features
 from timepoint.operators.scaling import Scale
+from timepoint.regression.ordinals import Ranking, load_ranking
 
 INPUT_DIGITS = 3
 
@@ -100,24 +101,24 @@ def model_rows(calls: DataFrame, spec: FeatureSpec = LATENESS_FEATURES, labelled
     return add_calendar_features(usable, spec.week_start)
 
 
-def ordinal_code(column: str, known: tuple[int, ...]) -> Column:
-    """A value's rank from 0 among the sorted known values; -1 for any other."""
-    return (F.array_position(constant_array(known, "array<bigint>"), F.col(column)) - 1).cast("double")
-
-
 @dataclass(frozen=True)
 class NumericEncoder:
     """What the ordinal and the scaled columns learned from the training rows."""
 
-    ordinal_values: tuple[int, ...]
+    ranking: Ranking
     scales: tuple[Scale, ...]
 
-    @classmethod
-    def from_json(cls, saved: Mapping[str, Any]) -> "NumericEncoder":
-        """Rebuild an encoder from its saved fields."""
-        return cls(tuple(saved["ordinal_values"]), tuple(Scale(*scale) for scale in saved["scales"]))
-
-    def encode(self, spec: FeatureSpec) -> list[Column]:
-        """The unscaled ordinal code, then the standardised columns."""
+    def encode(self, rows: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, list[Column]]:
+        """The rows, and over them the unscaled ordinal code and then the standardised columns."""
         scaled = [scale.standardize(name) for name, scale in zip(spec.scaled, self.scales)]
-        return [ordinal_code(spec.ordinal, self.ordinal_values), *scaled]
+        return self.ranking.encode(rows, spec.ordinal, "_code"), [F.col("_code"), *scaled]
+
+    def save(self, path: str) -> dict[str, Any]:
+        """Write what needs files of its own inside a model's folder, and return the other fields."""
+        return {"ordinal_values": self.ranking.save(f"{path}/ordinals"), "scales": self.scales}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, saved: Mapping[str, Any]) -> "NumericEncoder":
+        """Rebuild an encoder from a model's folder and the fields that :meth:`save` returned."""
+        ranking = load_ranking(spark, f"{path}/ordinals", saved["ordinal_values"])
+        return cls(ranking, tuple(Scale(*scale) for scale in saved["scales"]))

@@ -27,7 +27,8 @@ class LinearModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows, which may be a stream. An unseen level adds nothing."""
         joined, effects = self.levels.look_up(rows, self.spec, "coefficient")
-        numeric = [value * weight for value, weight in zip(self.encoder.encode(self.spec), self.numeric_coefficients)]
+        joined, values = self.encoder.encode(joined, self.spec)
+        numeric = [value * weight for value, weight in zip(values, self.numeric_coefficients)]
         predicted = sum([*(F.coalesce(effect, F.lit(0.0)) for effect in effects), *numeric], self.intercept)
         return joined.select(*rows.columns, predicted.alias("predicted"))
 
@@ -60,7 +61,7 @@ class LinearModel:
         self.levels.rows.write.parquet(f"{path}/levels", mode="overwrite")
         document = {
             "spec": asdict(self.spec),
-            "encoder": asdict(self.encoder),
+            "encoder": self.encoder.save(path),
             "level_sizes": self.levels.sizes,
             "numeric_coefficients": self.numeric_coefficients,
             "intercept": self.intercept,
@@ -73,7 +74,7 @@ class LinearModel:
         saved = Folder(spark, path).read_json("model.json")
         return cls(
             FeatureSpec.from_json(saved["spec"]),
-            NumericEncoder.from_json(saved["encoder"]),
+            NumericEncoder.load(spark, path, saved["encoder"]),
             LevelTable(spark.read.schema(_COEFFICIENTS).parquet(f"{path}/levels"), saved["level_sizes"]),
             tuple(saved["numeric_coefficients"]),
             saved["intercept"],

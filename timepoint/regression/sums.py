@@ -1,48 +1,81 @@
 """The two aggregations that reduce model rows, fold by fold, to sums of products.
 
-Sums are taken before scaling. Scaling is linear, so each fold's own encoder can be applied to the
-sums afterwards and the rows needn't be read again.
+Sums are taken of a row's *raw* values: 1, the scaled columns and the label about an origin, and the
+ordinal code under each ranking. Encoding is linear in those, so each fold's own encoder can be
+applied to the sums afterwards and the rows needn't be read again. *Encoded* values are laid out as:
+ordinal code, standardised columns, the constant 1, the label.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators import moments
 from timepoint.operators.scaling import Scale
-from timepoint.regression.equations import CONSTANT, LABEL
-from timepoint.regression.features import FeatureSpec, NumericEncoder, ordinal_code
+from timepoint.regression.equations import CONSTANT, LABEL, EncodedRows
+from timepoint.regression.features import FeatureSpec, NumericEncoder
+from timepoint.regression.ordinals import fit_rankings
+from timepoint.workspace import run_together
 
-# An ordinal column is a place in a short sequence, such as a trip. This many values, counted once
-# per fold, mean that an id was passed by mistake.
-MAX_ORDINAL_GROUPS = 200_000
 
+class RawRows:
+    """Model rows that carry a ``fold``, with their raw values. Training sets that rank alike share a code."""
 
-class NumericSums:
-    """Products of 1, the scaled columns and the label with each other, per ``fold`` and ordinal value.
+    def __init__(self, rows: DataFrame, spec: FeatureSpec, training_sets: Iterable[Collection[int]]):
+        self.spec = spec
+        self.columns = (*spec.scaled, spec.label)
+        self.origin, self.rankings = run_together(
+            rows.sparkSession,
+            lambda: moments.pick_origin(rows, self.columns),
+            lambda: fit_rankings(rows, spec.ordinal, list(map(frozenset, training_sets))),
+        )
+        self.codes = {ranking: f"_code_{i}" for i, ranking in enumerate(dict.fromkeys(self.rankings.values()))}
+        self.table = moments.about_origin(rows, self.columns, self.origin)
+        for ranking, name in self.codes.items():
+            self.table = ranking.encode(self.table, spec.ordinal, name)
+
+
+def _times(values: Column, factor: Column) -> Column:
+    return F.transform(values, lambda value: value * factor)
 
-    Encoded results are laid out as: ordinal code, standardised columns, the constant 1, the label.
+
+def _fold_statistics(raw: RawRows) -> DataFrame:
+    """Per ``fold`` and ``index``: the columns' products, the codes' products, and the columns' extremes.
+
+    Codes are constant within the groups that are summed first, so their products are multiples of
+    the groups' plain sums and cost nothing per row.
     """
+    codes = list(raw.codes.values())
+    extremes = F.array(*map(F.min, raw.columns), *map(F.max, raw.columns))
+    groups = raw.table.groupBy("fold", *codes).agg(
+        moments.product_sums(raw.columns).alias("products"), extremes.alias("extremes")
+    )
+    sums = F.concat(F.slice("products", 1, len(raw.columns) + 1), _times(F.array(*codes), F.col("products")[0]))
+    statistics = F.concat("products", *(_times(sums, F.col(code)) for code in codes), "extremes")
+    cells = groups.select("fold", F.posexplode(statistics).alias("index", "value"))
+    return cells.groupBy("fold", "index").agg(F.sum("value"), F.min("value"), F.max("value"))
 
-    def __init__(self, rows: DataFrame, spec: FeatureSpec):
-        self.columns = (*spec.scaled, spec.label)
-        self.origin = moments.pick_origin(rows, self.columns)
-        centred = moments.about_origin(rows, self.columns, self.origin)
-        extremes = [F.array(*map(extreme, self.columns)) for extreme in (F.min, F.max)]
-        groups = centred.groupBy("fold", spec.ordinal).agg(moments.product_sums(self.columns), *extremes)
-        groups = groups.limit(MAX_ORDINAL_GROUPS + 1).collect()
-        if len(groups) > MAX_ORDINAL_GROUPS:
-            raise ValueError(f"{spec.ordinal} has too many values to rank; scale it or one-hot encode it.")
-        width = len(self.columns)
-        self._folds = np.array([group[0] for group in groups], dtype=np.int64)
-        self._ordinals = np.array([group[1] for group in groups], dtype=np.int64)
-        products = [moments.product_matrix(group[2], width) for group in groups]
-        self._products = np.reshape(products, (-1, width + 1, width + 1))
-        self._lows = np.reshape([group[3] for group in groups], (-1, width))
-        self._highs = np.reshape([group[4] for group in groups], (-1, width))
+
+class NumericSums:
+    """Products of the raw values with each other, per fold. Their size depends only on the spec."""
+
+    def __init__(self, raw: RawRows):
+        self._raw = raw
+        width, codes = len(raw.columns), len(raw.codes)
+        size = 1 + width + codes
+        parts = np.cumsum([(width + 1) * (width + 2) // 2, codes * size, width, width])
+        cells = sorted(_fold_statistics(raw).collect())
+        self._folds = sorted({cell.fold for cell in cells})
+        totals, lows, highs = np.reshape([cell[2:] for cell in cells], (-1, parts[-1], 3)).transpose(2, 0, 1)
+        self._lows, self._highs = lows[:, parts[1] : parts[2]], highs[:, parts[2] :]
+        self._products = np.zeros((len(self._folds), size, size))
+        for products, fold_totals in zip(self._products, totals):
+            of_codes = fold_totals[parts[0] : parts[1]].reshape(codes, size)
+            products[:-codes, :-codes] = moments.product_matrix(fold_totals[: parts[0]], width)
+            products[-codes:], products[:, -codes:] = of_codes, of_codes.T
 
     def _within(self, folds: Collection[int]) -> np.ndarray:
         return np.isin(self._folds, list(folds))
@@ -53,53 +86,38 @@ class NumericSums:
         return self._lows[chosen].min(axis=0, initial=np.inf) < self._highs[chosen].max(axis=0, initial=-np.inf)
 
     def fit_encoder(self, folds: Collection[int]) -> NumericEncoder:
-        """The encoder that the rows of these folds, and no others, give."""
-        chosen = self._within(folds)
-        products = self._products[chosen].sum(axis=0)
-        centres = self.origin + products[0, 1:] / max(products[0, 0], 1)
+        """The encoder that the rows of one training set, and no others, give."""
+        size = len(self._raw.columns) + 1
+        products = self._products[self._within(folds)].sum(axis=0)[:size, :size]
+        centres = self._raw.origin + products[0, 1:] / max(products[0, 0], 1)
         variances = np.diag(moments.covariance_matrix(products))
         spreads = np.sqrt(np.where(self.varying(folds) & (variances > 0), variances, 1))
         scales = map(Scale, centres[:LABEL].tolist(), spreads[:LABEL].tolist())
-        return NumericEncoder(tuple(np.unique(self._ordinals[chosen]).tolist()), tuple(scales))
-
-    def encoding_matrix(self, encoder: NumericEncoder) -> np.ndarray:
-        """Maps the row vector (ordinal code, 1, columns about the origin) to the encoded layout."""
-        code, one, first_column = range(3)
-        size = len(self.columns) + 2
-        matrix = np.zeros((size, size))
-        matrix[code, code] = matrix[one, CONSTANT] = matrix[LABEL, LABEL] = 1
-        matrix[one, LABEL] = self.origin[LABEL]
+        return NumericEncoder(self._raw.rankings[frozenset(folds)], tuple(scales))
+
+    def encoded(self, folds: Collection[int], encoder: NumericEncoder) -> EncodedRows:
+        """The rows of any folds as the encoder of one training set sees them."""
+        origin, label = self._raw.origin, len(self._raw.columns)
+        encoding = np.zeros((self._products.shape[1], label + 2))
+        encoding[label + 1 + list(self._raw.codes).index(encoder.ranking), 0] = 1
         for i, scale in enumerate(encoder.scales):
-            matrix[first_column + i, 1 + i] = 1 / scale.spread
-            matrix[one, 1 + i] = (self.origin[i] - scale.centre) / scale.spread
-        return matrix
+            encoding[1 + i, 1 + i] = 1 / scale.spread
+            encoding[0, 1 + i] = (origin[i] - scale.centre) / scale.spread
+        encoding[0, CONSTANT] = encoding[label, LABEL] = 1
+        encoding[0, LABEL] = origin[LABEL]
+        products = self._products[self._within(folds)].sum(axis=0)
+        return EncodedRows(frozenset(folds), encoding, encoding.T @ products @ encoding)
 
-    def encoded_products(self, folds: Collection[int], encoder: NumericEncoder) -> np.ndarray:
-        """Summed products over the folds' rows, in the encoded layout."""
-        chosen = self._within(folds)
-        ordinals, known = self._ordinals[chosen], np.array(encoder.ordinal_values, dtype=np.int64)
-        # The code is constant within a group, so it is that multiple of the group's column of ones.
-        layout = [0, *range(len(self.columns) + 1)]
-        factors = np.ones((len(ordinals), len(layout)))
-        factors[:, 0] = np.where(np.isin(ordinals, known), np.searchsorted(known, ordinals), -1)
-        raw = np.einsum("gi,gij,gj->ij", factors, self._products[chosen][:, layout][:, :, layout], factors)
-        encoding = self.encoding_matrix(encoder)
-        return encoding.T @ raw @ encoding
-
-
-def level_sums(
-    rows: DataFrame, spec: FeatureSpec, numeric: NumericSums, ordinal_rankings: Sequence[tuple[int, ...]]
-) -> DataFrame:
+
+def level_sums(raw: RawRows) -> DataFrame:
     """Per ``fold``, the ``records`` that have both ``term`` and ``other``, for pairs that occur.
 
-    A term paired with itself also has ``sums``: its rows' count, their numeric columns about the
-    origin, and their ordinal code under each ranking. Rows are first combined by their whole set of
-    levels, and each set yields one row per pair of one-hot columns.
+    A term paired with itself also has the ``sums`` of its rows' raw values. Rows are first combined
+    by their whole set of levels, and each set yields one row per pair of one-hot columns.
     """
-    centred = moments.about_origin(rows, numeric.columns, numeric.origin)
-    values = [F.lit(1.0), *numeric.columns, *(ordinal_code(spec.ordinal, known) for known in ordinal_rankings)]
-    cells = centred.groupBy("fold", *spec.onehot).agg(F.array(*map(F.sum, values)).alias("sums"))
-    terms = spec.level_terms()
+    values = [F.lit(1.0), *raw.columns, *raw.codes.values()]
+    cells = raw.table.groupBy("fold", *raw.spec.onehot).agg(F.array(*map(F.sum, values)).alias("sums"))
+    terms = raw.spec.level_terms()
     pairs = [F.struct(a.alias("term"), b.alias("other")) for i, a in enumerate(terms) for b in terms[i:]]
     paired = cells.select("fold", F.inline(F.array(*pairs)), "sums", F.col("sums")[0].alias(RECORDS))
     totals = F.array(*(F.sum(F.col("sums")[i]) for i in range(len(values))))

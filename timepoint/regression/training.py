@@ -1,4 +1,4 @@
-"""Least squares and ridge fits on any combination of folds, from two passes over the rows."""
+"""Least squares and ridge fits on any combination of folds, from sums that are taken once."""
 
 import logging
 import math
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.regression.distributed import DistributedEquations
-from timepoint.regression.equations import CONSTANT, LABEL, EncodedRows, Equations, Solution
+from timepoint.regression.equations import CONSTANT, LABEL, Equations, Solution
 from timepoint.regression.features import FeatureSpec, NumericEncoder
 from timepoint.regression.in_memory import InMemoryEquations
 from timepoint.regression.model import LinearModel
-from timepoint.regression.sums import NumericSums, collected_bytes, level_sums
-from timepoint.workspace import materialize
+from timepoint.regression.sums import NumericSums, RawRows, collected_bytes, level_sums
+from timepoint.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -65,6 +65,14 @@ class Fits:
     solution: Solution
 
 
+def _equations_of(raw: RawRows, in_memory_bytes: int) -> Equations:
+    sums = materialize(level_sums(raw))
+    size = collected_bytes(sums)
+    form = InMemoryEquations if size <= in_memory_bytes else DistributedEquations
+    logger.info("The sums of products take %d bytes; using %s", size, form.__name__)
+    return form(sums, raw.spec)
+
+
 class Trainer:
     """Fits and scores linear models on rows that carry an integer ``fold``.
 
@@ -81,26 +89,15 @@ class Trainer:
         in_memory_bytes: int = IN_MEMORY_BYTES,
     ):
         self.spec = spec
-        self._numeric = NumericSums(rows, spec)
-        self._encoders = {frozenset(folds): self._numeric.fit_encoder(folds) for folds in training_sets}
-        self._rankings = sorted({encoder.ordinal_values for encoder in self._encoders.values()})
-        sums = materialize(level_sums(rows, spec, self._numeric, self._rankings))
-        size = collected_bytes(sums)
-        form = InMemoryEquations if size <= in_memory_bytes else DistributedEquations
-        logger.info("The sums of products take %d bytes; using %s", size, form.__name__)
-        self._equations: Equations = form(sums, spec)
-
-    def _encoded(self, folds: Collection[int], encoder: NumericEncoder) -> EncodedRows:
-        # A level's sums end with one ordinal code per ranking, of which only this encoder's counts.
-        code, values = np.split(self._numeric.encoding_matrix(encoder), [1])
-        own_code = np.outer([ranking == encoder.ordinal_values for ranking in self._rankings], code)
-        products = self._numeric.encoded_products(folds, encoder)
-        return EncodedRows(frozenset(folds), np.vstack([values, own_code]), products)
+        raw = RawRows(rows, spec, training_sets)
+        self._numeric, self._equations = run_together(
+            rows.sparkSession, lambda: NumericSums(raw), lambda: _equations_of(raw, in_memory_bytes)
+        )
 
     def fit(self, folds: Collection[int], settings: Sequence[Setting]) -> Fits:
         """Fit the encoders and then every setting on the rows of one of the training sets."""
-        encoder = self._encoders[frozenset(folds)]
-        rows = self._encoded(folds, encoder)
+        encoder = self._numeric.fit_encoder(folds)
+        rows = self._numeric.encoded(folds, encoder)
         inputs = self.spec.inputs
         constant = {name for name, varies in zip(self.spec.scaled, self._numeric.varying(folds)) if not varies}
         active = [[*(name not in s.without | constant for name in inputs), s.fit_intercept, False] for s in settings]
@@ -109,7 +106,7 @@ class Trainer:
 
     def score(self, fits: Fits, folds: Collection[int]) -> list[Score]:
         """Score each fitted setting on the rows of the folds."""
-        rows = self._encoded(folds, fits.encoder)
+        rows = self._numeric.encoded(folds, fits.encoder)
         inputs, label_varies = self.spec.inputs, self._numeric.varying(folds)[LABEL]
         all_products = self._equations.contribution_products(rows, fits.solution) / max(rows.records, 1)
         scores = []
