@@ -13,7 +13,7 @@ from tests.support import assert_same_table, read_csv_folder, read_text_folder,
 from timepoint.jobs.explain import explain
 from timepoint.operators.sampling import train_test_split
 from timepoint.plans import regression
-from timepoint.regression import diagnostics, levels, ordinals
+from timepoint.regression import diagnostics, distributed, levels, ordinals
 from timepoint.regression.encoding import FeatureEncoder
 from timepoint.regression.features import LATENESS_FEATURES, FeatureSpec, model_rows
 from timepoint.regression.model import LinearModel
@@ -253,6 +253,8 @@ def test_beyond_the_size_limits_the_cluster_gives_the_same_fit(spark, monkeypatc
     expected_scores, *expected_tables = outcome(Trainer(rows, TOY, [{1}]))
     monkeypatch.setattr(levels, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(ordinals, "MAX_LISTED_VALUES", 0)
+    # Of the nine terms, this makes hubs of the numeric ones and leaves the levels to be joined.
+    monkeypatch.setattr(distributed, "MAX_HUBS", 9)
     scores, *tables = outcome(Trainer(rows, TOY, [{0, 1}, {1}], in_memory_bytes=0))
     assert scores == pytest.approx(expected_scores, abs=1e-7)
     for table, expected in zip(tables, expected_tables):

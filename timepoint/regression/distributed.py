@@ -1,9 +1,10 @@
 """Normal equations of any size, solved by joins and aggregations.
 
-Only a few numbers per setting leave the cluster in an iteration. The matrix rows of common levels
-and numeric values are long; adaptive execution splits their join partitions.
+Only a few numbers per setting leave the cluster in an iteration. The matrix and each iteration's
+vectors lie on shared storage, so a lost executor costs no more than its share of one iteration.
 """
 
+from contextlib import closing
 from itertools import cycle
 
 import numpy as np
@@ -18,6 +19,8 @@ from timepoint.regression.features import FeatureSpec, input_of, term_prefix
 from timepoint.regression.levels import LevelTable
 from timepoint.workspace import materialize, scratch_folder, small_table, store
 
+MAX_HUBS = 4096
+
 
 def _per_setting(values: np.ndarray, element_type: str) -> Column:
     return constant_array(values.tolist(), f"array<{element_type}>")[F.col("setting")]
@@ -27,24 +30,55 @@ def _per_setting_and_block(values: np.ndarray, element_type: str) -> Column:
     return _per_setting(values, f"array<{element_type}>")[input_of("term")]
 
 
+class _CachedMatrix:
+    """A stored symmetric matrix, partitioned once so that multiplying by it shuffles only vectors.
+
+    A *hub*, such as a numeric value or a direction, occurs with a large part of all terms. Its
+    entries lie with those other terms, and its part of a vector is broadcast. No other term has
+    more than a ``MAX_HUBS``-th of the entries, so joining on those is even.
+    """
+
+    def __init__(self, entries: DataFrame):
+        self._limit = entries.count() / MAX_HUBS
+        hubs = F.broadcast(materialize(entries.groupBy("other").agg(self.is_hub().alias("hub")).where("hub")))
+        of_hubs, of_rest = (entries.join(hubs, "other", how) for how in ("left_semi", "left_anti"))
+        self._of_hubs = of_hubs.repartition("term").persist()
+        self._of_rest = of_rest.repartition("other").sortWithinPartitions("other").persist()
+
+    def is_hub(self) -> Column:
+        """Aggregate over one term's entries. It can't hold for more than ``MAX_HUBS`` terms."""
+        return F.count("*") > self._limit
+
+    def times(self, vectors: DataFrame) -> DataFrame:
+        """Parts ``q`` that add up, per ``setting`` and ``term``, to the product with the vectors ``p``."""
+        columns = vectors.select("setting", F.col("term").alias("other"), "p", "hub")
+        near = self._of_hubs.join(F.broadcast(columns.where("hub")), "other")
+        far = self._of_rest.join(columns, "other")
+        return near.unionByName(far).select("setting", "term", (F.col("value") * F.col("p")).alias("q"))
+
+    def close(self) -> None:
+        """Release the cached partitions."""
+        self._of_hubs.unpersist()
+        self._of_rest.unpersist()
+
+
 class _Iterate:
     """One row per setting and free term. Each iteration is stored, over the one before the last."""
 
-    def __init__(self, matrix: DataFrame, start: DataFrame, settings: int):
+    def __init__(self, matrix: _CachedMatrix, start: DataFrame, settings: int):
         self._matrix = matrix
         self._moving = np.ones(settings, dtype=bool)
-        self._folders = cycle([scratch_folder(matrix.sparkSession, "iterate") for _ in range(2)])
-        self.state = start
+        self._folders = cycle([scratch_folder(start.sparkSession, "iterate") for _ in range(2)])
+        self.state = store(start, next(self._folders))
 
     def measure(self) -> np.ndarray:
         r, p, q, d = (F.col(name) for name in ("r", "p", "q", "d"))
-        moving = self.state.where(_per_setting(self._moving, "boolean"))
-        directions = moving.select("setting", F.col("term").alias("other"), p)
-        entries = self._matrix.join(directions, "other")
-        products = entries.groupBy("setting", "term").agg(F.sum(F.col("value") * p).alias("q"))
-        state = self.state.drop("q").join(products, ["setting", "term"], "left")
-        penalised = F.coalesce(q + F.col("penalty") * p, F.lit(0.0))
-        self.state = store(state.withColumn("q", penalised), next(self._folders))
+        parts = self._matrix.times(self.state.where(_per_setting(self._moving, "boolean")))
+        # The state goes through the same aggregation as the parts, which saves joining them afterwards.
+        stacked = self.state.withColumn("q", F.col("penalty") * p).unionByName(parts, allowMissingColumns=True)
+        carried = [F.max(name).alias(name) for name in ("x", "r", "p", "d", "penalty", "hub")]
+        summed = stacked.groupBy("setting", "term").agg(F.sum(q).alias("q"), *carried)
+        self.state = store(summed.where(d.isNotNull()), next(self._folders))
 
         totals = self.state.groupBy("setting").agg(*map(F.sum, (r * r / d, p * q, q * r / d, q * q / d)))
         sums = np.zeros((4, len(self._moving)))
@@ -85,13 +119,15 @@ class DistributedEquations:
 
     def solve(self, rows: EncodedRows, active: np.ndarray, penalties: np.ndarray) -> Solution:
         """Solve all settings side by side, so that they share each pass over the matrix."""
-        matrix = materialize(self._matrix(rows))
+        entries = materialize(self._matrix(rows))
+        matrix = _CachedMatrix(entries)
         term, other, value = F.col("term"), F.col("other"), F.col("value")
         is_level = ~term.isin(self._numeric_terms)
-        first_levels = matrix.where(is_level).groupBy(input_of(term)).agg(F.min(term)).collect()
-        features = matrix.where(~term.isin([first for _, first in first_levels])).groupBy(term).agg(
+        first_levels = entries.where(is_level).groupBy(input_of(term)).agg(F.min(term)).collect()
+        features = entries.where(~term.isin([first for _, first in first_levels])).groupBy(term).agg(
             F.sum(F.when(other == term, value)).alias("d"),
             F.sum(F.when(other == self._numeric_terms[LABEL], value)).alias("r"),
+            matrix.is_hub().alias("hub"),
         )
         start = (
             features.withColumn("setting", F.explode(F.lit(list(range(len(active))))))
@@ -100,8 +136,9 @@ class DistributedEquations:
             .where(_per_setting_and_block(active, "boolean") & (F.col("d") > 0))
             .withColumns({"x": F.lit(0.0), "p": F.col("r") / F.col("d")})
         )
-        iterate = _Iterate(matrix, start, len(active))
-        conjugate_gradients(iterate)
+        with closing(matrix):
+            iterate = _Iterate(matrix, start, len(active))
+            conjugate_gradients(iterate)
         solved = iterate.state.select("setting", term, F.col("x").alias("coefficient"))
         numeric = np.zeros((len(active), len(self._numeric_terms)))
         for setting, numeric_term, coefficient in solved.where(~is_level).collect():
