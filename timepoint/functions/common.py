@@ -1,9 +1,7 @@
 """Small helpers for writing column expressions."""
 
 import json
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +14,6 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first ``(condition, value)`` pair whose condition holds."""
     chain = None

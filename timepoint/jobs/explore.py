@@ -8,7 +8,6 @@ from timepoint.functions.times import WeekStart
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators import profiles
 from timepoint.operators.columns import drop_incomplete
-from timepoint.operators.correlation import correlation_matrix
 from timepoint.operators.distributions import histogram, kernel_density
 from timepoint.sources.csv_files import write_csv, write_csv_tables
 from timepoint.sources.feature_store import FileFormat, read_stop_calls
@@ -51,13 +50,12 @@ def explore(
     if file_format == "csv":
         calls = materialize(calls)
     complete, charts = drop_incomplete(calls), f"{output}/charts"
-    variables = profiles.add_time_variables(complete, week_start)
     overview, *_ = run_together(
         spark,
         lambda: _write_overview(calls, output),
         lambda: _write_lateness_charts(complete, charts),
         lambda: write_csv(profiles.describe_variables(complete, week_start), f"{charts}/summary_statistics"),
-        lambda: write_csv(correlation_matrix(variables, profiles.NUMERIC_VARIABLES), f"{charts}/correlations"),
+        lambda: write_csv(profiles.correlate_variables(complete, week_start), f"{charts}/correlations"),
         lambda: write_csv(small_table(spark, calls.dtypes, "name string, type string").coalesce(1), f"{output}/schema"),
     )
     return overview.orderBy("section", "position")

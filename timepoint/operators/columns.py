@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-from timepoint.functions.common import ColumnOrName, all_of
+from timepoint.functions.common import ColumnOrName
 from timepoint.functions.text import clean_text
 from timepoint.functions.weighted import RECORDS
 
@@ -26,15 +26,20 @@ def columns_of_type(
     return [f.name for f in df.schema if isinstance(f.dataType, kind) and f.name not in exclude]
 
 
+def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether none of the listed columns is null or NaN."""
+    floating = columns_of_type(df, (DoubleType, FloatType))
+    conditions = [f"`{name}` IS NOT NULL" for name in columns]
+    conditions += [f"NOT isnan(`{name}`)" for name in columns if name in floating]
+    return F.expr(" AND ".join(conditions) or "true")
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with null or NaN in any listed column, or in any column at all.
 
     Unlike ``dropna``, the conditions are pushed down to the Parquet reader.
     """
-    names = df.columns if columns is None else columns
-    floating = columns_of_type(df, (DoubleType, FloatType))
-    present = [F.isnotnull(name) for name in names]
-    return df.where(all_of(present + [~F.isnan(name) for name in names if name in floating]))
+    return df.where(is_complete(df, df.columns if columns is None else columns))
 
 
 def normalize_strings(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

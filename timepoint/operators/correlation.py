@@ -1,28 +1,25 @@
 """Pearson correlations of all pairs of columns from one pass, and predictor screening on them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from timepoint.operators import moments
-from timepoint.operators.batches import sum_over_batches
-from timepoint.operators.columns import columns_of_type, drop_incomplete
+from timepoint.operators.columns import columns_of_type, is_complete
 from timepoint.workspace import small_table
 
 
-def _correlations(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], float | None]:
-    rows = drop_incomplete(df, columns).select([F.col(name).cast("double") for name in columns])
-    origin = moments.pick_origin(rows, columns)
-
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        return moments.row_products(np.array([column.to_numpy() for column in batch.columns]).T - origin)
-
-    covariance = moments.covariance_matrix(sum_over_batches(rows, products, (len(columns) + 1,) * 2))
-    covariance = (covariance + covariance.T) / 2
+def _correlations(
+    df: DataFrame, columns: Sequence[str], coarse: Collection[str]
+) -> dict[tuple[str, str], float | None]:
+    fine, coarse = [name for name in columns if name not in coarse], [name for name in columns if name in coarse]
+    columns = [*fine, *coarse]
+    complete = is_complete(df, columns)
+    centred = moments.about_origin(df, columns, moments.pick_origin(df.where(complete), columns))
+    # As a filter instead of a key, the condition would compute every derived column twice more.
+    covariance = moments.covariance_matrix(moments.grouped_moments(centred, complete, fine, coarse)[True].products)
     spread = np.sqrt(np.maximum(np.diag(covariance), 0))
     scale = np.outer(spread, spread)
     return {
@@ -32,20 +29,25 @@ def _correlations(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str]
     }
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``r`` for every ordered pair of columns over their complete rows; null if either is constant."""
-    r = _correlations(df, columns_of_type(df, NumericType) if columns is None else columns)
+def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None, coarse: Collection[str] = ()) -> DataFrame:
+    """``r`` for every ordered pair of columns over their complete rows; null if either is constant.
+
+    Naming as ``coarse`` the columns that have few combinations between them saves work.
+    """
+    r = _correlations(df, columns_of_type(df, NumericType) if columns is None else columns, coarse)
     rows = [(a, b, value) for (a, b), value in r.items()]
     return small_table(df.sparkSession, rows, "variable_a string, variable_b string, r double")
 
 
-def screen_predictors(df: DataFrame, candidates: Sequence[str], label: str, limit: float = 0.8) -> DataFrame:
+def screen_predictors(
+    df: DataFrame, candidates: Sequence[str], label: str, limit: float = 0.8, coarse: Collection[str] = ()
+) -> DataFrame:
     """Rank candidates by correlation with the label and drop those that repeat a stronger one.
 
     A candidate is kept unless it is constant or correlates by ``limit`` or more, in either
     direction, with one already kept; ``blocked_by`` names the first of those.
     """
-    r = _correlations(df, [*candidates, label])
+    r = _correlations(df, [*candidates, label], coarse)
 
     def strongest_first(name: str) -> tuple[bool, float, str]:
         # Rounding lets exact multiples of each other tie, and be ordered by name.

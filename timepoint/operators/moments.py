@@ -1,11 +1,15 @@
 """Sums of products of numeric columns: all that correlations and linear fits need from the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions.common import ColumnOrName, as_column
+
 
 def pick_origin(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """The values of any one row, or zeros if there is none.
@@ -22,28 +26,77 @@ def about_origin(df: DataFrame, columns: Sequence[str], origin: np.ndarray) -> D
     return df.withColumns({name: F.col(name) - value for name, value in zip(columns, origin.tolist())})
 
 
-def product_sums(columns: Sequence[str]) -> Column:
-    """Aggregate: the upper triangle of the summed products of 1 and the complete double columns."""
+@dataclass(frozen=True)
+class Moments:
+    """The summed products of 1, some columns and some coarse columns, and the first kind's extremes."""
+
+    products: np.ndarray
+    """Symmetric; row 0 holds the count and the plain sums."""
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of_no_rows(cls, columns: int, coarse: int) -> "Moments":
+        """What adding up moments starts from."""
+        return cls(np.zeros((1 + columns + coarse,) * 2), np.full(columns, np.inf), np.full(columns, -np.inf))
+
+    def __add__(self, other: "Moments") -> "Moments":
+        lows, highs = np.minimum(self.lows, other.lows), np.maximum(self.highs, other.highs)
+        return Moments(self.products + other.products, lows, highs)
+
+
+def _product_sums(columns: Sequence[str]) -> Column:
+    """Aggregate: the lower triangle, row by row, of the summed products of 1 and the columns."""
     terms = ["1D", *(f"`{name}`" for name in columns)]
-    sums = [f"sum({left} * {right})" for i, left in enumerate(terms) for right in terms[i:]]
+    sums = [f"sum({left} * {right})" for i, left in enumerate(terms) for right in terms[: i + 1]]
     return F.expr(f"array({', '.join(sums)})")
 
 
-def product_matrix(triangle: Sequence[float], columns: int) -> np.ndarray:
-    """The symmetric matrix of a :func:`product_sums` value. Row 0 holds the count and the sums."""
-    upper = np.zeros((columns + 1, columns + 1))
-    upper[np.triu_indices(columns + 1)] = triangle
-    return upper + np.triu(upper, 1).T
+def _coarse_rows(columns: Sequence[str], coarse: Sequence[str]) -> Column:
+    """The rest of that triangle for columns that are constant in a group: multiples of its plain sums."""
+    sums = [f"_products[{row * (row + 1) // 2}]" for row in range(len(columns) + 1)]
+    sums += [f"_products[0] * `{name}`" for name in coarse]
+    cells = [f"`{name}` * {total}" for i, name in enumerate(coarse) for total in sums[: len(columns) + 2 + i]]
+    return F.expr(f"array({', '.join(cells)})")
+
+
+def grouped_moments(
+    df: DataFrame, key: ColumnOrName, columns: Sequence[str], coarse: Sequence[str] = ()
+) -> defaultdict[Hashable, Moments]:
+    """The moments of complete double columns for each of a few keys, such as folds, in one pass.
+
+    Rows are first summed per combination of the ``coarse`` columns, whose products then cost nothing
+    per row. Any column may be called coarse, but it only pays for those with few combinations.
+    """
+    extremes = F.array(*map(F.min, columns), *map(F.max, columns))
+    groups = df.groupBy(as_column(key).alias("_key"), *coarse).agg(
+        _product_sums(columns).alias("_products"), extremes.alias("_extremes")
+    )
+    cells = groups.select("_key", F.posexplode(F.concat("_extremes", "_products", _coarse_rows(columns, coarse))))
+    totals = cells.groupBy("_key", "pos").agg(F.min("col"), F.max("col"), F.sum("col"))
+
+    width = len(columns)
+    places = np.transpose(np.tril_indices(1 + width + len(coarse)))
+    result = defaultdict(lambda: Moments.of_no_rows(width, len(coarse)))
+    for group, index, low, high, total in totals.collect():
+        if index < width:
+            result[group].lows[index] = low
+        elif index < 2 * width:
+            result[group].highs[index - width] = high
+        else:
+            i, j = places[index - 2 * width]
+            result[group].products[i, j] = result[group].products[j, i] = total
+    return result
 
 
 def row_products(rows: np.ndarray) -> np.ndarray:
-    """The :func:`product_matrix` of a batch of rows, for more columns than an aggregate handles well."""
+    """The summed products of 1 and the columns of a batch of rows, laid out as in :class:`Moments`."""
     with_ones = np.column_stack([np.ones(len(rows)), rows])
     return with_ones.T @ with_ones
 
 
 def covariance_matrix(products: np.ndarray) -> np.ndarray:
-    """Population covariances of the columns of a :func:`product_matrix`; zeros without rows."""
+    """Population covariances of the columns behind summed products; zeros without rows."""
     count = max(products[0, 0], 1.0)
     means = products[0, 1:] / count
     return products[1:, 1:] / count - np.outer(means, means)

@@ -17,6 +17,7 @@ from timepoint.functions.draws import SEED
 from timepoint.functions.lateness import ALL_BUCKETS, LATENESS, bucketize
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import drop_incomplete, frequencies, union_all
+from timepoint.operators.correlation import correlation_matrix
 from timepoint.operators.distributions import bootstrap_mean_interval, describe
 from timepoint.operators.ranking import top_k
 from timepoint.operators.records import CYCLICAL_FEATURES, add_calendar_features
@@ -31,7 +32,8 @@ STORED_NUMBERS = (
     LATENESS,
 )
 STORED_TIMES = ("calendar_date", "timetable_time")
-NUMERIC_VARIABLES = (*STORED_NUMBERS, "is_weekend", *CYCLICAL_FEATURES, "time_seconds", "time_bin", "hour_of_day")
+TIME_VARIABLES = ("is_weekend", *CYCLICAL_FEATURES, "time_seconds", "time_bin", "hour_of_day")
+NUMERIC_VARIABLES = (*STORED_NUMBERS, *TIME_VARIABLES)
 
 OVERVIEW_SECTIONS = {
     "time_of_day": ["time_bin"],
@@ -45,7 +47,7 @@ BUCKET_COLUMNS = dict(
 
 
 def add_time_variables(calls: DataFrame, week_start: times.WeekStart = "sun") -> DataFrame:
-    """Add the :data:`NUMERIC_VARIABLES` that follow from the date and the scheduled time."""
+    """Add the :data:`TIME_VARIABLES`, which follow from the date and the scheduled time."""
     return add_calendar_features(calls, week_start).withColumns(
         {
             "time_seconds": times.seconds_since_midnight("timetable_time"),
@@ -67,6 +69,11 @@ def describe_variables(complete: DataFrame, week_start: times.WeekStart = "sun")
     return describe(variables, (*NUMERIC_VARIABLES, *STORED_TIMES), weight=RECORDS)
 
 
+def correlate_variables(complete: DataFrame, week_start: times.WeekStart = "sun") -> DataFrame:
+    """Correlations of all pairs of stored and derived variables of complete stop calls."""
+    return correlation_matrix(add_time_variables(complete, week_start), NUMERIC_VARIABLES, coarse=TIME_VARIABLES)
+
+
 def run_summary(features: DataFrame) -> DataFrame:
     """Records in all, per lateness bucket and per period, as ``section``, ``label``, ``records``."""
     labels = F.create_map(

@@ -86,12 +86,11 @@ def lateness_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric and derived time variables."""
-    variables = profiles.add_time_variables(_complete_calls(spark, data_dir))
-    return correlation.correlation_matrix(variables, profiles.NUMERIC_VARIABLES)
+    return profiles.correlate_variables(_complete_calls(spark, data_dir))
 
 
 def screen_collinear_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric predictors by correlation with lateness, less those that repeat a stronger one."""
     variables = profiles.add_time_variables(_complete_calls(spark, data_dir))
     candidates = [name for name in profiles.NUMERIC_VARIABLES if name != LATENESS]
-    return correlation.screen_predictors(variables, candidates, LATENESS)
+    return correlation.screen_predictors(variables, candidates, LATENESS, coarse=profiles.TIME_VARIABLES)

@@ -6,10 +6,12 @@ applied to the sums afterwards and the rows needn't be read again. *Encoded* val
 ordinal code, standardised columns, the constant 1, the label.
 """
 
+import operator
 from collections.abc import Collection, Iterable
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.weighted import RECORDS
@@ -38,57 +40,25 @@ class RawRows:
             self.table = ranking.encode(self.table, spec.ordinal, name)
 
 
-def _times(values: Column, factor: Column) -> Column:
-    return F.transform(values, lambda value: value * factor)
-
-
-def _fold_statistics(raw: RawRows) -> DataFrame:
-    """Per ``fold`` and ``index``: the columns' products, the codes' products, and the columns' extremes.
-
-    Codes are constant within the groups that are summed first, so their products are multiples of
-    the groups' plain sums and cost nothing per row.
-    """
-    codes = list(raw.codes.values())
-    extremes = F.array(*map(F.min, raw.columns), *map(F.max, raw.columns))
-    groups = raw.table.groupBy("fold", *codes).agg(
-        moments.product_sums(raw.columns).alias("products"), extremes.alias("extremes")
-    )
-    sums = F.concat(F.slice("products", 1, len(raw.columns) + 1), _times(F.array(*codes), F.col("products")[0]))
-    statistics = F.concat("products", *(_times(sums, F.col(code)) for code in codes), "extremes")
-    cells = groups.select("fold", F.posexplode(statistics).alias("index", "value"))
-    return cells.groupBy("fold", "index").agg(F.sum("value"), F.min("value"), F.max("value"))
-
-
 class NumericSums:
     """Products of the raw values with each other, per fold. Their size depends only on the spec."""
 
     def __init__(self, raw: RawRows):
         self._raw = raw
-        width, codes = len(raw.columns), len(raw.codes)
-        size = 1 + width + codes
-        parts = np.cumsum([(width + 1) * (width + 2) // 2, codes * size, width, width])
-        cells = sorted(_fold_statistics(raw).collect())
-        self._folds = sorted({cell.fold for cell in cells})
-        totals, lows, highs = np.reshape([cell[2:] for cell in cells], (-1, parts[-1], 3)).transpose(2, 0, 1)
-        self._lows, self._highs = lows[:, parts[1] : parts[2]], highs[:, parts[2] :]
-        self._products = np.zeros((len(self._folds), size, size))
-        for products, fold_totals in zip(self._products, totals):
-            of_codes = fold_totals[parts[0] : parts[1]].reshape(codes, size)
-            products[:-codes, :-codes] = moments.product_matrix(fold_totals[: parts[0]], width)
-            products[-codes:], products[:, -codes:] = of_codes, of_codes.T
-
-    def _within(self, folds: Collection[int]) -> np.ndarray:
-        return np.isin(self._folds, list(folds))
+        self._folds = moments.grouped_moments(raw.table, "fold", raw.columns, list(raw.codes.values()))
+
+    def _within(self, folds: Collection[int]) -> moments.Moments:
+        return reduce(operator.add, (self._folds[fold] for fold in sorted(folds)))
 
     def varying(self, folds: Collection[int]) -> np.ndarray:
         """For each scaled column and then the label, whether it has more than one value in the folds."""
-        chosen = self._within(folds)
-        return self._lows[chosen].min(axis=0, initial=np.inf) < self._highs[chosen].max(axis=0, initial=-np.inf)
+        total = self._within(folds)
+        return total.lows < total.highs
 
     def fit_encoder(self, folds: Collection[int]) -> NumericEncoder:
         """The encoder that the rows of one training set, and no others, give."""
         size = len(self._raw.columns) + 1
-        products = self._products[self._within(folds)].sum(axis=0)[:size, :size]
+        products = self._within(folds).products[:size, :size]
         centres = self._raw.origin + products[0, 1:] / max(products[0, 0], 1)
         variances = np.diag(moments.covariance_matrix(products))
         spreads = np.sqrt(np.where(self.varying(folds) & (variances > 0), variances, 1))
@@ -97,15 +67,14 @@ class NumericSums:
 
     def encoded(self, folds: Collection[int], encoder: NumericEncoder) -> EncodedRows:
         """The rows of any folds as the encoder of one training set sees them."""
-        origin, label = self._raw.origin, len(self._raw.columns)
-        encoding = np.zeros((self._products.shape[1], label + 2))
+        products, origin, label = self._within(folds).products, self._raw.origin, len(self._raw.columns)
+        encoding = np.zeros((len(products), label + 2))
         encoding[label + 1 + list(self._raw.codes).index(encoder.ranking), 0] = 1
         for i, scale in enumerate(encoder.scales):
             encoding[1 + i, 1 + i] = 1 / scale.spread
             encoding[0, 1 + i] = (origin[i] - scale.centre) / scale.spread
         encoding[0, CONSTANT] = encoding[label, LABEL] = 1
         encoding[0, LABEL] = origin[LABEL]
-        products = self._products[self._within(folds)].sum(axis=0)
         return EncodedRows(frozenset(folds), encoding, encoding.T @ products @ encoding)
 
 
