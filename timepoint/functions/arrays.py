@@ -31,6 +31,17 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
+def run_lengths(starts: ColumnOrName) -> Column:
+    """How far each of some ascending positions lies from the next; 1 for the last."""
+    following = F.slice(starts, 2, F.size(starts))
+    return F.zip_with(starts, following, lambda start, end: F.coalesce((end - start).cast("int"), F.lit(1)))
+
+
+def repeat_each(values: ColumnOrName, runs: ColumnOrName) -> Column:
+    """Each value as many times in succession as its run is long."""
+    return F.flatten(F.zip_with(values, runs, F.array_repeat))
+
+
 def mean_absolute_change(values: ColumnOrName, lag: Column | int = 1) -> Column:
     """Mean distance between elements ``lag`` places apart; null if there is no such pair."""
     pairs = F.greatest(F.size(values) - lag, F.lit(0))

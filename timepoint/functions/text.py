@@ -57,3 +57,13 @@ def parse_number_list(text: ColumnOrName) -> Column:
 def format_number_list(values: ColumnOrName) -> Column:
     """An array as the text ``[1.0, 2.5]``, which :func:`parse_number_list` reads back exactly."""
     return as_column(values).cast("string")
+
+
+def format_runs(values: ColumnOrName, runs: ColumnOrName) -> Column:
+    """The :func:`format_number_list` text of values that are repeated in runs, each formatted only once."""
+
+    def run_text(value: Column, run: Column) -> Column:
+        return F.repeat(F.concat(F.lit(", "), value.cast("string")), run)
+
+    listed = F.array_join(F.zip_with(values, runs, run_text), "")
+    return F.concat(F.lit("["), F.substr(listed, F.lit(3)), F.lit("]"))

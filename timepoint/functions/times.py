@@ -95,6 +95,11 @@ def slot_start(time: ColumnOrName, minutes: int = SLOT_MINUTES) -> Column:
     return F.window(time, f"{minutes} minutes")["start"]
 
 
+def slot_number(time: ColumnOrName, minutes: int = SLOT_MINUTES) -> Column:
+    """Number of the clock-aligned span holding the time, counted from 1970."""
+    return F.floor(wall_seconds(time) / (60 * minutes))
+
+
 def clock_parts(time: ColumnOrName) -> tuple[Column, Column]:
     """Hour and minute."""
     return F.hour(time), F.minute(time)

@@ -30,7 +30,7 @@ def _prepare(spark: SparkSession, source: str, target: str) -> None:
 
 def _build_series(spark: SparkSession, source: str, target: str) -> None:
     slots = series.resample_mean(series.series_observations(read_features(spark, source)))
-    write_series_parquet(series.pack_series(series.min_observations(slots)), target)
+    write_series_parquet(series.long_enough(series.pack_series(slots)), target)
 
 
 def _forecast(spark: SparkSession, source: str, target: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint import schemas
+from timepoint.functions.text import format_runs
 from timepoint.functions.times import SLOT_MINUTES
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators import series
@@ -37,8 +38,8 @@ def build_series(
     Writes ``train`` and ``test`` as Parquet, and ``all`` and the ``counts`` of series as CSV.
     """
     observations = series.series_observations(read_stop_calls(spark, source, file_format))
-    slots = series.min_observations(series.resample_mean(observations, slot_minutes), min_observed_slots)
-    packed = split_by_start(materialize(series.pack_runs(slots, slot_minutes)), training_share)
+    runs = series.pack_runs(series.resample_mean(observations, slot_minutes), slot_minutes)
+    packed = split_by_start(materialize(series.long_enough(runs, min_observed_slots)), training_share)
     expanded = series.expand_runs(packed).select(*schemas.SERIES.names, "split")
 
     def write_split(name: str) -> DataFrame:
@@ -49,7 +50,7 @@ def build_series(
         spark,
         lambda: write_split("train"),
         lambda: write_split("test"),
-        lambda: write_series_csv(expanded, f"{output}/all"),
+        lambda: write_series_csv(packed.withColumn("target", format_runs("values", "runs")), f"{output}/all"),
         lambda: publish_csv(packed.groupBy("split").agg(F.count("*").alias("series")), f"{output}/counts"),
     )
     logger.info("Series built, by split: %s", dict(counts.collect()))

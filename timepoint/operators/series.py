@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from timepoint.functions import times
+from timepoint.functions.arrays import repeat_each, run_lengths
 from timepoint.functions.common import ColumnOrName
 from timepoint.functions.lateness import LATENESS
 from timepoint.functions.text import series_key
@@ -64,26 +65,17 @@ def min_observations(slots: DataFrame, minimum: int = MIN_OBSERVED_SLOTS) -> Dat
     return counted.where(F.col("_observed") >= minimum).drop("_observed")
 
 
-def _with_runs(slots: DataFrame, minutes: int, max_gap_minutes: int | None) -> DataFrame:
-    """Add how many slots each observed value fills (``run``) and the ``segment`` it belongs to."""
-    steps = slots_between("slot", F.lead("slot").over(_in_time_order()), minutes)
-    if max_gap_minutes is None:
-        return slots.withColumns({"run": F.coalesce(steps.cast("int"), F.lit(1)), "segment": F.lit(1)})
-    bridged = slots.withColumn("run", F.when(steps * minutes <= max_gap_minutes, steps.cast("int")))
-    earlier = _in_time_order().rowsBetween(Window.unboundedPreceding, -1)
-    segment = (F.count_if(F.isnull("run")).over(earlier) + 1).cast("int")
-    return bridged.withColumns({"run": F.coalesce("run", F.lit(1)), "segment": segment})
-
-
 def fill_gaps(slots: DataFrame, minutes: int = SLOT_MINUTES, max_gap_minutes: int | None = None) -> DataFrame:
     """One row per slot from an item's first observation to its last; gaps repeat the value before.
 
     Observations further apart than ``max_gap_minutes`` are not bridged.
     """
-    last_filled = times.add_minutes("slot", (F.col("run") - 1).cast("bigint") * minutes)
-    filled = _with_runs(slots, minutes, max_gap_minutes).withColumn(
-        "filled", F.explode(F.sequence("slot", last_filled, times.minutes_interval(minutes)))
-    )
+    following = slots.withColumn("_next", F.lead("slot").over(_in_time_order()))
+    before_next = times.add_minutes("_next", -minutes)
+    if max_gap_minutes is not None:
+        before_next = F.when(times.seconds_between("slot", "_next") <= 60 * max_gap_minutes, before_next)
+    last_filled = F.coalesce(before_next, "slot")
+    filled = following.withColumn("filled", F.explode(F.sequence("slot", last_filled, times.minutes_interval(minutes))))
     observed = F.col("filled") == F.col("slot")
     return filled.select(
         "item_id",
@@ -94,24 +86,44 @@ def fill_gaps(slots: DataFrame, minutes: int = SLOT_MINUTES, max_gap_minutes: in
     )
 
 
+def _with_segment(slots: DataFrame, max_gap_minutes: int | None) -> DataFrame:
+    if max_gap_minutes is None:
+        return slots.withColumn("segment", F.lit(1))
+    gap = times.seconds_between(F.lag("slot").over(_in_time_order()), "slot")
+    breaks = slots.withColumn("_breaks", gap > 60 * max_gap_minutes)
+    return breaks.withColumn("segment", (F.count_if("_breaks").over(_in_time_order()) + 1).cast("int"))
+
+
 def pack_runs(slots: DataFrame, minutes: int = SLOT_MINUTES, max_gap_minutes: int | None = None) -> DataFrame:
-    """One row per item and segment, its series run-length encoded in ``runs``.
+    """One row per item and segment, its series run-length encoded as ``values`` and their ``runs``.
 
     This form is as small as the observations, so store or shuffle it and :func:`expand_runs` last.
     Without ``max_gap_minutes`` an item has one segment.
     """
-    packed = _with_runs(slots, minutes, max_gap_minutes).groupBy("item_id", "segment").agg(
-        F.min("slot").alias("start_time"),
-        F.count("*").cast("int").alias("observed_slots"),
-        F.sort_array(F.collect_list(F.struct("slot", "value", "run"))).alias("runs"),
+    observation = F.struct(times.slot_number("slot", minutes).alias("number"), "value")
+    packed = _with_segment(slots, max_gap_minutes).groupBy("item_id", "segment").agg(
+        F.min("slot").alias("start_time"), F.sort_array(F.collect_list(observation)).alias("observed")
+    )
+    return packed.select(
+        "item_id",
+        "segment",
+        "start_time",
+        times.format_time("start_time").alias("start"),
+        F.lit(f"{minutes}min").alias("freq"),
+        F.size("observed").alias("observed_slots"),
+        F.col("observed.value").alias("values"),
+        run_lengths("observed.number").alias("runs"),
     )
-    return packed.withColumns({"start": times.format_time("start_time"), "freq": F.lit(f"{minutes}min")})
+
+
+def long_enough(packed: DataFrame, minimum: int = MIN_OBSERVED_SLOTS) -> DataFrame:
+    """:func:`min_observations` for series packed in one segment, where it needs no window."""
+    return packed.where(F.col("observed_slots") >= minimum)
 
 
 def expand_runs(packed: DataFrame) -> DataFrame:
-    """Replace ``runs`` with ``target``, which has a value for every slot."""
-    target = F.flatten(F.transform("runs", lambda run: F.array_repeat(run["value"], run["run"])))
-    return packed.withColumn("target", target).drop("runs")
+    """Replace ``values`` and ``runs`` with ``target``, which has a value for every slot."""
+    return packed.withColumn("target", repeat_each("values", "runs")).drop("values", "runs")
 
 
 def pack_series(slots: DataFrame, minutes: int = SLOT_MINUTES, max_gap_minutes: int | None = None) -> DataFrame:

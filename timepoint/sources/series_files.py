@@ -16,7 +16,7 @@ def write_series_parquet(series: DataFrame, path: str) -> DataFrame:
 
 
 def write_series_csv(series: DataFrame, path: str) -> None:
-    """Replace a CSV folder of series whose ``target`` reads like ``[1.0, 2.5]``."""
+    """Replace a CSV folder of series whose ``target`` reads like ``[1.0, 2.5]``; it may be that text already."""
     write_csv(series.select(schemas.SERIES.names).withColumn("target", format_number_list("target")), path)
 
 

@@ -31,13 +31,18 @@ class UpsertTable:
     def _versions(self) -> dict[int, str]:
         return {int(name.partition("-")[0]): name for name in self._folder.complete_children()}
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that stood before a version. Filters on keys reach the files."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that stood before a version. Filters on keys reach the files.
+
+        With a table of keys as ``matching``, the other rows are left out before versions are merged.
+        """
         parts = []
         for version, name in sorted(self._versions().items(), reverse=True):
             if before is not None and version >= before:
                 continue
             rows = self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{name}")
+            if matching is not None:
+                rows = rows.join(matching, self._keys, "left_semi").select(rows.columns)
             parts.append(rows.withColumn("_version", F.lit(version)))
             if name.endswith("snapshot"):
                 break

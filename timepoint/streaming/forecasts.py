@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.forecasting.forecaster import summarize_values
-from timepoint.functions.arrays import tail
+from timepoint.functions.arrays import repeat_each, run_lengths, tail
+from timepoint.functions.times import slot_number
 from timepoint.functions.weighted import RECORDS
-from timepoint.operators.series import MIN_OBSERVED_SLOTS, resample_mean, series_observations, slots_between
+from timepoint.operators.columns import broadcast_if_small
+from timepoint.operators.series import MIN_OBSERVED_SLOTS, resample_mean, series_observations
 from timepoint.operators.windows import ZERO_SHOT_CONTEXT
 from timepoint.sources.upsert_table import UpsertTable
 from timepoint.streaming.runner import for_each_batch, read_arrivals, table_folder
@@ -25,18 +27,14 @@ _STATE = (
 
 def _context(recent: Column) -> Column:
     """The last values of the gap-filled series, from its latest observed slots in time order."""
+    values = F.zip_with(recent["minutes"], recent[RECORDS], lambda minutes, records: minutes / records)
+    runs = run_lengths(F.transform(recent["slot"], lambda slot: slot_number(slot)))
+    visible = F.transform(runs, lambda run: F.least(run, F.lit(ZERO_SHOT_CONTEXT)))
+    return tail(repeat_each(values, visible), ZERO_SHOT_CONTEXT)
 
-    def filled(observed: Column, index: Column) -> Column:
-        run = F.coalesce(slots_between(observed["slot"], F.get(recent, index + 1)["slot"]), F.lit(1))
-        length = F.least(run, F.lit(ZERO_SHOT_CONTEXT)).cast("int")
-        return F.array_repeat(observed["minutes"] / observed[RECORDS], length)
 
-    return tail(F.flatten(F.transform(recent, filled)), ZERO_SHOT_CONTEXT)
-
-
-def _refreshed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """New state and forecast of the items that have slots in ``arrived``."""
-    known = stored.join(arrived.select("item_id").distinct(), "item_id", "left_semi")
+def _refreshed(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """New state and forecast of the items that have slots in ``arrived``, given their ``known`` state."""
     slots = known.select("item_id", F.inline("recent")).unionByName(arrived).groupBy("item_id", "slot")
     merged = slots.agg(F.sum(RECORDS).alias(RECORDS), F.sum("minutes").alias("minutes"))
     in_order = F.sort_array(F.collect_list(F.struct("slot", RECORDS, "minutes")))
@@ -54,8 +52,9 @@ def stream_forecasts(spark: SparkSession, source: str, output: str, every: str |
     def refresh(batch: DataFrame, number: int) -> None:
         arrived = resample_mean(batch).drop("value").persist()
         try:
+            touched = broadcast_if_small(arrived.select("item_id").distinct())
             # Starting from the state before this batch makes a replay harmless.
-            table.upsert(_refreshed(table.read(before=number), arrived), number)
+            table.upsert(_refreshed(table.read(before=number, matching=touched), arrived), number)
         finally:
             arrived.unpersist()
 

@@ -15,7 +15,12 @@ from timepoint.sources.upsert_table import UpsertTable
 from timepoint.streaming.runner import for_each_batch, read_arrivals, table_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {_STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch then uploads only what it changed, and doesn't look up each key just to count the keys.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # Every state partition is committed in every batch, which a few rows per period don't repay.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
