@@ -59,6 +59,8 @@ def _stop_records(rng: random.Random) -> list[dict]:
         trip = {"vehicletrip": rng.choice(["V1", "v1 ", "V2", "V3", ""]), "time_period": rng.choice(["Day", ""])}
         place = {"latitude": rng.choice([0.0, -40.5, float("nan")])}
         rows.append(_with_nulls(rng, _call(rng) | clocks | trip | place, ("dataset",)))
+    for i, row in enumerate(rows):
+        row["longitude"] = [150.01, 150.015, 150.03, None, 0.0, 999.0, float("inf"), 151 + i / 2000][i % 8]
     huge = 2**31 - 1
     extreme = {"seated_capacity": huge, "standing_capacity": huge, "transit_stop_sequence": huge}
     timed = rows[0] | {"timetable_time": "08:00", "actual_time": "08:02", "calendar_date": DATES[0]}
@@ -156,7 +158,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "series_text": _series_text(rng),
         "forecast_paths": _forecast_paths(rng),
         "occupancy_levels": [{"capacity_bucket": name, "load_share": share} for name, share in shares.items()],
-        "collection_weeks": [{"dataset": "november", "first_date": DATES[1], "last_date": DATES[2]}],
+        "collection_weeks": [
+            {"dataset": "november", "first_date": DATES[1], "last_date": DATES[2]},
+            {"dataset": "new_year", "first_date": DATES[4], "last_date": DATES[4]},
+            {"dataset": "", "first_date": DATES[1], "last_date": DATES[4]},
+        ],
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -16,10 +16,10 @@ def usable_calls(data_dir: str) -> pd.DataFrame:
     return calls.dropna(subset=[SPEC.ordinal, *SPEC.scaled, SPEC.label]).set_index("row_id")
 
 
-def design(train: pd.DataFrame, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def design(train: pd.DataFrame, rows: pd.DataFrame, onehot: tuple = SPEC.onehot) -> tuple[np.ndarray, np.ndarray]:
     """The rows' dense design matrix under the training rows' encoders, and each feature's input."""
     features = []
-    for name in SPEC.onehot:
+    for name in onehot:
         levels = sorted(set(train[name]), key=lambda level: (level is None, level or ""))
         features += [(name, rows[name].to_numpy() == level) for level in levels[1:]]
     codes = {value: code for code, value in enumerate(sorted(set(train[SPEC.ordinal])))}
@@ -37,10 +37,11 @@ class DenseFit(NamedTuple):
     train: pd.DataFrame
     intercept: float
     coefficients: np.ndarray
+    onehot: tuple
 
     def residuals(self, rows: pd.DataFrame) -> pd.Series:
         """Actual minus predicted."""
-        return rows[SPEC.label] - self.intercept - design(self.train, rows)[0] @ self.coefficients
+        return rows[SPEC.label] - self.intercept - design(self.train, rows, self.onehot)[0] @ self.coefficients
 
     def rmse(self, rows: pd.DataFrame) -> float:
         """Root mean squared error."""
@@ -51,11 +52,13 @@ class DenseFit(NamedTuple):
         return 1 - self.rmse(rows) ** 2 / rows[SPEC.label].var(ddof=0)
 
 
-def dense_fit(train: pd.DataFrame, alpha: float, fit_intercept: bool = True, without: tuple = ()) -> DenseFit:
+def dense_fit(
+    train: pd.DataFrame, alpha: float, fit_intercept: bool = True, without: tuple = (), onehot: tuple = SPEC.onehot
+) -> DenseFit:
     """Solve the penalised problem as least squares on a matrix with extra rows for the penalty."""
-    x, inputs = design(train, train)
+    x, inputs = design(train, train, onehot)
     x = np.column_stack([np.full(len(x), float(fit_intercept)), x * ~np.isin(inputs, without)])
     penalty = np.sqrt(alpha * len(x)) * np.eye(x.shape[1])[1:]
     label = np.append(train[SPEC.label], np.zeros(len(penalty)))
     solution = np.linalg.lstsq(np.vstack([x, penalty]), label, rcond=1e-9)[0]
-    return DenseFit(train, solution[0], solution[1:])
+    return DenseFit(train, solution[0], solution[1:], onehot)

@@ -81,7 +81,7 @@ def test_scores_that_can_be_worked_by_hand(spark):
     rows = [("a", [1.0, 2.0, 4.0, 7.0]), ("flat", [3.0, 3.0])]
     histories = small_table(spark, rows, "item_id string, history array<double>")
     points = scoring.with_naive_error(histories).withColumns(
-        {"model": F.lit("m"), "q10": F.lit(6.0), "q50": F.lit(7.0), "q90": F.lit(9.0)}
+        {"model": F.lit("m"), "roll": F.lit(0), "q10": F.lit(6.0), "q50": F.lit(7.0), "q90": F.lit(9.0)}
     )
     points = points.withColumn("actual", F.explode(F.lit([8.0, 10.0])))
     assert rows_of(scoring.mase_by_item(points)) == [("m", "a", 1, 2, 2, 1), ("m", "flat", 1, 2, 0, None)]

@@ -34,6 +34,7 @@ STATEMENTS = {
     quality.validate_stop_records: quality_sql.RULE_FAILURES,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.missing_actual_time_audit: quality_sql.MISSING_ACTUAL_TIMES,
+    quality.depot_trip_reporting: quality_sql.TRIP_REPORTING,
     quality.route_temporal_coverage: quality_sql.ROUTE_COVERAGE,
     quality.lateness_outlier_profile: quality_sql.LATENESS_OUTLIERS,
     quality.midnight_correction_impact: quality_sql.MIDNIGHT_CORRECTION,
@@ -52,6 +53,8 @@ STATEMENTS = {
     routes.approx_route_quantiles: routes_sql.ROUTE_PERCENTILES,
     routes.suburb_extreme_lateness: routes_sql.SUBURB_EXTREMES,
     routes.persistently_late_routes: routes_sql.PERSISTENTLY_LATE_ROUTES,
+    routes.route_period_change: routes_sql.PERIOD_CHANGES,
+    routes.lateness_by_stop_density: routes_sql.LATENESS_BY_STOP_DENSITY,
     routes.peak_offpeak_by_route: routes_sql.PEAK_AGAINST_OFFPEAK,
     routes.variant_hour_interaction: routes_sql.VARIANT_HOUR_INTERACTION,
     routes.delay_growth_between_stops: routes_sql.DELAY_GROWTH,
@@ -72,14 +75,17 @@ STATEMENTS = {
     series.series_gap_report: series_sql.SERIES_GAPS,
     series.parse_series_text: series_sql.PARSED_SERIES,
     series.unpack_series: series_sql.UNPACKED_SERIES,
+    series.series_autocorrelation: series_sql.AUTOCORRELATION,
     series.series_start_split: series_sql.START_SPLIT,
     series.first_series_contexts: series_sql.FIRST_CONTEXTS,
     series.training_windows: series_sql.TRAINING_WINDOWS,
     series.backtest_windows: series_sql.BACKTEST_WINDOWS,
     forecasts.forecast_series_zero_shot: forecasts_sql.ZERO_SHOT_FORECASTS,
+    forecasts.forecast_built_series: forecasts_sql.BUILT_SERIES_FORECASTS,
     forecasts.forecast_next_trips: forecasts_sql.NEXT_CALLS,
     forecasts.raw_records_to_forecasts: forecasts_sql.FORECASTS_FROM_RECORDS,
     forecasts.rolling_backtest: forecasts_sql.BASELINE_ERRORS,
+    forecasts.zero_shot_backtests: forecasts_sql.ZERO_SHOT_SCORES,
     forecasts.forecast_path_quantiles: forecasts_sql.PATH_QUANTILES,
     forecasts.evaluate_forecasts: forecasts_sql.MODEL_SCORES,
     forecasts.forecast_mase_by_item: forecasts_sql.MASE_BY_ITEM,

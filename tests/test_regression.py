@@ -11,13 +11,13 @@ from pyspark.ml.regression import LinearRegression
 from tests.brute_force import dense_fit, design, usable_calls
 from tests.support import assert_same_table, read_csv_folder, read_text_folder, rows_of, write_table
 from timepoint.jobs.explain import explain
-from timepoint.operators.sampling import train_test_split
+from timepoint.operators.sampling import sample_ladder, train_test_split
 from timepoint.plans import regression
 from timepoint.regression import diagnostics, distributed, levels, ordinals
 from timepoint.regression.encoding import FeatureEncoder
 from timepoint.regression.features import LATENESS_FEATURES, FeatureSpec, model_rows
 from timepoint.regression.model import LinearModel
-from timepoint.regression.selection import predictor_groups
+from timepoint.regression.studies import predictor_groups
 from timepoint.regression.training import Setting, Trainer, fit_linear
 from timepoint.sources.tables import read_table, table_path
 from timepoint.workspace import small_table
@@ -105,6 +105,34 @@ def test_elimination_removes_the_weakest_predictor_each_time(spark, awkward):
     assert not remaining
 
 
+def test_gains_of_extra_predictors(spark, awkward):
+    part_of_day = (awkward.calls.timetable_time.dt.hour // 3).map(str)
+    variant = (" " + awkward.calls.route_variant).fillna("")
+    calls = awkward.calls.assign(variant_by_time_of_day=part_of_day + variant)
+    train, test = calls.loc[awkward.train.index], calls.loc[awkward.test.index]
+    occupancy, pattern = "capacity_bucket", "variant_by_time_of_day"
+    expected = {}
+    for name, added in {"none": (), occupancy: (occupancy,), pattern: (pattern,), "all": (occupancy, pattern)}.items():
+        fit = dense_fit(train, 0.001, onehot=LATENESS_FEATURES.onehot + added)
+        scores = [fit.r2(train), fit.r2(test), fit.rmse(test), fit.r2(test) - awkward.ridge.r2(test)]
+        expected[name] = pytest.approx(scores, abs=1e-5)
+    found = regression.extra_predictor_gains(spark, awkward.data_dir).collect()
+    assert {name: scores for name, *scores in found} == expected
+
+
+def test_the_learning_curve_fits_the_exported_samples_and_then_all_rows(spark, awkward):
+    train = model_rows(read_table(spark, awkward.data_dir, "labelled_stops")).where("dataset != 'new_year'")
+    ladder = pandas_of(sample_ladder(train, [300, 100, 5000], "row_id"))
+    samples = {size: awkward.train.loc[ids] for size, ids in ladder.groupby("sample_size").row_id}
+    samples[None] = awkward.train
+    found = regression.sample_size_learning_curve(spark, awkward.data_dir, [300, 100, 5000]).collect()
+    assert {(row.sample_size, row.model) for row in found} == {(size, m) for size in samples for m in ("ols", "ridge")}
+    for row in found:
+        fit = dense_fit(samples[row.sample_size], row.alpha)
+        expected = (len(fit.train), fit.r2(fit.train), fit.r2(awkward.test), fit.rmse(awkward.test))
+        assert (row.records, row.train_r2, row.test_r2, row.test_rmse) == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_saved_model_scores_unseen_levels(spark, problem):
     scored = pandas_of(regression.score_new_period(spark, problem.data_dir)).sort_values("row_id")
     assert list(scored.row_id) == list(problem.test.index)

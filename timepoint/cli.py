@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from timepoint.jobs.end_to_end import records_to_forecasts
-from timepoint.jobs.evaluation import evaluate
+from timepoint.jobs.evaluation import backtest_forecasters, evaluate
 from timepoint.jobs.explain import explain, fit_model
 from timepoint.jobs.explore import explore
 from timepoint.jobs.features import build_features, load_period
@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         train_forecaster,
         train_network,
         compare_forecasters,
+        backtest_forecasters,
         evaluate,
         records_to_forecasts,
         stream_features,

@@ -2,8 +2,8 @@
 
 MASE is the mean absolute scaled error of Hyndman and Koehler (2006), taken of the median forecast.
 WQL is twice the summed pinball loss over the summed absolute actuals, averaged over the levels.
-Scores work on *points*: rows of ``model``, ``item_id``, ``step``, ``actual``, the quantile columns,
-and the item's ``season`` and ``naive_error``.
+Scores work on *points*: rows of ``model``, ``item_id``, ``roll``, ``step``, ``actual``, the quantile
+columns, and the ``season`` and ``naive_error`` of the history before that roll.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,7 @@ from timepoint.forecasting.paths import path_quantiles
 from timepoint.functions.arrays import mean_absolute_change, tail
 from timepoint.functions.times import SLOTS_PER_DAY
 from timepoint.operators.columns import union_all
-from timepoint.operators.windows import HORIZON, backtest_windows, first_per_item
+from timepoint.operators.windows import HORIZON, first_per_item
 from timepoint.workspace import small_table
 
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -53,13 +53,14 @@ def path_points(
     series: DataFrame, paths: DataFrame, levels: Sequence[float] = LEVELS, horizon: int = HORIZON
 ) -> DataFrame:
     """Points from outside models' sample paths, each a guess at the last values of its item."""
-    return _with_step_actual(path_quantiles(paths, levels).join(_held_out_ends(series, horizon), "item_id"))
+    forecasts = path_quantiles(paths, levels).join(_held_out_ends(series, horizon), "item_id")
+    return _with_step_actual(forecasts).withColumn("roll", F.lit(0))
 
 
-def backtest(series: DataFrame, model: Forecaster, context: int, horizon: int = HORIZON) -> DataFrame:
-    """Points, but for ``model``, from forecasting each series' last values from those before."""
-    windows = with_naive_error(backtest_windows(series, horizon)).withColumnRenamed("history", "target")
-    return _with_step_actual(forecast_quantiles(windows, model, context, horizon))
+def backtest(windows: DataFrame, model: Forecaster, context: int, horizon: int = HORIZON) -> DataFrame:
+    """Points, but for ``model``, from forecasting each backtest window's actuals from its history."""
+    scaled = with_naive_error(windows).withColumnRenamed("history", "target")
+    return _with_step_actual(forecast_quantiles(scaled, model, context, horizon))
 
 
 def _pinball(quantile: str, level: Column | float) -> Column:
@@ -72,7 +73,7 @@ def _median_error() -> Column:
 
 
 def _per_item(points: DataFrame, *aggregates: Column) -> DataFrame:
-    items = points.groupBy("model", "item_id").agg(
+    items = points.groupBy("model", "item_id", "roll").agg(
         F.max("season").alias("season"),
         F.avg(F.abs(_median_error())).alias("mae"),
         F.max("naive_error").alias("naive_error"),
@@ -82,16 +83,16 @@ def _per_item(points: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def mase_by_item(points: DataFrame) -> DataFrame:
-    """MASE per model and item; null where the history is constant or a single value."""
-    return _per_item(points)
+    """MASE per model and item at the first origin; null where the history is constant or a single value."""
+    return _per_item(points.where(F.col("roll") == 0)).drop("roll")
 
 
 def model_scores(points: DataFrame, levels: Sequence[float]) -> DataFrame:
-    """MASE and WQL per model. ``n_unscaled`` items have no MASE and count for WQL only."""
+    """MASE and WQL per model over all rolls. ``n_unscaled`` forecasts have no MASE and count for WQL only."""
     losses = [_pinball(name, level) for name, level in level_names(levels).items()]
     items = _per_item(points, F.sum(sum(losses) / len(losses)).alias("loss"), F.sum(F.abs("actual")).alias("size"))
     return items.groupBy("model").agg(
-        F.count("*").alias("n_items"),
+        F.count_if(F.col("roll") == 0).alias("n_items"),
         F.count_if(F.isnull("mase")).alias("n_unscaled"),
         F.avg("mase").alias("mase"),
         F.try_divide(2 * F.sum("loss"), F.sum("size")).alias("wql"),
@@ -99,13 +100,13 @@ def model_scores(points: DataFrame, levels: Sequence[float]) -> DataFrame:
 
 
 def compare_models(
-    series: DataFrame, models: Mapping[str, Forecaster], context: int, horizon: int = HORIZON
+    windows: DataFrame, models: Mapping[str, Forecaster], context: int, horizon: int = HORIZON
 ) -> DataFrame:
-    """MASE and WQL of each named forecaster on the same series; null scores if none can be scored."""
+    """MASE and WQL of each named forecaster on the same backtest windows; null scores if there are none."""
     points = union_all(
-        backtest(series, model, context, horizon).withColumn("model", F.lit(name)) for name, model in models.items()
+        backtest(windows, model, context, horizon).withColumn("model", F.lit(name)) for name, model in models.items()
     )
-    names = small_table(series.sparkSession, [(name,) for name in models], "model string")
+    names = small_table(windows.sparkSession, [(name,) for name in models], "model string")
     scores = names.join(F.broadcast(model_scores(points, LEVELS)), "model", "left")
     return scores.fillna(0, "n_items").drop("n_unscaled")
 
@@ -119,7 +120,7 @@ def paired_gain(points: DataFrame, baseline: str, challenger: str) -> DataFrame:
     def error_of(model: str) -> Column:
         return F.max(F.when(F.col("model") == model, F.abs(_median_error())))
 
-    pairs = points.groupBy("item_id", "step").agg((error_of(baseline) - error_of(challenger)).alias("gain"))
+    pairs = points.groupBy("item_id", "roll", "step").agg((error_of(baseline) - error_of(challenger)).alias("gain"))
     return pairs.where(F.isnotnull("gain")).groupBy("step").agg(
         F.count("*").alias("n_items"),
         F.avg("gain").alias("avg_gain"),

@@ -1,20 +1,68 @@
-"""The evaluation job: outside models against the held-out end of every series."""
+"""The evaluation jobs: forecasts against the held-out end of every series, as MASE and WQL."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.forecasting.scoring import DECILES, model_scores, path_points
-from timepoint.operators.windows import HORIZON
+from timepoint.forecasting.forecaster import ContextQuantiles, Forecaster
+from timepoint.forecasting.saved import load_forecaster
+from timepoint.forecasting.scoring import DECILES, compare_models, model_scores, path_points
+from timepoint.operators.columns import union_all
+from timepoint.operators.windows import HORIZON, TRAINING_CONTEXT, backtest_windows, first_per_item
 from timepoint.sources.csv_files import write_csv
 from timepoint.sources.series_files import read_series_parquet
 from timepoint.sources.tables import read_as
 from timepoint.workspace import materialize
 
 
+@dataclass(frozen=True)
+class Backtest:
+    """A named folder of packed series, and where :func:`backtest_windows` is to cut them."""
+
+    name: str
+    path: str
+    horizon: int = HORIZON
+    offset: int | None = None
+    rolls: int = 1
+
+
+def _write_metrics(scores: DataFrame, output: str) -> None:
+    metrics = scores.select("dataset", "model", F.col("mase").alias("MASE"), F.col("wql").alias("WQL"))
+    write_csv(metrics, f"{output}/metrics")
+
+
 def evaluate(spark: SparkSession, name: str, series: str, paths: str, output: str, horizon: int = HORIZON) -> DataFrame:
     """Score each model's sample paths on the data set ``name``, and write the CSV ``metrics``."""
     points = path_points(read_series_parquet(spark, series), read_as(spark, paths, "forecast_paths"), DECILES, horizon)
     scores = materialize(model_scores(points, DECILES))
-    metrics = scores.select(F.lit(name), "model", "mase", "wql").toDF("dataset", "model", "MASE", "WQL")
-    write_csv(metrics, f"{output}/metrics")
+    _write_metrics(scores.withColumn("dataset", F.lit(name)), output)
     return scores
+
+
+def backtest_forecasters(
+    spark: SparkSession,
+    datasets: Sequence[Mapping[str, Any]],
+    output: str,
+    models: Mapping[str, Forecaster | str] | None = None,
+    context: int = TRAINING_CONTEXT,
+) -> DataFrame:
+    """Run forecasters at successive origins of several data sets, and write their CSV ``metrics``.
+
+    Each of the ``datasets`` gives the fields of a :class:`Backtest`. ``models`` names forecasters,
+    or the paths of saved ones, to score beside the untrained one, which is ``zero_shot``.
+    """
+    backtests = [Backtest(**fields) for fields in datasets]
+    loaded = {name: load_forecaster(spark, model) for name, model in (models or {}).items()}
+
+    def scores_on(data: Backtest) -> DataFrame:
+        series = first_per_item(read_series_parquet(spark, data.path))
+        windows = backtest_windows(series, data.horizon, data.offset, data.rolls)
+        scores = compare_models(windows, {"zero_shot": ContextQuantiles(), **loaded}, context, data.horizon)
+        return scores.select(F.lit(data.name).alias("dataset"), "*")
+
+    all_scores = materialize(union_all(map(scores_on, backtests)))
+    _write_metrics(all_scores, output)
+    return all_scores

@@ -32,7 +32,8 @@ def _train_and_test(spark: SparkSession, series: str, test_series: str | None) -
 
 
 def _held_out_forecasts(test: DataFrame, model: Forecaster, context: int, horizon: int) -> DataFrame:
-    return backtest(test, model, context, horizon).select("item_id", "step", "actual", *level_names(LEVELS))
+    points = backtest(windows.backtest_windows(test, horizon), model, context, horizon)
+    return points.select("item_id", "step", "actual", *level_names(LEVELS))
 
 
 def train_forecaster(
@@ -93,4 +94,5 @@ def compare_forecasters(
         "in_domain": PooledForecaster.fit(examples, horizon, f"{output}/model"),
         **{name: load_forecaster(spark, model) for name, model in (others or {}).items()},
     }
-    return publish_csv(compare_models(test, models, context, horizon), f"{output}/scores")
+    scores = compare_models(windows.backtest_windows(test, horizon), models, context, horizon)
+    return publish_csv(scores, f"{output}/scores")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from timepoint.functions import weighted
 from timepoint.functions.lateness import EARLY_LIMIT, EXTREME_LIMIT, LATENESS, ON_TIME_LIMIT
 from timepoint.functions.weighted import RECORDS
-from timepoint.operators.columns import drop_incomplete, frequencies
+from timepoint.operators.columns import broadcast_if_small, drop_incomplete, frequencies
 from timepoint.operators.ranking import with_position
 from timepoint.workspace import materialize
 
@@ -120,6 +120,61 @@ def persistently_late(calls: DataFrame, key: str, date: str = "calendar_date") -
     return groups.where(F.col("worse_days") * 2 > F.col("days"))
 
 
+def period_change(calls: DataFrame, weeks: DataFrame, key: str) -> DataFrame:
+    """How each group's mean lateness moved since the last listed period in which the group ran.
+
+    ``t_statistic`` is the change over its standard error (Welch, 1947); beyond about 2 it is hardly chance.
+    """
+    counts = frequencies(drop_incomplete(calls, [key, LATENESS]), key, "dataset", LATENESS)
+    periods = counts.groupBy(key, "dataset").agg(
+        weighted.count().alias(RECORDS),
+        weighted.mean(LATENESS).alias("avg_lateness"),
+        (weighted.deviation(LATENESS) / F.sqrt(weighted.count())).alias("error"),
+    )
+    in_order = Window.partitionBy(key).orderBy("first_date", "dataset")
+    paired = periods.join(broadcast_if_small(weeks), "dataset").withColumn(
+        "before", F.lag(F.struct("dataset", "avg_lateness", "error")).over(in_order)
+    )
+    change = F.col("avg_lateness") - F.col("before.avg_lateness")
+    return paired.where(F.isnotnull("before")).select(
+        key,
+        "dataset",
+        F.col("before.dataset").alias("previous_dataset"),
+        RECORDS,
+        "avg_lateness",
+        change.alias("change"),
+        F.try_divide(change, F.hypot("error", "before.error")).alias("t_statistic"),
+    )
+
+
+def lateness_by_stop_density(timed: DataFrame, cells_per_degree: int = 50) -> DataFrame:
+    """Lateness by how built-up an area is, as judged by the number of stops in its cell of a grid.
+
+    The default cells are about two kilometres high. They are banded by powers of two, from
+    ``min_stops`` up. Calls without a position, which read 0 or null, are left out.
+    """
+    limits = {"latitude": 90, "longitude": 180}
+    located = drop_incomplete(timed, ["transit_stop"])
+    for name, limit in limits.items():
+        located = located.where((F.col(name) != 0) & (F.abs(name) <= limit))
+    cell = [F.floor(F.col(name) * cells_per_degree).alias(name) for name in limits]
+    totals = {
+        RECORDS: F.count("*"),
+        "minutes": F.sum(LATENESS),
+        "late": F.count_if(F.col(LATENESS) > ON_TIME_LIMIT),
+        "extreme": F.count_if(F.col(LATENESS) > EXTREME_LIMIT),
+    }
+    stops = located.groupBy(*cell, "transit_stop").agg(*(total.alias(name) for name, total in totals.items()))
+    cells = stops.groupBy(*limits).agg(F.count("*").alias("stops"), *(F.sum(name).alias(name) for name in totals))
+    return cells.groupBy(F.expr("shiftleft(1L, length(bin(stops)) - 1)").alias("min_stops")).agg(
+        F.count("*").alias("cells"),
+        F.sum(RECORDS).alias(RECORDS),
+        (F.sum("minutes") / F.sum(RECORDS)).alias("avg_lateness"),
+        (F.sum("late") / F.sum(RECORDS)).alias("late_share"),
+        (F.sum("extreme") / F.sum(RECORDS)).alias("extreme_share"),
+    )
+
+
 def hour_interaction(calls: DataFrame, key: str) -> DataFrame:
     """Mean lateness per group and hour, and the part of it that neither explains alone."""
     timed = drop_incomplete(calls, [key, "timetable_time", LATENESS])

@@ -141,6 +141,26 @@ def missingness_audit(df: DataFrame, column: str, factors: Sequence[str]) -> Dat
     return levels.withColumns({"missing_share": share, "z_score": F.try_divide(share - expected, error)})
 
 
+def trip_reporting(records: DataFrame, key: str) -> DataFrame:
+    """Each group's trips by whether all, some or none of their records have an actual time.
+
+    ``silent_share`` is the part of the missing times that silent trips account for. If it is high,
+    the fault lies with vehicles or cancellations rather than with single stops.
+    """
+    trip = ["calendar_date", "vehicletrip"]
+    trips = drop_incomplete(records, trip).groupBy(key, *trip).agg(
+        F.count("actual_time").alias("reported"), F.count_if(F.isnull("actual_time")).alias("missing")
+    )
+    complete, silent = F.col("missing") == 0, F.col("reported") == 0
+    return trips.groupBy(key).agg(
+        F.count_if(complete).alias("complete_trips"),
+        F.count_if(~complete & ~silent).alias("patchy_trips"),
+        F.count_if(silent).alias("silent_trips"),
+        F.sum("missing").alias("missing"),
+        F.try_divide(F.sum(F.when(silent, F.col("missing")).otherwise(0)), F.sum("missing")).alias("silent_share"),
+    )
+
+
 def temporal_coverage(df: DataFrame, key: str, date: str = "calendar_date") -> DataFrame:
     """Span of each key's dates, its share of the dates that any key has, and the ones it lacks.
 

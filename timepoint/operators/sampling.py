@@ -18,8 +18,13 @@ from timepoint.operators.ranking import order_statistics
 SAMPLE_SIZES = (10_000, 50_000, 100_000)
 
 
+def sample_draw(key: str | None, seed: int = SEED) -> Column:
+    """A row's draw from 0 to 1. A sample holds the rows whose draw is below its chance."""
+    return F.rand(seed) if key is None else uniform(key, seed, "sample")
+
+
 def _drawn(df: DataFrame, key: str | None, seed: int) -> DataFrame:
-    return df.withColumn("_draw", F.rand(seed) if key is None else uniform(key, seed, "sample"))
+    return df.withColumn("_draw", sample_draw(key, seed))
 
 
 def with_sample_flag(df: DataFrame, size: int, key: str | None, seed: int = SEED) -> DataFrame:

@@ -3,11 +3,13 @@
 A series is one row, so apart from :func:`first_per_item` nothing here shuffles its values.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions import times
-from timepoint.functions.arrays import tail
+from timepoint.functions.arrays import array_mean, dot, tail
 from timepoint.functions.common import first_match
 from timepoint.functions.text import parse_number_list
 from timepoint.operators.quantiles import time_quantile
@@ -127,3 +129,21 @@ def backtest_windows(
         F.slice("target", 1, origin).alias("history"),
         F.slice("target", origin + 1, horizon).alias("actual"),
     )
+
+
+def autocorrelation(series: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """Per ``lag``, how much the values of a series resemble those so many slots earlier.
+
+    Gives the mean and deviation of the sample autocorrelation over the series that vary and are
+    longer than the lag. A rise at one day or one week shows a season that forecasts can use.
+    """
+    varying = series.where(F.array_min("target") < F.array_max("target"))
+    # Behind a generator the mean is taken once; inlined into the function, once per value.
+    with_mean = varying.select("target", F.explode(F.array(array_mean("target"))).alias("mean"))
+    centred = with_mean.select(F.transform("target", lambda value: value - F.col("mean")).alias("centred"))
+    lagged = centred.withColumn("scatter", dot("centred", "centred")).withColumn("lag", F.explode(F.lit(list(lags))))
+    pairs = F.size("centred") - F.col("lag")
+    r = F.try_divide(dot(F.slice("centred", 1, pairs), F.slice("centred", F.col("lag") + 1, pairs)), "scatter")
+    return lagged.where(pairs > 0).select("lag", r.alias("r")).groupBy("lag").agg(
+        F.count("r").alias("n_items"), F.avg("r").alias("avg_r"), F.stddev_samp("r").alias("sd_r")
+    )

@@ -9,8 +9,9 @@ from timepoint.forecasting.autoregression import Autoregression
 from timepoint.forecasting.baselines import rolling_baselines
 from timepoint.forecasting.forecaster import LEVELS, Forecaster
 from timepoint.jobs.end_to_end import records_to_forecasts
-from timepoint.jobs.evaluation import evaluate
+from timepoint.jobs.evaluation import backtest_forecasters, evaluate
 from timepoint.jobs.forecast import forecast_next_calls, forecast_series, summarize_paths
+from timepoint.jobs.series import build_series
 from timepoint.jobs.training import compare_forecasters, train_forecaster
 from timepoint.operators.windows import first_per_item
 from timepoint.sources.tables import read_table, table_path
@@ -28,6 +29,13 @@ def forecast_series_zero_shot(spark: SparkSession, data_dir: str, model: Forecas
     return forecast_series(spark, source, output, "parquet", model)
 
 
+def forecast_built_series(spark: SparkSession, data_dir: str, model: Forecaster | str | None = None) -> DataFrame:
+    """Build series from the stop calls, hand them on as CSV, and forecast the next twelve slots of each."""
+    output = scratch_folder(spark, "series")
+    build_series(spark, table_path(data_dir, "labelled_stops"), output)
+    return forecast_series(spark, f"{output}/all", output, "csv", model)
+
+
 def forecast_next_trips(spark: SparkSession, data_dir: str, model: Forecaster | str | None = None) -> DataFrame:
     """The network's latest 96 calls as one standardised sequence, and a forecast of the next twelve."""
     source, output = table_path(data_dir, "labelled_stops"), scratch_folder(spark, "next-calls")
@@ -63,6 +71,13 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_baselines(read_table(spark, data_dir, "packed_series"))
 
 
+def zero_shot_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MASE and WQL of the untrained forecaster on each series' last three hours, and rolled over its last day."""
+    path = table_path(data_dir, "packed_series")
+    datasets = [{"name": "last_three_hours", "path": path}, {"name": "last_day", "path": path, "rolls": 8}]
+    return backtest_forecasters(spark, datasets, scratch_folder(spark, "backtests"))
+
+
 def forecast_path_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outside models' sample paths as a mean and three quantiles per item and step."""
     return summarize_paths(spark, table_path(data_dir, "forecast_paths"), scratch_folder(spark, "quantiles"))

@@ -12,6 +12,8 @@ FROM (SELECT row_id, item_id, unnest(target[greatest(len(target) - 47, 1):]) AS
 GROUP BY row_id, item_id
 """
 
+BUILT_SERIES_FORECASTS = f"SELECT item_id, {_STEPS}, q10, q50, q90 FROM {latest_contexts('labelled_stops')}"
+
 NEXT_CALLS = f"""
 WITH context AS (
     SELECT (1 - row_number() OVER (ORDER BY timetable_time DESC, row_id DESC))::INT AS step, row_id,
@@ -41,6 +43,26 @@ SELECT method, roll, count(DISTINCT item_id) AS n_items, avg(abs(actual - foreca
 FROM steps UNPIVOT (forecast FOR method IN (last_value, context_median, seasonal)) GROUP BY ALL
 """
 
+ZERO_SHOT_SCORES = f"""
+WITH datasets(dataset, rolls) AS (VALUES ('last_three_hours', 1), ('last_day', 8)),
+origins AS (
+    SELECT dataset, item_id, target, n - 12 * unnest(range(1, rolls + 1)) AS known
+    FROM datasets JOIN {FIRST_SERIES} ON n > 12 * rolls),
+forecasts AS (
+    SELECT dataset, item_id, known, target[known + 1:known + 12] AS actuals,
+           list_aggregate(target[greatest(known - 95, 1):known], 'quantile_cont', [0.1, 0.5, 0.9]) AS q,
+           list_avg(list_transform(range(season + 1, known + 1),
+                                   lambda t: abs(target[t] - target[t - season]))) AS naive_error
+    FROM (SELECT *, CASE WHEN known > 96 THEN 96 ELSE 1 END AS season FROM origins)),
+points AS (
+    SELECT *, unnest([0.1, 0.5, 0.9])::DOUBLE AS level, actual - unnest(q) AS e
+    FROM (SELECT *, unnest(actuals) AS actual FROM forecasts))
+SELECT dataset, 'zero_shot' AS model, count(DISTINCT item_id) AS n_items,
+       avg(abs(actual - q[2]) / nullif(naive_error, 0)) AS mase,
+       2 * sum(greatest(level * e, (level - 1) * e)) / nullif(sum(abs(actual)), 0) AS wql
+FROM datasets LEFT JOIN points USING (dataset) GROUP BY dataset
+"""
+
 _PATH_VALUES = f"""(
     SELECT model, item_id, {_STEPS}, unnest(path_values) AS value FROM (SELECT DISTINCT * FROM forecast_paths))"""
 

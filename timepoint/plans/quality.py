@@ -46,6 +46,11 @@ def missing_actual_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missingness_audit(records, "actual_time", AUDIT_FACTORS)
 
 
+def depot_trip_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each depot's actual times go missing by whole trips or by single stops."""
+    return quality.trip_reporting(clean_records(read_table(spark, data_dir, "stop_records")), "depot")
+
+
 def route_temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of each route's dates and the network's dates that it is missing from."""
     return quality.temporal_coverage(clean_records(read_table(spark, data_dir, "stop_records")), "route")

@@ -55,6 +55,16 @@ SELECT * EXCLUDE (p), missing / records AS missing_share,
 FROM (SELECT *, (SELECT avg((actual_time IS NULL)::INT) FROM stop_records) AS p FROM ({_MISSING_BY_LEVEL}))
 """
 
+TRIP_REPORTING = f"""
+SELECT depot, count(*) FILTER (complete) AS complete_trips, count(*) FILTER (heard AND NOT complete) AS patchy_trips,
+       count(*) FILTER (NOT heard) AS silent_trips, sum(gaps)::BIGINT AS missing,
+       coalesce(sum(gaps) FILTER (NOT heard), 0) / nullif(missing, 0) AS silent_share
+FROM (SELECT depot, bool_and(reported) AS complete, bool_or(reported) AS heard, count(*) FILTER (NOT reported) AS gaps
+      FROM {RECORDS} WHERE calendar_date IS NOT NULL AND vehicletrip IS NOT NULL
+      GROUP BY depot, calendar_date, vehicletrip)
+GROUP BY depot
+"""
+
 ROUTE_COVERAGE = f"""
 WITH days AS (SELECT DISTINCT route, calendar_date AS day FROM {RECORDS} WHERE calendar_date IS NOT NULL),
 routes AS (SELECT route, list(day) AS own, (SELECT list_sort(list(DISTINCT day)) FROM days) AS network

@@ -1,15 +1,19 @@
 """Explaining lateness. Except in the full job, one whole period is held out as the test set."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint.functions.times import time_of_day_bin
 from timepoint.jobs.explain import explain
-from timepoint.operators.sampling import consecutive_folds
-from timepoint.regression import diagnostics, selection
+from timepoint.operators.sampling import SAMPLE_SIZES, consecutive_folds
+from timepoint.regression import diagnostics, selection, studies
 from timepoint.regression.encoding import FeatureEncoder
 from timepoint.regression.features import LATENESS_FEATURES, model_rows
 from timepoint.regression.model import LinearModel
-from timepoint.regression.training import fit_linear
+from timepoint.regression.training import Setting, fit_linear
 from timepoint.sources.tables import read_table, table_path
 from timepoint.streaming.records import stream_scores
 from timepoint.workspace import materialize, scratch_folder
@@ -78,7 +82,22 @@ def grid_search_cv(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFr
 
 def eliminate_weak_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model's errors as its predictors are removed one by one, weakest first."""
-    return selection.eliminate_predictors(_rows(spark, data_dir), LATENESS_FEATURES, RIDGE_ALPHA)
+    return studies.eliminate_predictors(_rows(spark, data_dir), LATENESS_FEATURES, RIDGE_ALPHA)
+
+
+def extra_predictor_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether occupancy, or a route variant's own pattern over the day, improves the ridge model."""
+    candidates = ("capacity_bucket", "variant_by_time_of_day")
+    three_hours = time_of_day_bin("timetable_time", minutes=180)
+    rows = _rows(spark, data_dir).withColumn("variant_by_time_of_day", F.concat_ws(" ", three_hours, "route_variant"))
+    spec = replace(LATENESS_FEATURES, onehot=(*LATENESS_FEATURES.onehot, *candidates))
+    return studies.candidate_gains(rows, spec, candidates, RIDGE_ALPHA)
+
+
+def sample_size_learning_curve(spark: SparkSession, data_dir: str, sizes: Sequence[int] = SAMPLE_SIZES) -> DataFrame:
+    """What is lost by fitting least squares and ridge on a sample instead of on all training rows."""
+    settings = [Setting(), Setting(RIDGE_ALPHA)]
+    return studies.learning_curve(_rows(spark, data_dir), LATENESS_FEATURES, sizes, settings, "row_id")
 
 
 def score_new_period(spark: SparkSession, data_dir: str) -> DataFrame:

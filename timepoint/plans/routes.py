@@ -31,6 +31,17 @@ def persistently_late_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.persistently_late(read_table(spark, data_dir, "labelled_stops"), "route")
 
 
+def route_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which routes got later or more punctual from one collection period to the next."""
+    calls, weeks = read_table(spark, data_dir, "labelled_stops"), read_table(spark, data_dir, "collection_weeks")
+    return punctuality.period_change(calls, weeks, "route")
+
+
+def lateness_by_stop_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether services run later in built-up areas, where stops lie close together."""
+    return punctuality.lateness_by_stop_density(timed_records(read_table(spark, data_dir, "stop_records")))
+
+
 def peak_offpeak_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's lateness from 15:00 to 18:00 against the rest of the day."""
     calls = drop_incomplete(read_table(spark, data_dir, "labelled_stops"), ["timetable_time", LATENESS])

@@ -52,6 +52,29 @@ SELECT route, count(*)::INT AS days, (count(*) FILTER (excess > 0))::INT AS wors
 FROM daily GROUP BY route HAVING worse_days * 2 > days
 """
 
+PERIOD_CHANGES = """
+SELECT route, dataset, lag(dataset) OVER periods AS previous_dataset, records, avg_lateness,
+       avg_lateness - lag(avg_lateness) OVER periods AS change,
+       change / nullif(sqrt(variance + lag(variance) OVER periods), 0) AS t_statistic
+FROM (SELECT route, dataset, first_date, count(*) AS records, avg(lateness_minutes) AS avg_lateness,
+             var_samp(lateness_minutes) / count(*) AS variance
+      FROM labelled_stops JOIN collection_weeks USING (dataset)
+      WHERE route IS NOT NULL AND lateness_minutes IS NOT NULL GROUP BY ALL)
+WINDOW periods AS (PARTITION BY route ORDER BY first_date, dataset) QUALIFY previous_dataset IS NOT NULL
+"""
+
+LATENESS_BY_STOP_DENSITY = f"""
+WITH located AS (
+    SELECT *, [floor(latitude * 50), floor(longitude * 50)] AS cell FROM {TIMED_RECORDS}
+    WHERE transit_stop IS NOT NULL AND latitude <> 0 AND longitude <> 0
+      AND abs(latitude) <= 90 AND abs(longitude) <= 180)
+SELECT pow(2, floor(log2(stops)))::BIGINT AS min_stops, count(DISTINCT cell) AS cells, count(*) AS records,
+       avg(lateness_minutes) AS avg_lateness, avg((lateness_minutes > 1)::INT) AS late_share,
+       avg((lateness_minutes > 30)::INT) AS extreme_share
+FROM located JOIN (SELECT cell, count(DISTINCT transit_stop) AS stops FROM located GROUP BY cell) USING (cell)
+GROUP BY ALL
+"""
+
 PEAK_AGAINST_OFFPEAK = f"""
 SELECT route, count(*) FILTER (peak) AS peak_records, count(*) FILTER (NOT peak) AS offpeak_records,
        avg(late) FILTER (peak) AS peak_lateness, avg(late) FILTER (NOT peak) AS offpeak_lateness,

@@ -11,6 +11,9 @@ from timepoint.operators.ranking import top_k
 from timepoint.sources.tables import read_table, table_path
 from timepoint.workspace import materialize, scratch_folder
 
+# In slots: a quarter hour; one, three and twelve hours; a day; a week.
+AUTOCORRELATION_LAGS = (1, 4, 12, 48, 96, 672)
+
 
 def _observed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.resample_mean(series.series_observations(read_table(spark, data_dir, "labelled_stops")))
@@ -66,6 +69,11 @@ def unpack_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.unpack_series(_items(spark, data_dir))
 
 
+def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far lateness carries over: series' autocorrelation at lags from a quarter hour to a week."""
+    return windows.autocorrelation(_items(spark, data_dir), AUTOCORRELATION_LAGS)
+
+
 def series_start_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which packed series are for training and which for testing, by the 0.8 quantile of their starts."""
     starts = read_table(spark, data_dir, "packed_series").select("item_id", "row_id", "start")

@@ -80,3 +80,15 @@ SELECT item_id, 0 AS roll, start_time + (n - 12) * INTERVAL 15 MINUTE AS forecas
        target[:n - 12] AS history, target[n - 11:] AS actual
 FROM {FIRST_SERIES} WHERE n > 12
 """
+
+AUTOCORRELATION = f"""
+WITH centred AS (
+    SELECT item_id, position, value - avg(value) OVER item AS x FROM ({UNPACKED_SERIES})
+    WINDOW item AS (PARTITION BY item_id) QUALIFY min(value) OVER item < max(value) OVER item),
+products AS (
+    SELECT a.item_id, lag, sum(a.x * b.x) AS product
+    FROM (SELECT *, unnest([0, 1, 4, 12, 48, 96, 672]) AS lag FROM centred) a
+    JOIN centred b ON a.item_id = b.item_id AND b.position = a.position + lag GROUP BY ALL)
+SELECT a.lag, count(*) AS n_items, avg(a.product / b.product) AS avg_r, stddev_samp(a.product / b.product) AS sd_r
+FROM products a JOIN products b USING (item_id) WHERE a.lag > 0 AND b.lag = 0 GROUP BY a.lag
+"""

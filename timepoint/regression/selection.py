@@ -1,13 +1,12 @@
-"""Choosing settings by cross-validation, and predictors by backward elimination."""
+"""Choosing settings by cross-validation."""
 
 import math
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from timepoint.regression.features import FeatureSpec
 from timepoint.regression.training import Fits, Score, Setting, Trainer
@@ -83,32 +82,3 @@ def grid_search(
     for trial in sorted(trials, key=_best_first):
         winners.setdefault(trial.setting.model, trial.setting)
     return SearchResult(trainer, trials, trainer.fit(folds, list(winners.values())))
-
-
-def predictor_groups(spec: FeatureSpec) -> dict[str, list[str]]:
-    """The inputs by predictor: a sine and its cosine count as one."""
-    groups = {}
-    for name in spec.inputs:
-        groups.setdefault(name.removesuffix("_sin").removesuffix("_cos"), []).append(name)
-    return groups
-
-
-def eliminate_predictors(
-    rows: DataFrame, spec: FeatureSpec, alpha: float, predictors: Mapping[str, Sequence[str]] | None = None
-) -> DataFrame:
-    """Refit on the ``train`` split again and again, each time removing the weakest predictor.
-
-    A predictor's strength is the deviation of what it adds to the predictions for the training rows.
-    """
-    train, test = 1, 0
-    trainer = Trainer(rows.withColumn("fold", (F.col("split") == "train").cast("int")), spec, [{train}])
-    remaining = dict(predictor_groups(spec) if predictors is None else predictors)
-    removed, steps = frozenset(), []
-    while remaining:
-        fits = trainer.fit({train}, [Setting(alpha, without=removed)])
-        (on_train,), (on_test,) = trainer.score(fits, {train}), trainer.score(fits, {test})
-        strength, weakest = min((on_train.strength(inputs), name) for name, inputs in remaining.items())
-        steps.append((len(steps) + 1, len(remaining), weakest, strength, on_train.rmse, on_test.rmse))
-        removed |= frozenset(remaining.pop(weakest))
-    schema = "iteration int, predictors int, removed string, strength double, train_rmse double, test_rmse double"
-    return small_table(rows.sparkSession, steps, schema)

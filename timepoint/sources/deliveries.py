@@ -76,6 +76,5 @@ def read_deliveries(spark: SparkSession, raw: str, periods: Mapping[str, str] |
     """
     if periods is None:
         return parse_lines(read_as(spark, raw, "stop_csv_lines"))
-    return union_all(
-        tag_source(read_csv_typed(spark, f"{raw}/{files}"), label) for label, files in periods.items()
-    )
+    labelled = [tag_source(read_csv_typed(spark, f"{raw}/{files}"), label) for label, files in periods.items()]
+    return union_all(labelled) if labelled else spark.createDataFrame([], schemas.STOP_RECORDS).limit(0)
