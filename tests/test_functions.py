@@ -109,6 +109,11 @@ def test_cyclical_features_use_five_decimals_of_pi(evaluate):
     assert evaluate(times.cyclical_encode("x", 24, math.pi)[0], [12], "int") == pytest.approx([0], abs=1e-12)
 
 
+def test_a_decimal_too_large_for_a_double_is_null(evaluate):
+    found = evaluate(text.parse_decimal("x"), [" -1.5e2 ", "1e308", "1e999", "-1e999", "NaN", "1d"], "string")
+    assert found == [-150, 1e308, None, None, None, None]
+
+
 def test_a_damaged_list_is_never_read_in_part(evaluate):
     lists = ["[]", " [ 1 ,-2.5e1] ", "[1, 2", "[1; 2]", "[1, nan]", "[1,]", "[1d]", None]
     assert evaluate(text.parse_number_list("x"), lists, "string") == [[], [1.0, -25.0]] + [None] * 6

@@ -165,3 +165,24 @@ def test_other_records_redo_every_stage(spark, awkward_dir, empty_dir, tmp_path)
     for data_dir, is_empty in ((awkward_dir, False), (empty_dir, True)):
         forecasts = end_to_end.records_to_forecasts(spark, table_path(data_dir, "stop_records"), str(tmp_path))
         assert forecasts.isEmpty() == is_empty
+
+
+def test_a_changed_setting_redoes_its_stage_and_the_later_ones(spark, awkward_dir, tmp_path):
+    def run(**settings):
+        end_to_end.records_to_forecasts(spark, table_path(awkward_dir, "stop_records"), str(tmp_path), **settings)
+        return [file_times(tmp_path / stage) for stage in ("features", "series", "forecasts")]
+
+    assert [before == after for before, after in zip(run(), run(min_observed_slots=2))] == [True, False, False]
+
+
+def test_a_period_can_be_loaded_with_the_corrections(spark, awkward_dir, tmp_path):
+    records = table_path(awkward_dir, "stop_records")
+    load_period(spark, records, str(tmp_path), "december", wrap_midnight=True, week_start="mon")
+    expected = run_sql(f"FROM ({preparation_sql.CORRECTED_RECORDS}) WHERE dataset = 'december'", awkward_dir)
+    assert_same_table(read_features(spark, str(tmp_path)), expected.select(schemas.FEATURES.names))
+
+
+def test_the_wrong_table_is_refused_before_anything_is_written(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="does not hold stop_records.*actual_time"):
+        end_to_end.records_to_forecasts(spark, table_path(awkward_dir, "labelled_stops"), str(tmp_path))
+    assert not file_times(tmp_path)

@@ -1,8 +1,11 @@
 """Every query that SQL can state gives the same rows as DuckDB does."""
 
+import math
+
 import pytest
 
 from tests.support import assert_same_table, run_sql
+from timepoint.cli import QUERIES
 from timepoint.plans import (
     exploration,
     exploration_sql,
@@ -106,3 +109,9 @@ def test_query_matches_sql(spark, request, query, tables):
     expected = run_sql(STATEMENTS[query], data_dir)
     assert expected.num_rows > 0 or tables == "empty_dir"
     assert_same_table(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("query", [query for query in QUERIES.values() if query not in STATEMENTS])
+def test_the_other_queries_accept_empty_tables(spark, empty_dir, query):
+    numbers = [value for row in query(spark, empty_dir).collect() for value in row if isinstance(value, float)]
+    assert all(map(math.isfinite, numbers))

@@ -100,3 +100,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(workspace.shared_folder(spark).removeprefix("file:") in path for path in files)
+
+
+@pytest.mark.parametrize(("limit", "expected"), [("1g", 5000), ("0", 5000), ("8K", 4096), ("2kb", 1024), ("100", 50)])
+def test_no_more_is_collected_than_the_session_allows(limit, expected):
+    assert workspace.collectable_bytes(session_like("yarn", {workspace.RESULT_SETTING: limit}), 5000) == expected

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import rows_of, run_sql
-from timepoint.operators import correlation, distributions
+from timepoint.operators import correlation, distributions, quantiles
 from timepoint.plans import exploration, exploration_sql, quality
 from timepoint.plans.shared_sql import RECORDS
 from timepoint.workspace import small_table
@@ -17,7 +17,9 @@ def column(spark, values):
     return small_table(spark, [(value,) for value in values], "x double")
 
 
-def test_describe_interpolates_and_skips_missing_values(spark):
+@pytest.mark.parametrize("per_task", [0, quantiles.MAX_VALUES_PER_TASK])
+def test_describe_interpolates_and_skips_missing_values(spark, monkeypatch, per_task):
+    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", per_task)
     rows = [(1.0, date(1970, 1, 2), 7), (2.0, None, None), (3.0, None, None), (4.0, None, None), (math.nan, None, None)]
     table = small_table(spark, rows, "x double, day date, once int")
     assert rows_of(distributions.describe(table, table.columns)) == [
@@ -34,6 +36,16 @@ def test_large_ids_keep_their_spread(spark):
     assert r["id", "y"] == r["y", "id"] == pytest.approx(np.corrcoef(np.arange(5), np.arange(5) ** 2)[0, 1])
 
 
+def test_coarse_columns_and_incomplete_rows_leave_correlations_unchanged(spark):
+    rng = np.random.default_rng(3)
+    values = np.column_stack([rng.normal(size=200), rng.integers(3, size=200), rng.integers(2, size=200)]).cumsum(1)
+    rows = [*values.tolist(), (None, 1.0, 1.0), (1.0, math.nan, 1.0), (1.0, 1.0, None)]
+    table = small_table(spark, rows, "a double, b double, c double")
+    for coarse in ((), ("b",), ("a", "c"), ("a", "b", "c")):
+        found = [r for _, _, r in rows_of(correlation.correlation_matrix(table, coarse=coarse))]
+        assert found == pytest.approx(np.corrcoef(values.T).ravel())
+
+
 def test_the_last_bin_includes_the_maximum(spark):
     found = rows_of(distributions.histogram(column(spark, [0.0, 1.0, 2.0, 3.0, 4.0, None]), "x", bins=2))
     assert found == [(1, 0, 2, 2, 5, 0.2), (2, 2, 4, 3, 5, 0.3)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from timepoint.forecasting.forecaster import with_steps
 from timepoint.functions.arrays import dot, tail
-from timepoint.functions.common import constant_array
+from timepoint.functions.common import constant
 from timepoint.operators import moments
 from timepoint.operators.batches import sum_over_batches
 from timepoint.operators.windows import HORIZON, slot_at
@@ -61,7 +61,7 @@ class Autoregression:
         ends = series.where(F.size("target") >= lags).withColumns(
             {"last": F.size("target") - 1, "known": F.array_append(tail("target", lags), 1.0)}
         )
-        weights = constant_array(self._unrolled(horizon).tolist(), "array<array<double>>")[F.col("step") - 1]
+        weights = constant(self._unrolled(horizon).tolist(), "array<array<double>>")[F.col("step") - 1]
         return with_steps(ends, horizon).select(
             "item_id",
             "step",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from timepoint.forecasting.forecaster import LEVELS, level_names, with_steps
 from timepoint.forecasting.progress import TrainingRun
 from timepoint.functions import arrays
-from timepoint.functions.common import constant_array
+from timepoint.functions.common import constant
 from timepoint.functions.times import SLOTS_PER_DAY
 from timepoint.operators.batches import padded_matrix, sum_over_batches
 from timepoint.sources.folders import Folder
@@ -122,7 +122,7 @@ class PooledForecaster:
         """Forecast inside the JVM. Quantiles are sorted so that they never cross; ``mean`` averages them."""
         if horizon > len(self.weights):
             raise ValueError(f"The model was trained for {len(self.weights)} steps, not {horizon}.")
-        step_weights = constant_array(self.weights.tolist(), "array<array<array<double>>>")[F.col("step") - 1]
+        step_weights = constant(self.weights.tolist(), "array<array<array<double>>>")[F.col("step") - 1]
         values = F.transform(step_weights, lambda weights: F.col("latest") + arrays.dot(weights, "features"))
         steps = with_steps(_with_features(contexts, self.levels), horizon).withColumn("_values", F.sort_array(values))
         quantiles = {name: F.col("_values")[i] for i, name in enumerate(level_names(self.levels))}

@@ -1,7 +1,7 @@
 """Small helpers for writing column expressions."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,6 @@ def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
-def constant_array(values: Sequence, data_type: str) -> Column:
-    """A possibly nested array constant, sent to Spark in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A possibly nested array or map constant, sent to Spark in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -41,8 +41,9 @@ def parse_integer(text: ColumnOrName, data_type: DataType | str = "bigint") -> C
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
-    """A decimal number with an optional exponent and outer spaces; words like ``NaN`` are null."""
-    return F.when(matches(text, f" *{DECIMAL} *"), as_column(text).try_cast("double"))
+    """A decimal number with an optional exponent and outer spaces; ``NaN`` or ``1e999`` is null."""
+    number = F.when(matches(text, f" *{DECIMAL} *"), as_column(text).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_number_list(text: ColumnOrName) -> Column:

@@ -2,15 +2,18 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.forecasting.forecaster import forecast_quantiles
+from timepoint.forecasting.saved import load_forecaster
+from timepoint.functions.times import WeekStart
 from timepoint.operators import series
 from timepoint.operators.records import prepare_records
-from timepoint.operators.windows import slot_at
+from timepoint.operators.windows import ZERO_SHOT_CONTEXT, slot_at
 from timepoint.sources.feature_store import read_features, write_features
 from timepoint.sources.folders import Folder
 from timepoint.sources.series_files import read_series_parquet, write_series_parquet
@@ -18,46 +21,59 @@ from timepoint.sources.tables import read_as
 
 logger = logging.getLogger(__name__)
 
-Stage = Callable[[SparkSession, str, str], None]
-
 _FORECASTS = "item_id string, step int, slot timestamp_ntz, q10 double, q50 double, q90 double"
 _LINEAGE_FILE = "_lineage.json"
 
 
-def _prepare(spark: SparkSession, source: str, target: str) -> None:
-    write_features(prepare_records(read_as(spark, source, "stop_records")), target)
+def _prepare(spark: SparkSession, source: str, target: str, wrap_midnight: bool, week_start: WeekStart) -> None:
+    write_features(prepare_records(read_as(spark, source, "stop_records"), wrap_midnight, week_start), target)
 
 
-def _build_series(spark: SparkSession, source: str, target: str) -> None:
+def _build_series(spark: SparkSession, source: str, target: str, min_observed_slots: int) -> None:
     slots = series.resample_mean(series.series_observations(read_features(spark, source)))
-    write_series_parquet(series.long_enough(series.pack_series(slots)), target)
+    write_series_parquet(series.long_enough(series.pack_series(slots), min_observed_slots), target)
 
 
-def _forecast(spark: SparkSession, source: str, target: str) -> None:
+def _forecast(spark: SparkSession, source: str, target: str, model: str | None, context: int) -> None:
     packed = read_series_parquet(spark, source).withColumn("last", F.size("target") - 1)
-    forecasts = forecast_quantiles(packed).withColumn("slot", slot_at(F.col("last") + F.col("step")))
-    forecasts.select("item_id", "step", "slot", "q10", "q50", "q90").write.parquet(target, mode="overwrite")
+    forecasts = forecast_quantiles(packed, load_forecaster(spark, model), context)
+    timed = forecasts.withColumn("slot", slot_at(F.col("last") + F.col("step")))
+    timed.select("item_id", "step", "slot", "q10", "q50", "q90").write.parquet(target, mode="overwrite")
 
 
-def _run_stages(spark: SparkSession, source: str, output: str, stages: Mapping[str, Stage]) -> None:
-    """Feed each stage the one before it. A stage is skipped if it finished on that very input."""
+def _run_stages(spark: SparkSession, source: str, output: str, stages: Mapping[str, partial]) -> None:
+    """Feed each stage the one before it. A stage is skipped if it finished on that very input and settings."""
     input_version = source
     for name, stage in stages.items():
-        folder = Folder(spark, f"{output}/{name}")
-        if folder.is_complete() and folder.read_json(_LINEAGE_FILE)["input"] == input_version:
+        folder, made_from = Folder(spark, f"{output}/{name}"), {"input": input_version, **stage.keywords}
+        if folder.is_complete() and folder.read_json(_LINEAGE_FILE)["made_from"] == made_from:
             logger.info("Skipping the finished stage %s", name)
         else:
             stage(spark, source, folder.path)
-            folder.write_json(_LINEAGE_FILE, {"input": input_version, "version": uuid.uuid4().hex})
+            folder.write_json(_LINEAGE_FILE, {"made_from": made_from, "version": uuid.uuid4().hex})
             folder.mark_complete()
         source, input_version = folder.path, folder.read_json(_LINEAGE_FILE)["version"]
 
 
-def records_to_forecasts(spark: SparkSession, records: str, output: str) -> DataFrame:
+def records_to_forecasts(
+    spark: SparkSession,
+    records: str,
+    output: str,
+    wrap_midnight: bool = False,
+    week_start: WeekStart = "sun",
+    min_observed_slots: int = series.MIN_OBSERVED_SLOTS,
+    model: str | None = None,
+    context: int = ZERO_SHOT_CONTEXT,
+) -> DataFrame:
     """Write ``features``, ``series`` and ``forecasts`` in ``output``, and return the forecasts.
 
-    Run again after a stop, it skips the finished stages and redoes a half-written one. Give each new
-    batch of records its own ``records`` or ``output`` path.
+    Run again, it skips the finished stages and redoes those that are half-written or whose settings
+    changed. Inputs are known by their paths, so give new ``records`` or a new saved ``model`` their own.
     """
-    _run_stages(spark, records, output, {"features": _prepare, "series": _build_series, "forecasts": _forecast})
+    stages = {
+        "features": partial(_prepare, wrap_midnight=wrap_midnight, week_start=week_start),
+        "series": partial(_build_series, min_observed_slots=min_observed_slots),
+        "forecasts": partial(_forecast, model=model, context=context),
+    }
+    _run_stages(spark, records, output, stages)
     return spark.read.schema(_FORECASTS).parquet(f"{output}/forecasts")

@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint import schemas
 from timepoint.functions.draws import SEED
 from timepoint.functions.times import WeekStart
 from timepoint.operators.profiles import run_summary
 from timepoint.operators.records import prepare_records, select_features
 from timepoint.operators.sampling import SAMPLE_SIZES, sample_ladder
-from timepoint.sources.csv_files import publish_csv, write_csv_tables
+from timepoint.sources.csv_files import publish_csv, read_csv, write_csv_tables
 from timepoint.sources.deliveries import read_deliveries
 from timepoint.sources.feature_store import read_features, replace_period
 from timepoint.sources.tables import read_as
@@ -49,13 +50,23 @@ def build_features(
     summary = publish_csv(run_summary(features), f"{output}/summary")
     total = summary.where(F.col("section") == "total").first().records
     if sample_sizes:
-        ladder = sample_ladder(features, sample_sizes, seed=seed, total=total)
+        # Samples only copy cells, so these needn't be parsed and formatted again.
+        cells = read_csv(spark, f"{output}/features", schemas.as_text(schemas.FEATURES))
+        ladder = sample_ladder(cells, sample_sizes, seed=seed, total=total)
         export_samples(ladder, sample_sizes, output, sample_files)
     return summary.orderBy(F.desc("section"), F.desc("records"), "label")
 
 
-def load_period(spark: SparkSession, records: str, table: str, dataset: str) -> DataFrame:
+def load_period(
+    spark: SparkSession,
+    records: str,
+    table: str,
+    dataset: str,
+    wrap_midnight: bool = False,
+    week_start: WeekStart = "sun",
+) -> DataFrame:
     """Add or replace one period in the Parquet feature table, and summarise that period."""
     in_period = F.col("dataset") == dataset
-    replace_period(prepare_records(read_as(spark, records, "stop_records").where(in_period)), table, dataset)
+    raw = read_as(spark, records, "stop_records").where(in_period)
+    replace_period(prepare_records(raw, wrap_midnight, week_start), table, dataset)
     return run_summary(read_features(spark, table).where(in_period))

@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampT
 
 from timepoint import schemas
 from timepoint.functions import weighted
+from timepoint.functions.common import constant
 from timepoint.functions.draws import SEED
 from timepoint.functions.normal import normal_density
 from timepoint.functions.times import wall_seconds
@@ -41,25 +42,26 @@ def describe(df: DataFrame, columns: Sequence[str], weight: str | None = None) -
     times = columns_of_type(df, (DateType, TimestampNTZType, TimestampType))
     numbers = [(wall_seconds(c) if c in times else F.col(c)).cast("double").alias(c) for c in columns]
     cells = df.select(*numbers, _weight(weight)).unpivot(RECORDS, list(columns), "variable", "value")
-    counts = _value_counts(cells, ["variable"], "value", RECORDS)
-    # Both broadcast tables below have one row per described column.
-    means = counts.groupBy("variable").agg(weighted.mean("value").alias("mean"))
+    counts = materialize(_value_counts(cells, ["variable"], "value", RECORDS))
+    profile = counts.groupBy("variable").agg(F.count("*"), weighted.mean("value")).collect()
+    means = constant({name: mean for name, _, mean in profile}, "map<string, double>")
     summary = grouped_quantiles(
-        counts.join(F.broadcast(means), "variable"),
+        counts.withColumn("centred", F.col("value") - means[F.col("variable")]),
         ["variable"],
         "value",
         QUARTILES,
         weighted.count().alias(RECORDS),
-        F.max("mean").alias("mean"),
-        weighted.deviation(F.col("value") - F.col("mean")).alias("sd"),
+        weighted.deviation("centred").alias("sd"),
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
+        largest_group=max((distinct for _, distinct, _ in profile), default=0),
     )
-    variables = small_table(df.sparkSession, [(name,) for name in columns], "variable string")
-    return variables.join(F.broadcast(summary), "variable", "left").select(
+    empty = [(name, 0) for name in set(columns) - {name for name, _, _ in profile}]
+    unseen = small_table(df.sparkSession, empty, "variable string, records bigint")
+    return summary.unionByName(unseen, allowMissingColumns=True).select(
         "variable",
-        F.coalesce(RECORDS, F.lit(0)).alias(RECORDS),
-        "mean",
+        RECORDS,
+        means[F.col("variable")].alias("mean"),
         F.when(~F.col("variable").isin(times), F.col("sd")).alias("sd"),
         "minimum",
         *QUARTILES,

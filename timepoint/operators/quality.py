@@ -80,11 +80,12 @@ def approximate_cardinality(df: DataFrame, by: str, columns: Sequence[str]) -> D
     """
 
     def summary(name: str) -> Column:
-        # Sketches ignore empty text, so they are fed hashes.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
+        sketch = F.hll_sketch_agg(name, _SKETCH_BITS)
         return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("non_null"), sketch.alias("sketch"))
 
-    groups = df.groupBy(by).agg(F.inline(F.array(*map(summary, columns))))
+    # Sketches ignore empty text, so they are fed hashes.
+    hashes = df.select(by, *(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in columns))
+    groups = hashes.groupBy(by).agg(F.inline(F.array(*map(summary, columns))))
     own_and_overall = groups.withColumn(by, F.explode(F.array_distinct(F.array(by, F.lit(None)))))
     return _with_every_column(own_and_overall, columns).groupBy(by, "column_name").agg(
         F.coalesce(F.sum("non_null"), F.lit(0)).alias("non_null"),

@@ -12,11 +12,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions import weighted
 from timepoint.functions.common import ColumnOrName
 from timepoint.functions.times import wall_seconds
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.ranking import order_statistics, with_running_total
 
+MAX_VALUES_PER_TASK = 100_000
+
 
 def _interpolated(value: str, level: float) -> Column:
     position = (F.col("group_total") - 1) * float(level)
@@ -26,12 +29,21 @@ def _interpolated(value: str, level: float) -> Column:
 
 
 def grouped_quantiles(
-    counts: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], *aggregates: Column
+    counts: DataFrame,
+    by: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    *aggregates: Column,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Interpolated quantiles per group of a frequency table, one column per named level.
 
-    Further ``aggregates`` over the same rows are computed along with them.
+    Further ``aggregates`` over the same rows are computed along with them. A caller that has counted
+    the rows of the ``largest_group`` can pass that number, which saves the sort if it is small.
     """
+    if largest_group is not None and largest_group <= MAX_VALUES_PER_TASK:
+        quantiles = [weighted.quantile(value, level).alias(name) for name, level in levels.items()]
+        return counts.groupBy(*by).agg(*quantiles, *aggregates)
     running = with_running_total(counts, by, value, RECORDS)
     quantiles = [_interpolated(value, level).alias(name) for name, level in levels.items()]
     return running.groupBy(*by, "group_total").agg(*quantiles, *aggregates).drop("group_total")

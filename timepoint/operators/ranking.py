@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.common import ColumnOrName, as_column, constant_array, first_match
+from timepoint.functions.common import ColumnOrName, as_column, constant, first_match
 from timepoint.workspace import materialize
 
 # A pass of order_statistics cuts each open interval into at most 2**12 + 1 bins.
@@ -27,7 +27,7 @@ def _numbered_ranges(df: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     for index, size, first_id in sizes:
         offsets[index] = rows_before + 1 - first_id
         rows_before += size
-    position = F.col("_id") + constant_array(offsets, "array<bigint>")[F.col("_range")]
+    position = F.col("_id") + constant(offsets, "array<bigint>")[F.col("_range")]
     return stored.withColumn(name, position).drop("_id")
 
 

@@ -64,8 +64,8 @@ def scheduled_records(raw: DataFrame) -> DataFrame:
     return clean_records(scheduled).withColumn("scheduled_minute", times.clock_minutes("timetable_time"))
 
 
-def timed_records(raw: DataFrame) -> DataFrame:
+def timed_records(raw: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     """Scheduled records whose lateness is known, with it uncapped (``delay``) and capped."""
     timed = scheduled_records(raw.where(times.is_clock("actual_time")))
-    delay = delay_minutes(times.clock_minutes("actual_time"), "scheduled_minute")
+    delay = delay_minutes(times.clock_minutes("actual_time"), "scheduled_minute", wrap_midnight)
     return timed.withColumn("delay", delay).withColumn(LATENESS, clamp("delay"))

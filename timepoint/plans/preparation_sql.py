@@ -7,7 +7,8 @@ _CELL_READERS = {
     "string": "{cell}",
     "int": "CASE WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN try_cast({cell} AS INT) END",
     "bigint": "CASE WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN try_cast({cell} AS BIGINT) END",
-    "double": f"CASE WHEN regexp_full_match({{cell}}, ' *{DECIMAL} *') THEN try_cast({{cell}} AS DOUBLE) END",
+    "double": f"""CASE WHEN regexp_full_match({{cell}}, ' *{DECIMAL} *') AND isfinite(try_cast({{cell}} AS DOUBLE))
+                  THEN try_cast({{cell}} AS DOUBLE) END""",
     "date": """CASE WHEN regexp_full_match({cell}, '[0-9][0-9]/.../[0-9][0-9]')
                THEN try_strptime({cell}[:7] || '20' || {cell}[8:], '%d/%b/%Y')::DATE END""",
 }

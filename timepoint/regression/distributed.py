@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.arrays import dot
-from timepoint.functions.common import constant_array
+from timepoint.functions.common import constant
 from timepoint.functions.weighted import RECORDS
 from timepoint.regression.equations import LABEL, EncodedRows, Solution, conjugate_gradients
 from timepoint.regression.features import FeatureSpec, input_of, term_prefix
@@ -23,7 +23,7 @@ MAX_HUBS = 4096
 
 
 def _per_setting(values: np.ndarray, element_type: str) -> Column:
-    return constant_array(values.tolist(), f"array<{element_type}>")[F.col("setting")]
+    return constant(values.tolist(), f"array<{element_type}>")[F.col("setting")]
 
 
 def _per_setting_and_block(values: np.ndarray, element_type: str) -> Column:
@@ -107,7 +107,7 @@ class DistributedEquations:
         """The entries ``term``, ``other``, ``value`` on both sides of the diagonal."""
         terms = self._numeric_terms
         chosen = self._level_sums.where(F.col("fold").isin(*rows.folds))
-        encoding = constant_array(rows.level_encoding.T.tolist(), "array<array<double>>")
+        encoding = constant(rows.level_encoding.T.tolist(), "array<array<double>>")
         encoded = F.map_from_arrays(F.lit(terms), F.transform(encoding, lambda weights: dot(weights, "sums")))
         upper = chosen.select("term", "other", F.col(RECORDS).alias("value")).union(
             chosen.where(F.isnotnull("sums")).select("term", F.explode(encoded))

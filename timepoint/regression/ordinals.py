@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.functions.common import constant_array
+from timepoint.functions.common import constant
 from timepoint.operators.ranking import with_position
 from timepoint.workspace import materialize
 
@@ -28,7 +28,7 @@ class ListedRanking:
 
     def encode(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the column's code as ``name``."""
-        rank = F.array_position(constant_array(self.values, "array<bigint>"), F.col(column))
+        rank = F.array_position(constant(self.values, "array<bigint>"), F.col(column))
         return rows.withColumn(name, rank - 1.0)
 
     def save(self, path: str) -> Sequence[int]:

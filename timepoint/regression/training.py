@@ -15,7 +15,7 @@ from timepoint.regression.features import FeatureSpec, NumericEncoder
 from timepoint.regression.in_memory import InMemoryEquations
 from timepoint.regression.model import LinearModel
 from timepoint.regression.sums import NumericSums, RawRows, collected_bytes, level_sums
-from timepoint.workspace import materialize, run_together
+from timepoint.workspace import collectable_bytes, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -67,8 +67,8 @@ class Fits:
 
 def _equations_of(raw: RawRows, in_memory_bytes: int) -> Equations:
     sums = materialize(level_sums(raw))
-    size = collected_bytes(sums)
-    form = InMemoryEquations if size <= in_memory_bytes else DistributedEquations
+    size, limit = collected_bytes(sums), collectable_bytes(sums.sparkSession, in_memory_bytes)
+    form = InMemoryEquations if size <= limit else DistributedEquations
     logger.info("The sums of products take %d bytes; using %s", size, form.__name__)
     return form(sums, raw.spec)
 

@@ -31,6 +31,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def as_text(schema: StructType) -> StructType:
+    """The same columns, all of them text."""
+    return schema_of(**dict.fromkeys(schema.names, TEXT))
+
+
 # The 25 cells of a delivered CSV line, in file order.
 DELIVERY = schema_of(
     calendar_date=DATE,

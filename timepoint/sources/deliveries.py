@@ -19,10 +19,6 @@ from timepoint.sources.tables import read_as
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
 
-def _as_text(schema: StructType) -> StructType:
-    return schemas.schema_of(**dict.fromkeys(schema.names, schemas.TEXT))
-
-
 def _typed_cell(field: StructField, date_format: str) -> Column:
     match field.dataType:
         case DateType():
@@ -51,14 +47,14 @@ def read_csv_typed(
     Blank lines are skipped and extra cells ignored. An empty, missing or unreadable cell becomes
     null, and the rest of its row stays.
     """
-    cells = spark.read.options(**_DIALECT).csv(path, _as_text(schema), header=True)
+    cells = spark.read.options(**_DIALECT).csv(path, schemas.as_text(schema), header=True)
     return _with_types(cells, schema, date_format)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """The 25 text cells and the ``dataset`` of every archived line but headers and blank ones."""
     body = lines.where((F.col("line_no") != 1) & F.col("line_text").rlike(r"\S"))
-    cells = F.from_csv("line_text", _as_text(schemas.DELIVERY).simpleString(), _DIALECT)
+    cells = F.from_csv("line_text", schemas.as_text(schemas.DELIVERY).simpleString(), _DIALECT)
     # Behind a generator the line is parsed once; as a plain column, once more for each later filter.
     return body.select(F.inline(F.array(cells)), "dataset")
 

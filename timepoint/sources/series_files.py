@@ -22,7 +22,7 @@ def write_series_csv(series: DataFrame, path: str) -> None:
 
 def read_series_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read packed series. ``row_id`` is null where the files don't number their rows."""
-    return read_as(spark, path, "packed_series")
+    return read_as(spark, path, "packed_series", optional=["row_id"])
 
 
 def read_series_text(spark: SparkSession, path: str, file_format: FileFormat = "csv") -> DataFrame:

@@ -1,5 +1,7 @@
 """The input tables of a data folder, each stored as ``NAME.parquet``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import schemas
@@ -10,11 +12,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet files at any path with the fixed schema of the named table."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+def read_as(spark: SparkSession, path: str, name: str, optional: Collection[str] = ()) -> DataFrame:
+    """Read Parquet files at any path with the fixed schema of the named table.
+
+    Spark would read absent columns as null, and a job given the wrong path would then replace its
+    outputs with empty ones. So only ``optional`` columns may be absent.
+    """
+    schema, found = schemas.TABLES[name], {column.lower() for column in spark.read.parquet(path).columns}
+    if missing := [column for column in schema.names if column not in found and column not in optional]:
+        raise ValueError(f"{path} does not hold {name}: it has no {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the data folder."""
-    return read_as(spark, table_path(data_dir, name), name)
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))

@@ -33,16 +33,23 @@ def _keep_current(
     return table.read()
 
 
-def stream_summary(spark: SparkSession, source: str, output: str, every: str | None = None) -> DataFrame:
+def stream_summary(
+    spark: SparkSession, source: str, output: str, every: str | None = None, wrap_midnight: bool = False
+) -> DataFrame:
     """Count records per period and lateness bucket, straight from arriving CSV lines."""
     keys = ["dataset", "lateness_bucket"]
-    records = prepare_records(parse_lines(read_arrivals(spark, source, "stop_csv_lines")))
+    records = prepare_records(parse_lines(read_arrivals(spark, source, "stop_csv_lines")), wrap_midnight)
     counts = _keep_current(frequencies(records, *keys), keys, output, every, _SMALL_STATE)
     return counts.withColumn("share", F.col(RECORDS) / F.sum(RECORDS).over(Window.partitionBy("dataset")))
 
 
 def stream_route_slots(
-    spark: SparkSession, source: str, output: str, every: str | None = None, close_after: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    every: str | None = None,
+    close_after: str | None = None,
+    wrap_midnight: bool = False,
 ) -> DataFrame:
     """Track each route's lateness per 15 minutes of scheduled time, correcting slots as late rows come.
 
@@ -50,7 +57,7 @@ def stream_route_slots(
     kept on disk unless the session chose a store. Set ``close_after``, say to ``"35 days"``, to drop
     the state of older slots and ignore their stragglers.
     """
-    timed = timed_records(read_arrivals(spark, source, "stop_records"))
+    timed = timed_records(read_arrivals(spark, source, "stop_records"), wrap_midnight)
     # Watermarks need zoned times, so the wall clock is read as UTC here and back again below.
     minute = F.unix_date("calendar_date").cast("bigint") * times.MINUTES_PER_DAY + F.col("scheduled_minute")
     events = timed.select("route", LATENESS, F.timestamp_seconds(minute * 60).alias("scheduled"))

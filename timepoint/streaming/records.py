@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timepoint.functions.times import WeekStart
 from timepoint.operators.records import prepare_records, select_features
 from timepoint.regression.diagnostics import residuals
 from timepoint.regression.features import model_rows
@@ -9,10 +10,17 @@ from timepoint.regression.model import LinearModel
 from timepoint.streaming.runner import append_rows, read_arrivals
 
 
-def stream_features(spark: SparkSession, source: str, output: str, every: str | None = None) -> DataFrame:
+def stream_features(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    every: str | None = None,
+    wrap_midnight: bool = False,
+    week_start: WeekStart = "sun",
+) -> DataFrame:
     """Prepare arriving stop records and append them to the feature table exactly once."""
-    features = select_features(prepare_records(read_arrivals(spark, source, "stop_records")))
-    return append_rows(features, output, every)
+    prepared = prepare_records(read_arrivals(spark, source, "stop_records"), wrap_midnight, week_start)
+    return append_rows(select_features(prepared), output, every)
 
 
 def stream_scores(spark: SparkSession, source: str, model: str, output: str, every: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor, and running steps side by side."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from timepoint.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULT_SETTING = "spark.driver.maxResultSize"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +51,13 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return store(df, scratch_folder(df.sparkSession, "stage"), partition_by)
 
 
+def collectable_bytes(spark: SparkSession, wanted: int) -> int:
+    """How much of ``wanted`` may be collected at once: at most half of what the session allows."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(RESULT_SETTING, "1g").strip().lower()).groups()
+    allowed = int(number) << 10 * " kmgtp".index(unit or " ")
+    return min(wanted, allowed // 2) if allowed else wanted
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A table of a few computed rows. Sent as Arrow, it has a known size and needs no Python tasks."""
     fields = StructType.fromDDL(schema)
