@@ -146,6 +146,20 @@ def _forecast_paths(rng: random.Random) -> list[dict]:
     return [*rows, *flat, *rows[::7]]
 
 
+def write_learnable_series(folder: Path, count: int = 1200, seed: int = 11) -> None:
+    """Write the awkward series tables with enough further series, all reverting to one mean, to learn from."""
+    rng, first = random.Random(seed), datetime(2024, 3, 9, 20)
+
+    def more_series() -> list[dict]:
+        starts = [str(first + timedelta(minutes=15 * rng.randrange(30))) for _ in range(count)]
+        named = [{"row_id": 1000 + i, "item_id": f"walk {i}", "start": start} for i, start in enumerate(starts)]
+        return [row | {"freq": "15min", "target": _walk(rng, rng.randrange(10, 200))} for row in named]
+
+    as_text = [row | {"target": str(row["target"])} for row in more_series()]
+    write_table(folder, "series_text", [*_series_text(rng), *as_text])
+    write_table(folder, "packed_series", [*_packed_series(rng), *more_series()])
+
+
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     """Write all input tables to the folder."""
     rng = random.Random(seed)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_learnable_series
 from tests.support import write_delivered_files, write_table
 from timepoint import schemas
 from timepoint.session import get_session
@@ -14,13 +14,13 @@ from timepoint.session import get_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with summer time, so that any dependence on the zone shows."""
+    """A session in a zone with summer time, so that any dependence on the zone shows. Tasks get two attempts."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -56,6 +56,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up series with a pattern to learn, among empty, short, constant and repeated ones."""
+    folder = tmp_path_factory.mktemp("learnable")
+    write_learnable_series(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def delivered_files(awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> tuple[str, dict[str, str]]:
     """The awkward CSV lines as real files: their folder, and each period's file name."""

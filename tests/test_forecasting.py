@@ -125,6 +125,10 @@ def test_the_pooled_forecaster_learns(spark, large_sample_dir):
     assert_beats_the_untrained_forecaster(forecasts.train_pooled_forecaster(spark, large_sample_dir), large_sample_dir)
 
 
+def test_the_pooled_forecaster_learns_among_awkward_series(spark, learnable_dir):
+    assert_beats_the_untrained_forecaster(forecasts.train_pooled_forecaster(spark, learnable_dir), learnable_dir)
+
+
 def test_the_pooled_forecaster_never_sees_test_series(spark, awkward_dir, tmp_path):
     rows = pd.read_parquet(table_path(awkward_dir, "packed_series"))
     is_test = rows.item_id.isin(held_out_series(awkward_dir).item_id)

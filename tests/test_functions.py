@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from timepoint.functions import arrays, lateness, normal, text, times, weighted
+from timepoint.functions import arrays, lateness, text, times, weighted
+from timepoint.operators.normal_quantiles import with_normal_quantile
 from timepoint.workspace import small_table
 
 NAN = float("nan")
@@ -133,11 +134,21 @@ def test_array_helpers_accept_short_arrays(evaluate):
     assert evaluate(arrays.sorted_quantile("x", 0.25), lists, "array<double>") == [1.75, 5, None]
 
 
-def test_normal_quantile_has_double_precision(evaluate):
+def test_runs_reach_to_the_next_position_as_values_and_as_text(evaluate):
+    positions, runs = [[], [7], [-1, 0, 3]], arrays.run_lengths("x")
+    assert evaluate(arrays.repeat_each("x", runs), positions, "array<int>") == [[], [7], [-1, 0, 0, 0, 3]]
+    assert evaluate(text.format_runs("x", runs), positions, "array<int>") == ["[]", "[7]", "[-1, 0, 0, 0, 3]"]
+
+
+def test_normal_quantile_has_double_precision(spark):
+    def quantiles(values):
+        table = small_table(spark, [(value,) for value in values], "x double")
+        return [row.normal_quantile for row in with_normal_quantile(table, "x").collect()]
+
     probabilities = [*np.logspace(-300, -1, 200).tolist(), *np.linspace(0.001, 0.999, 200).tolist(), 0.5, 1 - 1e-13]
     expected = [NormalDist().inv_cdf(p) for p in probabilities]
-    assert evaluate(normal.normal_quantile("x"), probabilities, "double") == pytest.approx(expected, rel=1e-14)
-    assert evaluate(normal.normal_quantile("x"), [0.0, 1.0, None], "double") == [None] * 3
+    assert quantiles(probabilities) == pytest.approx(expected, rel=1e-14)
+    assert quantiles([0.0, 1.0, None]) == [None] * 3
 
 
 def test_weighted_aggregates_equal_those_of_the_rows(spark):

@@ -10,13 +10,14 @@ from tests.support import assert_same_table, file_times, read_csv_folder, read_t
 from timepoint import schemas
 from timepoint.forecasting.forecaster import BatchForecaster
 from timepoint.jobs import end_to_end
-from timepoint.jobs.evaluation import evaluate
+from timepoint.jobs.evaluation import backtest_forecasters, evaluate
 from timepoint.jobs.explore import explore
 from timepoint.jobs.features import build_features, load_period
 from timepoint.jobs.forecast import forecast_next_calls, forecast_series
 from timepoint.jobs.ingest import ingest, validate
 from timepoint.jobs.series import build_series, merge_slots
-from timepoint.plans import exploration_sql, forecasts_sql, preparation_sql, series_sql
+from timepoint.operators import validation
+from timepoint.plans import exploration_sql, forecasts_sql, preparation_sql, quality_sql, series_sql
 from timepoint.sources.feature_store import read_features
 from timepoint.sources.folders import Folder
 from timepoint.sources.tables import table_path
@@ -44,6 +45,12 @@ def test_quarantine_names_the_broken_rules(spark, tmp_path):
     ]
 
 
+def test_rows_that_only_share_a_hash_bucket_are_no_repeats(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(validation, "SUSPECT_BUCKETS", 32)
+    records, weeks = table_path(awkward_dir, "stop_records"), table_path(awkward_dir, "collection_weeks")
+    assert_same_table(validate(spark, records, weeks, str(tmp_path)), run_sql(quality_sql.RULE_FAILURES, awkward_dir))
+
+
 def test_the_feature_job_overwrites_its_table_and_samples(spark, awkward_dir, delivered_files, tmp_path):
     raw, periods = delivered_files
     samples = []
@@ -142,6 +149,16 @@ def test_evaluation_writes_one_line_per_model(spark, sample_dir, tmp_path):
     assert sorted(written) == sorted(("weekly", row.model, row.mase, row.wql) for row in scores)
 
 
+def test_rolling_backtests_that_can_be_worked_by_hand(spark, tmp_path):
+    ramp = {"row_id": 1, "item_id": "a", "start": "2024-01-01 00:00:00", "freq": "15min", "target": [2, 4, 6, 8, 10]}
+    path = write_table(tmp_path, "packed_series", [ramp, ramp | {"row_id": 2, "target": [0] * 9}])
+    datasets = [{"name": "rolled", "path": path, "horizon": 1, "offset": 2, "rolls": 2}, {"name": "long", "path": path}]
+    backtest_forecasters(spark, datasets, str(tmp_path), context=1)
+    scores = {line["dataset"]: (line["MASE"], line["WQL"]) for line in read_csv_folder(tmp_path / "metrics")}
+    assert scores["long"] == ("", "")
+    assert list(map(float, scores["rolled"])) == pytest.approx([1, (2 + 2) / (6 + 8)])
+
+
 def test_a_restart_skips_finished_stages_and_redoes_a_half_written_one(spark, awkward_dir, tmp_path, monkeypatch):
     def run():
         return end_to_end.records_to_forecasts(spark, table_path(awkward_dir, "stop_records"), str(tmp_path))

@@ -3,12 +3,14 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_sql
+from timepoint.functions.draws import shuffle_order
 from timepoint.functions.lateness import ALL_BUCKETS
 from timepoint.operators import sampling
 from timepoint.operators.records import add_lateness_bucket
@@ -134,3 +136,32 @@ def test_sampled_profile_of_a_small_table_is_exact(spark, awkward_dir):
     full = rows_of(run_sql(FULL_PROFILE, awkward_dir))
     expected = [pytest.approx((time_bin, n, n, mean, sd / math.sqrt(n))) for time_bin, n, mean, sd in full]
     assert rows_of(exploration.sampled_time_profile(spark, awkward_dir)) == expected
+
+
+def awkward_in_draw_order(spark, awkward_dir, draw):
+    """Ids and buckets of the awkward calls with their draws, sorted the plain way."""
+    calls = add_lateness_bucket(read_table(spark, awkward_dir, "labelled_stops"))
+    return sorted(map(tuple, calls.select(draw, "row_id", "lateness_bucket").collect()))
+
+
+def test_the_exact_sample_is_the_lowest_draws_of_each_bucket(spark, awkward_dir):
+    ordered = awkward_in_draw_order(spark, awkward_dir, sampling.sample_draw("row_id"))
+    strata = {bucket: [row_id for _, row_id, own in ordered if own == bucket] for bucket in ALL_BUCKETS}
+    quotas = sampling.largest_remainder_quotas({bucket: len(ids) for bucket, ids in strata.items()}, 101)
+    expected = {(b, n, row_id) for b, ids in strata.items() for n, row_id in enumerate(ids[: quotas[b]], start=1)}
+    found = preparation.stratified_sample_exact(spark, awkward_dir, 101).collect()
+    assert len(found) == 101 and set(found) == expected
+
+
+def test_the_split_cuts_the_shuffled_rows_into_consecutive_parts(spark, awkward_dir):
+    ids = [row_id for _, row_id, _ in awkward_in_draw_order(spark, awkward_dir, shuffle_order("row_id", 42, "split"))]
+    test, train = np.split(ids, [-(-3 * len(ids) // 10)])
+    expected = [(row_id, "test", None) for row_id in test]
+    expected += [(row_id, "train", fold) for fold, part in enumerate(np.array_split(train, 5), 1) for row_id in part]
+    assert rows_of(preparation.train_test_folds(spark, awkward_dir)) == sorted(expected)
+
+
+def test_every_sample_of_a_small_table_holds_all_its_rows(spark, awkward_dir):
+    rows = awkward_in_draw_order(spark, awkward_dir, sampling.sample_draw("row_id"))
+    expected = sorted((size, row_id, bucket) for size in sampling.SAMPLE_SIZES for _, row_id, bucket in rows)
+    assert rows_of(preparation.stratified_sample_ladder(spark, awkward_dir)) == expected

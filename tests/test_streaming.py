@@ -1,5 +1,6 @@
 """Streams end up with the batch result, however rows arrive and wherever a run stops."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -49,6 +50,18 @@ def test_stops_and_replays_change_nothing(spark, request, tmp_path, job, table,
     assert_same_table(run_with_stops(job, spark, table_path(data_dir, table), tmp_path), run_sql(sql, data_dir))
 
 
+def test_delivered_csv_files_are_counted_as_they_arrive(spark, awkward_dir, delivered_files, tmp_path):
+    folder, files = delivered_files
+    periods = {label: f"period-{number}" for number, label in enumerate(files)}
+    for inbox in periods.values():
+        (tmp_path / inbox).mkdir()
+    for arriving in (["november"], set(files) - {"november"}):
+        for label in arriving:
+            shutil.copy(f"{folder}/{files[label]}", tmp_path / periods[label])
+        counts = stream_summary(spark, str(tmp_path), str(tmp_path / "output"), periods=periods)
+    assert_same_table(counts, run_sql(streams_sql.BUCKET_COUNTS, awkward_dir))
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "BATCH_BYTES", 1)
     read_table(spark, awkward_dir, "stop_csv_lines").repartition(3).write.parquet(str(tmp_path / "inbox"))

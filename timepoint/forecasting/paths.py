@@ -10,6 +10,7 @@ from timepoint.functions import weighted
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import broadcast_if_small, frequencies
 from timepoint.operators.quantiles import grouped_quantiles
+from timepoint.workspace import materialize
 
 MAX_PATHS_PER_TASK = 2_000
 _FORECAST = ["model", "item_id"]
@@ -42,6 +43,6 @@ def path_quantiles(
     large = frequencies(paths, *_FORECAST).where(F.col(RECORDS) > max_paths_per_task)
     if large.isEmpty():
         return _within_one_task(paths, levels)
-    large = broadcast_if_small(large)
+    large = broadcast_if_small(materialize(large))
     usual = _within_one_task(paths.join(large, _FORECAST, "left_anti"), levels)
     return usual.unionByName(_across_tasks(paths.join(large, _FORECAST, "left_semi"), levels))

@@ -1 +1 @@
-"""Column expressions. All but the normal quantile run inside the JVM."""
+"""Column expressions, all of which run inside the JVM."""

@@ -1,5 +1,6 @@
 """Summary statistics, histograms, densities and bootstrap intervals."""
 
+import math
 import zlib
 from collections.abc import Sequence
 
@@ -13,7 +14,6 @@ from timepoint import schemas
 from timepoint.functions import weighted
 from timepoint.functions.common import constant
 from timepoint.functions.draws import SEED
-from timepoint.functions.normal import normal_density
 from timepoint.functions.times import wall_seconds
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import columns_of_type, drop_incomplete
@@ -116,7 +116,8 @@ def kernel_density(
     bandwidth = deviation * total**-0.2
     grid = counts.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
     grid = grid.withColumn("x", low + (F.col("point") - 1) * float(high - low) / (points - 1))
-    kernel = normal_density((F.col("x") - F.col(column)) / bandwidth) / bandwidth
+    z = (F.col("x") - F.col(column)) / bandwidth
+    kernel = F.exp(-0.5 * z * z) / (bandwidth * math.sqrt(2 * math.pi))
     density = weighted.total(kernel) / total
     curve = grid.groupBy("point", "x").agg(
         F.when(density < NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density")

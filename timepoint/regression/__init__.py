@@ -2,4 +2,13 @@
 
 The rows are reduced to sums of products per fold, once. Every fit, score and cross-validation
 after that works on those sums, so fifty fits cost no more passes over the data than one.
+
+In reading order:
+
+- ``features``, ``ordinals``, ``levels``: the inputs, and what their encoders learn
+- ``sums``: the aggregations over the rows
+- ``equations``: the solver, with ``in_memory`` and ``distributed`` as its two forms
+- ``training``: fits and scores on any folds; ``model`` is the result
+- ``selection``, ``studies``, ``diagnostics``: the questions asked of those fits
+- ``encoding``: the same features as vectors, for other learners
 """

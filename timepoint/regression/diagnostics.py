@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.common import first_match
-from timepoint.functions.normal import normal_quantile
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.distributions import histogram
+from timepoint.operators.normal_quantiles import with_normal_quantile
 from timepoint.operators.ranking import with_position
 from timepoint.regression.model import LinearModel
 
@@ -51,7 +51,7 @@ def qq_normal(scored: DataFrame, key: str) -> DataFrame:
     position, last = F.col("position"), 0.5 ** (1 / max(count, 1))
     ends = [(position == count, last), (position == 1, 1 - last)]
     points = ranked.withColumn("probability", first_match(ends, (position - 0.3175) / (count + 0.365)))
-    points = points.select(position, "probability", normal_quantile("probability").alias("normal_quantile"), "residual")
+    points = with_normal_quantile(points, "probability").select(position, "probability", "normal_quantile", "residual")
     line = "residual", "normal_quantile"
     slope, intercept = points.agg(F.regr_slope(*line), F.regr_intercept(*line)).first()
     return points.withColumns({"slope": F.lit(slope).cast("double"), "intercept": F.lit(intercept).cast("double")})

@@ -89,9 +89,10 @@ def level_sums(raw: RawRows) -> DataFrame:
     terms = raw.spec.level_terms()
     pairs = [F.struct(a.alias("term"), b.alias("other")) for i, a in enumerate(terms) for b in terms[i:]]
     paired = cells.select("fold", F.inline(F.array(*pairs)), "sums", F.col("sums")[0].alias(RECORDS))
+    on_diagonal = F.col("term") == F.col("other")
     totals = F.array(*(F.sum(F.col("sums")[i]) for i in range(len(values))))
-    return paired.groupBy("fold", "term", "other").agg(
-        F.sum(RECORDS).alias(RECORDS), F.when(F.col("term") == F.col("other"), totals).alias("sums")
+    return paired.withColumn("sums", F.when(on_diagonal, F.col("sums"))).groupBy("fold", "term", "other").agg(
+        F.sum(RECORDS).alias(RECORDS), F.when(on_diagonal, totals).alias("sums")
     )
 
 

@@ -6,8 +6,9 @@ of each file (``dataset``, ``line_no``, ``line_text``). Both forms give the same
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, DoubleType, IntegralType, StructField, StructType
 
 from timepoint import schemas
@@ -37,20 +38,25 @@ def _with_types(cells: DataFrame, schema: StructType, date_format: str = SERVICE
 
 
 def read_csv_typed(
-    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
     path: str,
     schema: StructType = schemas.DELIVERY,
     date_format: str = SERVICE_DATE_FORMAT,
 ) -> DataFrame:
-    """Read CSV files with a fixed schema, whatever their header says.
+    """Read or stream CSV files with a fixed schema, whatever their header says.
 
     Blank lines are skipped and extra cells ignored. An empty, missing or unreadable cell becomes
     null, and the rest of its row stays.
     """
-    cells = spark.read.options(**_DIALECT).csv(path, schemas.as_text(schema), header=True)
+    cells = reader.options(**_DIALECT).csv(path, schemas.as_text(schema), header=True)
     return _with_types(cells, schema, date_format)
 
 
+def read_periods(reader: DataFrameReader | DataStreamReader, raw: str, periods: Mapping[str, str]) -> DataFrame:
+    """The labelled stop records of some periods, each a CSV file, folder or pattern inside ``raw``."""
+    return union_all(tag_source(read_csv_typed(reader, f"{raw}/{files}"), label) for label, files in periods.items())
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """The 25 text cells and the ``dataset`` of every archived line but headers and blank ones."""
     body = lines.where((F.col("line_no") != 1) & F.col("line_text").rlike(r"\S"))
@@ -72,5 +78,4 @@ def read_deliveries(spark: SparkSession, raw: str, periods: Mapping[str, str] |
     """
     if periods is None:
         return parse_lines(read_as(spark, raw, "stop_csv_lines"))
-    labelled = [tag_source(read_csv_typed(spark, f"{raw}/{files}"), label) for label, files in periods.items()]
-    return union_all(labelled) if labelled else spark.createDataFrame([], schemas.STOP_RECORDS).limit(0)
+    return read_periods(spark.read, raw, periods) if periods else spark.createDataFrame([], schemas.STOP_RECORDS)

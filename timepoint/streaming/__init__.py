@@ -3,4 +3,7 @@
 Each job keeps its table in ``output/table`` and its progress in ``output/checkpoint``. Without
 ``every`` it works off the files that are there, stops, and returns the table; called again, it
 picks up where it left off. With an interval such as ``"1 minute"`` it keeps running.
+
+Sources are Parquet. The jobs on raw records read delivered CSV files instead if they are given
+``periods``, which maps each label to its folder or pattern of files inside ``source``.
 """

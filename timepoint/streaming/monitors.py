@@ -12,7 +12,7 @@ from timepoint.operators.columns import frequencies
 from timepoint.operators.records import prepare_records, timed_records
 from timepoint.sources.deliveries import parse_lines
 from timepoint.sources.upsert_table import UpsertTable
-from timepoint.streaming.runner import for_each_batch, read_arrivals, table_folder
+from timepoint.streaming.runner import arriving_records, for_each_batch, read_arrivals, table_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -34,12 +34,20 @@ def _keep_current(
 
 
 def stream_summary(
-    spark: SparkSession, source: str, output: str, every: str | None = None, wrap_midnight: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    every: str | None = None,
+    periods: Mapping[str, str] | None = None,
+    wrap_midnight: bool = False,
 ) -> DataFrame:
-    """Count records per period and lateness bucket, straight from arriving CSV lines."""
+    """Count records per period and lateness bucket, straight from arriving CSV files or archived lines."""
     keys = ["dataset", "lateness_bucket"]
-    records = prepare_records(parse_lines(read_arrivals(spark, source, "stop_csv_lines")), wrap_midnight)
-    counts = _keep_current(frequencies(records, *keys), keys, output, every, _SMALL_STATE)
+    if periods is None:
+        raw = parse_lines(read_arrivals(spark, source, "stop_csv_lines"))
+    else:
+        raw = arriving_records(spark, source, periods)
+    counts = _keep_current(frequencies(prepare_records(raw, wrap_midnight), *keys), keys, output, every, _SMALL_STATE)
     return counts.withColumn("share", F.col(RECORDS) / F.sum(RECORDS).over(Window.partitionBy("dataset")))
 
 
@@ -48,6 +56,7 @@ def stream_route_slots(
     source: str,
     output: str,
     every: str | None = None,
+    periods: Mapping[str, str] | None = None,
     close_after: str | None = None,
     wrap_midnight: bool = False,
 ) -> DataFrame:
@@ -57,7 +66,7 @@ def stream_route_slots(
     kept on disk unless the session chose a store. Set ``close_after``, say to ``"35 days"``, to drop
     the state of older slots and ignore their stragglers.
     """
-    timed = timed_records(read_arrivals(spark, source, "stop_records"), wrap_midnight)
+    timed = timed_records(arriving_records(spark, source, periods), wrap_midnight)
     # Watermarks need zoned times, so the wall clock is read as UTC here and back again below.
     minute = F.unix_date("calendar_date").cast("bigint") * times.MINUTES_PER_DAY + F.col("scheduled_minute")
     events = timed.select("route", LATENESS, F.timestamp_seconds(minute * 60).alias("scheduled"))

@@ -1,5 +1,7 @@
 """Streams that treat each row by itself and append the result."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.functions.times import WeekStart
@@ -7,7 +9,7 @@ from timepoint.operators.records import prepare_records, select_features
 from timepoint.regression.diagnostics import residuals
 from timepoint.regression.features import model_rows
 from timepoint.regression.model import LinearModel
-from timepoint.streaming.runner import append_rows, read_arrivals
+from timepoint.streaming.runner import append_rows, arriving_records, read_arrivals
 
 
 def stream_features(
@@ -15,11 +17,12 @@ def stream_features(
     source: str,
     output: str,
     every: str | None = None,
+    periods: Mapping[str, str] | None = None,
     wrap_midnight: bool = False,
     week_start: WeekStart = "sun",
 ) -> DataFrame:
     """Prepare arriving stop records and append them to the feature table exactly once."""
-    prepared = prepare_records(read_arrivals(spark, source, "stop_records"), wrap_midnight, week_start)
+    prepared = prepare_records(arriving_records(spark, source, periods), wrap_midnight, week_start)
     return append_rows(select_features(prepared), output, every)
 
 

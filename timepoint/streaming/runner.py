@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from timepoint import schemas
+from timepoint.sources.deliveries import read_periods
 
 # A backlog is worked off in batches of about this much input, so that a failure repeats little.
 BATCH_BYTES = 64 << 30
@@ -17,12 +18,23 @@ def table_folder(output: str) -> str:
     return f"{output}/table"
 
 
+def _reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def read_arrivals(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Stream a Parquet file, or a folder that such files arrive in, with the named table's schema."""
     parent, separator, last = source.rstrip("/").rpartition("/")
     # File streams take a folder or a pattern. As a pattern, the name may be a single file too.
     pattern = f"{parent}{separator}{{{last}}}"
-    return spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
+    return _reader(spark).schema(schemas.TABLES[name]).parquet(pattern)
+
+
+def arriving_records(spark: SparkSession, source: str, periods: Mapping[str, str] | None) -> DataFrame:
+    """Stream stop records from Parquet, or from each period's folder or pattern of CSV files in ``source``."""
+    if periods is None:
+        return read_arrivals(spark, source, "stop_records")
+    return read_periods(_reader(spark), source, periods)
 
 
 @contextmanager
