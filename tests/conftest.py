@@ -19,6 +19,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -191,6 +191,7 @@ def test_the_networks_gradient_matches_finite_differences():
         outputs = replace(network, parameters=network.parameters + shift)._forward(inputs)[1]
         return pinball(targets, outputs) / outputs.size
 
+    assert network.loss(inputs, targets) == pytest.approx(loss(0))
     numeric = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(network.parameters.size)]
     assert network.gradient(inputs, targets) == pytest.approx(numeric, abs=1e-7)
 

@@ -56,8 +56,13 @@ class QuantileNetwork:
         spread = 1 + np.nanstd(recent, axis=1, keepdims=True)
         return (np.where(np.isnan(recent), mean, recent) - latest) / spread, latest, spread
 
+    def loss(self, inputs: np.ndarray, targets: np.ndarray) -> float:
+        """Mean pinball loss of a rescaled batch."""
+        errors = targets[:, :, None] - self._forward(inputs)[1]
+        return float(np.mean(errors * (np.array(self.levels) - (errors < 0))))
+
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Gradient of a rescaled batch's mean pinball loss with respect to the parameters."""
+        """Gradient of the :meth:`loss` with respect to the parameters."""
         hidden, outputs = self._forward(inputs)
         slopes = (outputs > targets[:, :, None]) - np.array(self.levels)
         at_output = slopes.reshape(len(inputs), -1) / outputs.size
@@ -74,6 +79,8 @@ class QuantileNetwork:
 
     def forecast(self, contexts: DataFrame, horizon: int) -> DataFrame:
         """Run the network on the executors."""
+        if horizon > self.horizon:
+            raise ValueError(f"The model was trained for {self.horizon} steps, not {horizon}.")
         return BatchForecaster(lambda: self.predict, self.levels).forecast(contexts, horizon)
 
     def save(self, spark: SparkSession, path: str) -> None:

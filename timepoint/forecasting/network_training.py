@@ -4,6 +4,7 @@ Windows are dealt into shards of bounded size. Each shard takes the same number
 the shared weights, and the results are averaged into the next checkpoint.
 """
 
+import logging
 import math
 from dataclasses import asdict, dataclass, replace
 
@@ -18,6 +19,8 @@ from timepoint.functions.draws import SEED
 from timepoint.operators.batches import padded_matrix, sum_over_groups
 from timepoint.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # Shards are dealt by hash, so they are filled a little short of what their steps can see.
 _SHARD_FILL = 0.95
 _MIN_SIDE_BY_SIDE = 4
@@ -43,14 +46,18 @@ class Schedule:
 
 def _take_steps(
     network: QuantileNetwork, shard: pa.Table, state: np.ndarray, steps: range, schedule: Schedule
-) -> np.ndarray:
-    """Train on one shard. ``state`` stacks the parameters and AdamW's two moving averages."""
+) -> tuple[np.ndarray, float]:
+    """Train on one shard, giving the new state and the shard's loss before it was trained on.
+
+    ``state`` stacks the parameters and AdamW's two moving averages.
+    """
     shard = shard.sort_by("draw")
     inputs, latest, spread = network.rescale(padded_matrix(shard["past"]))
     targets = (padded_matrix(shard["future"]) - latest) / spread
     order = np.random.default_rng([schedule.seed, steps.start]).permutation(len(inputs))
     parameters, first, second = state.copy()
     network = replace(network, parameters=parameters)
+    loss = network.loss(inputs, targets)
     for step, batch in zip(steps, np.resize(order, (len(steps), schedule.batch_size))):
         gradient = network.gradient(inputs[batch], targets[batch])
         first += (1 - _FIRST_DECAY) * (gradient - first)
@@ -58,7 +65,7 @@ def _take_steps(
         size = np.sqrt(second / (1 - _SECOND_DECAY ** (step + 1))) + _EPSILON
         move = first / (1 - _FIRST_DECAY ** (step + 1)) / size + _WEIGHT_DECAY * parameters
         parameters -= schedule.learning_rate * (1 - step / schedule.steps) * move
-    return np.array([parameters, first, second])
+    return np.array([parameters, first, second]), loss
 
 
 def fit_network(network: QuantileNetwork, windows: DataFrame, output: str, schedule: Schedule) -> QuantileNetwork:
@@ -79,11 +86,15 @@ def fit_network(network: QuantileNetwork, windows: DataFrame, output: str, sched
 
     def advance(state: np.ndarray, done: int, mark: int) -> np.ndarray:
         def weighted_state(shard: pa.Table) -> np.ndarray:
-            return len(shard) * np.append(_take_steps(network, shard, state, range(done, mark), schedule), 1)
+            trained, loss = _take_steps(network, shard, state, range(done, mark), schedule)
+            return len(shard) * np.append(trained, [loss, 1])
 
         in_turn = dealt.where(F.col("turn") == marks.index(mark) % turns).repartitionById(side_by_side, "shard")
-        total, (seen,) = np.split(sum_over_groups(in_turn, "shard", weighted_state, (state.size + 1,)), [-1])
+        total, (losses, seen) = np.split(sum_over_groups(in_turn, "shard", weighted_state, (state.size + 2,)), [-2])
+        if not seen:
+            return state
+        logger.info("The loss at step %d was %.5f over %d windows", done, losses / seen, seen)
         # Single precision hides the order in which shards were added up, so that reruns agree.
-        return (total / seen).astype(np.float32).astype(float).reshape(state.shape) if seen else state
+        return (total / seen).astype(np.float32).astype(float).reshape(state.shape)
 
     return replace(network, parameters=run.complete(marks, advance)[0])

@@ -47,11 +47,12 @@ def _write_report(model: LinearModel, scores: Mapping[str, Score], folder: Folde
 
 
 def _write_diagnostics(model: LinearModel, test: DataFrame, output: str) -> None:
-    scored = store(diagnostics.actual_vs_predicted(model, test, ["row_id"]), f"{output}/residuals")
+    scored = store(diagnostics.residuals(model, test, ["row_id"]), f"{output}/residuals")
     run_together(
         test.sparkSession,
         lambda: store(diagnostics.qq_normal(scored, "row_id"), f"{output}/normal_quantiles"),
         lambda: write_csv(diagnostics.residual_density(scored), f"{output}/residual_density"),
+        lambda: write_csv(diagnostics.identity_line(scored), f"{output}/identity_line"),
     )
 
 

@@ -168,9 +168,9 @@ def temporal_coverage(df: DataFrame, key: str, date: str = "calendar_date") -> D
     Sets of dates grow with the calendar, not with the number of rows.
     """
     days = drop_incomplete(df.select(key, date), [date]).distinct()
-    all_dates = days.agg(F.sort_array(F.collect_set(date))).scalar()
-    own = days.groupBy(key).agg(F.collect_list(date).alias("dates")).withColumn("all_dates", all_dates)
-    return own.select(
+    own = materialize(days.groupBy(key).agg(F.collect_list(date).alias("dates")))
+    all_dates = own.select(F.explode("dates").alias(date)).agg(F.sort_array(F.collect_set(date))).scalar()
+    return own.withColumn("all_dates", all_dates).select(
         key,
         F.array_min("dates").alias("first_date"),
         F.array_max("dates").alias("last_date"),

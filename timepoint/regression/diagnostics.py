@@ -20,11 +20,15 @@ def residuals(model: LinearModel, rows: DataFrame, keep: Sequence[str]) -> DataF
     return model.predict(rows).select(*keep, actual.alias("actual"), "predicted", residual.alias("residual"))
 
 
+def identity_line(rows: DataFrame, label: str = "actual") -> DataFrame:
+    """One row with the label's extremes: the ends of the line that perfect predictions would lie on."""
+    return rows.agg(F.min(label).alias("actual_min"), F.max(label).alias("actual_max"))
+
+
 def actual_vs_predicted(model: LinearModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """:func:`residuals` with the label's extremes, which are the ends of the identity line."""
-    ends = rows.agg(F.struct(F.min(model.spec.label).alias("low"), F.max(model.spec.label).alias("high"))).scalar()
-    scored = residuals(model, rows, keep).withColumn("_ends", ends)
-    return scored.withColumns({"actual_min": F.col("_ends.low"), "actual_max": F.col("_ends.high")}).drop("_ends")
+    """:func:`residuals` with the ends of the :func:`identity_line` in every row."""
+    ends = identity_line(rows, model.spec.label).select(F.struct("*")).scalar()
+    return residuals(model, rows, keep).withColumn("_ends", ends).select("*", "_ends.*").drop("_ends")
 
 
 def error_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The regression and exploration jobs alone generate more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
