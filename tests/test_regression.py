@@ -15,6 +15,7 @@ from timepoint.operators.sampling import sample_ladder, train_test_split
 from timepoint.plans import regression
 from timepoint.regression import diagnostics, distributed, levels, ordinals
 from timepoint.regression.encoding import FeatureEncoder
+from timepoint.regression.equations import Solver
 from timepoint.regression.features import LATENESS_FEATURES, FeatureSpec, model_rows
 from timepoint.regression.model import LinearModel
 from timepoint.regression.studies import predictor_groups
@@ -227,6 +228,12 @@ def test_a_fit_that_can_be_worked_by_hand(spark, alpha, slope):
     assert [row.predicted for row in predicted] == pytest.approx([3 - slope, 3, 3 + slope])
 
 
+def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+    rows = small_table(spark, [("ab"[i % 2], None, i, i * i, i % 3) for i in range(9)], TOY_COLUMNS)
+    with pytest.warns(RuntimeWarning, match="No convergence after 2 iterations"):
+        fit_linear(rows, TOY, solver=Solver(max_iterations=2))
+
+
 def test_encoders_on_first_unseen_and_null_levels(spark, tmp_path):
     train = [("b", "p", 10, 1.0, 0.0), ("a", None, 2, 2.0, 0.0), ("c", "p", 1, 3.0, 0.0)]
     FeatureEncoder.fit(small_table(spark, train, TOY_COLUMNS), TOY).save(str(tmp_path))
@@ -283,7 +290,7 @@ def test_beyond_the_size_limits_the_cluster_gives_the_same_fit(spark, monkeypatc
     monkeypatch.setattr(ordinals, "MAX_LISTED_VALUES", 0)
     # Of the nine terms, this makes hubs of the numeric ones and leaves the levels to be joined.
     monkeypatch.setattr(distributed, "MAX_HUBS", 9)
-    scores, *tables = outcome(Trainer(rows, TOY, [{0, 1}, {1}], in_memory_bytes=0))
+    scores, *tables = outcome(Trainer(rows, TOY, [{0, 1}, {1}], Solver(in_memory_mb=0)))
     assert scores == pytest.approx(expected_scores, abs=1e-7)
     for table, expected in zip(tables, expected_tables):
         assert_same_table(table, expected, tolerance=1e-7)

@@ -1,9 +1,13 @@
-"""The regression jobs: the full search with reports and diagnostics, and a single saved fit."""
+"""The regression jobs: the full search with reports and diagnostics, and a single saved fit.
+
+``solver`` overrides fields of :class:`~timepoint.regression.equations.Solver`.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from timepoint.functions.times import WeekStart
 from timepoint.operators.quality import cardinality, column_profile
 from timepoint.operators.sampling import train_test_split
 from timepoint.regression import diagnostics
+from timepoint.regression.equations import Solver
 from timepoint.regression.features import LATENESS_FEATURES, STORED_INPUTS, model_rows
 from timepoint.regression.model import LinearModel
 from timepoint.regression.selection import RIDGE_ALPHAS, grid_search, settings_grid
@@ -75,6 +80,7 @@ def explain(
     folds: int = 5,
     seed: int = SEED,
     week_start: WeekStart = "sun",
+    solver: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Cross-validate least squares and ridge on a random split, and report on the two winners.
 
@@ -90,7 +96,8 @@ def explain(
         lambda: write_csv_tables(profile, output),
     )
     test, training_folds = rows.where(F.col("split") == "test"), range(1, folds + 1)
-    search = grid_search(rows.fillna(_TEST_FOLD, "fold"), spec, training_folds, settings_grid(alphas))
+    folded = rows.fillna(_TEST_FOLD, "fold")
+    search = grid_search(folded, spec, training_folds, settings_grid(alphas), Solver(**(solver or {})))
     trainer, winners = search.trainer, search.winners
     all_scores = {"train": trainer.score(winners, training_folds), "test": trainer.score(winners, [_TEST_FOLD])}
 
@@ -114,9 +121,11 @@ def fit_model(
     file_format: FileFormat = "parquet",
     alpha: float = RIDGE_ALPHAS[0],
     week_start: WeekStart = "sun",
+    solver: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Fit one linear model on all usable stop calls, save it for scoring, and list its coefficients."""
     spec = replace(LATENESS_FEATURES, week_start=week_start)
-    model = fit_linear(model_rows(read_stop_calls(spark, source, file_format), spec), spec, alpha)
+    rows = model_rows(read_stop_calls(spark, source, file_format), spec)
+    model = fit_linear(rows, spec, alpha, solver=Solver(**(solver or {})))
     model.save(output)
     return model.coefficient_table().orderBy("place")

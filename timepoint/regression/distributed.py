@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.arrays import dot
 from timepoint.functions.common import constant
 from timepoint.functions.weighted import RECORDS
-from timepoint.regression.equations import LABEL, EncodedRows, Solution, conjugate_gradients
+from timepoint.regression.equations import LABEL, EncodedRows, Solution, Solver, conjugate_gradients
 from timepoint.regression.features import FeatureSpec, input_of, term_prefix
 from timepoint.regression.levels import LevelTable
 from timepoint.workspace import materialize, scratch_folder, small_table, store
@@ -97,8 +97,9 @@ class _Iterate:
 class DistributedEquations:
     """:class:`~timepoint.regression.equations.Equations` over stored level sums."""
 
-    def __init__(self, level_sums: DataFrame, spec: FeatureSpec):
+    def __init__(self, level_sums: DataFrame, spec: FeatureSpec, solver: Solver):
         self._spark = level_sums.sparkSession
+        self._solver = solver
         self._level_sums = level_sums
         self._spec = spec
         self._numeric_terms = [term_prefix(block) for block in range(len(spec.onehot), len(spec.inputs) + 2)]
@@ -138,7 +139,7 @@ class DistributedEquations:
         )
         with closing(matrix):
             iterate = _Iterate(matrix, start, len(active))
-            conjugate_gradients(iterate)
+            conjugate_gradients(iterate, self._solver)
         solved = iterate.state.select("setting", term, F.col("x").alias("coefficient"))
         numeric = np.zeros((len(active), len(self._numeric_terms)))
         for setting, numeric_term, coefficient in solved.where(~is_level).collect():

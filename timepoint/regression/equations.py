@@ -16,9 +16,16 @@ from timepoint.regression.levels import LevelTable
 # Where the constant 1 and the label stand in every array over blocks or over numeric values.
 CONSTANT, LABEL = -2, -1
 
-# The iteration stops once the residual has shrunk to this part of its first size.
-TOLERANCE = 1e-8
-MAX_ITERATIONS = 5000
+
+@dataclass(frozen=True)
+class Solver:
+    """Where the equations are solved, and how closely."""
+
+    in_memory_mb: int = 256
+    """Sums that measure more than this are solved across the cluster."""
+    tolerance: float = 1e-8
+    """The iteration stops once the residual has shrunk to this part of its first size."""
+    max_iterations: int = 5000
 
 
 @dataclass(frozen=True)
@@ -77,21 +84,21 @@ class Iterate(Protocol):
         """Set x += step × p, r -= step × q and then p = r/d + momentum × p."""
 
 
-def conjugate_gradients(iterate: Iterate) -> None:
+def conjugate_gradients(iterate: Iterate, solver: Solver) -> None:
     """Run diagonally preconditioned conjugate gradients on one or several systems at once.
 
     The next residual's size is predicted from this step's sums, which leaves one reduction per
     iteration. Collinear features are no obstacle: the iteration finds one of the optima.
     """
     target = None
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(solver.max_iterations):
         residual, curvature, overlap, stretch = iterate.measure()
         if target is None:
-            target = TOLERANCE**2 * residual
+            target = solver.tolerance**2 * residual
         moving = (residual > target) & (curvature > 0)
         if not moving.any():
             return
         step = moving * residual / np.where(moving, curvature, 1)
         next_residual = np.maximum(residual - 2 * step * overlap + step**2 * stretch, 0)
         iterate.advance(step, moving * next_residual / np.where(moving, residual, 1))
-    warnings.warn(f"The fit had not converged after {MAX_ITERATIONS} iterations.", RuntimeWarning, stacklevel=2)
+    warnings.warn(f"No convergence after {solver.max_iterations} iterations.", RuntimeWarning, stacklevel=2)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from timepoint.functions.weighted import RECORDS
-from timepoint.regression.equations import CONSTANT, LABEL, EncodedRows, Solution, conjugate_gradients
+from timepoint.regression.equations import CONSTANT, LABEL, EncodedRows, Solution, Solver, conjugate_gradients
 from timepoint.regression.features import INPUT_DIGITS, FeatureSpec
 from timepoint.regression.levels import ROW_OVERHEAD_BYTES, LevelTable
 
@@ -72,9 +72,10 @@ class _Iterate:
 class InMemoryEquations:
     """:class:`~timepoint.regression.equations.Equations` over collected level sums."""
 
-    def __init__(self, level_sums: DataFrame, spec: FeatureSpec):
+    def __init__(self, level_sums: DataFrame, spec: FeatureSpec, solver: Solver):
         table = level_sums.toArrow()
         self._spark = level_sums.sparkSession
+        self._solver = solver
         self._onehot_count = len(spec.onehot)
         self._terms = pc.unique(table["term"]).sort()
         self._level_blocks = pc.utf8_slice_codeunits(self._terms, 0, INPUT_DIGITS).cast(pa.int64()).to_numpy()
@@ -118,7 +119,7 @@ class InMemoryEquations:
         for setting_active, penalty in zip(active, penalties):
             free = features & setting_active[self._blocks]
             iterate = _Iterate(matrix, free, penalty[self._blocks])
-            conjugate_gradients(iterate)
+            conjugate_gradients(iterate, self._solver)
             levels.append(np.ma.array(iterate.x, mask=~free)[: len(self._terms)])
             numeric.append(iterate.x[len(self._terms) :])
         return Solution(levels, np.array(numeric))

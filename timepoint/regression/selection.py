@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timepoint.regression.equations import Solver
 from timepoint.regression.features import FeatureSpec
 from timepoint.regression.training import Fits, Score, Setting, Trainer
 from timepoint.workspace import run_together, small_table
@@ -57,7 +58,7 @@ def _best_first(trial: Trial) -> tuple[float, float, bool]:
 
 
 def grid_search(
-    rows: DataFrame, spec: FeatureSpec, folds: Collection[int], settings: Sequence[Setting]
+    rows: DataFrame, spec: FeatureSpec, folds: Collection[int], settings: Sequence[Setting], solver: Solver = Solver()
 ) -> SearchResult:
     """Validate every setting on each of the ``folds``, with encoders and model fitted on the others.
 
@@ -67,7 +68,7 @@ def grid_search(
     folds = frozenset(folds)
     if len(folds) < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    trainer = Trainer(rows, spec, [folds, *(folds - {fold} for fold in folds)])
+    trainer = Trainer(rows, spec, [folds, *(folds - {fold} for fold in folds)], solver)
 
     def hold_out(fold: int) -> tuple[list[Score], list[Score]]:
         fits = trainer.fit(folds - {fold}, settings)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.regression.distributed import DistributedEquations
-from timepoint.regression.equations import CONSTANT, LABEL, Equations, Solution
+from timepoint.regression.equations import CONSTANT, LABEL, Equations, Solution, Solver
 from timepoint.regression.features import FeatureSpec, NumericEncoder
 from timepoint.regression.in_memory import InMemoryEquations
 from timepoint.regression.model import LinearModel
@@ -19,8 +19,6 @@ from timepoint.workspace import collectable_bytes, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
-IN_MEMORY_BYTES = 256 << 20
-
 
 @dataclass(frozen=True)
 class Setting:
@@ -65,33 +63,27 @@ class Fits:
     solution: Solution
 
 
-def _equations_of(raw: RawRows, in_memory_bytes: int) -> Equations:
+def _equations_of(raw: RawRows, solver: Solver) -> Equations:
     sums = materialize(level_sums(raw))
-    size, limit = collected_bytes(sums), collectable_bytes(sums.sparkSession, in_memory_bytes)
+    size, limit = collected_bytes(sums), collectable_bytes(sums.sparkSession, solver.in_memory_mb << 20)
     form = InMemoryEquations if size <= limit else DistributedEquations
     logger.info("The sums of products take %d bytes; using %s", size, form.__name__)
-    return form(sums, raw.spec)
+    return form(sums, raw.spec, solver)
 
 
 class Trainer:
     """Fits and scores linear models on rows that carry an integer ``fold``.
 
     ``training_sets`` lists the combinations of folds that will be fitted; any folds can be scored.
-    The equations are solved in memory if their sums measure at most ``in_memory_bytes``, and across
-    the cluster otherwise.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        spec: FeatureSpec,
-        training_sets: Iterable[Collection[int]],
-        in_memory_bytes: int = IN_MEMORY_BYTES,
+        self, rows: DataFrame, spec: FeatureSpec, training_sets: Iterable[Collection[int]], solver: Solver = Solver()
     ):
         self.spec = spec
         raw = RawRows(rows, spec, training_sets)
         self._numeric, self._equations = run_together(
-            rows.sparkSession, lambda: NumericSums(raw), lambda: _equations_of(raw, in_memory_bytes)
+            rows.sparkSession, lambda: NumericSums(raw), lambda: _equations_of(raw, solver)
         )
 
     def fit(self, folds: Collection[int], settings: Sequence[Setting]) -> Fits:
@@ -128,8 +120,10 @@ class Trainer:
         return LinearModel(self.spec, fits.encoder, levels, tuple(coefficients), intercept)
 
 
-def fit_linear(train: DataFrame, spec: FeatureSpec, alpha: float = 0.0, fit_intercept: bool = True) -> LinearModel:
+def fit_linear(
+    train: DataFrame, spec: FeatureSpec, alpha: float = 0.0, fit_intercept: bool = True, solver: Solver = Solver()
+) -> LinearModel:
     """Fit encoders and one model on all rows: least squares, or with ``alpha`` the Gaussian ridge model."""
     setting = Setting(alpha, fit_intercept)
-    trainer = Trainer(train.withColumn("fold", F.lit(1)), spec, [{1}])
+    trainer = Trainer(train.withColumn("fold", F.lit(1)), spec, [{1}], solver)
     return trainer.model(trainer.fit({1}, [setting]), setting)
