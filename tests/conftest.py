@@ -14,10 +14,11 @@ from timepoint.session import get_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with summer time, so that any dependence on the zone shows. Tasks get two attempts."""
+    """A session that shows up any dependence on the zone and any accidental cross join, and retries tasks."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

@@ -106,9 +106,9 @@ def compare_models(
     points = union_all(
         backtest(windows, model, context, horizon).withColumn("model", F.lit(name)) for name, model in models.items()
     )
-    names = small_table(windows.sparkSession, [(name,) for name in models], "model string")
-    scores = names.join(F.broadcast(model_scores(points, LEVELS)), "model", "left")
-    return scores.fillna(0, "n_items").drop("n_unscaled")
+    unscored = small_table(windows.sparkSession, [(name, 0) for name in models], "model string, n_items bigint")
+    scores = model_scores(points, LEVELS).unionByName(unscored, allowMissingColumns=True)
+    return scores.groupBy("model").agg(*(F.max(name).alias(name) for name in ("n_items", "mase", "wql")))
 
 
 def paired_gain(points: DataFrame, baseline: str, challenger: str) -> DataFrame:

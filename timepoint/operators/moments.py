@@ -46,18 +46,28 @@ class Moments:
 
 
 def _product_sums(columns: Sequence[str]) -> Column:
-    """Aggregate: the lower triangle, row by row, of the summed products of 1 and the columns."""
+    """Aggregate: the upper triangle, row by row, of the summed products of 1 and the columns."""
     terms = ["1D", *(f"`{name}`" for name in columns)]
-    sums = [f"sum({left} * {right})" for i, left in enumerate(terms) for right in terms[: i + 1]]
+    sums = [f"sum({left} * {right})" for i, left in enumerate(terms) for right in terms[i:]]
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _coarse_rows(columns: Sequence[str], coarse: Sequence[str]) -> Column:
-    """The rest of that triangle for columns that are constant in a group: multiples of its plain sums."""
-    sums = [f"_products[{row * (row + 1) // 2}]" for row in range(len(columns) + 1)]
-    sums += [f"_products[0] * `{name}`" for name in coarse]
-    cells = [f"`{name}` * {total}" for i, name in enumerate(coarse) for total in sums[: len(columns) + 2 + i]]
-    return F.expr(f"array({', '.join(cells)})")
+def _moment_cells(df: DataFrame, key: Column, columns: Sequence[str], coarse: Sequence[str]) -> DataFrame:
+    """Least value, greatest value and total per key, ``block`` and ``index``.
+
+    Block 0 lists the columns' minima, maxima and products. Each coarse column has a further block
+    with its own products: it is constant in a group, so they are multiples of the group's plain sums.
+    """
+    own = F.concat(F.array(*map(F.min, columns), *map(F.max, columns)), _product_sums(columns))
+    groups = df.groupBy(key.alias("_key"), *coarse).agg(own.alias("_own"))
+    count_at = 2 * len(columns)
+    coarse_sums = F.array(*(F.col("_own")[count_at] * F.col(name) for name in coarse))
+    groups = groups.withColumn("_sums", F.concat(F.slice("_own", count_at + 1, len(columns) + 1), coarse_sums))
+    blocks = groups.select("_key", "_own", "_sums", F.posexplode(F.array(F.lit(1.0), *coarse)).alias("block", "factor"))
+    values = F.when(F.col("block") == 0, F.col("_own")).otherwise(F.col("_sums"))
+    cells = blocks.select("_key", "block", "factor", F.posexplode(values).alias("index", "value"))
+    total = F.sum(F.col("factor") * F.col("value"))
+    return cells.groupBy("_key", "block", "index").agg(F.min("value"), F.max("value"), total)
 
 
 def grouped_moments(
@@ -68,23 +78,16 @@ def grouped_moments(
     Rows are first summed per combination of the ``coarse`` columns, whose products then cost nothing
     per row. Any column may be called coarse, but it only pays for those with few combinations.
     """
-    extremes = F.array(*map(F.min, columns), *map(F.max, columns))
-    groups = df.groupBy(as_column(key).alias("_key"), *coarse).agg(
-        _product_sums(columns).alias("_products"), extremes.alias("_extremes")
-    )
-    cells = groups.select("_key", F.posexplode(F.concat("_extremes", "_products", _coarse_rows(columns, coarse))))
-    totals = cells.groupBy("_key", "pos").agg(F.min("col"), F.max("col"), F.sum("col"))
-
     width = len(columns)
-    places = np.transpose(np.tril_indices(1 + width + len(coarse)))
+    triangle = np.transpose(np.triu_indices(1 + width))
     result = defaultdict(lambda: Moments.of_no_rows(width, len(coarse)))
-    for group, index, low, high, total in totals.collect():
-        if index < width:
+    for group, block, index, low, high, total in _moment_cells(df, as_column(key), columns, coarse).collect():
+        if block == 0 and index < width:
             result[group].lows[index] = low
-        elif index < 2 * width:
+        elif block == 0 and index < 2 * width:
             result[group].highs[index - width] = high
         else:
-            i, j = places[index - 2 * width]
+            i, j = (width + block, index) if block else triangle[index - 2 * width]
             result[group].products[i, j] = result[group].products[j, i] = total
     return result
 
