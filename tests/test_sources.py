@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, frame, read_csv_folder, rows_of, run_sql, write_table
@@ -63,6 +64,14 @@ def test_series_survive_both_file_formats(spark, tmp_path):
         assert stored.select(schemas.SERIES.names).first().asDict() == row
 
 
+def test_series_are_stored_in_row_groups_that_decode_in_little_memory(spark, tmp_path):
+    limit = series_files.SERIES_PER_ROW_GROUP
+    flat = frame(spark, "packed_series", [{"target": [0.0] * 100}] * (2 * limit + 1)).coalesce(1)
+    series_files.write_series_parquet(flat, str(tmp_path))
+    (footer,) = map(pq.read_metadata, tmp_path.glob("part-*"))
+    assert [footer.row_group(i).num_rows for i in range(footer.num_row_groups)] == [limit, limit, 1]
+
+
 def test_upserts_replace_rows_and_readers_start_at_the_snapshot(spark, tmp_path):
     columns = "key string, value int"
     table = UpsertTable(spark, str(tmp_path), columns, ["key"], snapshot_every=2)

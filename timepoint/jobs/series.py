@@ -14,9 +14,9 @@ from timepoint.operators.columns import union_all
 from timepoint.operators.windows import TRAINING_SHARE, split_by_start
 from timepoint.sources.csv_files import publish_csv
 from timepoint.sources.feature_store import FileFormat, read_stop_calls
-from timepoint.sources.series_files import write_series_csv, write_series_parquet
+from timepoint.sources.series_files import stage_series, write_series_csv, write_series_parquet
 from timepoint.sources.upsert_table import UpsertTable
-from timepoint.workspace import materialize, run_together
+from timepoint.workspace import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def build_series(
     """
     observations = series.series_observations(read_stop_calls(spark, source, file_format))
     runs = series.pack_runs(series.resample_mean(observations, slot_minutes), slot_minutes)
-    packed = split_by_start(materialize(series.long_enough(runs, min_observed_slots)), training_share)
+    packed = split_by_start(stage_series(series.long_enough(runs, min_observed_slots)), training_share)
     expanded = series.expand_runs(packed).select(*schemas.SERIES.names, "split")
 
     def write_split(name: str) -> DataFrame:

@@ -19,15 +19,14 @@ from timepoint.forecasting.scoring import backtest, compare_models
 from timepoint.operators import windows
 from timepoint.operators.windows import HORIZON, MIN_PAST, TRAINING_CONTEXT
 from timepoint.sources.csv_files import publish_csv
-from timepoint.sources.series_files import read_series_parquet
-from timepoint.workspace import materialize
+from timepoint.sources.series_files import read_series_parquet, stage_series
 
 
 def _train_and_test(spark: SparkSession, series: str, test_series: str | None) -> tuple[DataFrame, DataFrame]:
     items = windows.first_per_item(read_series_parquet(spark, series))
     if test_series is not None:
         return items, windows.first_per_item(read_series_parquet(spark, test_series))
-    split = windows.split_by_start(materialize(items))
+    split = windows.split_by_start(stage_series(items))
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
@@ -40,9 +40,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(
+    df: DataFrame, path: str, partition_by: str | None = None, options: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
-    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    df.write.options(**(options or {})).parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
