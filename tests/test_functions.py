@@ -120,6 +120,11 @@ def test_a_damaged_list_is_never_read_in_part(evaluate):
     assert evaluate(text.parse_number_list("x"), lists, "string") == [[], [1.0, -25.0]] + [None] * 6
 
 
+def test_the_end_of_a_list_is_read_only_if_all_of_it_is_sound(evaluate):
+    texts = ["[1, 2, 3 ]", "[4]", "[]", "[nan, 2, 3]", "1, 2, 3]"]
+    assert evaluate(text.parse_number_list("x", last=2), texts, "string") == [[2, 3], [4], [], None, None]
+
+
 def test_long_lists_survive_as_text(evaluate):
     values = [1 / 3, -1e-7, 2e21, 0.0] * 20_000
     assert evaluate(text.parse_number_list(text.format_number_list("x")), [values, []], "array<double>") == [values, []]

@@ -46,9 +46,14 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_number_list(text: ColumnOrName) -> Column:
-    """Text like ``[1.0, 2.5]`` as an array. Damaged text is null, never a partial list."""
+def parse_number_list(text: ColumnOrName, last: int | None = None) -> Column:
+    """Text like ``[1.0, 2.5]`` as an array, or its ``last`` so many values.
+
+    The whole text is checked either way, and damage anywhere in it gives null.
+    """
     inside = F.btrim(text, F.lit("[] "))
+    if last is not None:
+        inside = F.substring_index(inside, ",", -last)
     values = F.when(inside == "", F.array().cast("array<double>")).otherwise(
         F.split(inside, ",").try_cast("array<double>")
     )

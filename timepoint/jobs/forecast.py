@@ -24,7 +24,7 @@ def forecast_series(
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Forecast quantiles for every readable series kept as text, and write them as CSV ``forecasts``."""
-    series = readable_series(read_series_text(spark, source, file_format)).drop("start", "freq")
+    series = readable_series(read_series_text(spark, source, file_format), last=context).drop("start", "freq")
     forecasts = forecast_quantiles(series, load_forecaster(spark, model), context, horizon)
     return publish_csv(forecasts.drop("mean"), f"{output}/forecasts")
 

@@ -54,10 +54,11 @@ def parse_series(text: DataFrame) -> DataFrame:
     return parsed.withColumns({"n_values": F.array_size("target"), "status": first_match(faults, "ok")})
 
 
-def readable_series(text: DataFrame) -> DataFrame:
-    """The text rows that name an item and list at least one value, with ``target`` parsed."""
+def readable_series(text: DataFrame, last: int | None = None) -> DataFrame:
+    """The text rows that name an item and hold a sound list of values, with all or the ``last`` in ``target``."""
+    values = parse_number_list("target", last)
     # Behind a generator the list is parsed once; a filter on a plain column would parse it again.
-    parsed = text.where(F.isnotnull("item_id")).withColumn("target", F.explode(F.array(parse_number_list("target"))))
+    parsed = text.where(F.isnotnull("item_id")).withColumn("target", F.explode(F.array(values)))
     return parsed.where(F.array_size("target") > 0)
 
 

@@ -34,7 +34,7 @@ class UpsertTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that stood before a version. Filters on keys reach the files.
 
-        With a table of keys as ``matching``, the other rows are left out before versions are merged.
+        With a table of non-null keys as ``matching``, other rows are left out before versions are merged.
         """
         parts = []
         for version, name in sorted(self._versions().items(), reverse=True):
