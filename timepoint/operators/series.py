@@ -91,7 +91,8 @@ def _with_segment(slots: DataFrame, max_gap_minutes: int | None) -> DataFrame:
         return slots.withColumn("segment", F.lit(1))
     gap = times.seconds_between(F.lag("slot").over(_in_time_order()), "slot")
     breaks = slots.withColumn("_breaks", gap > 60 * max_gap_minutes)
-    return breaks.withColumn("segment", (F.count_if("_breaks").over(_in_time_order()) + 1).cast("int"))
+    so_far = _in_time_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return breaks.withColumn("segment", (F.count_if("_breaks").over(so_far) + 1).cast("int"))
 
 
 def pack_runs(slots: DataFrame, minutes: int = SLOT_MINUTES, max_gap_minutes: int | None = None) -> DataFrame:
