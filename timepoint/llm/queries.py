@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.llm import bpe, language, packing, quality, repeated_spans, token_counts
+from timepoint.llm import (
+    bpe,
+    embedding_dedup,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_spans,
+    token_counts,
+    vector_search,
+)
 from timepoint.sources.tables import table_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -34,6 +45,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "score", "kept", "text_score", "metadata_score")
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links, at a cosine of 0.93 or more within its label, and its group."""
+    return embedding_dedup.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence phrases and notices in each document."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest quantised inner product."""
+    vectors = vector_search.quantise(read(spark, data_dir, "embeddings"))
+    return vector_search.search(vector_search.build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as unpadded sequences of at most 2,048 tokens, with a checksum of each."""
     tokenizer = packing.WordTokenizer(bpe.tokenizer_file(WORD_TOKENIZER))
@@ -59,6 +86,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a network that never saw the quarter marked as held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
