@@ -31,7 +31,7 @@ def test_the_example_jobs_feed_each_other(sample_dir, tmp_path, capsys):
     assert len(read_csv_folder(tmp_path / "forecasts")) == 12 * series
     assert len(list((tmp_path / "prepared" / "sample_10000").glob("part-*"))) == 1
     scores = read_csv_folder(tmp_path / "comparison" / "scores")
-    assert {row["model"] for row in scores if row["wql"]} == {"zero_shot", "in_domain", "network"}
+    assert {row["model"] for row in scores if row["wql"]} == {"zero_shot", "in_domain", "saved"}
 
 
 @pytest.mark.usefixtures("spark")

@@ -1,7 +1,5 @@
 """Forecasters against plain NumPy, hand-worked scores and held-out series."""
 
-import shutil
-from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -12,12 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, rows_of, run_sql, write_table
 from timepoint.forecasting import pooled, scoring
 from timepoint.forecasting.forecaster import LEVELS, BatchForecaster, ContextQuantiles, forecast_quantiles
-from timepoint.forecasting.network import QuantileNetwork
-from timepoint.forecasting.network_training import Schedule, fit_network
 from timepoint.forecasting.paths import path_quantiles
 from timepoint.forecasting.pooled import PooledForecaster
 from timepoint.forecasting.saved import load_forecaster
-from timepoint.jobs.training import train_forecaster, train_network
+from timepoint.jobs.training import train_forecaster
 from timepoint.operators import windows
 from timepoint.plans import forecasts, forecasts_sql
 from timepoint.plans.shared_sql import FIRST_SERIES
@@ -181,39 +177,6 @@ def test_the_comparison_scores_both_models_on_the_same_series(spark, awkward_dir
     assert trained[:2] == ("in_domain", len(test)) and np.isfinite(trained[2:]).all()
 
 
-def test_the_networks_gradient_matches_finite_differences():
-    rng = np.random.default_rng(4)
-    network = QuantileNetwork.untrained(context=4, horizon=2, hidden=3)
-    network = replace(network, parameters=rng.normal(size=network.parameters.size))
-    inputs, targets = rng.normal(size=(5, 4)), rng.normal(size=(5, 2))
-
-    def loss(shift):
-        outputs = replace(network, parameters=network.parameters + shift)._forward(inputs)[1]
-        return pinball(targets, outputs) / outputs.size
-
-    assert network.loss(inputs, targets) == pytest.approx(loss(0))
-    numeric = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(network.parameters.size)]
-    assert network.gradient(inputs, targets) == pytest.approx(numeric, abs=1e-7)
-
-
-def test_the_network_learns_from_averaged_shards(spark, large_sample_dir, tmp_path):
-    schedule = {"steps": 600, "checkpoint_every": 200, "batch_size": 32, "learning_rate": 0.01}
-    result = train_network(spark, table_path(large_sample_dir, "packed_series"), str(tmp_path), schedule=schedule)
-    assert_beats_the_untrained_forecaster(result, large_sample_dir)
-    assert [int(path.name[-9:]) for path in sorted(tmp_path.glob("run-*/checkpoint-*"))] == [200, 400, 600]
-    assert isinstance(load_forecaster(spark, str(tmp_path)), QuantileNetwork)
-
-
-def test_network_training_resumes_from_its_last_checkpoint(awkward_windows, tmp_path):
-    schedule = Schedule(steps=5, checkpoint_every=2, batch_size=4, learning_rate=0.01)
-    whole = fit_network(QuantileNetwork.untrained(), awkward_windows, str(tmp_path / "whole"), schedule)
-    shutil.copytree(tmp_path / "whole", tmp_path / "stopped", ignore=shutil.ignore_patterns("checkpoint-*5"))
-    reordered = awkward_windows.repartition(3)
-    resumed = fit_network(QuantileNetwork.untrained(), reordered, str(tmp_path / "stopped"), schedule)
-    assert len(list((tmp_path / "stopped").glob("run-*"))) == 1
-    assert np.array_equal(resumed.parameters, whole.parameters)
-
-
 def test_a_folder_without_a_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_forecaster(spark, str(tmp_path))

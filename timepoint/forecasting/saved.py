@@ -4,7 +4,7 @@ import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from timepoint.forecasting import network, pooled
+from timepoint.forecasting import pooled
 from timepoint.forecasting.forecaster import BatchForecaster, Forecaster, Predict
 from timepoint.sources.folders import Folder
 
@@ -45,8 +45,6 @@ def load_forecaster(spark: SparkSession, model: Forecaster | str | None) -> Fore
         return model
     if model.endswith(".onnx"):
         return onnx_forecaster(spark, model)
-    if Folder(spark, model).holds(network.MODEL_FILE):
-        return network.QuantileNetwork.load(spark, model)
     if Folder(spark, model).holds(pooled.MODEL_FILE):
         return pooled.PooledForecaster.load(spark, model)
     raise FileNotFoundError(f"No saved forecaster in {model}")

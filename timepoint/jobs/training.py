@@ -5,14 +5,11 @@ names separate test series.
 """
 
 from collections.abc import Mapping
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.forecasting.forecaster import LEVELS, ContextQuantiles, Forecaster, level_names
-from timepoint.forecasting.network import QuantileNetwork
-from timepoint.forecasting.network_training import Schedule, fit_network
 from timepoint.forecasting.pooled import PASSES, PooledForecaster
 from timepoint.forecasting.saved import load_forecaster
 from timepoint.forecasting.scoring import backtest, compare_models
@@ -52,26 +49,6 @@ def train_forecaster(
     return _held_out_forecasts(test, PooledForecaster.load(spark, output), context, horizon)
 
 
-def train_network(
-    spark: SparkSession,
-    series: str,
-    output: str,
-    test_series: str | None = None,
-    pretrained: str | None = None,
-    min_past: int = MIN_PAST,
-    schedule: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """Fine-tune a saved network, or train a new one, save it, and forecast the test series with it.
-
-    ``schedule`` overrides fields of :class:`~timepoint.forecasting.network_training.Schedule`.
-    """
-    network = QuantileNetwork.untrained() if pretrained is None else QuantileNetwork.load(spark, pretrained)
-    train, test = _train_and_test(spark, series, test_series)
-    examples = windows.training_windows(train, network.context, network.horizon, min_past)
-    fit_network(network, examples, output, Schedule(**(schedule or {}))).save(spark, output)
-    return _held_out_forecasts(test, QuantileNetwork.load(spark, output), network.context, network.horizon)
-
-
 def compare_forecasters(
     spark: SparkSession,
     series: str,

@@ -46,14 +46,3 @@ def sum_over_batches(
         yield _entries(sum(map(summarize, batches), np.zeros(shape)))
 
     return _added_up(df.mapInArrow(per_task, _ENTRIES), shape)
-
-
-def sum_over_groups(
-    df: DataFrame, key: str, summarize: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """Sum of a fixed-size array per group. A group is held in memory, so its size must be bounded."""
-
-    def per_group(group: pa.Table) -> pa.Table:
-        return pa.table(_entries(summarize(group)))
-
-    return _added_up(df.groupBy(key).applyInArrow(per_group, _ENTRIES), shape)
