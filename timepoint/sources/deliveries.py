@@ -18,6 +18,11 @@ from timepoint.sources.tables import read_as
 
 # Quotes are doubled inside quoted cells, so a backslash is ordinary text.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+# No line holds a carriage return, so with these the CSV reader only drops headers and blank lines.
+_WHOLE_LINES = {"header": True, "sep": ",\r", "quote": "\r", "escape": "\r"}
+_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
+# Spark's parser fails on a line with more cells than this.
+_MAX_CELLS = 20_480
 
 
 def _typed_cell(field: StructField, date_format: str) -> Column:
@@ -37,6 +42,14 @@ def _with_types(cells: DataFrame, schema: StructType, date_format: str = SERVICE
     return cells.withColumns({field.name: _typed_cell(field, date_format) for field in schema})
 
 
+def _cells(line: str, schema: StructType) -> Column:
+    """A line's first cells as text columns. A line that could have too many loses the rest before it is parsed."""
+    wanted = F.regexp_substr(line, F.lit(rf"\A(?:{_CELL},){{{len(schema)}}}"))
+    bounded = F.coalesce(F.when(F.octet_length(line) >= _MAX_CELLS - 1, wanted), line)
+    # Behind a generator the line is parsed once; as a plain column, once more for each later filter.
+    return F.inline(F.array(F.from_csv(bounded, schemas.as_text(schema).simpleString(), _DIALECT)))
+
+
 def read_csv_typed(
     reader: DataFrameReader | DataStreamReader,
     path: str,
@@ -48,8 +61,8 @@ def read_csv_typed(
     Blank lines are skipped and extra cells ignored. An empty, missing or unreadable cell becomes
     null, and the rest of its row stays.
     """
-    cells = reader.options(**_DIALECT).csv(path, schemas.as_text(schema), header=True)
-    return _with_types(cells, schema, date_format)
+    lines = reader.options(**_WHOLE_LINES).csv(path, "line_text string")
+    return _with_types(lines.select(_cells("line_text", schema)), schema, date_format)
 
 
 def read_periods(reader: DataFrameReader | DataStreamReader, raw: str, periods: Mapping[str, str]) -> DataFrame:
@@ -60,9 +73,7 @@ def read_periods(reader: DataFrameReader | DataStreamReader, raw: str, periods:
 def split_lines(lines: DataFrame) -> DataFrame:
     """The 25 text cells and the ``dataset`` of every archived line but headers and blank ones."""
     body = lines.where((F.col("line_no") != 1) & F.col("line_text").rlike(r"\S"))
-    cells = F.from_csv("line_text", schemas.as_text(schemas.DELIVERY).simpleString(), _DIALECT)
-    # Behind a generator the line is parsed once; as a plain column, once more for each later filter.
-    return body.select(F.inline(F.array(cells)), "dataset")
+    return body.select(_cells("line_text", schemas.DELIVERY), "dataset")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
