@@ -20,10 +20,10 @@ from timepoint.operators.windows import HORIZON, slot_at
 _WINDOWS_AT_ONCE = 1 << 14
 
 
-def _window_products(batch: pa.RecordBatch, length: int) -> np.ndarray:
-    """Summed products over every run of ``length`` values that lies within one series."""
+def _window_products(batch: pa.RecordBatch, length: int, origin: float) -> np.ndarray:
+    """Summed products over every run of ``length`` values that lies within one series, about an origin."""
     owner = pc.list_parent_indices(batch["target"]).to_numpy()
-    windows = sliding_window_view(pc.list_flatten(batch["target"]).to_numpy(), length)
+    windows = sliding_window_view(pc.list_flatten(batch["target"]).to_numpy() - origin, length)
     starts = np.flatnonzero(owner[: len(windows)] == owner[length - 1 :])
     chunks = np.split(starts, range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE))
     return sum(moments.row_products(windows[chunk]) for chunk in chunks)
@@ -40,10 +40,12 @@ class Autoregression:
     def fit(cls, series: DataFrame, lags: int = 12, alpha: float = 0.001) -> "Autoregression | None":
         """The exact ridge optimum over every value with ``lags`` before it; none if there is no such value."""
         long_enough = series.where(F.size("target") > lags).select("target")
-        products = sum_over_batches(long_enough, partial(_window_products, length=lags + 1), (lags + 2, lags + 2))
+        (origin,) = moments.pick_origin(long_enough.select(F.col("target")[0].alias("value")), ["value"])
+        summarize = partial(_window_products, length=lags + 1, origin=origin)
+        products = sum_over_batches(long_enough, summarize, (lags + 2, lags + 2))
         if products[0, 0] == 0:
             return None
-        means, covariance = products[0, 1:] / products[0, 0], moments.covariance_matrix(products)
+        means, covariance = origin + products[0, 1:] / products[0, 0], moments.covariance_matrix(products)
         weights = np.linalg.lstsq(covariance[:-1, :-1] + alpha * np.eye(lags), covariance[:-1, -1])[0]
         return cls(tuple(weights.tolist()), float(means[-1] - weights @ means[:-1]))
 

@@ -46,18 +46,22 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def _numbers(listed: Column) -> Column:
+    empty = F.array().cast("array<double>")
+    return F.when(listed == "", empty).otherwise(F.split(listed, ",").try_cast("array<double>"))
+
+
 def parse_number_list(text: ColumnOrName, last: int | None = None) -> Column:
     """Text like ``[1.0, 2.5]`` as an array, or its ``last`` so many values.
 
-    The whole text is checked either way, and damage anywhere in it gives null.
+    The whole text is checked either way. Damage anywhere in it gives null, as does a number like ``1e999``.
     """
     inside = F.btrim(text, F.lit("[] "))
-    if last is not None:
-        inside = F.substring_index(inside, ",", -last)
-    values = F.when(inside == "", F.array().cast("array<double>")).otherwise(
-        F.split(inside, ",").try_cast("array<double>")
-    )
-    return F.when(matches(text, _NUMBER_LIST), values)
+    everything = _numbers(inside)
+    # Only an exponent or hundreds of digits can overflow, so most lists needn't be converted to find out.
+    fits = F.when(inside.rlike(r"[eE]|\d{309}"), F.forall(everything, lambda value: F.abs(value) < float("inf")))
+    values = everything if last is None else _numbers(F.substring_index(inside, ",", -last))
+    return F.when(matches(text, _NUMBER_LIST) & fits.otherwise(True), values)
 
 
 def format_number_list(values: ColumnOrName) -> Column:

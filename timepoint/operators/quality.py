@@ -46,14 +46,25 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def type_drift(stored: DataFrame, inferred: DataFrame) -> DataFrame:
-    """Each column's type in a table and in a copy read without its schema, and the values lost on the way."""
-    before, after = column_profile(stored).alias("before"), column_profile(inferred).alias("after")
-    return before.join(after, "column_name").select(
-        "column_name",
-        F.col("before.data_type").alias("stored_type"),
-        F.col("after.data_type").alias("inferred_type"),
-        F.col("before.non_null"),
-        (F.col("before.non_null") - F.col("after.non_null")).alias("lost"),
+    """Each column's type in a table and in a copy read without its schema, and the values lost on the way.
+
+    A value is lost if converting the copy back doesn't give it again, as when ``007`` has become 7.
+    """
+    kinds, inferred_kinds = dict(stored.dtypes), dict(inferred.dtypes)
+
+    def cells(table: DataFrame, is_stored: bool) -> DataFrame:
+        texts = (F.col(name).cast("string").try_cast(kind).cast("string").alias(name) for name, kind in kinds.items())
+        return table.select(*texts, F.lit(is_stored).alias("_stored")).unpivot("_stored", None, "column_name", "value")
+
+    values = cells(stored, True).union(cells(inferred, False)).dropna().groupBy("column_name", "value")
+    values = values.agg(F.count_if("_stored").alias("before"), F.count_if(~F.col("_stored")).alias("after"))
+    totals = _with_every_column(values, stored.columns).fillna(0).groupBy("column_name")
+    position = F.array_position(F.lit(stored.columns), F.col("column_name")).cast("int") - 1
+    return totals.agg(
+        F.lit(list(kinds.values()))[position].alias("stored_type"),
+        F.lit([inferred_kinds[name] for name in kinds])[position].alias("inferred_type"),
+        F.sum("before").alias("non_null"),
+        F.sum(F.greatest(F.col("before") - F.col("after"), F.lit(0))).alias("lost"),
     )
 
 

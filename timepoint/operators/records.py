@@ -43,12 +43,15 @@ def prepare_records(
     """Clean raw records, which may be a stream, and derive capped lateness and all features.
 
     Records without an actual time are dropped. One whose clock can't be read stays, with null
-    lateness and the bucket ``Unknown``.
+    lateness and the bucket ``Unknown``. With ``wrap_midnight``, ``actual_time`` lies on the day that brings it
+    nearest to the scheduled time.
     """
     reported = clean_records(drop_incomplete(raw, ["actual_time"]))
     delay = delay_minutes(times.parse_clock("actual_time"), times.parse_clock("timetable_time"), wrap_midnight)
     clocks = {clock: times.combine_date_clock("calendar_date", clock) for clock in CLOCKS}
     timed = reported.withColumns({"delay": delay, **clocks})
+    if wrap_midnight:
+        timed = timed.withColumn("actual_time", times.add_minutes("timetable_time", F.col("delay")))
     capped = timed.withColumn(LATENESS, F.when(F.isnotnull("calendar_date"), clamp("delay")))
     return add_calendar_features(add_lateness_bucket(capped), week_start).select(*PREPARED_COLUMNS)
 

@@ -31,7 +31,7 @@ FROM {RECORDS} WHERE reported
 CORRECTED_RECORDS = f"""
 SELECT * EXCLUDE (delay, corrected, day) REPLACE (
            corrected AS lateness_minutes, {bucket("corrected")} AS lateness_bucket, day AS day_of_week,
-           CASE WHEN day >= 5 THEN 1 ELSE 0 END AS is_weekend,
+           CASE WHEN day >= 5 THEN 1 ELSE 0 END AS is_weekend, timetable_time + to_minutes(delay) AS actual_time,
            sin(2 * 3.14159::DOUBLE * day / 7) AS day_of_week_sin, cos(2 * 3.14159::DOUBLE * day / 7) AS day_of_week_cos)
 FROM (SELECT *, (date_diff('minute', timetable_time, actual_time) + 2160) % 1440 - 720 AS delay,
              {capped("delay")} AS corrected, (isodow(calendar_date) - 1)::INT AS day

@@ -118,5 +118,7 @@ PARSED_TEXT = f"""(
            CASE WHEN regexp_full_match(start, '\\d{{4}}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')
                 THEN try_strptime(start, '%Y-%m-%d %H:%M:%S') END AS start_time,
            CASE WHEN regexp_full_match(target, ' *\\[( *| *{DECIMAL} *(, *{DECIMAL} *)*)\\] *')
+                 AND len([n FOR n IN regexp_extract_all(target, '{DECIMAL}')
+                            IF isfinite(try_cast(n AS DOUBLE)) IS NOT TRUE]) = 0
                 THEN try_cast(regexp_extract_all(target, '{DECIMAL}') AS DOUBLE[]) END AS target
     FROM series_text)"""
