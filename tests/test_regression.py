@@ -13,11 +13,11 @@ from tests.support import assert_same_table, read_csv_folder, read_text_folder,
 from timepoint.jobs.explain import explain
 from timepoint.operators.sampling import sample_ladder, train_test_split
 from timepoint.plans import regression
-from timepoint.regression import diagnostics, distributed, levels, ordinals
+from timepoint.regression import diagnostics, levels, ordinals, solver
 from timepoint.regression.encoding import FeatureEncoder
-from timepoint.regression.equations import Solver
 from timepoint.regression.features import LATENESS_FEATURES, FeatureSpec, model_rows
 from timepoint.regression.model import LinearModel
+from timepoint.regression.solver import NotConverged, Solver
 from timepoint.regression.studies import predictor_groups
 from timepoint.regression.training import Setting, Trainer, fit_linear
 from timepoint.sources.tables import read_table, table_path
@@ -228,10 +228,11 @@ def test_a_fit_that_can_be_worked_by_hand(spark, alpha, slope):
     assert [row.predicted for row in predicted] == pytest.approx([3 - slope, 3, 3 + slope])
 
 
-def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+@pytest.mark.parametrize("block_entries", [1000, 2])
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, block_entries):
     rows = small_table(spark, [("ab"[i % 2], None, i, i * i, i % 3) for i in range(9)], TOY_COLUMNS)
-    with pytest.warns(RuntimeWarning, match="No convergence after 2 iterations"):
-        fit_linear(rows, TOY, solver=Solver(max_iterations=2))
+    with pytest.raises(NotConverged, match="No convergence after 2 iterations"):
+        fit_linear(rows, TOY, solver=Solver(block_entries, max_iterations=2))
 
 
 def test_encoders_on_first_unseen_and_null_levels(spark, tmp_path):
@@ -289,8 +290,8 @@ def test_beyond_the_size_limits_the_cluster_gives_the_same_fit(spark, monkeypatc
     monkeypatch.setattr(levels, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(ordinals, "MAX_LISTED_VALUES", 0)
     # Of the nine terms, this makes hubs of the numeric ones and leaves the levels to be joined.
-    monkeypatch.setattr(distributed, "MAX_HUBS", 9)
-    scores, *tables = outcome(Trainer(rows, TOY, [{0, 1}, {1}], Solver(in_memory_mb=0)))
+    monkeypatch.setattr(solver, "MAX_HUBS", 9)
+    scores, *tables = outcome(Trainer(rows, TOY, [{0, 1}, {1}], Solver(block_entries=40)))
     assert scores == pytest.approx(expected_scores, abs=1e-7)
     for table, expected in zip(tables, expected_tables):
         assert_same_table(table, expected, tolerance=1e-7)

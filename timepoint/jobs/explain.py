@@ -1,6 +1,6 @@
 """The regression jobs: the full search with reports and diagnostics, and a single saved fit.
 
-``solver`` overrides fields of :class:`~timepoint.regression.equations.Solver`.
+``solver`` overrides fields of :class:`~timepoint.regression.solver.Solver`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,10 +17,10 @@ from timepoint.functions.times import WeekStart
 from timepoint.operators.quality import cardinality, column_profile
 from timepoint.operators.sampling import train_test_split
 from timepoint.regression import diagnostics
-from timepoint.regression.equations import Solver
 from timepoint.regression.features import LATENESS_FEATURES, STORED_INPUTS, model_rows
 from timepoint.regression.model import LinearModel
 from timepoint.regression.selection import RIDGE_ALPHAS, grid_search, settings_grid
+from timepoint.regression.solver import Solver
 from timepoint.regression.training import Score, fit_linear
 from timepoint.sources.csv_files import write_csv, write_csv_tables
 from timepoint.sources.feature_store import FileFormat, read_stop_calls, select_with_row_id

@@ -1,4 +1,4 @@
-"""NumPy over Arrow batches inside tasks, for the dense linear algebra that SQL does slowly."""
+"""NumPy over Arrow batches inside tasks, for the linear algebra that SQL does slowly."""
 
 from collections.abc import Callable, Iterator
 
@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import timepoint
@@ -46,3 +46,18 @@ def sum_over_batches(
         yield _entries(sum(map(summarize, batches), np.zeros(shape)))
 
     return _added_up(df.mapInArrow(per_task, _ENTRIES), shape)
+
+
+def cogrouped(
+    left: DataFrame,
+    right: DataFrame,
+    group: Column,
+    groups: int,
+    combine: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Combine two tables' rows by a ``group`` numbered from 0. Each has a task and is held in its memory."""
+    sides = (side.withColumn("_group", group).repartitionById(groups, "_group") for side in (left, right))
+    # Fresh names keep apart the columns of two sides that come from one table.
+    left, right = (side.toDF(*side.columns).groupBy("_group") for side in sides)
+    return left.cogroup(right).applyInArrow(lambda first, second: combine(first, second), schema)

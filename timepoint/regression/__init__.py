@@ -7,7 +7,7 @@ In reading order:
 
 - ``features``, ``ordinals``, ``levels``: the inputs, and what their encoders learn
 - ``sums``: the aggregations over the rows
-- ``equations``: the solver, with ``in_memory`` and ``distributed`` as its two forms
+- ``equations``: the normal equations that follow from those; ``solver`` solves them on the cluster
 - ``training``: fits and scores on any folds; ``model`` is the result
 - ``selection``, ``studies``, ``diagnostics``: the questions asked of those fits
 - ``encoding``: the same features as vectors, for other learners

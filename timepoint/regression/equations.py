@@ -1,33 +1,29 @@
-"""The normal equations of a linear model, and the iteration that solves them.
+"""The normal equations of linear models: set up from sums of products, solved, and scored on the same sums.
 
-Their matrix has a row per one-hot level and per numeric value, and is sparse. It is held either in
-memory or as a DataFrame, depending on its measured size; this module has what both forms share.
-Arrays with one entry per *block* follow the model's inputs, then the constant, then the label.
+Their matrix has a row per one-hot level and per numeric value. It grows with the network, so it and the levels'
+coefficients stay DataFrames. Arrays with an entry per *input* follow the model's inputs, the constant and the label.
 """
 
-import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol
+from functools import cached_property
 
 import numpy as np
-
-from timepoint.regression.levels import LevelTable
-
-# Where the constant 1 and the label stand in every array over blocks or over numeric values.
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from timepoint.functions.arrays import dot
+from timepoint.functions.common import constant
+from timepoint.functions.weighted import RECORDS
+from timepoint.regression.features import FeatureSpec, input_of, term_prefix
+from timepoint.regression.levels import LevelTable, measured_bytes
+from timepoint.regression.solver import BlockSystems, NotConverged, Solver
+from timepoint.workspace import materialize, small_table
+
+# Where the constant 1 and the label stand in every array over inputs or over numeric values.
 CONSTANT, LABEL = -2, -1
 
 
-@dataclass(frozen=True)
-class Solver:
-    """Where the equations are solved, and how closely."""
-
-    in_memory_mb: int = 256
-    """Sums that measure more than this are solved across the cluster."""
-    tolerance: float = 1e-8
-    """The iteration stops once the residual has shrunk to this part of its first size."""
-    max_iterations: int = 5000
-
-
 @dataclass(frozen=True)
 class EncodedRows:
     """The rows of some folds as one encoder sees them."""
@@ -43,62 +39,101 @@ class EncodedRows:
         return round(self.numeric_products[CONSTANT, CONSTANT])
 
 
-@dataclass(frozen=True)
-class Solution:
-    """Coefficients for several settings. Only the equations that made them can read ``levels``."""
-
-    levels: Any
-    numeric: np.ndarray
-    """One row per setting: ordinal and scaled coefficients, the intercept, and 0 for the label."""
-
-    def numeric_factors(self) -> np.ndarray:
-        """The numeric coefficients, with 1 for the constant and the label."""
-        factors = self.numeric.copy()
-        factors[:, [CONSTANT, LABEL]] = 1
-        return factors
-
-
-class Equations(Protocol):
-    """Sums of products that can be solved for coefficients and that can score them."""
-
-    def solve(self, rows: EncodedRows, active: np.ndarray, penalties: np.ndarray) -> Solution:
-        """Minimise squared error plus penalised squared coefficients, given per setting and block.
-
-        Inactive blocks and each one-hot column's first level keep the coefficient 0.
+class Solutions:
+    """The coefficients of every setting on every system, that is, training set."""
+
+    def __init__(self, coefficients: DataFrame, level_sums: DataFrame, spec: FeatureSpec, shape: tuple[int, int]):
+        self._coefficients, self._level_sums, self._onehot = coefficients, level_sums, len(spec.onehot)
+        totals = np.zeros((*shape, len(spec.inputs) + 2, 2))
+        by_input = coefficients.groupBy("system", "setting", input_of("term"))
+        for system, setting, number, *values in by_input.agg(F.sum("coefficient"), measured_bytes()).collect():
+            totals[system, setting, number] = values
+        self.is_finite = np.isfinite(totals).all()
+        self._sizes = totals[..., : self._onehot, 1].astype(int)
+        self.numeric = totals[..., self._onehot :, 0]
+        """Per system and setting: ordinal and scaled coefficients, the intercept, and 0 for the label."""
+
+    def levels(self, system: int, setting: int) -> LevelTable:
+        """``term`` and ``coefficient`` of the levels that one model fitted."""
+        own = (F.col("system") == system) & (F.col("setting") == setting) & (input_of("term") < self._onehot)
+        rows = self._coefficients.where(own).select("term", "coefficient")
+        return LevelTable(rows, self._sizes[system, setting].tolist())
+
+    @cached_property
+    def _weighted_sums(self) -> dict[tuple[int, int], list[list]]:
+        """The level sums times their coefficients, by fold and pair of inputs. One query serves all scores."""
+        others = self._coefficients.toDF("system", "setting", "other", "factor")
+        pairs = self._level_sums.join(self._coefficients, "term").join(others, ["system", "setting", "other"])
+        values = F.array_prepend(F.coalesce("sums", F.array()), F.col(RECORDS) * F.col("factor"))
+        keys = ["system", "setting", "fold", input_of("term").alias("i"), input_of("other").alias("j")]
+        parts = pairs.select(*keys, "coefficient", F.posexplode(values).alias("position", "value"))
+        totals = parts.groupBy(parts.drop("coefficient", "value").columns).agg(F.sum(parts.coefficient * parts.value))
+        found = {}
+        for system, setting, *rest in zip(*totals.toArrow().to_pydict().values()):
+            found.setdefault((system, setting), []).append(rest)
+        return found
+
+    def contribution_products(self, system: int, setting: int, rows: EncodedRows) -> np.ndarray:
+        """Over the rows, the summed products of what each input adds to a model's prediction, 1 and the label."""
+        of_levels, raw = np.zeros((self._onehot, self._onehot)), np.zeros((self._onehot, len(rows.level_encoding)))
+        for fold, i, j, position, value in self._weighted_sums.get((system, setting), ()):
+            if fold in rows.folds and position:
+                raw[i, position - 1] += value
+            elif fold in rows.folds:
+                of_levels[i, j] = of_levels[j, i] = of_levels[i, j] + value
+        factors = np.append(self.numeric[system, setting, :CONSTANT], [1, 1])
+        mixed = raw @ rows.level_encoding * factors
+        return np.block([[of_levels, mixed], [mixed.T, rows.numeric_products * np.outer(factors, factors)]])
+
+
+class NormalEquations:
+    """Stored level sums, from which the equations of any set of folds follow."""
+
+    def __init__(self, level_sums: DataFrame, spec: FeatureSpec, solver: Solver):
+        self._level_sums, self._spec, self._solver = materialize(level_sums), spec, solver
+        self._numeric_terms = [term_prefix(number) for number in range(len(spec.onehot), len(spec.inputs) + 2)]
+        entries = F.when(F.col("term") == F.col("other"), 1 + 2 * len(self._numeric_terms)).otherwise(2)
+        pairs = self._level_sums.groupBy("term", "other").agg(F.collect_list("fold").alias("folds"))
+        by_fold = pairs.select("*", F.explode("folds").alias("fold")).groupBy("fold", input_of("term").alias("input"))
+        self._inputs = by_fold.agg(F.min("term").alias("first"), F.sum(entries / F.size("folds")).alias("size")).collect()
+
+    def _first_levels(self, folds: frozenset[int]) -> list[str]:
+        present = sorted((row.first, row.input) for row in self._inputs if row.fold in folds)
+        return list({number: term for term, number in reversed(present)}.values())
+
+    def _entries(self, systems: Sequence[EncodedRows]) -> DataFrame:
+        """Each system's entries ``term``, ``other``, ``value`` on both sides of the diagonal."""
+        terms, system = self._numeric_terms, F.col("system")
+        folds = constant([sorted(rows.folds) for rows in systems], "array<array<int>>")
+        chosen = self._level_sums.select("*", F.posexplode(folds).alias("system", "folds"))
+        chosen = chosen.where(F.array_contains("folds", F.col("fold")))
+        encoding = constant([rows.level_encoding.T.tolist() for rows in systems], "array<array<array<double>>>")
+        encoded = F.map_from_arrays(F.lit(terms), F.transform(encoding[system], lambda weights: dot(weights, "sums")))
+        upper = chosen.select(system, "term", "other", F.col(RECORDS).alias("value")).union(
+            chosen.where(F.isnotnull("sums")).select(system, "term", F.explode(encoded))
+        )
+        lower = upper.where(F.col("term") != F.col("other")).select(system, "other", "term", "value")
+        products = np.ndenumerate([rows.numeric_products for rows in systems])
+        numeric = [(number, terms[i], terms[j], value) for (number, i, j), value in products]
+        numeric = small_table(upper.sparkSession, numeric, "system int, term string, other string, value double")
+        entries = upper.union(lower).union(numeric.coalesce(1))
+        return entries.groupBy(system, "term", "other").agg(F.sum("value").alias("value"))
+
+    def solve(self, systems: Sequence[EncodedRows], active: np.ndarray, penalties: np.ndarray) -> Solutions:
+        """Minimise squared error plus penalised squared coefficients, given per system, setting and input.
+
+        Inactive inputs and each one-hot column's first level keep the coefficient 0.
         """
-
-    def contribution_products(self, rows: EncodedRows, solution: Solution) -> np.ndarray:
-        """Per setting, the summed products of what each input adds to the prediction, 1 and the label."""
-
-    def level_coefficients(self, solution: Solution, setting: int) -> LevelTable:
-        """``term`` and ``coefficient`` of the levels that one setting fitted."""
-
-
-class Iterate(Protocol):
-    """State of conjugate gradients: estimate x, residual r, direction p, and matrix diagonal d."""
-
-    def measure(self) -> np.ndarray:
-        """Multiply p by the matrix, giving q, and return the sums of r²/d, pq, qr/d and q²/d."""
-
-    def advance(self, step: np.ndarray, momentum: np.ndarray) -> None:
-        """Set x += step × p, r -= step × q and then p = r/d + momentum × p."""
-
-
-def conjugate_gradients(iterate: Iterate, solver: Solver) -> None:
-    """Run diagonally preconditioned conjugate gradients on one or several systems at once.
-
-    The next residual's size is predicted from this step's sums, which leaves one reduction per
-    iteration. Collinear features are no obstacle: the iteration finds one of the optima.
-    """
-    target = None
-    for _ in range(solver.max_iterations):
-        residual, curvature, overlap, stretch = iterate.measure()
-        if target is None:
-            target = solver.tolerance**2 * residual
-        moving = (residual > target) & (curvature > 0)
-        if not moving.any():
-            return
-        step = moving * residual / np.where(moving, curvature, 1)
-        next_residual = np.maximum(residual - 2 * step * overlap + step**2 * stretch, 0)
-        iterate.advance(step, moving * next_residual / np.where(moving, residual, 1))
-    warnings.warn(f"No convergence after {solver.max_iterations} iterations.", RuntimeWarning, stacklevel=2)
+        entries, shape = self._entries(systems), active.shape[:2]
+        dropped = constant([self._first_levels(rows.folds) for rows in systems], "array<array<string>>")
+        rights = entries.where(F.col("other") == self._numeric_terms[LABEL]).withColumnRenamed("value", "r")
+        rights = rights.where(~F.array_contains(dropped[F.col("system")], F.col("term")))
+        by_setting = constant(np.where(active, penalties, -1).tolist(), "array<array<array<double>>>")[F.col("system")]
+        unknowns = rights.select("system", "term", "r", F.posexplode(by_setting).alias("setting", "penalty"))
+        unknowns = unknowns.withColumn("penalty", F.col("penalty")[input_of("term")]).where("penalty >= 0")
+        size = round(sum(row.size for row in self._inputs)) + len(self._numeric_terms) ** 2
+        coefficients = BlockSystems(entries, shape, size, self._solver).solve(unknowns)
+        solutions = Solutions(coefficients, self._level_sums, self._spec, shape)
+        if not solutions.is_finite:
+            raise NotConverged(self._solver)
+        return solutions

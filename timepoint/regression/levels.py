@@ -13,6 +13,11 @@ BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 64
 
 
+def measured_bytes() -> Column:
+    """Aggregate: the room that rows with a ``term`` would take in a broadcast."""
+    return F.sum(F.octet_length("term") + ROW_OVERHEAD_BYTES)
+
+
 @dataclass(frozen=True)
 class LevelTable:
     """One row per ``term`` of the one-hot columns, and the measured bytes of each column's rows."""
@@ -23,8 +28,7 @@ class LevelTable:
     @classmethod
     def measured(cls, rows: DataFrame, spec: FeatureSpec) -> "LevelTable":
         """Wrap stored rows, finding out how large each column's share is."""
-        size = F.sum(F.octet_length("term") + ROW_OVERHEAD_BYTES)
-        sizes = dict(rows.groupBy(input_of("term")).agg(size).collect())
+        sizes = dict(rows.groupBy(input_of("term")).agg(measured_bytes()).collect())
         return cls(rows, [sizes.get(number, 0) for number in range(len(spec.onehot))])
 
     @property

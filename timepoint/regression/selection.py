@@ -2,16 +2,15 @@
 
 import math
 from collections.abc import Collection, Iterable, Sequence
-from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.regression.equations import Solver
 from timepoint.regression.features import FeatureSpec
+from timepoint.regression.solver import Solver
 from timepoint.regression.training import Fits, Score, Setting, Trainer
-from timepoint.workspace import run_together, small_table
+from timepoint.workspace import small_table
 
 # The ridge penalties that the search tries.
 RIDGE_ALPHAS = (0.001, 0.01, 0.1, 1.0)
@@ -68,18 +67,17 @@ def grid_search(
     folds = frozenset(folds)
     if len(folds) < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    trainer = Trainer(rows, spec, [folds, *(folds - {fold} for fold in folds)], solver)
-
-    def hold_out(fold: int) -> tuple[list[Score], list[Score]]:
-        fits = trainer.fit(folds - {fold}, settings)
-        return trainer.score(fits, folds - {fold}), trainer.score(fits, {fold})
-
-    training, validation = zip(*run_together(rows.sparkSession, *(partial(hold_out, fold) for fold in folds)))
+    training_sets = [folds, *(folds - {fold} for fold in folds)]
+    trainer = Trainer(rows, spec, training_sets, solver)
+    # Refitting every setting along with the folds costs less than a second run for the winners.
+    on_all, *on_others = trainer.fit_all(training_sets, settings)
+    training = [trainer.score(fits, folds - {fold}) for fits, fold in zip(on_others, folds)]
+    validation = [trainer.score(fits, {fold}) for fits, fold in zip(on_others, folds)]
     trials = [
         Trial(setting, _mean_r2(scores[i] for scores in training), _mean_r2(scores[i] for scores in validation))
-        for i, setting in enumerate(settings)
+        for i, setting in enumerate(on_all.settings)
     ]
     winners = {}
     for trial in sorted(trials, key=_best_first):
         winners.setdefault(trial.setting.model, trial.setting)
-    return SearchResult(trainer, trials, trainer.fit(folds, list(winners.values())))
+    return SearchResult(trainer, trials, on_all.only(winners.values()))

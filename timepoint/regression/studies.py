@@ -59,7 +59,7 @@ def candidate_gains(rows: DataFrame, spec: FeatureSpec, candidates: Sequence[str
     trials = {"none": (), **{name: (name,) for name in candidates}, "all": candidates}
     settings = [Setting(alpha, without=frozenset(candidates).difference(added)) for added in trials.values()]
     fits = trainer.fit({_TRAIN}, settings)
-    on_train, on_test = trainer.score(fits, {_TRAIN}), trainer.score(fits, {_TEST})
+    on_train, on_test = ([trainer.score(fits.only([s]), {fold})[0] for s in settings] for fold in (_TRAIN, _TEST))
     baseline = on_test[0].r2
     results = [
         (added, train.r2, test.r2, test.rmse, None if baseline is None else test.r2 - baseline)
@@ -82,9 +82,8 @@ def learning_curve(
     samples = {size: range(_TRAIN, fold + 1) for fold, size in rungs.items()}
     trainer = Trainer(rows.withColumn("fold", first_match([(~in_training, _TEST), *cases])), spec, samples.values())
     results = []
-    for size, folds in samples.items():
-        fits = trainer.fit(folds, settings)
-        for setting, train, test in zip(settings, trainer.score(fits, folds), trainer.score(fits, {_TEST})):
+    for (size, folds), fits in zip(samples.items(), trainer.fit_all(list(samples.values()), settings)):
+        for setting, train, test in zip(fits.settings, trainer.score(fits, folds), trainer.score(fits, {_TEST})):
             results.append((size, setting.model, setting.alpha, train.records, train.r2, test.r2, test.rmse))
     schema = f"sample_size int, model string, alpha double, records bigint, {_SCORES}"
     return small_table(rows.sparkSession, results, schema)

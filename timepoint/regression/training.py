@@ -1,23 +1,19 @@
 """Least squares and ridge fits on any combination of folds, from sums that are taken once."""
 
-import logging
 import math
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.regression.distributed import DistributedEquations
-from timepoint.regression.equations import CONSTANT, LABEL, Equations, Solution, Solver
+from timepoint.regression.equations import CONSTANT, LABEL, NormalEquations, Solutions
 from timepoint.regression.features import FeatureSpec, NumericEncoder
-from timepoint.regression.in_memory import InMemoryEquations
 from timepoint.regression.model import LinearModel
-from timepoint.regression.sums import NumericSums, RawRows, collected_bytes, level_sums
-from timepoint.workspace import collectable_bytes, materialize, run_together
-
-logger = logging.getLogger(__name__)
+from timepoint.regression.solver import Solver
+from timepoint.regression.sums import NumericSums, RawRows, level_sums
+from timepoint.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -58,17 +54,15 @@ class Score:
 class Fits:
     """Several settings fitted on the same rows."""
 
-    settings: Sequence[Setting]
+    settings: Mapping[Setting, int]
+    """Each with its number among the solutions."""
     encoder: NumericEncoder
-    solution: Solution
-
+    solutions: Solutions
+    system: int
 
-def _equations_of(raw: RawRows, solver: Solver) -> Equations:
-    sums = materialize(level_sums(raw))
-    size, limit = collected_bytes(sums), collectable_bytes(sums.sparkSession, solver.in_memory_mb << 20)
-    form = InMemoryEquations if size <= limit else DistributedEquations
-    logger.info("The sums of products take %d bytes; using %s", size, form.__name__)
-    return form(sums, raw.spec, solver)
+    def only(self, settings: Iterable[Setting]) -> "Fits":
+        """The fits of some of the settings, in that order."""
+        return replace(self, settings={setting: self.settings[setting] for setting in settings})
 
 
 class Trainer:
@@ -83,26 +77,34 @@ class Trainer:
         self.spec = spec
         raw = RawRows(rows, spec, training_sets)
         self._numeric, self._equations = run_together(
-            rows.sparkSession, lambda: NumericSums(raw), lambda: _equations_of(raw, solver)
+            rows.sparkSession, lambda: NumericSums(raw), lambda: NormalEquations(level_sums(raw), spec, solver)
         )
 
+    def fit_all(self, training_sets: Sequence[Collection[int]], settings: Sequence[Setting]) -> list[Fits]:
+        """Fit the encoders and then every setting on each of some training sets, all in one run of the solver."""
+        encoders = [self._numeric.fit_encoder(folds) for folds in training_sets]
+        systems = list(map(self._numeric.encoded, training_sets, encoders))
+        inputs, active, penalties = self.spec.inputs, [], []
+        for rows in systems:
+            constant = {name for name, varies in zip(self.spec.scaled, self._numeric.varying(rows.folds)) if not varies}
+            active.append([[*(n not in s.without | constant for n in inputs), s.fit_intercept, False] for s in settings])
+            penalties.append([[s.alpha * rows.records] * len(inputs) + [0.0, 0.0] for s in settings])
+        solutions = self._equations.solve(systems, np.array(active), np.array(penalties))
+        numbered = {setting: number for number, setting in enumerate(settings)}
+        return [Fits(numbered, encoder, solutions, system) for system, encoder in enumerate(encoders)]
+
     def fit(self, folds: Collection[int], settings: Sequence[Setting]) -> Fits:
-        """Fit the encoders and then every setting on the rows of one of the training sets."""
-        encoder = self._numeric.fit_encoder(folds)
-        rows = self._numeric.encoded(folds, encoder)
-        inputs = self.spec.inputs
-        constant = {name for name, varies in zip(self.spec.scaled, self._numeric.varying(folds)) if not varies}
-        active = [[*(name not in s.without | constant for name in inputs), s.fit_intercept, False] for s in settings]
-        penalties = [[s.alpha * rows.records] * len(inputs) + [0.0, 0.0] for s in settings]
-        return Fits(settings, encoder, self._equations.solve(rows, np.array(active), np.array(penalties)))
+        """:meth:`fit_all` for one training set."""
+        return self.fit_all([folds], settings)[0]
 
     def score(self, fits: Fits, folds: Collection[int]) -> list[Score]:
         """Score each fitted setting on the rows of the folds."""
         rows = self._numeric.encoded(folds, fits.encoder)
         inputs, label_varies = self.spec.inputs, self._numeric.varying(folds)[LABEL]
-        all_products = self._equations.contribution_products(rows, fits.solution) / max(rows.records, 1)
         scores = []
-        for products, intercept in zip(all_products, fits.solution.numeric[:, CONSTANT]):
+        for number in fits.settings.values():
+            products = fits.solutions.contribution_products(fits.system, number, rows) / max(rows.records, 1)
+            intercept = fits.solutions.numeric[fits.system, number, CONSTANT]
             # A row's error is the inputs' contributions plus the intercept minus the label.
             error = np.array([1.0] * len(inputs) + [intercept, -1.0])
             squared_error = max(float(error @ products @ error), 0.0)
@@ -114,9 +116,8 @@ class Trainer:
 
     def model(self, fits: Fits, setting: Setting) -> LinearModel:
         """One fitted setting as a model that can predict and be saved."""
-        index = fits.settings.index(setting)
-        *coefficients, intercept, _ = fits.solution.numeric[index].tolist()
-        levels = self._equations.level_coefficients(fits.solution, index)
+        *coefficients, intercept, _ = fits.solutions.numeric[fits.system, fits.settings[setting]].tolist()
+        levels = fits.solutions.levels(fits.system, fits.settings[setting])
         return LinearModel(self.spec, fits.encoder, levels, tuple(coefficients), intercept)
 
 

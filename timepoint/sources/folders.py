@@ -26,6 +26,13 @@ class Folder:
         """The folder of that name inside this one."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def make_child(self, name: str) -> "OwnFolder":
+        """Make a folder inside this one. It must not exist yet."""
+        if self.holds(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._files.mkdirs(self._entry(name))
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
     def make_temporary_child(self, prefix: str) -> "Folder":
         """Make a new, uniquely named folder inside this one, to be removed when the JVM exits."""
         name = f"{prefix}-{uuid.uuid4().hex}"
@@ -37,6 +44,10 @@ class Folder:
         """Whether a file or folder of that name lies in this folder."""
         return self._files.exists(self._entry(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a pattern such as ``day=*``."""
+        return [found.getPath().getName() for found in self._files.globStatus(self._entry(pattern)) or []]
+
     def write_json(self, name: str, document: Any) -> None:
         """Write or replace a small document."""
         stream = self._files.create(self._entry(name), True)
@@ -65,3 +76,11 @@ class Folder:
         """Sorted names of the folders inside this one that were marked complete."""
         markers = self._files.globStatus(self._entry(f"*/{_MARKER}")) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made. No other kind can be removed."""
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path_class(self.path), True)

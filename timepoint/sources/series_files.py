@@ -7,7 +7,7 @@ from timepoint.functions.text import format_number_list
 from timepoint.sources.csv_files import read_csv, write_csv
 from timepoint.sources.feature_store import FileFormat
 from timepoint.sources.tables import read_as
-from timepoint.workspace import scratch_folder, store
+from timepoint.workspace import materialize, store
 
 # Spark decodes up to 4,096 rows of a row group at once. Filled series compress so well that a group
 # of the usual size would hold that many, which take hundreds of megabytes once decoded.
@@ -17,7 +17,7 @@ _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": SERIES_PER_ROW_GROUP}
 
 def stage_series(series: DataFrame) -> DataFrame:
     """Compute rows that each hold a whole series once, for several later steps to read."""
-    return store(series, scratch_folder(series.sparkSession, "stage"), options=_SHORT_ROW_GROUPS)
+    return materialize(series, options=_SHORT_ROW_GROUPS)
 
 
 def write_series_parquet(series: DataFrame, path: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Intermediate results on shared storage, where they outlive any executor, and running steps side by side."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from timepoint.sources.folders import Folder
+from timepoint.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-RESULT_SETTING = "spark.driver.maxResultSize"
+
+_staged: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,16 +49,19 @@ def store(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for results that several later steps read."""
-    return store(df, scratch_folder(df.sparkSession, "stage"), partition_by)
+    spark = df.sparkSession
+    folder = Folder(spark, _session_folder(spark, shared_folder(spark))).make_child(f"stage-{uuid.uuid4().hex}")
+    staged = store(df, folder.path, partition_by, options)
+    _staged[staged] = folder
+    return staged
 
 
-def collectable_bytes(spark: SparkSession, wanted: int) -> int:
-    """How much of ``wanted`` may be collected at once: at most half of what the session allows."""
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(RESULT_SETTING, "1g").strip().lower()).groups()
-    allowed = int(number) << 10 * " kmgtp".index(unit or " ")
-    return min(wanted, allowed // 2) if allowed else wanted
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again."""
+    for table in tables:
+        _staged.pop(table).remove()
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
