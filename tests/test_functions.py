@@ -58,7 +58,8 @@ def test_times_survive_text_and_seconds_whatever_the_zone(evaluate):
     moments = [SKIPPED_IN_SPRING, datetime(1969, 12, 31, 23, 59, 1), None]
     assert evaluate(times.format_time("x"), moments, "timestamp_ntz")[0] == "2024-03-10 02:30:00"
     assert evaluate(times.parse_time(times.format_time("x")), moments, "timestamp_ntz") == moments
-    assert evaluate(times.from_wall_seconds(times.wall_seconds("x")), moments, "timestamp_ntz") == moments
+    seconds = [moment and (moment - datetime(1970, 1, 1)).total_seconds() for moment in moments]
+    assert evaluate(times.wall_seconds("x"), moments, "timestamp_ntz") == seconds
 
 
 @pytest.mark.parametrize(("wrap", "expected"), [(False, [-1435, 1]), (True, [5, 1])])
@@ -125,6 +126,12 @@ def test_the_end_of_a_list_is_read_only_if_all_of_it_is_sound(evaluate):
     assert evaluate(text.parse_number_list("x", last=2), texts, "string") == [[2, 3], [4], [], None, None]
 
 
+@pytest.mark.parametrize("last", [None, 2])
+def test_a_number_that_overflows_damages_its_list(evaluate, last):
+    texts = ["[1e999]", "[-1E999, 2, 3]", f"[{'9' * 309}, 2, 3]", "[1e308, 1e-999]"]
+    assert evaluate(text.parse_number_list("x", last), texts, "string") == [None, None, None, [1e308, 0]]
+
+
 def test_long_lists_survive_as_text(evaluate):
     values = [1 / 3, -1e-7, 2e21, 0.0] * 20_000
     assert evaluate(text.parse_number_list(text.format_number_list("x")), [values, []], "array<double>") == [values, []]

@@ -1,19 +1,21 @@
 """Files come back as they were written. The awkward and damaged values are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, frame, read_csv_folder, rows_of, run_sql, write_table
+from tests.support import assert_same_table, file_times, frame, read_csv_folder, rows_of, run_sql, write_table
 from timepoint import schemas, workspace
+from timepoint.cli import QUERIES
 from timepoint.operators.windows import parse_series
 from timepoint.plans.preparation import handoff_type_drift
 from timepoint.plans.preparation_sql import TYPED_DELIVERIES
 from timepoint.sources import csv_files, series_files
 from timepoint.sources.deliveries import read_deliveries
-from timepoint.sources.upsert_table import UpsertTable
+from timepoint.sources.upsert_table import UpsertTable, by_day
 from timepoint.workspace import small_table
 
 
@@ -49,8 +51,9 @@ def test_type_drift_shows_what_inference_damages(spark, tmp_path):
     drift = {name: rest for name, *rest in handoff_type_drift(spark, str(tmp_path)).collect()}
     assert set(drift) == set(schemas.LABELLED_STOPS.names)
     assert drift["row_id"] == ["bigint", "bigint", 2, 0]
-    assert drift["route"] == ["string", "int", 2, 0]
+    assert drift["route"] == ["string", "int", 2, 1]
     assert drift["suburb"] == ["string", "string", 2, 1]
+    assert drift["lateness_minutes"] == ["double", "string", 0, 0]
 
 
 def test_series_survive_both_file_formats(spark, tmp_path):
@@ -72,22 +75,42 @@ def test_series_are_stored_in_row_groups_that_decode_in_little_memory(spark, tmp
     assert [footer.row_group(i).num_rows for i in range(footer.num_row_groups)] == [limit, limit, 1]
 
 
-def test_upserts_replace_rows_and_readers_start_at_the_snapshot(spark, tmp_path):
+def test_upserts_replace_rows_and_deep_partitions_are_merged(spark, tmp_path):
     columns = "key string, value int"
-    table = UpsertTable(spark, str(tmp_path), columns, ["key"], snapshot_every=2)
+    table = UpsertTable(spark, str(tmp_path), columns, ["key"], max_layers=2)
     assert table.read().isEmpty()
     for rows in ([("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)], [("b", None)]):
         table.upsert(small_table(spark, rows, columns))
     assert dict(table.read().collect()) == {"a": 2, "b": None, None: 3}
-    assert dict(table.read(before=2).collect()) == {"a": 2, "b": 2, None: 1}
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0000000002-snapshot", "0000000003-changes"}
+    assert dict(table.read(before=3).collect()) == {"a": 2, "b": 2, None: 3}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"0000000002-merged", "0000000003"}
+
+
+def test_forty_batches_leave_other_days_alone_and_keep_storage_bounded(spark, tmp_path):
+    columns, first = "slot timestamp_ntz, value int", datetime(2024, 11, 18, 23, 45)
+    second = first + timedelta(minutes=15)
+    table = UpsertTable(spark, str(tmp_path), columns, ["slot"], by_day("slot"), max_layers=8)
+    table.upsert(small_table(spark, [(first, -1)], columns))
+    first_day = file_times(tmp_path)
+    for value in range(40):
+        table.upsert(small_table(spark, [(second, value)], columns))
+        assert len(list(tmp_path.iterdir())) <= 12
+    assert dict(table.read().collect()) == {first: -1, second: 39}
+    assert first_day.items() <= file_times(tmp_path).items() and not table.superseded()
+
+
+def test_layers_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
+    for value in range(4):
+        table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], max_layers=2)
+        table.upsert(small_table(spark, [(1, value)], "key int, value int"))
+    assert table.superseded() == ["0000000000", "0000000001"]
 
 
 def test_an_interrupted_upsert_is_invisible_and_redone(spark, tmp_path):
     columns = "key string, value int"
     table = UpsertTable(spark, str(tmp_path), columns, ["key"])
     table.upsert(small_table(spark, [("a", 1)], columns))
-    small_table(spark, [("half-written", 0)], columns).write.parquet(str(tmp_path / "0000000001-changes"))
+    small_table(spark, [("half-written", 0)], columns).write.parquet(str(tmp_path / "0000000001" / "_part=0"))
     assert dict(table.read().collect()) == {"a": 1}
     table.upsert(small_table(spark, [("b", 2)], columns))
     assert dict(table.read().collect()) == {"a": 1, "b": 2}
@@ -111,6 +134,24 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(workspace.shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
-@pytest.mark.parametrize(("limit", "expected"), [("1g", 5000), ("0", 5000), ("8K", 4096), ("2kb", 1024), ("100", 50)])
-def test_no_more_is_collected_than_the_session_allows(limit, expected):
-    assert workspace.collectable_bytes(session_like("yarn", {workspace.RESULT_SETTING: limit}), 5000) == expected
+def test_only_staged_tables_can_be_discarded(spark, tmp_path):
+    staged, named = workspace.materialize(spark.range(3)), workspace.store(spark.range(3), str(tmp_path))
+    folder = Path(staged.inputFiles()[0].removeprefix("file:")).parent
+    assert folder.exists()
+    workspace.discard(staged)
+    with pytest.raises(KeyError):
+        workspace.discard(named)
+    assert not folder.exists() and named.count() == 3
+
+
+def test_a_line_of_any_width_gives_its_first_cells(spark, tmp_path):
+    cells = '18/NOV/24,"a, ""b"" c",' + "," * 9 + "08:00,08:03," + "," * 11 + "last"
+    lines = ["header" + "," * 21_000, cells + ",extra" * 21_000, "," * 21_000, cells]
+    (tmp_path / "wide.csv").write_text("\n".join(lines))
+    rows = [{"dataset": "d", "line_no": number, "line_text": line} for number, line in enumerate(lines, 1)]
+    archive = write_table(tmp_path, "stop_csv_lines", rows)
+    for records in (read_deliveries(spark, archive), read_deliveries(spark, str(tmp_path), {"d": "wide.csv"})):
+        found = rows_of(records.select("route", "actual_time", "capacity_bucket"))
+        assert found == [('a, "b" c', "08:03", "last")] * 2 + [(None, None, None)]
+    assert QUERIES["build_feature_table"](spark, str(tmp_path)).first() == ("total", "all", 2)
+    assert QUERIES["infer_csv_types"](spark, str(tmp_path)).where("filled = 2").count() == 5

@@ -82,12 +82,21 @@ def test_scores_are_appended_once_with_the_models_own_calendar(spark, awkward_di
     assert_same_table(streamed, residuals(model, model_rows(calls, spec, labelled=False), ["row_id", "dataset"]))
 
 
-def test_closed_slots_stay_in_the_table_and_ignore_stragglers(spark, tmp_path):
+def test_stragglers_count_however_late_they_are(spark, tmp_path):
     def record(day):
         return {"calendar_date": date(2024, 11, day), "timetable_time": "08:00", "actual_time": "08:02", "dataset": "d"}
 
     (tmp_path / "inbox").mkdir()
     for number in range(2):
         pq.write_table(arrow_table("stop_records", [record(1), record(20)]), tmp_path / "inbox" / f"{number}.parquet")
-        slots = stream_route_slots(spark, str(tmp_path / "inbox"), str(tmp_path / "output"), close_after="7 days")
-    assert {row.slot.day: row.records for row in slots.collect()} == {1: 1, 20: 2}
+        slots = stream_route_slots(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+    assert {row.slot.day: row.records for row in slots.collect()} == {1: 2, 20: 2}
+
+
+def test_a_stream_carries_on_after_an_overlong_line(spark, tmp_path):
+    line = "18/NOV/24" + "," * 11 + "08:00,08:00"
+    (tmp_path / "inbox").mkdir()
+    for number, text in enumerate([line + "," * 21_000, line]):
+        (tmp_path / "inbox" / f"{number}.csv").write_text(f"header\n{text}\n")
+        counts = stream_summary(spark, str(tmp_path), str(tmp_path / "output"), periods={"d": "inbox"})
+    assert counts.collect() == [("d", "On Time", 2, 1.0)]

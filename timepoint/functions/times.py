@@ -67,11 +67,6 @@ def wall_seconds(time: ColumnOrName) -> Column:
     return seconds_between(F.lit(_EPOCH), time)
 
 
-def from_wall_seconds(seconds: Column | int | None) -> Column:
-    """The inverse of :func:`wall_seconds`."""
-    return F.lit(_EPOCH).cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND") * F.lit(seconds).cast("bigint")
-
-
 def combine_date_clock(date: ColumnOrName, clock: str) -> Column:
     """A date and a column of ``HH:mm`` text as one time; null if either is missing or unreadable."""
     return add_minutes(date, parse_clock(clock))

@@ -41,11 +41,19 @@ def _forecast(spark: SparkSession, source: str, target: str, model: str | None,
     timed.select("item_id", "step", "slot", "q10", "q50", "q90").write.parquet(target, mode="overwrite")
 
 
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """A checksum of the names, sizes and times of the files at a path. Their content isn't read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def _run_stages(spark: SparkSession, source: str, output: str, stages: Mapping[str, partial]) -> None:
     """Feed each stage the one before it. A stage is skipped if it finished on that very input and settings."""
-    input_version = source
+    input_version = _fingerprint(spark, source)
     for name, stage in stages.items():
         folder, made_from = Folder(spark, f"{output}/{name}"), {"input": input_version, **stage.keywords}
+        if model := made_from.get("model"):
+            made_from["model"] = _fingerprint(spark, model)
         if folder.is_complete() and folder.read_json(_LINEAGE_FILE)["made_from"] == made_from:
             logger.info("Skipping the finished stage %s", name)
         else:
@@ -68,7 +76,7 @@ def records_to_forecasts(
     """Write ``features``, ``series`` and ``forecasts`` in ``output``, and return the forecasts.
 
     Run again, it skips the finished stages and redoes those that are half-written or whose settings
-    changed. Inputs are known by their paths, so give new ``records`` or a new saved ``model`` their own.
+    changed. A new, changed or missing file in ``records`` or in the saved ``model`` counts as a change.
     """
     stages = {
         "features": partial(_prepare, wrap_midnight=wrap_midnight, week_start=week_start),

@@ -15,13 +15,13 @@ from timepoint.operators.windows import TRAINING_SHARE, split_by_start
 from timepoint.sources.csv_files import publish_csv
 from timepoint.sources.feature_store import FileFormat, read_stop_calls
 from timepoint.sources.series_files import stage_series, write_series_csv, write_series_parquet
-from timepoint.sources.upsert_table import UpsertTable
+from timepoint.sources.upsert_table import UpsertTable, by_day
 from timepoint.workspace import run_together
 
 logger = logging.getLogger(__name__)
 
-_SLOT_KEY = ["item_id", "slot"]
-_STORED_SLOTS = "item_id string, slot timestamp_ntz, records bigint, minutes double, datasets array<string>"
+_SHARE_KEY = ["item_id", "slot", "dataset"]
+_SHARES = "item_id string, slot timestamp_ntz, dataset string, records bigint, minutes double"
 
 
 def build_series(
@@ -57,11 +57,18 @@ def build_series(
     return union_all([train, test])
 
 
+def _shares(spark: SparkSession, table: str) -> UpsertTable:
+    """What each delivery adds to each slot. A share that was withdrawn has no records."""
+    return UpsertTable(spark, table, _SHARES, _SHARE_KEY, by_day("slot"))
+
+
 def read_slots(spark: SparkSession, table: str) -> DataFrame:
     """The merged slots with their mean ``value`` and the number of ``datasets`` that reached them."""
-    stored = UpsertTable(spark, table, _STORED_SLOTS, _SLOT_KEY).read()
-    value = F.col("minutes") / F.col(RECORDS)
-    return stored.select(*_SLOT_KEY, RECORDS, value.alias("value"), F.size("datasets").alias("datasets"))
+    return _shares(spark, table).read().where(F.col(RECORDS) > 0).groupBy("item_id", "slot").agg(
+        F.sum(RECORDS).alias(RECORDS),
+        (F.sum("minutes") / F.sum(RECORDS)).alias("value"),
+        F.count("*").cast("int").alias("datasets"),
+    )
 
 
 def merge_slots(
@@ -69,21 +76,14 @@ def merge_slots(
 ) -> DataFrame:
     """Merge one delivery, late rows included, into the stored slot means, and return the table.
 
-    A slot remembers the deliveries it holds, so merging one again changes nothing. Stored slots
-    outside the delivery's span of time are not read.
+    A delivery that comes again replaces its earlier self, so the table is always what a rebuild would
+    give. Only the shares that differ are written.
     """
-    calls = read_stop_calls(spark, source, file_format).where(F.col("dataset") == dataset)
-    observations = series.series_observations(calls)
-    first, last = series.slot_span(observations)
-    slots = UpsertTable(spark, table, _STORED_SLOTS, _SLOT_KEY)
-    stored = slots.read().where(F.col("slot").between(first, last))
-    held = stored.select(*_SLOT_KEY, F.struct(RECORDS, "minutes").alias("held"), "datasets")
-    joined = series.resample_mean(observations).join(held, _SLOT_KEY, "left")
-    datasets = F.coalesce("datasets", F.array().cast("array<string>"))
-    changed = joined.where(~F.array_contains(datasets, dataset)).select(
-        *_SLOT_KEY,
-        *((F.col(name) + F.coalesce(f"held.{name}", F.lit(0))).alias(name) for name in (RECORDS, "minutes")),
-        F.array_append(datasets, dataset).alias("datasets"),
-    )
-    slots.upsert(changed)
+    in_delivery = F.col("dataset") == dataset
+    observations = series.series_observations(read_stop_calls(spark, source, file_format).where(in_delivery))
+    arrived = series.resample_mean(observations).withColumn("dataset", F.lit(dataset)).drop("value")
+    shares, sums = _shares(spark, table), F.struct(RECORDS, "minutes")
+    held = shares.read().where(in_delivery).select(*_SHARE_KEY, sums.alias("held"))
+    compared = arrived.join(held, _SHARE_KEY, "full").fillna(0, [RECORDS, "minutes"])
+    shares.upsert(compared.where(~sums.eqNullSafe(F.col("held"))).drop("held"))
     return read_slots(spark, table)

@@ -51,13 +51,6 @@ def resample_mean(observations: DataFrame, minutes: int = SLOT_MINUTES) -> DataF
     return slots.withColumn("value", F.col("minutes") / F.col(RECORDS))
 
 
-def slot_span(observations: DataFrame, minutes: int = SLOT_MINUTES) -> tuple[Column, Column]:
-    """The first and the last observed slot as constants, which a filter can push down to files."""
-    slots = observations.select(times.slot_start("timetable_time", minutes).alias("slot"))
-    first, last = slots.agg(times.wall_seconds(F.min("slot")), times.wall_seconds(F.max("slot"))).first()
-    return times.from_wall_seconds(first), times.from_wall_seconds(last)
-
-
 def min_observations(slots: DataFrame, minimum: int = MIN_OBSERVED_SLOTS) -> DataFrame:
     """Keep the items with enough observed slots. Do this before filling, which multiplies rows."""
     whole_item = _in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

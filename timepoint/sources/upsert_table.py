@@ -1,52 +1,88 @@
-"""A keyed Parquet table that takes upserts without rewriting its rows in place."""
+"""A keyed, partitioned Parquet table that takes upserts without rewriting its rows in place."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from timepoint.operators.columns import union_all
-from timepoint.sources.folders import Folder
+from timepoint.sources.folders import Folder, OwnFolder
+
+_MANIFEST = "_manifest.json"
+_DIGITS = 10
+
+Manifest = dict[str, list[str]]
+"""For each partition, the layers that hold its rows."""
+
+
+def by_day(time: str) -> Column:
+    """A partitioning by the date of a key column of wall-clock times."""
+    return F.unix_date(F.col(time).cast("date"))
 
 
 class UpsertTable:
-    """Each upsert writes its rows as one numbered version; the newest row of a key wins.
+    """Each upsert is a numbered version, and adds a layer to the partitions that it touches; the newest row wins.
+
+    A version counts only once it is marked complete, so an interrupted upsert changes nothing, and writing the
+    last version again replaces it. ``partition`` is a whole number that follows from the keys. A partition
+    with over ``max_layers`` layers is merged into one, while all others are left alone, so the cost of an
+    upsert doesn't grow with the table's history.
 
-    A version counts only once it is marked complete, so an interrupted upsert changes nothing, and
-    writing a version again replaces it. Every ``snapshot_every``-th version holds the whole table,
-    which bounds what a reader has to merge. Versions before the latest snapshot are no longer read
-    and can be left to the storage's retention rules.
+    Layers that the last two versions don't read are removed if this object wrote them. Those of earlier runs
+    are only listed, by :meth:`superseded`, for the storage's retention rules.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        partition: Column | int = 0,
+        max_layers: int = 16,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._partition = partition
+        self._max_layers = max_layers
+        self._made: dict[str, OwnFolder] = {}
 
-    def _versions(self) -> dict[int, str]:
-        return {int(name.partition("-")[0]): name for name in self._folder.complete_children()}
+    def _versions(self, before: int | None = None) -> list[str]:
+        return [name for name in self._folder.complete_children() if before is None or int(name) < before]
+
+    def _manifest(self, before: int | None) -> Manifest:
+        versions = self._versions(before)
+        return self._folder.child(versions[-1]).read_json(_MANIFEST) if versions else {}
+
+    def _rows(self, manifest: Manifest, matching: DataFrame | None = None) -> DataFrame:
+        if not manifest:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        paths = [f"{self._folder.path}/{layer}/{part}" for part, layers in manifest.items() for layer in layers]
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        version = F.substring(F.substring_index("_metadata.file_path", "/", -3), 1, _DIGITS).cast("bigint")
+        layered = rows.withColumn("_version", version)
+        if matching is not None:
+            layered = layered.join(matching, self._keys, "left_semi")
+        if len(paths) > len(manifest):
+            newest = [F.max_by(name, "_version").alias(name) for name in rows.columns if name not in self._keys]
+            layered = layered.groupBy(self._keys).agg(*newest)
+        return layered.select(rows.columns)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that stood before a version. Filters on keys reach the files.
+        """The current rows, or those that stood before the last or a later version. Filters on keys reach the files.
 
-        With a table of non-null keys as ``matching``, other rows are left out before versions are merged.
+        With a table of non-null keys as ``matching``, other rows are left out before layers are merged.
         """
-        parts = []
-        for version, name in sorted(self._versions().items(), reverse=True):
-            if before is not None and version >= before:
-                continue
-            rows = self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{name}")
-            if matching is not None:
-                rows = rows.join(matching, self._keys, "left_semi").select(rows.columns)
-            parts.append(rows.withColumn("_version", F.lit(version)))
-            if name.endswith("snapshot"):
-                break
-        return self._newest(parts) if parts else self._spark.createDataFrame([], self._schema).limit(0)
+        return self._rows(self._manifest(before), matching)
+
+    def _write_layer(self, rows: DataFrame, name: str) -> Folder:
+        if not self._folder.holds(name):
+            self._made[name] = self._folder.make_child(name)
+        layer = self._folder.child(name)
+        rows.withColumn("_part", F.lit(self._partition)).write.parquet(layer.path, "overwrite", "_part")
+        return layer
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, one per key, as the next version or as the one given.
@@ -54,19 +90,22 @@ class UpsertTable:
         A stream passes its batch number, so that a batch replayed after a stop lands only once.
         """
         if version is None:
-            version = max(self._versions(), default=-1) + 1
-        kind = "changes"
-        if version and version % self._snapshot_every == 0:
-            kind = "snapshot"
-            layers = (self.read(before=version), rows)
-            rows = self._newest([layer.withColumn("_version", F.lit(i)) for i, layer in enumerate(layers)])
-        target = self._folder.child(f"{version:010d}-{kind}")
-        rows.write.parquet(target.path, mode="overwrite")
-        target.mark_complete()
-
-    def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
-        columns = parts[0].drop("_version").columns
-        if len(parts) == 1:
-            return parts[0].select(columns)
-        newest = [F.max_by(name, "_version").alias(name) for name in columns if name not in self._keys]
-        return union_all(parts).groupBy(self._keys).agg(*newest).select(columns)
+            version = max(map(int, self._versions()), default=-1) + 1
+        name, manifest = f"{version:0{_DIGITS}d}", self._manifest(before=version)
+        changes = self._write_layer(rows, name)
+        for part in changes.names("_part=*"):
+            manifest.setdefault(part, []).append(name)
+        if deep := {part: layers for part, layers in manifest.items() if len(layers) > self._max_layers}:
+            self._write_layer(self._rows(deep), f"{name}-merged")
+            manifest |= {part: [f"{name}-merged"] for part in deep}
+        changes.write_json(_MANIFEST, manifest)
+        changes.mark_complete()
+        for layer in self._made.keys() & self.superseded():
+            self._made.pop(layer).remove()
+
+    def superseded(self) -> list[str]:
+        """The names of the layers, inside the table's folder, that neither of the last two versions reads."""
+        recent = self._versions()[-2:]
+        manifests = (self._folder.child(name).read_json(_MANIFEST) for name in recent)
+        needed = {layer for manifest in manifests for layers in manifest.values() for layer in layers}
+        return sorted(name for name in self._folder.names("[0-9]*") if recent[:1] > [name] and name not in needed)

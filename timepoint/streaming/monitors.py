@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions import times
@@ -11,7 +11,7 @@ from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import frequencies
 from timepoint.operators.records import prepare_records, timed_records
 from timepoint.sources.deliveries import parse_lines
-from timepoint.sources.upsert_table import UpsertTable
+from timepoint.sources.upsert_table import UpsertTable, by_day
 from timepoint.streaming.runner import arriving_records, for_each_batch, read_arrivals, table_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -26,9 +26,14 @@ _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def _keep_current(
-    aggregates: DataFrame, keys: list[str], output: str, every: str | None, settings: Mapping[str, str]
+    aggregates: DataFrame,
+    keys: list[str],
+    output: str,
+    every: str | None,
+    settings: Mapping[str, str],
+    partition: Column | int = 0,
 ) -> DataFrame:
-    table = UpsertTable(aggregates.sparkSession, table_folder(output), aggregates.schema, keys)
+    table = UpsertTable(aggregates.sparkSession, table_folder(output), aggregates.schema, keys, partition)
     for_each_batch(aggregates, table.upsert, output, every, settings)
     return table.read()
 
@@ -57,27 +62,20 @@ def stream_route_slots(
     output: str,
     every: str | None = None,
     periods: Mapping[str, str] | None = None,
-    close_after: str | None = None,
     wrap_midnight: bool = False,
 ) -> DataFrame:
     """Track each route's lateness per 15 minutes of scheduled time, correcting slots as late rows come.
 
-    By default every row counts however late it is, so the state has a row per route and slot; it is
-    kept on disk unless the session chose a store. Set ``close_after``, say to ``"35 days"``, to drop
-    the state of older slots and ignore their stragglers.
+    Every row counts however late it is, so the state has a row per route and slot; it is kept on disk
+    unless the session chose a store. The table is partitioned by day, and a batch touches only its own days.
     """
     timed = timed_records(arriving_records(spark, source, periods), wrap_midnight)
-    # Watermarks need zoned times, so the wall clock is read as UTC here and back again below.
-    minute = F.unix_date("calendar_date").cast("bigint") * times.MINUTES_PER_DAY + F.col("scheduled_minute")
-    events = timed.select("route", LATENESS, F.timestamp_seconds(minute * 60).alias("scheduled"))
-    if close_after is not None:
-        events = events.withWatermark("scheduled", close_after)
-    windows = events.groupBy("route", F.window("scheduled", f"{times.SLOT_MINUTES} minutes").alias("slot")).agg(
+    minute = F.col("scheduled_minute") - F.col("scheduled_minute") % times.SLOT_MINUTES
+    slots = timed.groupBy("route", times.add_minutes("calendar_date", minute).alias("slot")).agg(
         F.count("*").alias(RECORDS),
         F.avg(LATENESS).alias("avg_lateness"),
         F.max(LATENESS).alias("max_lateness"),
         F.count_if(F.col(LATENESS) > ON_TIME_LIMIT).alias("late_records"),
     )
-    slots = windows.withColumn("slot", times.from_wall_seconds(F.unix_seconds("slot.start")))
     settings = _STATE_ON_DISK if spark.conf.get(_STATE_STORE, None) is None else {}
-    return _keep_current(slots, ["route", "slot"], output, every, settings)
+    return _keep_current(slots, ["route", "slot"], output, every, settings, by_day("slot"))
