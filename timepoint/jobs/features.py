@@ -5,17 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint import schemas
 from timepoint.functions.draws import SEED
 from timepoint.functions.times import WeekStart
 from timepoint.operators.profiles import run_summary
 from timepoint.operators.records import prepare_records, select_features
 from timepoint.operators.sampling import SAMPLE_SIZES, sample_ladder
-from timepoint.sources.csv_files import publish_csv, read_csv, write_csv_tables
+from timepoint.sources.csv_files import publish_csv, write_csv, write_csv_tables
 from timepoint.sources.deliveries import read_deliveries
 from timepoint.sources.feature_store import read_features, replace_period
 from timepoint.sources.tables import read_as
-from timepoint.workspace import materialize
+from timepoint.workspace import discard, materialize, run_together
 
 
 def export_samples(ladder: DataFrame, sizes: Sequence[int], output: str, files: int | None = None) -> DataFrame:
@@ -27,6 +26,11 @@ def export_samples(ladder: DataFrame, sizes: Sequence[int], output: str, files:
     return drawn
 
 
+def _write_samples(features: DataFrame, sizes: Sequence[int], seed: int, output: str, files: int | None) -> None:
+    if sizes:
+        discard(export_samples(sample_ladder(features, sizes, seed=seed), sizes, output, files))
+
+
 def build_features(
     spark: SparkSession,
     raw: str,
@@ -41,19 +45,19 @@ def build_features(
 ) -> DataFrame:
     """From the delivered CSV files to the CSV feature table, its samples and a summary.
 
-    Writes ``features``, ``sample_SIZE`` and ``summary`` in ``output``. Samples and summary come from
-    the written table, so they describe what later jobs will read. The numbers of files follow the
-    size of the data unless they are given.
+    Writes ``features``, ``sample_SIZE`` and ``summary`` in ``output``. The text is parsed once, into a staged
+    Parquet table, from which all outputs are written side by side. The numbers of files follow the size of
+    the data unless they are given.
     """
     prepared = prepare_records(read_deliveries(spark, raw, periods), wrap_midnight, week_start)
-    features = publish_csv(select_features(prepared), f"{output}/features", table_files)
-    summary = publish_csv(run_summary(features), f"{output}/summary")
-    total = summary.where(F.col("section") == "total").first().records
-    if sample_sizes:
-        # Samples only copy cells, so these needn't be parsed and formatted again.
-        cells = read_csv(spark, f"{output}/features", schemas.as_text(schemas.FEATURES))
-        ladder = sample_ladder(cells, sample_sizes, seed=seed, total=total)
-        export_samples(ladder, sample_sizes, output, sample_files)
+    features = materialize(select_features(prepared))
+    summary, *_ = run_together(
+        spark,
+        lambda: publish_csv(run_summary(features), f"{output}/summary"),
+        lambda: write_csv(features, f"{output}/features", table_files),
+        lambda: _write_samples(features, sample_sizes, seed, output, sample_files),
+    )
+    discard(features)
     return summary.orderBy(F.desc("section"), F.desc("records"), "label")
 
 

@@ -8,7 +8,6 @@ from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import broadcast_if_small, frequencies
 
 REPEATED = "repeated"
-SUSPECT_BUCKETS = 1 << 22
 
 
 def _row_rules() -> dict[str, Column]:
@@ -25,30 +24,15 @@ def _row_rules() -> dict[str, Column]:
     }
 
 
-def _with_repeat_suspicion(raw: DataFrame) -> DataFrame:
-    """Add ``_suspect``, which holds for every repeated row and, by chance, for some others.
-
-    Repeats are looked for among the rows' hashes, which are far smaller. The repeated hashes
-    are folded into a fixed number of buckets, which bounds the broadcast whatever the table holds.
-    """
-    hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
-    bucket = F.pmod("_hash", F.lit(SUSPECT_BUCKETS)).alias("_bucket")
-    suspects = frequencies(hashed, "_hash").where(F.col(RECORDS) > 1).select(bucket).distinct()
-    marked = F.broadcast(suspects.withColumn("_suspect", F.lit(True)))
-    return hashed.select(*raw.columns, bucket).join(marked, "_bucket", "left")
-
-
 def failing_records(raw: DataFrame, weeks: DataFrame) -> DataFrame:
     """The records that break a rule, with ``broken_rules`` and the number of ``copies`` meant.
 
-    Only rows that fail or may be repeated are shuffled and compared in full. Equal ones are combined
-    on the map side and stay combined: a record gives one row for its first copy, if that fails, and
-    one for all further copies, however many there are.
+    Equal rows are combined on the map side and stay combined: a record gives one row for its first copy,
+    if that fails, and one for all further copies, however many there are.
     """
     broken = F.concat_ws(",", *(F.when(fails, name) for name, fails in _row_rules().items()))
-    dated = _with_repeat_suspicion(raw).join(broadcast_if_small(weeks), "dataset", "left")
-    doubtful = dated.withColumn("_broken", broken).where(F.col("_suspect") | (F.col("_broken") != ""))
-    checked = frequencies(doubtful, *raw.columns, "_broken")
+    distinct = frequencies(raw, *raw.columns).join(broadcast_if_small(weeks), "dataset", "left")
+    checked = distinct.withColumn("_broken", broken)
     first = F.struct(F.col("_broken").alias("rules"), F.lit(1).cast("bigint").alias("copies"))
     further = F.struct(
         F.concat_ws(",", F.nullif(F.col("_broken"), F.lit("")), F.lit(REPEATED)).alias("rules"),
