@@ -110,6 +110,25 @@ def test_autoregression_equals_a_plain_recursion(spark, request, tables):
     assert {(item, step): (slot, value) for item, step, slot, value in found} == expected
 
 
+def test_autoregression_is_precise_far_from_zero(spark, tmp_path):
+    row = {"row_id": 1, "item_id": "a", "start": "2024-01-01 00:00:00", "freq": "15min"}
+    write_table(tmp_path, "packed_series", [row | {"target": [1e8 + 0.3, 1e8 - 9.7] * 56}])
+    found = forecasts.autoregressive_forecast(spark, str(tmp_path)).orderBy("step").collect()
+    assert [row.forecast - 1e8 for row in found] == pytest.approx([0.3, -9.7] * 6, abs=1e-3)
+
+
+@pytest.mark.parametrize(("rising", "expected"), [(0.9, 1), (0.1, -1)])
+def test_the_heavier_training_set_decides_whatever_its_size(spark, tmp_path, rising, expected):
+    def series(name, last, count):
+        row = {"start": "2024-01-01 00:00:00", "freq": "15min", "target": [0.0, last]}
+        return write_table(tmp_path / name, "packed_series", [row | {"item_id": str(i)} for i in range(count)])
+
+    sets = {series("up", 1.0, 200): rising, series("down", -1.0, 800): 1 - rising}
+    shape = {"context": 1, "horizon": 1, "min_past": 1, "passes": 3, "levels": [0.5]}
+    found = train_forecaster(spark, sets, str(tmp_path), series("test", 0.0, 1), **shape).first()
+    assert found.q50 == pytest.approx(expected, abs=0.1)
+
+
 def test_autoregression_needs_a_training_example(spark, tmp_path):
     row = {"row_id": 1, "item_id": "a", "start": "2024-01-01 00:00:00", "freq": "15min", "target": [1.0] * 12}
     write_table(tmp_path, "packed_series", [row])

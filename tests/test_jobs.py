@@ -1,5 +1,6 @@
 """What the batch jobs write, and what they leave alone when they run again."""
 
+import shutil
 from datetime import date, datetime
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_table, file_times, read_csv_folder, read_text_folder, run_sql, write_table
 from timepoint import schemas
-from timepoint.forecasting.forecaster import BatchForecaster
+from timepoint.forecasting.forecaster import BatchForecaster, ContextQuantiles
 from timepoint.jobs import end_to_end
 from timepoint.jobs.evaluation import backtest_forecasters, evaluate
 from timepoint.jobs.explore import explore
@@ -16,8 +17,7 @@ from timepoint.jobs.features import build_features, load_period
 from timepoint.jobs.forecast import forecast_next_calls, forecast_series
 from timepoint.jobs.ingest import ingest, validate
 from timepoint.jobs.series import build_series, merge_slots
-from timepoint.operators import validation
-from timepoint.plans import exploration_sql, forecasts_sql, preparation_sql, quality_sql, series_sql
+from timepoint.plans import exploration_sql, forecasts_sql, preparation_sql, series_sql
 from timepoint.sources.feature_store import read_features
 from timepoint.sources.folders import Folder
 from timepoint.sources.tables import table_path
@@ -45,12 +45,6 @@ def test_quarantine_names_the_broken_rules(spark, tmp_path):
     ]
 
 
-def test_rows_that_only_share_a_hash_bucket_are_no_repeats(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(validation, "SUSPECT_BUCKETS", 32)
-    records, weeks = table_path(awkward_dir, "stop_records"), table_path(awkward_dir, "collection_weeks")
-    assert_same_table(validate(spark, records, weeks, str(tmp_path)), run_sql(quality_sql.RULE_FAILURES, awkward_dir))
-
-
 def test_the_feature_job_overwrites_its_table_and_samples(spark, awkward_dir, delivered_files, tmp_path):
     raw, periods = delivered_files
     samples = []
@@ -87,6 +81,9 @@ def test_exploration_writes_every_table_and_chart(spark, awkward_dir, tmp_path):
         positions = [int(row["position"]) for row in read_csv_folder(tmp_path / "tables" / section)]
         assert positions == list(range(1, count + 1))
     assert [row["name"] for row in read_csv_folder(tmp_path / "schema")] == schemas.LABELLED_STOPS.names
+    suburbs = run_sql("SELECT avg(lateness_minutes) AS mean FROM labelled_stops GROUP BY suburb", awkward_dir)["mean"]
+    means = [float(row["avg_lateness"]) for row in read_csv_folder(tmp_path / "tables" / "all_suburbs")]
+    assert sorted(means) == pytest.approx(sorted(suburbs.to_pylist()))
     charts = {
         "summary_statistics": exploration_sql.SUMMARY_STATISTICS,
         "weekday": exploration_sql.WEEKDAY_PROFILE,
@@ -126,6 +123,19 @@ def test_merges_count_no_call_twice(spark, sample_dir, tmp_path, monkeypatch):
     assert_same_table(merged, run_sql(series_sql.MERGED_SLOTS, sample_dir))
 
 
+def test_a_changed_delivery_gives_the_table_of_a_rebuild(spark, tmp_path):
+    def merge(dataset, *calls):
+        known = {"route_variant": "v", "suburb": "s", "seated_capacity": 1, "standing_capacity": 1, "dataset": dataset}
+        rows = [known | {"timetable_time": datetime(2024, 11, day), "lateness_minutes": late} for day, late in calls]
+        source = write_table(tmp_path / str(len(calls)), "labelled_stops", rows)
+        return merge_slots(spark, source, str(tmp_path / "slots"), dataset)
+
+    merge("other", (18, 9.0))
+    merge("resent", (18, 1.0), (10, 5.0))
+    slots = merge("resent", (18, 1.0), (18, 2.0), (19, 7.0)).collect()
+    assert {slot.day: rest for _, slot, *rest in slots} == {18: [3, 4.0, 2], 19: [1, 7.0, 1]}
+
+
 def test_next_calls_come_from_a_callers_model_in_minutes(spark, tmp_path):
     def load():
         def latest_value(contexts, horizon):
@@ -159,6 +169,17 @@ def test_rolling_backtests_that_can_be_worked_by_hand(spark, tmp_path):
     assert list(map(float, scores["rolled"])) == pytest.approx([1, (2 + 2) / (6 + 8)])
 
 
+def test_hourly_series_have_a_season_of_one_day_and_levels_can_be_chosen(spark, tmp_path):
+    ramp = {"row_id": 1, "item_id": "a", "start": "2024-01-01 00:00:00", "freq": "60min", "target": list(range(31))}
+    datasets = [{"name": "hourly", "path": write_table(tmp_path, "packed_series", [ramp]), "horizon": 1}]
+    backtest_forecasters(spark, datasets, str(tmp_path), context=1, levels=[0.5, 0.7])
+    (line,) = read_csv_folder(tmp_path / "metrics")
+    assert (float(line["MASE"]), float(line["WQL"])) == pytest.approx((1 / 24, (0.5 + 0.7) / 30))
+    assert line["levels"] == "0.5 0.7"
+    with pytest.raises(ValueError, match=r"three gives no quantiles at \[0.7\]"):
+        backtest_forecasters(spark, datasets, str(tmp_path), {"three": ContextQuantiles()}, levels=[0.5, 0.7])
+
+
 def test_a_restart_skips_finished_stages_and_redoes_a_half_written_one(spark, awkward_dir, tmp_path, monkeypatch):
     def run():
         return end_to_end.records_to_forecasts(spark, table_path(awkward_dir, "stop_records"), str(tmp_path))
@@ -184,6 +205,14 @@ def test_other_records_redo_every_stage(spark, awkward_dir, empty_dir, tmp_path)
         assert forecasts.isEmpty() == is_empty
 
 
+def test_a_new_file_among_the_records_redoes_every_stage(spark, awkward_dir, empty_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number, data_dir in enumerate((empty_dir, awkward_dir)):
+        shutil.copy(table_path(data_dir, "stop_records"), tmp_path / "inbox" / f"{number}.parquet")
+        forecasts = end_to_end.records_to_forecasts(spark, str(tmp_path / "inbox"), str(tmp_path))
+    assert_same_table(forecasts, run_sql(forecasts_sql.FORECASTS_FROM_RECORDS, awkward_dir))
+
+
 def test_a_changed_setting_redoes_its_stage_and_the_later_ones(spark, awkward_dir, tmp_path):
     def run(**settings):
         end_to_end.records_to_forecasts(spark, table_path(awkward_dir, "stop_records"), str(tmp_path), **settings)

@@ -17,10 +17,10 @@ from timepoint.forecasting.forecaster import LEVELS, level_names, with_steps
 from timepoint.forecasting.progress import TrainingRun
 from timepoint.functions import arrays
 from timepoint.functions.common import constant
-from timepoint.functions.times import SLOTS_PER_DAY
 from timepoint.operators.batches import padded_matrix, sum_over_batches
+from timepoint.operators.windows import season_of
 from timepoint.sources.folders import Folder
-from timepoint.workspace import materialize
+from timepoint.workspace import discard, materialize
 
 MODEL_FILE = "pooled.json"
 PASSES = 6
@@ -42,12 +42,12 @@ def _with_features(contexts: DataFrame, levels: Sequence[float]) -> DataFrame:
     Filled gaps make series stand still for hours. So the features say how much the series moved
     lately and at this time the day before, and let that scale the pull back to its mean.
     """
-    size, recent = F.size("context"), arrays.tail("context", _RECENT_SLOTS)
-    day_before = F.slice("context", size - SLOTS_PER_DAY + 1, _RECENT_SLOTS)
+    size, season, recent = F.size("context"), season_of(contexts), arrays.tail("context", _RECENT_SLOTS)
+    day_before = F.slice("context", size - season + 1, _RECENT_SLOTS)
     parts = {
         "_sorted": F.sort_array("context"),
         "_recent": recent,
-        "_day_before": F.when(size >= SLOTS_PER_DAY, day_before).otherwise(recent),
+        "_day_before": F.when(size >= season, day_before).otherwise(recent),
     }
     latest = F.col("latest")
 
@@ -79,9 +79,10 @@ def _weighted_sums(examples: DataFrame, weights: np.ndarray, levels: Sequence[fl
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         x, y = padded_matrix(batch["features"]), padded_matrix(batch["changes"]).T[:, None]
-        closeness = 1 / (smoothing + np.abs(y - weights @ x.T))
+        importance = batch["weight"].to_numpy()
+        closeness = importance / (smoothing + np.abs(y - weights @ x.T))
         left = np.tensordot(closeness, x[:, :, None] * x[:, None, :], axes=1)
-        right = (closeness * y + tilt[:, None]) @ x
+        right = (closeness * y + tilt[:, None] * importance) @ x
         return np.concatenate([left, right[..., None]], axis=-1)
 
     return sum_over_batches(examples, summarize, (*weights.shape, weights.shape[-1] + 1))
@@ -101,22 +102,26 @@ class PooledForecaster:
         """Learn from ``past`` and ``future`` windows, saving progress in ``output`` after every pass.
 
         Training starts from the untrained forecaster, which is also the result if there are no windows.
+        A window counts as often as its ``weight`` says, if there is such a column.
         """
+        levels, weight = sorted(levels), F.col("weight") if "weight" in windows.columns else F.lit(1.0)
         featured = _with_features(windows.withColumnRenamed("past", "context"), levels)
         changes = F.transform("future", lambda value: value - F.col("latest"))
-        examples = materialize(featured.select("features", changes.alias("changes")))
+        examples = materialize(featured.select("features", changes.alias("changes"), weight.alias("weight")))
         untrained = np.tile(np.eye(len(levels), len(levels) + _SUMMARIES), (horizon, 1, 1))
         run = TrainingRun(examples, output, list(levels), untrained)
         prior = _PRIOR_WINDOWS + _PRIOR_PER_WINDOW * run.examples
 
-        def one_pass(weights: np.ndarray, done: int, _: int) -> np.ndarray:
+        def one_pass(weights: np.ndarray, done: int) -> np.ndarray:
             sums = _weighted_sums(examples, weights, levels, max(_SMOOTHING[0] / 2**done, _SMOOTHING[1]))
             left = sums[..., :-1] + prior * np.eye(weights.shape[-1])
             right = sums[..., -1:] + prior * untrained[..., None]
             # Six decimals hide the order in which tasks were added up, so that reruns agree.
             return np.linalg.solve(left, right)[..., 0].round(6)
 
-        return cls(tuple(levels), run.complete(range(1, passes + 1), one_pass))
+        trained = run.complete(passes, one_pass)
+        discard(examples)
+        return cls(tuple(levels), trained)
 
     def forecast(self, contexts: DataFrame, horizon: int) -> DataFrame:
         """Forecast inside the JVM. Quantiles are sorted so that they never cross; ``mean`` averages them."""

@@ -3,7 +3,7 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
@@ -31,17 +31,16 @@ class TrainingRun:
         self._folder = Folder(examples.sparkSession, f"{output}/run-{hashlib.sha256(identity).hexdigest()[:16]}")
         self._start = start
 
-    def complete(self, marks: Sequence[int], advance: Callable[[np.ndarray, int, int], np.ndarray]) -> np.ndarray:
-        """Call ``advance(state, done, mark)`` up to each mark not yet reached, saving after each."""
+    def complete(self, passes: int, advance: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+        """Call ``advance(state, passes_done)`` for each pass that is still to do, saving after each."""
         if self.examples == 0:
             return self._start
-        folders = {mark: self._folder.child(f"checkpoint-{mark:09d}") for mark in marks}
-        done = max((mark for mark in marks if folders[mark].is_complete()), default=0)
+        folders = {number: self._folder.child(f"checkpoint-{number:09d}") for number in range(1, passes + 1)}
+        done = max((number for number, folder in folders.items() if folder.is_complete()), default=0)
         state = np.array(folders[done].read_json(_STATE_FILE)) if done else self._start
-        for mark in [mark for mark in marks if mark > done]:
-            state = advance(state, done, mark)
-            folders[mark].write_json(_STATE_FILE, state.tolist())
-            folders[mark].mark_complete()
-            logger.info("Saved checkpoint %d of %d in %s", mark, marks[-1], self._folder.path)
-            done = mark
+        for number in range(done + 1, passes + 1):
+            state = advance(state, number - 1)
+            folders[number].write_json(_STATE_FILE, state.tolist())
+            folders[number].mark_complete()
+            logger.info("Saved checkpoint %d of %d in %s", number, passes, self._folder.path)
         return state

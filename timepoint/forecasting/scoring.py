@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from timepoint.forecasting.forecaster import LEVELS, Forecaster, forecast_quantiles, level_names
 from timepoint.forecasting.paths import path_quantiles
 from timepoint.functions.arrays import mean_absolute_change, tail
-from timepoint.functions.times import SLOTS_PER_DAY
 from timepoint.operators.columns import union_all
-from timepoint.operators.windows import HORIZON, first_per_item
+from timepoint.operators.windows import HORIZON, first_per_item, season_of
 from timepoint.workspace import small_table
 
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -24,8 +23,9 @@ DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 _SLACK = 1e-9
 
 
-def with_naive_error(windows: DataFrame, season: int = SLOTS_PER_DAY) -> DataFrame:
-    """Add the mean absolute change of ``history`` over a season, or over one slot if it is no longer."""
+def with_naive_error(windows: DataFrame) -> DataFrame:
+    """Add the mean absolute change of ``history`` over a day, or over one slot if it is no longer."""
+    season = season_of(windows)
     seasons = windows.withColumn("season", F.when(F.size("history") > season, season).otherwise(1))
     return seasons.withColumn("naive_error", mean_absolute_change("history", F.col("season")))
 
@@ -89,6 +89,8 @@ def mase_by_item(points: DataFrame) -> DataFrame:
 
 def model_scores(points: DataFrame, levels: Sequence[float]) -> DataFrame:
     """MASE and WQL per model over all rolls. ``n_unscaled`` forecasts have no MASE and count for WQL only."""
+    if 0.5 not in levels:
+        raise ValueError("MASE is taken of the median, so the levels must include 0.5")
     losses = [_pinball(name, level) for name, level in level_names(levels).items()]
     items = _per_item(points, F.sum(sum(losses) / len(losses)).alias("loss"), F.sum(F.abs("actual")).alias("size"))
     return items.groupBy("model").agg(
@@ -100,14 +102,22 @@ def model_scores(points: DataFrame, levels: Sequence[float]) -> DataFrame:
 
 
 def compare_models(
-    windows: DataFrame, models: Mapping[str, Forecaster], context: int, horizon: int = HORIZON
+    windows: DataFrame,
+    models: Mapping[str, Forecaster],
+    context: int,
+    horizon: int = HORIZON,
+    levels: Sequence[float] = LEVELS,
 ) -> DataFrame:
     """MASE and WQL of each named forecaster on the same backtest windows; null scores if there are none."""
-    points = union_all(
-        backtest(windows, model, context, horizon).withColumn("model", F.lit(name)) for name, model in models.items()
-    )
+
+    def points_of(name: str) -> DataFrame:
+        points = backtest(windows, models[name], context, horizon).withColumn("model", F.lit(name))
+        if missing := [level for column, level in level_names(levels).items() if column not in points.columns]:
+            raise ValueError(f"The forecaster {name} gives no quantiles at {missing}")
+        return points.select("model", "item_id", "roll", "actual", "season", "naive_error", *level_names(levels))
+
     unscored = small_table(windows.sparkSession, [(name, 0) for name in models], "model string, n_items bigint")
-    scores = model_scores(points, LEVELS).unionByName(unscored, allowMissingColumns=True)
+    scores = model_scores(union_all(map(points_of, models)), levels).unionByName(unscored, allowMissingColumns=True)
     return scores.groupBy("model").agg(*(F.max(name).alias(name) for name in ("n_items", "mase", "wql")))
 
 

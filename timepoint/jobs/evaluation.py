@@ -1,4 +1,7 @@
-"""The evaluation jobs: forecasts against the held-out end of every series, as MASE and WQL."""
+"""The evaluation jobs: forecasts against the held-out end of every series, as MASE and WQL.
+
+WQL is a mean over quantile ``levels``, which the ``metrics`` name. Give both jobs the same ones to compare their scores.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.forecasting.forecaster import ContextQuantiles, Forecaster
+from timepoint.forecasting.forecaster import LEVELS, ContextQuantiles, Forecaster
 from timepoint.forecasting.saved import load_forecaster
 from timepoint.forecasting.scoring import DECILES, compare_models, model_scores, path_points
 from timepoint.operators.columns import union_all
@@ -29,16 +32,24 @@ class Backtest:
     rolls: int = 1
 
 
-def _write_metrics(scores: DataFrame, output: str) -> None:
+def _write_metrics(scores: DataFrame, levels: Sequence[float], output: str) -> None:
     metrics = scores.select("dataset", "model", F.col("mase").alias("MASE"), F.col("wql").alias("WQL"))
-    write_csv(metrics, f"{output}/metrics")
+    write_csv(metrics.withColumn("levels", F.lit(" ".join(map(str, sorted(levels))))), f"{output}/metrics")
 
 
-def evaluate(spark: SparkSession, name: str, series: str, paths: str, output: str, horizon: int = HORIZON) -> DataFrame:
+def evaluate(
+    spark: SparkSession,
+    name: str,
+    series: str,
+    paths: str,
+    output: str,
+    horizon: int = HORIZON,
+    levels: Sequence[float] = DECILES,
+) -> DataFrame:
     """Score each model's sample paths on the data set ``name``, and write the CSV ``metrics``."""
-    points = path_points(read_series_parquet(spark, series), read_as(spark, paths, "forecast_paths"), DECILES, horizon)
-    scores = materialize(model_scores(points, DECILES))
-    _write_metrics(scores.withColumn("dataset", F.lit(name)), output)
+    points = path_points(read_series_parquet(spark, series), read_as(spark, paths, "forecast_paths"), levels, horizon)
+    scores = materialize(model_scores(points, levels))
+    _write_metrics(scores.withColumn("dataset", F.lit(name)), levels, output)
     return scores
 
 
@@ -48,6 +59,7 @@ def backtest_forecasters(
     output: str,
     models: Mapping[str, Forecaster | str] | None = None,
     context: int = TRAINING_CONTEXT,
+    levels: Sequence[float] = LEVELS,
 ) -> DataFrame:
     """Run forecasters at successive origins of several data sets, and write their CSV ``metrics``.
 
@@ -55,14 +67,15 @@ def backtest_forecasters(
     or the paths of saved ones, to score beside the untrained one, which is ``zero_shot``.
     """
     backtests = [Backtest(**fields) for fields in datasets]
-    loaded = {name: load_forecaster(spark, model) for name, model in (models or {}).items()}
+    models = {"zero_shot": ContextQuantiles(levels), **(models or {})}
+    loaded = {name: load_forecaster(spark, model) for name, model in models.items()}
 
     def scores_on(data: Backtest) -> DataFrame:
         series = first_per_item(read_series_parquet(spark, data.path))
         windows = backtest_windows(series, data.horizon, data.offset, data.rolls)
-        scores = compare_models(windows, {"zero_shot": ContextQuantiles(), **loaded}, context, data.horizon)
+        scores = compare_models(windows, loaded, context, data.horizon, levels)
         return scores.select(F.lit(data.name).alias("dataset"), "*")
 
     all_scores = materialize(union_all(map(scores_on, backtests)))
-    _write_metrics(all_scores, output)
+    _write_metrics(all_scores, levels, output)
     return all_scores

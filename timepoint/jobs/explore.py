@@ -23,7 +23,8 @@ def _write_overview(calls: DataFrame, output: str) -> DataFrame:
     }
     pairs = groups.where(F.col("section") == "bus_type").withColumnRenamed("label", "bus_configuration")
     pivot = profiles.pivot_counts(pairs, "bus_configuration", "bucket", profiles.BUCKET_COLUMNS)
-    write_csv_tables({**tables, "charts/bus_type_pivot": pivot}, output)
+    suburbs = groups.where(F.col("section") == "suburb").select(F.col("label").alias("suburb"), RECORDS, "avg_lateness")
+    write_csv_tables({**tables, "tables/all_suburbs": suburbs, "charts/bus_type_pivot": pivot}, output)
     return overview
 
 
@@ -43,8 +44,8 @@ def explore(
 ) -> DataFrame:
     """Profile lateness by time, place and bus type, writing ``schema``, ``tables`` and ``charts`` as CSV.
 
-    The overview tables, which are returned, and the pivot cover all rows; the other charts cover the
-    rows without any null. Eleven outputs share four scans.
+    The overview tables, which are returned, the means of all suburbs and the pivot cover all rows; the other
+    charts cover the rows without any null. Twelve outputs share four scans.
     """
     calls = read_stop_calls(spark, source, file_format)
     if file_format == "csv":

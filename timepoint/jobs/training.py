@@ -1,10 +1,11 @@
 """Training forecasters and trying them on the held-out end of series they never saw.
 
-``series`` is a Parquet folder of packed series. It is split by start time, unless ``test_series``
+``series`` is a Parquet folder of packed series, or several as a mapping from folder to weight: each then has
+that share in the training loss, whatever its size. Every folder is split by start time, unless ``test_series``
 names separate test series.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,61 +15,76 @@ from timepoint.forecasting.pooled import PASSES, PooledForecaster
 from timepoint.forecasting.saved import load_forecaster
 from timepoint.forecasting.scoring import backtest, compare_models
 from timepoint.operators import windows
+from timepoint.operators.columns import union_all
 from timepoint.operators.windows import HORIZON, MIN_PAST, TRAINING_CONTEXT
 from timepoint.sources.csv_files import publish_csv
 from timepoint.sources.series_files import read_series_parquet, stage_series
+from timepoint.workspace import run_together
 
 
-def _train_and_test(spark: SparkSession, series: str, test_series: str | None) -> tuple[DataFrame, DataFrame]:
-    items = windows.first_per_item(read_series_parquet(spark, series))
-    if test_series is not None:
-        return items, windows.first_per_item(read_series_parquet(spark, test_series))
-    split = windows.split_by_start(stage_series(items))
-    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+def _examples_and_test(
+    spark: SparkSession, series: str | Mapping[str, float], test_series: str | None, *shape: int
+) -> tuple[DataFrame, DataFrame]:
+    """Training windows, whose ``shape`` is their context, horizon and least past, and the test series."""
+    weights = {series: 1.0} if isinstance(series, str) else series
+    if not weights or min(weights.values()) <= 0:
+        raise ValueError("series must name at least one folder, each with a positive weight")
+    sets = [windows.first_per_item(read_series_parquet(spark, path)) for path in weights]
+    if test_series is None:
+        splits, in_training = [windows.split_by_start(stage_series(items)) for items in sets], F.col("split") == "train"
+        sets, test = [split.where(in_training) for split in splits], union_all(splits).where(~in_training)
+    else:
+        test = windows.first_per_item(read_series_parquet(spark, test_series))
+    return _mixed([windows.training_windows(items, *shape) for items in sets], list(weights.values())), test
 
 
-def _held_out_forecasts(test: DataFrame, model: Forecaster, context: int, horizon: int) -> DataFrame:
-    points = backtest(windows.backtest_windows(test, horizon), model, context, horizon)
-    return points.select("item_id", "step", "actual", *level_names(LEVELS))
+def _mixed(sets: Sequence[DataFrame], weights: Sequence[float]) -> DataFrame:
+    """All sets' rows, weighted so that each set has its share and the mean ``weight`` is 1."""
+    if len(sets) == 1:
+        return sets[0]
+    sizes = run_together(sets[0].sparkSession, *(rows.count for rows in sets))
+    per_row = [weight / sum(weights) * sum(sizes) / max(size, 1) for weight, size in zip(weights, sizes)]
+    return union_all(rows.withColumn("weight", F.lit(weight)) for rows, weight in zip(sets, per_row))
 
 
 def train_forecaster(
     spark: SparkSession,
-    series: str,
+    series: str | Mapping[str, float],
     output: str,
     test_series: str | None = None,
     context: int = TRAINING_CONTEXT,
     horizon: int = HORIZON,
     min_past: int = MIN_PAST,
     passes: int = PASSES,
+    levels: Sequence[float] = LEVELS,
 ) -> DataFrame:
     """Train the pooled forecaster, resuming after a stop, save it, and forecast the test series with it."""
-    train, test = _train_and_test(spark, series, test_series)
-    examples = windows.training_windows(train, context, horizon, min_past)
-    PooledForecaster.fit(examples, horizon, output, passes=passes).save(spark, output)
-    return _held_out_forecasts(test, PooledForecaster.load(spark, output), context, horizon)
+    examples, test = _examples_and_test(spark, series, test_series, context, horizon, min_past)
+    PooledForecaster.fit(examples, horizon, output, levels, passes).save(spark, output)
+    points = backtest(windows.backtest_windows(test, horizon), PooledForecaster.load(spark, output), context, horizon)
+    return points.select("item_id", "step", "actual", *level_names(levels))
 
 
 def compare_forecasters(
     spark: SparkSession,
-    series: str,
+    series: str | Mapping[str, float],
     output: str,
     test_series: str | None = None,
     context: int = TRAINING_CONTEXT,
     horizon: int = HORIZON,
     min_past: int = MIN_PAST,
     others: Mapping[str, Forecaster | str] | None = None,
+    levels: Sequence[float] = LEVELS,
 ) -> DataFrame:
     """Score the untrained and a newly trained forecaster on the same test series, as CSV ``scores``.
 
     ``others`` names further forecasters, or the paths of saved ones, to score along with them.
     """
-    train, test = _train_and_test(spark, series, test_series)
-    examples = windows.training_windows(train, context, horizon, min_past)
+    examples, test = _examples_and_test(spark, series, test_series, context, horizon, min_past)
     models = {
-        "zero_shot": ContextQuantiles(),
-        "in_domain": PooledForecaster.fit(examples, horizon, f"{output}/model"),
+        "zero_shot": ContextQuantiles(levels),
+        "in_domain": PooledForecaster.fit(examples, horizon, f"{output}/model", levels),
         **{name: load_forecaster(spark, model) for name, model in (others or {}).items()},
     }
-    scores = compare_models(windows.backtest_windows(test, horizon), models, context, horizon)
+    scores = compare_models(windows.backtest_windows(test, horizon), models, context, horizon, levels)
     return publish_csv(scores, f"{output}/scores")

@@ -27,6 +27,12 @@ def _slot_minutes() -> Column:
     return F.regexp_extract("freq", r"\A(\d+)min\z", 1).try_cast("bigint")
 
 
+def season_of(series: DataFrame) -> Column:
+    """The slots in a day by each row's ``freq``, and at least one. Without it, slots have the usual length."""
+    minutes = F.nullifzero(_slot_minutes()) if "freq" in series.columns else F.lit(None)
+    return F.greatest((times.MINUTES_PER_DAY / F.coalesce(minutes, F.lit(times.SLOT_MINUTES))).cast("int"), F.lit(1))
+
+
 def slot_at(position: Column) -> Column:
     """Wall-clock time of a series' value at a position from 0, by its ``start`` and ``freq``."""
     return times.add_minutes(times.parse_time("start"), position * _slot_minutes())
@@ -107,6 +113,7 @@ def training_windows(
         "cut",
         F.slice("target", cut - length + 1, length).alias("past"),
         F.slice("target", cut + 1, horizon).alias("future"),
+        "freq",
     )
 
 
@@ -129,6 +136,7 @@ def backtest_windows(
         slot_at(origin).alias("forecast_start"),
         F.slice("target", 1, origin).alias("history"),
         F.slice("target", origin + 1, horizon).alias("actual"),
+        "freq",
     )
 
 

@@ -89,11 +89,11 @@ def first_series_contexts(spark: SparkSession, data_dir: str, count: int = 10) -
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series cut into pairs of 60 to 96 past values and the next twelve."""
-    return windows.training_windows(_items(spark, data_dir))
+    return windows.training_windows(_items(spark, data_dir)).drop("freq")
 
 
 def backtest_windows(
     spark: SparkSession, data_dir: str, horizon: int = windows.HORIZON, offset: int | None = None, rolls: int = 1
 ) -> DataFrame:
     """The end of every series held out as truth, with the whole history before it."""
-    return windows.backtest_windows(_items(spark, data_dir), horizon, offset, rolls)
+    return windows.backtest_windows(_items(spark, data_dir), horizon, offset, rolls).drop("freq")
