@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions import weighted
-from timepoint.functions.lateness import EARLY_LIMIT, EXTREME_LIMIT, LATENESS, ON_TIME_LIMIT
+from timepoint.functions.lateness import CAP_MINUTES, EARLY_LIMIT, EXTREME_LIMIT, LATENESS, ON_TIME_LIMIT
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import broadcast_if_small, drop_incomplete, frequencies
 from timepoint.operators.ranking import with_position
 from timepoint.workspace import materialize
 
+MIN_SHIFT_CALLS = 10
+
 
 def _totals(calls: DataFrame, *by: str) -> DataFrame:
     return calls.groupBy(*by).agg(F.count("*").alias(RECORDS), F.sum(LATENESS).alias("minutes"))
@@ -44,13 +46,14 @@ def scorecard(calls: DataFrame, key: str) -> DataFrame:
     return ranked.select(key, F.col("position").cast("int"), *groups.columns[1:])
 
 
-def best_timetable_shift(calls: DataFrame, by: Sequence[str]) -> DataFrame:
+def best_timetable_shift(calls: DataFrame, by: Sequence[str], min_calls: int = MIN_SHIFT_CALLS) -> DataFrame:
     """The whole minutes by which to move each group's times so that most of its calls are on time.
 
     Each lateness value votes for the shifts that would make it on time. Ties go to the smallest
-    move, then to the earlier time.
+    move, then to the earlier time. Calls at the cap are left out, since their true lateness is unknown.
+    ``enough_evidence`` says whether at least ``min_calls`` remain.
     """
-    counts = frequencies(drop_incomplete(calls, [LATENESS]), *by, LATENESS)
+    counts = frequencies(calls.where(F.abs(LATENESS) < CAP_MINUTES), *by, LATENESS)
     lateness, shift = F.col(LATENESS), F.col("shift")
     helpful = F.sequence(F.ceil(lateness - ON_TIME_LIMIT), F.ceil(lateness - EARLY_LIMIT) - 1)
     sized = counts.withColumn("calls", F.sum(RECORDS).over(Window.partitionBy(*by)))
@@ -60,6 +63,7 @@ def best_timetable_shift(calls: DataFrame, by: Sequence[str]) -> DataFrame:
         F.max(F.when(shift == 0, F.col("share")).otherwise(0.0)).alias("on_time_share"),
         F.max_by(shift, F.struct("share", -F.abs(shift), -shift)).cast("int").alias("shift_minutes"),
         F.max("share").alias("shifted_on_time_share"),
+        (F.max("calls") >= min_calls).alias("enough_evidence"),
     )
 
 
@@ -101,9 +105,9 @@ def extreme_lateness(calls: DataFrame, key: str) -> DataFrame:
 
 def persistently_late(calls: DataFrame, key: str, date: str = "calendar_date") -> DataFrame:
     """The groups that run later than the whole network on more than half of their days."""
-    daily = _totals(drop_incomplete(calls, [key, date, LATENESS]), key, date)
+    daily = materialize(_totals(drop_incomplete(calls, [key, date, LATENESS]), key, date))
     network = daily.groupBy(date).agg((F.sum("minutes") / F.sum(RECORDS)).alias("network_mean"))
-    days = daily.join(network, date).select(
+    days = daily.join(broadcast_if_small(network), date).select(
         key, date, (F.col("minutes") / F.col(RECORDS) - F.col("network_mean")).alias("excess")
     )
     worse = F.col("excess") > 0

@@ -18,9 +18,10 @@ PUNCTUALITY_BY_SEQUENCE = f"SELECT transit_stop_sequence, {_PUNCTUALITY} FROM {_
 
 BEST_TIMETABLE_SHIFTS = f"""
 SELECT route_variant, transit_stop, count(*) AS records, avg((late > -1 AND late <= 1)::INT) AS on_time_share,
-       shift_minutes, avg((late - shift_minutes > -1 AND late - shift_minutes <= 1)::INT) AS shifted_on_time_share
+       shift_minutes, avg((late - shift_minutes > -1 AND late - shift_minutes <= 1)::INT) AS shifted_on_time_share,
+       count(*) >= 10 AS enough_evidence
 FROM (SELECT *, unnest(range(-61, 62))::INT AS shift_minutes FROM {_LABELLED})
-WHERE route_variant IS NOT NULL AND transit_stop IS NOT NULL
+WHERE route_variant IS NOT NULL AND transit_stop IS NOT NULL AND abs(late) < 60
 GROUP BY route_variant, transit_stop, shift_minutes
 QUALIFY row_number() OVER (PARTITION BY route_variant, transit_stop
                            ORDER BY shifted_on_time_share DESC, abs(shift_minutes), shift_minutes) = 1
