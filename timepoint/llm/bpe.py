@@ -9,8 +9,8 @@ import base64
 import os
 from array import array
 from functools import cached_property
-from itertools import batched, pairwise
-from math import inf
+from heapq import heappop, heappush
+from itertools import batched
 from operator import itemgetter
 from pathlib import Path
 
@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 4
 LEAF_IDS = 4096
 PIECES_AT_ONCE = 65_536
+REMEMBERED_PIECES = 600_000
 
 Tokens = tuple[bytes, ...]
 
@@ -41,19 +42,23 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.windows = Memo(self.merge)
-        self.halves = Memo(self.reduce)
+        self.windows = Memo(self.merge, REMEMBERED_PIECES // 4)
+        self.halves = Memo(self.reduce, REMEMBERED_PIECES // 4)
 
     def merge(self, data: bytes) -> Tokens:
-        """Encode a few bytes by definition: keep merging the leftmost pair of the lowest rank."""
-        tokens = [data[at : at + 1] for at in range(len(data))]
-        while len(tokens) > 1:
-            ranks = [self.ranks.get(first + second, inf) for first, second in pairwise(tokens)]
-            if (best := min(ranks)) == inf:
-                break
-            at = ranks.index(best)
-            tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
-        return tuple(tokens)
+        """Encode a window by definition: keep merging the leftmost pair of the lowest rank."""
+        rank_of, size = self.ranks.get, len(data)
+        # By a token's start: its end, or 0 once it is merged away, and the start of the token before it.
+        ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
+        queue = sorted((rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None)
+        while queue:
+            _, start, end = heappop(queue)
+            if (middle := ends[start]) and ends[middle] == end:
+                ends[start], ends[middle], previous[end] = end, 0, start
+                for first, last in ((previous[start], end), (start, ends[end])):
+                    if 0 <= first < last and (rank := rank_of(data[first:last])) is not None:
+                        heappush(queue, (rank, first, last))
+        return tuple(data[start:end] for start, end in enumerate(ends) if end)
 
     def _stable(self, first: bytes, second: bytes) -> bool:
         return self.windows[first + second] == (first, second)
@@ -90,6 +95,9 @@ class BytePairCodec:
             raise ValueError(f"{ranks_path} does not give every byte a rank")
         self.pattern = regex.compile(pattern)
 
+    def __getstate__(self) -> dict:
+        return {"ranks": self.ranks, "pattern": self.pattern}
+
     @cached_property
     def vocabulary(self) -> pa.Array:
         """The bytes of each id; null for an id that isn't in use."""
@@ -105,7 +113,7 @@ class BytePairCodec:
             tokens = (data,) if data in self.ranks else merges.reduce(data)
             return array("I", map(self.ranks.get, tokens)).tobytes()
 
-        return Memo(encode_piece)
+        return Memo(encode_piece, REMEMBERED_PIECES)
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of a text. No merge crosses two matches of the pattern, so these join as they are."""

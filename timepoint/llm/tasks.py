@@ -1,6 +1,6 @@
 """Helpers for the NumPy and Arrow code that runs inside tasks."""
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,18 +10,22 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Memo(dict):
-    """A function's results by argument. It starts afresh when full and doesn't keep long arguments."""
+    """A function's results by its string argument, in bounded memory: a long argument counts as several.
 
-    def __init__(self, compute: Callable, capacity: int = 300_000, longest: int = 64):
+    When it is full, the newer half goes. Frequent arguments are among the first to be met, and so stay.
+    """
+
+    def __init__(self, compute: Callable, capacity: int):
         super().__init__()
-        self.compute, self.capacity, self.longest = compute, capacity, longest
+        self.compute, self.capacity, self.load = compute, capacity, 0
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: str | bytes):
         value = self.compute(key)
-        if len(key) <= self.longest:
-            if len(self) >= self.capacity:
-                self.clear()
-            self[key] = value
+        if self.load > self.capacity:
+            while self.load > self.capacity // 2:
+                self.load -= 1 + len(self.popitem()[0]) // 16
+        self.load += 1 + len(key) // 16
+        self[key] = value
         return value
 
 
