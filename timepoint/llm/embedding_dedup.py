@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.components import connected_components, unite
 from timepoint.llm.cover_tree import SLACK, CoverTree, arrange, chord, linked_ranges
-from timepoint.llm.spread import join_lookup, stored
+from timepoint.llm.spread import join_lookup, self_contained, stored
 from timepoint.llm.tasks import Batches, list_array, offsets_of
 from timepoint.llm.vectors import is_finite, norm
 from timepoint.operators.columns import union_all
@@ -134,6 +134,7 @@ def _all_links(points: DataFrame, min_cosine: float, cell_size: int) -> DataFram
     return found.unionByName(_wholesale(points, union_all(whole))) if whole else found
 
 
+@self_contained
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_size: int = CELL_SIZE) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach) and whether it is ``kept``.
 

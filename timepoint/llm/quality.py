@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.spread import stored
 from timepoint.llm.text_signals import SIGNALS, text_signals
+from timepoint.workspace import discard
 
 METADATA = ("source", "lang", "n_chars")
 MAX_LEVELS = 128
@@ -179,6 +180,7 @@ def co_train(
         for name in views:
             lessons = handed.filter(pc.field("pupil") == name).drop_columns("pupil")
             views[name] = _fitted(name, pa.concat_tables([training, lessons]))
+    discard(features)
 
     _, prior = fit_logistic(np.empty((len(calibration), 0)), calibration["good"].to_numpy(), penalty=0)
     received = {name: len(handed.filter(pc.field("pupil") == name)) for name in views}

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.llm.spread import stored
+from timepoint.llm.spread import self_contained, stored
 from timepoint.llm.suffix_sort import PrefixHashes, Suffixes, powers
 from timepoint.llm.tasks import Batches, expand, flat_bytes, numbers, portions, run_starts, whole_groups
 from timepoint.operators.columns import MAX_BROADCAST_ROWS, union_all
@@ -178,6 +178,17 @@ def _sort_groups(batches: Batches, window: int) -> Batches:
     return (_unique_runs(segments, window) for segments in whole_groups(small, "anchor"))
 
 
+@self_contained
+def _unique_places(texts: DataFrame, window: int, max_group: int) -> DataFrame:
+    """Per text, the ``places`` of all its windows that occur nowhere else."""
+    anchors = _cut(_stretches(texts, F.lit(None), window), window, _reaches(window)[0], with_bytes=False)
+    lone = stored(_per_text(_added_up(anchors.drop("lead"), "anchor").where("copies = 1")))
+    suspects = _stretches(texts.join(lone, _ROW, "left"), F.col("places"), window)
+    groups = _bounded_groups(suspects, window, max_group).repartition("anchor").sortWithinPartitions("anchor")
+    runs = groups.mapInArrow(partial(_sort_groups, window=window), "id long, text_hash long, start long, windows long")
+    return lone.union(_per_text(runs)).groupBy(*_ROW).agg(F.flatten(F.collect_list("places")).alias("places"))
+
+
 def _covered(gaps: Column, window: int) -> Column:
     """The maximal runs of bytes that sorted runs of windows cover."""
     opening = F.filter(gaps, lambda gap, at: F.coalesce(gap.start >= F.get(gaps, at - 1).stop + window, F.lit(True)))
@@ -202,18 +213,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_group: int =
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     row = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")]
-    texts = docs.select(*row, data.alias("bytes")).where(F.length("bytes") >= min_bytes)
-
-    everything = _stretches(texts, F.lit(None), min_bytes)
-    anchors = _cut(everything, min_bytes, _reaches(min_bytes)[0], with_bytes=False).drop("lead")
-    lone = stored(_per_text(_added_up(anchors, "anchor").where("copies = 1")))
-
-    suspects = _stretches(texts.join(lone, _ROW, "left"), F.col("places"), min_bytes)
-    groups = _bounded_groups(suspects, min_bytes, max_group).repartition("anchor").sortWithinPartitions("anchor")
-    runs = groups.mapInArrow(partial(_sort_groups, window=min_bytes), "id long, text_hash long, start long, windows long")
-    unique = lone.unionByName(stored(_per_text(runs))).groupBy(*_ROW)
-    unique = unique.agg(F.flatten(F.collect_list("places")).alias("places"))
-
+    unique = _unique_places(docs.select(*row, data.alias("bytes")), min_bytes, max_group)
     rows = docs.select(F.struct("*").alias("doc"), *row).join(unique, _ROW, "left")
     windows = F.coalesce(F.octet_length("doc.text"), F.lit(0)) - min_bytes + 1
     gaps = rows.select(F.col("doc").withField("spans", _gaps(F.col("places"), windows)).alias("doc")).select("doc.*")
@@ -226,7 +226,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     A character goes if any of its bytes does. Null, empty and untouched texts stay as they are.
     """
-    marked = remove_repeats(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("rest")), min_bytes)
+    rest = F.struct("*").withField("text", F.lit(""))
+    marked = remove_repeats(docs.select("doc_id", "text", rest.alias("rest")), min_bytes)
     data = F.col("text").cast("binary")
 
     def whole(offset: Column, step: int) -> Column:
@@ -237,5 +238,5 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     spans = F.transform("spans", lambda s: F.struct(whole(s.start, -1).alias("start"), whole(s.stop, 1).alias("stop")))
     untouched = F.size("spans") == 0
     cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(_without(data, spans).cast("string")))
-    columns = [F.col(name) if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns]
-    return cut.where(untouched | (F.col("text") != "")).select(*columns)
+    left = cut.where(untouched | (F.col("text") != ""))
+    return left.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -1,14 +1,22 @@
 """Joins that tolerate hot keys, and the stored steps of long jobs."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from time import monotonic
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.workspace import scratch_folder, store
+from timepoint.workspace import discard, materialize
 
 # Only this many keys are salted and broadcast. Any other key holds under 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 128
 MAX_SALTS = 4096
+LONG_STEP_SECONDS = 5
+
+_steps: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,7 +25,29 @@ def stored(df: DataFrame) -> DataFrame:
     Short row groups let rows as wide as a document be read back in bounded memory.
     """
     options = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-    return store(df, scratch_folder(df.sparkSession, "corpus"), options=options)
+    began, table = monotonic(), materialize(df, options=options)
+    _steps.get([]).append(table)
+    if monotonic() - began > LONG_STEP_SECONDS:
+        # Spark keeps a step's shuffle files until their owners are collected, by default for up to half an hour.
+        df.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
+def self_contained(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then free all the steps that it stored on the way."""
+
+    @wraps(operator)
+    def run(*arguments, **settings) -> DataFrame:
+        outer = _steps.set(steps := [])
+        try:
+            result = operator(*arguments, **settings)
+        finally:
+            _steps.reset(outer)
+        result = stored(result)
+        discard(*steps)
+        return result
+
+    return run
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
