@@ -12,6 +12,7 @@ from timepoint.llm import language, near_duplicates, packing, quality, repeated_
 from timepoint.llm.bpe import tokenizer_file
 from timepoint.llm.queries import WORD_TOKENIZER, read
 from timepoint.llm.spread import stored
+from timepoint.workspace import discard
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of the folder's ``documents``. Stages hand on Parquet tables in the shared folder."""
-    docs = read(spark, sf_dir, "documents")
+    docs, earlier = read(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
+        discard(*earlier)
+        earlier = [docs]
     return docs
