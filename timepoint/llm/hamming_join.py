@@ -5,6 +5,7 @@ with at most the allowed errors. Each way to place those errors in a chunk is a
 other symbols, so every close pair is certain to meet in the bucket of some key.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -18,8 +19,11 @@ from timepoint.llm.minhash import SYMBOL
 from timepoint.llm.spread import join_lookup, stored
 from timepoint.llm.tasks import Batches, expand, flat_bytes, numbers, portions, run_starts, scramble, whole_groups
 
-BLOCK_ROWS = 128
-PAIRS_AT_ONCE = 8192
+BLOCK_ROWS = 512
+PAIRS_AT_ONCE = 2048
+
+PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
+"""Takes some rows and two arrays of row numbers, and says which of those pairs to keep."""
 
 
 @dataclass(frozen=True)
@@ -116,7 +120,7 @@ def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
     return placed.select("key", low.alias("low"), high.alias("high"), "block", "id", "group")
 
 
-def _compare(batches: Batches, index: MultiIndex) -> Batches:
+def _compare(batches: Batches, index: MultiIndex, test: PairTest | None) -> Batches:
     probes = index.probes
     for tiles in whole_groups(batches, "key", "low", "high"):
         key, low, high, block, ids, group = numbers(tiles, "key", "low", "high", "block", "id", "group")
@@ -125,18 +129,32 @@ def _compare(batches: Batches, index: MultiIndex) -> Batches:
         tile_end, block_end = (ends[np.searchsorted(ends, rows, "right")] for ends in bounds)
         first_partner = np.where(low == high, rows + 1, block_end)
         for some in portions(tile_end - first_partner, PAIRS_AT_ONCE):
-            owner, step = expand((tile_end[some] - first_partner[some]))
+            owner, step = expand(tile_end[some] - first_partner[some])
             a, b = rows[some][owner], first_partner[some][owner] + step
+            wanted = group[a] != group[b]
+            if test is not None:
+                wanted[wanted] = test(tiles, a[wanted], b[wanted])
+            a, b = a[wanted], b[wanted]
             agree = symbols[a] == symbols[b]
-            close = (group[a] != group[b]) & (agree.sum(axis=1, dtype=np.int16) >= index.length - index.max_distance)
+            close = agree.sum(axis=1) >= index.length - index.max_distance
             # A pair meets once per matching probe, and is reported by the first.
             close[close] = agree[close][:, probes].all(axis=2).argmax(axis=1) == key[a[close]] % len(probes)
-            yield pa.record_batch({"left": ids[a[close]], "right": ids[b[close]]})
+            if close.any():
+                yield pa.record_batch({"left": ids[a[close]], "right": ids[b[close]]})
+
 
+def close_pairs(
+    signatures: DataFrame,
+    postings: DataFrame,
+    index: MultiIndex,
+    test: PairTest | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Every pair (``left``, ``right``) within the index's distance whose ``group`` differs, exactly once.
 
-def close_pairs(signatures: DataFrame, postings: DataFrame, index: MultiIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every pair (``left``, ``right``) within the index's distance whose ``group`` differs, exactly once."""
+    A ``test`` on further columns of the signatures drops pairs before they leave their task.
+    """
     members = stored(postings.select("key", "id").join(signatures.select("id", "group"), "id"))
-    tiles = _tiles(members, block_rows).join(signatures.select("id", "signature"), "id")
+    tiles = _tiles(members, block_rows).join(signatures.drop("group"), "id")
     tiles = tiles.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "block")
-    return tiles.mapInArrow(partial(_compare, index=index), "left bigint, right bigint")
+    return tiles.mapInArrow(partial(_compare, index=index, test=test), "left bigint, right bigint")

@@ -11,11 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from timepoint.llm.tasks import offsets_of, run_starts, scramble
+from timepoint.llm.tasks import flat_bytes, numbers, offsets_of, run_starts, scramble
 
 # Each minimum is cut down to this type.
 SYMBOL = np.dtype("<u2")
 SHINGLES_AT_ONCE = 1024
+PARITY_BITS = 4096
 
 
 def shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
@@ -61,3 +62,21 @@ def sketch(texts: pa.Array, width: int, length: int) -> dict[str, pa.Array]:
         "digest": pa.array([xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary()),
         "signature": pa.array([_signature(own, permutations) if len(own) else None for own in sets], pa.binary()),
     }
+
+
+def parities(texts: pa.Array, width: int) -> dict[str, pa.Array]:
+    """Each set's size, and its ``parity``: a bit per hash bucket, set if an odd number of shingles falls into it."""
+    sets = _hashed_sets(texts, width)
+    buckets = (np.bincount((own % PARITY_BITS).astype(np.int64), minlength=PARITY_BITS) for own in sets)
+    bitmaps = [np.packbits(counts & 1).tobytes() for counts in buckets]
+    return {"n_shingles": pa.array(map(len, sets), pa.int64()), "parity": pa.array(bitmaps, pa.binary())}
+
+
+def may_be_similar(sets: pa.RecordBatch, a: np.ndarray, b: np.ndarray, min_percent: int) -> np.ndarray:
+    """Which pairs of rows with :func:`parities` aren't proved to be less similar than that (Sandes et al., 2020).
+
+    Every bit in which two parities differ stands for a shingle that only one of the sets has.
+    """
+    (sizes,), bitmaps = numbers(sets, "n_shingles"), flat_bytes(sets["parity"])[0].view(np.uint64).reshape(len(sets), -1)
+    unshared = np.maximum(np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64), abs(sizes[a] - sizes[b]))
+    return unshared * (100 + min_percent) <= (sizes[a] + sizes[b]) * (100 - min_percent)

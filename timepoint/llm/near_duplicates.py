@@ -1,10 +1,12 @@
 """Groups of near-duplicate documents, from a Hamming join of their MinHash signatures.
 
 Documents with equal shingle sets enter the join as one. Each is first tried against its likeliest partner,
-which connects most groups; the join then lists all close pairs that are still in different groups. Every
-link is confirmed on the full sets of words.
+which connects most groups; the join then lists all close pairs that are still in different groups, but for
+those that a bitmap proves too unlike, as texts are that merely share boilerplate. Every link is confirmed on the
+full sets of words.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.components import connected_components
 from timepoint.llm.hamming_join import MultiIndex, close_pairs, likely_pairs, shared_postings
-from timepoint.llm.minhash import shingle_set, sketch
-from timepoint.llm.spread import join_lookup, stored
+from timepoint.llm.minhash import may_be_similar, parities, shingle_set, sketch
+from timepoint.llm.spread import join_lookup, self_contained, stored
 from timepoint.llm.tasks import Batches, flat_bytes, portions
 from timepoint.operators.columns import broadcast_if_small, union_all
 
@@ -23,12 +25,18 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BYTES_AT_ONCE = 1 << 20
 
+_ROW = ["doc_id", "text_hash"]
 
-def _sketches(batches: Batches, width: int, length: int) -> Batches:
-    for batch in batches:
-        for rows in portions(np.diff(flat_bytes(batch["text"])[1]), BYTES_AT_ONCE):
-            keys = {name: batch[name][rows] for name in ("doc_id", "text_hash")}
-            yield pa.record_batch(keys | sketch(batch["text"][rows], width, length))
+
+def _described(rows: DataFrame, kept: list[str], describe: Callable[[pa.Array], dict], added: str) -> DataFrame:
+    """Some columns of the rows, and the ``added`` ones that a function derives from their ``text``."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for some in portions(np.diff(flat_bytes(batch["text"])[1]), BYTES_AT_ONCE):
+                yield pa.record_batch({name: batch[name][some] for name in kept} | describe(batch["text"][some]))
+
+    return rows.mapInArrow(run, f"{rows.select(kept).schema.toDDL()}, {added}")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -50,6 +58,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
     return pairs.mapInArrow(confirm, "left bigint, right bigint")
 
 
+@self_contained
 def near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, index: MultiIndex = MultiIndex()
 ) -> DataFrame:
@@ -62,19 +71,22 @@ def near_duplicates(
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature binary"
-    sketches = stored(rows.mapInArrow(partial(_sketches, width=width, length=index.length), schema))
+    signed = partial(sketch, width=width, length=index.length)
+    sketches = stored(_described(rows, _ROW, signed, "n_shingles bigint, digest binary, signature binary"))
     usable = sketches.dropna(subset=["doc_id", "digest"])
     sets = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("first"))
     sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "digest", "first.*"))
 
     postings = shared_postings(sets, index)
     suspects = stored(sets.join(postings.select("id").distinct(), "id"))
-    texts = rows.join(broadcast_if_small(suspects.select("id", "doc_id", "text_hash")), ["doc_id", "text_hash"])
-    confirmed = partial(_confirmed, texts=stored(texts.select("id", "text").distinct()), width=width, min_percent=min_percent)
+    texts = rows.join(broadcast_if_small(suspects.select("id", *_ROW)), _ROW).select("id", "text").distinct()
+    texts = stored(_described(texts, texts.columns, partial(parities, width=width), "n_shingles bigint, parity binary"))
+    confirmed = partial(_confirmed, texts=texts.select("id", "text"), width=width, min_percent=min_percent)
     groups = connected_components(confirmed(likely_pairs(postings)))
-    grouped = suspects.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    links = stored(confirmed(close_pairs(grouped, postings, index)).union(groups))
+    grouped = suspects.select("id", "signature").join(texts.drop("text"), "id").join(groups.toDF("id", "group"), "id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "id"))
+    rest = close_pairs(grouped, postings, index, partial(may_be_similar, min_percent=min_percent))
+    links = stored(confirmed(rest).union(groups))
 
     for end, other in (("left", "right"), ("right", "left")):
         links = join_lookup(links, suspects.select(F.col("id").alias(end), "doc_id"), end, other)
@@ -92,7 +104,8 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One row of each group, with its columns unchanged: the least ``doc_id``, and one row of a repeated id."""
     marks = near_duplicates(docs, **settings).where(F.isnotnull("doc_id")).groupBy("doc_id", "kept").count()
     marks = stored(marks.where(~F.col("kept") | (F.col("count") > 1)))
-    single = docs.join(broadcast_if_small(marks.select("doc_id")), "doc_id", "anti").select(*docs)
-    repeated = docs.join(broadcast_if_small(marks.where("kept").select("doc_id")), "doc_id", "semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last()))
-    return single.union(repeated.select(F.struct(*docs).alias("row"), turn.alias("turn")).where("turn = 1").select("row.*"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = rows.join(broadcast_if_small(marks.select("doc_id")), "doc_id", "anti")
+    repeated = rows.join(broadcast_if_small(marks.where("kept").select("doc_id")), "doc_id", "semi")
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last()))
+    return single.union(repeated.withColumn("turn", turn).where("turn = 1").drop("turn")).select("row.*")
