@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -16,8 +17,9 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
 from timepoint.llm import queries
 from timepoint.llm.bpe import SPLIT_PATTERN, BytePairCodec, Merges, decode_tokens, encode_texts, tokenizer_file
-from timepoint.llm.packing import WordTokenizer, pack_sequences, write_buckets
+from timepoint.llm.packing import pack_sequences, write_buckets
 from timepoint.llm.token_counts import RULES, count_tokens, joined_fields, line_sections
+from timepoint.llm.word_tokenizer import WordTokenizer
 from timepoint.workspace import small_table
 
 
@@ -105,6 +107,17 @@ def test_fields_lines_and_faulty_sections(spark, codec):
     assert counted(documents(spark, ["one"]), faulty) == [(None, 0, 0, 0), ("n", 0, 0, 0), (None, 3, 1, 0)]
 
 
+def test_remembered_words_give_the_ids_of_the_whole_text():
+    path, draws = tokenizer_file(queries.WORD_TOKENIZER), random.Random(0)
+    signs = [*"asTİΣé日1'.,!#|< \n\x0b\x1c\x85\xa0\u0301", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    ours, theirs = WordTokenizer(path), Tokenizer.from_file(path)
+    for _ in range(4):
+        texts = ["".join(draws.choices(signs, k=draws.randrange(12))) for _ in range(1500)]
+        ids, ends = ours.encode(pa.array(texts))
+        expected = [theirs.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
+
+
 @pytest.mark.parametrize(("name", "max_length"), [(queries.WORD_TOKENIZER, 2048), ("byte_bpe_50k.json", 16)])
 def test_pieces_are_the_binary_digits_of_each_document(spark, tmp_path, name, max_length):
     texts = [*ODD_TEXTS, "ΟΔΟΣ e ́x", prose(1, 9000), *("a " * count for count in (2046, 2047, 2048)), "x"]

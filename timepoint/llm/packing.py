@@ -4,71 +4,20 @@ A document is cut by the binary digits of its length, and pieces of equal length
 a sequence of its own, so none crosses documents, and batches drawn from one bucket need no padding.
 """
 
-from functools import cached_property
-from itertools import batched
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from timepoint.llm.spread import stored
 from timepoint.llm.tasks import Batches, expand, flat_bytes, offsets_of, portions
+from timepoint.llm.word_tokenizer import WordTokenizer
 from timepoint.operators.columns import broadcast_if_small
 from timepoint.operators.ranking import with_running_total
 
 MAX_LENGTH = 2048
 END_ID = 1
-BYTES_AT_ONCE = 8 << 20
-REMEMBERED_WORDS = 1_500_000
-
-_IDS = pa.list_(pa.uint32())
-
-
-class WordTokenizer:
-    """A ``tokenizers`` file. If it drops white space, words encode independently and each is encoded once."""
-
-    def __init__(self, path: str):
-        self.definition = Path(path).read_text(encoding="utf-8")
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
-
-    @cached_property
-    def _by_word(self) -> bool:
-        probe = "It's  one,\ttwo\r\n3\x0b4\x0c(five) "
-        return self._encoded([probe]).flatten().equals(self._encoded(probe.split()).flatten())
-
-    def _encoded(self, texts: list[str]) -> pa.ListArray:
-        groups = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in batched(texts, 256))
-        return pa.array((encoding.ids for group in groups for encoding in group), _IDS, size=len(texts))
-
-    def _recalled(self, words: pa.Array) -> pa.ListArray:
-        if len(self.words) > REMEMBERED_WORDS:
-            # Frequent words are among the first to be met.
-            self.words, self.ids = self.words[: REMEMBERED_WORDS * 2 // 3], self.ids[: REMEMBERED_WORDS * 2 // 3]
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = np.arange(len(new)) + len(self.words)
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = pa.concat_arrays([self.ids, self._encoded(new.to_pylist())])
-        return self.ids.take(places)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's ids end."""
-        texts = texts.cast(pa.string()).fill_null("")
-        if not self._by_word:
-            ids = self._encoded(texts.to_pylist())
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:]
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = self._recalled(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
+BYTES_AT_ONCE = 4 << 20
 
 
 def decompose(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +68,7 @@ def pack_sequences(
                     pieces["number"][pieces["length"] == length] = filled.get(length, 0) + np.arange(count)
                     filled[length] = filled.get(length, 0) + count
                 yield pa.record_batch(pieces)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, token_ids binary, doc_tokens long, number long")

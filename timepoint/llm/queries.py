@@ -15,6 +15,7 @@ from timepoint.llm import (
     token_counts,
     vector_search,
 )
+from timepoint.llm.word_tokenizer import WordTokenizer
 from timepoint.sources.tables import table_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -63,7 +64,7 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as unpadded sequences of at most 2,048 tokens, with a checksum of each."""
-    tokenizer = packing.WordTokenizer(bpe.tokenizer_file(WORD_TOKENIZER))
+    tokenizer = WordTokenizer(bpe.tokenizer_file(WORD_TOKENIZER))
     return packing.pack_sequences(read(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         "start",
