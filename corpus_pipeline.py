@@ -12,6 +12,7 @@ from timepoint.llm import language, near_duplicates, packing, quality, repeated_
 from timepoint.llm.bpe import tokenizer_file
 from timepoint.llm.queries import WORD_TOKENIZER, read
 from timepoint.llm.spread import stored
+from timepoint.llm.word_tokenizer import WordTokenizer
 from timepoint.workspace import discard
 
 
@@ -38,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and cut them into sequences whose lengths are powers of two."""
-    return packing.pack_sequences(docs, packing.WordTokenizer(tokenizer_file(WORD_TOKENIZER)))
+    return packing.pack_sequences(docs, WordTokenizer(tokenizer_file(WORD_TOKENIZER)))
 
 
 STAGES = [
