@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from timepoint.workspace import small_table
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "12 34 !?", "Ünï çödé İ K 日本語 🙂🙂", "a\xa0b\x1cc\x85d\x00e", "it's\n\n  <|endoftext|> "]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "12 34 !?", "Ünï çödé İ K 日本語 🙂🙂"]
+ODD_TEXTS += ["a\xa0b\x1cc\x85d\x00e", "it's\n\n  <|endoftext|> "]
 # Names that the operators use for their results or on the way.
-CLASHING = "id key score kept start words bytes spans row doc rest turn places text_hash n_tokens token_ids _salt".split()
+CLASHING = "id key score kept start words bytes spans row doc rest turn places text_hash token_ids _salt".split()
 
 
 def prose(seed: int, words: int, letters: str = "etaoinshrdlu") -> str:

@@ -93,7 +93,8 @@ def test_languages_are_right_on_held_out_documents_whatever_their_labels_say(spa
 
 def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark):
     alphabets = {"low": "abcdef", "high": "uvwxyz", "greek": "αβγδε", None: "abcdef"}
-    rows = [(prose(n, 40, letters), lang) for lang, letters in alphabets.items() for n in range(2 if lang == "greek" else 40)]
+    sizes = dict.fromkeys(alphabets, 40) | {"greek": 2}
+    rows = [(prose(n, 40, letters), lang) for lang, letters in alphabets.items() for n in range(sizes[lang])]
     model = language.learn_languages(with_clashes(small_table(spark, rows, "text string, lang string")), steps=80)
     assert model.languages == ["greek", "high", "low"]
     mixed = prose(1, 30_000, "abcdef") + prose(2, 90_000, "uvwxyz")

@@ -25,7 +25,8 @@ def test_the_join_finds_exactly_the_pairs_within_its_distance(spark, index):
     groups = [0 if n % 3 else n for n in range(len(symbols))]
     rows = list(zip(range(len(symbols)), groups, map(bytes, symbols)))
     signatures = small_table(spark, rows, "id bigint, group bigint, signature binary").coalesce(2)
-    distances = {(a, b): (symbols[a] != symbols[b]).sum() for a, b in combinations(range(90), 2) if groups[a] != groups[b]}
+    pairs = [(a, b) for a, b in combinations(range(len(symbols)), 2) if groups[a] != groups[b]]
+    distances = {(a, b): (symbols[a] != symbols[b]).sum() for a, b in pairs}
     assert {index.max_distance, index.max_distance + 1} <= set(distances.values())
     found = close_pairs(signatures, shared_postings(signatures, index), index, block_rows=2).collect()
     assert sorted(tuple(sorted(pair)) for pair in found) == [p for p, d in distances.items() if d <= index.max_distance]

@@ -1,9 +1,11 @@
-"""The stages in a row, and every query on empty tables."""
+"""The stages in a row, on retried tasks and on empty tables."""
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.samples import prose, with_clashes
+from tests.support import rows_of
+from tests.test_retries import unreliable
 from timepoint.llm import queries
 from timepoint.llm.spread import stored
 from timepoint.workspace import small_table
@@ -25,11 +27,24 @@ def test_each_stage_takes_out_its_own_kind_of_document(spark, tmp_path):
         texts = {n: text for n, text in texts.items() if n not in dropped}
         assert docs.columns == columns and {row.doc_id for row in docs.collect()} == set(texts)
     texts |= {121: f"{prose(121, 99)}.", 122: f",{prose(122, 99)}"}
-    assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(n, t, len(t)) for n, t in sorted(texts.items())]
+    assert rows_of(docs.select("doc_id", "text", "n_chars")) == [(n, t, len(t)) for n, t in sorted(texts.items())]
     pieces = corpus_pipeline.pack(spark, docs, str(tmp_path)).groupBy("doc_id", "doc_tokens").sum("length").collect()
     assert {doc_id for doc_id, total, packed in pieces if total == packed} == set(texts)
 
 
+def test_retried_tasks_make_no_copies_and_lose_no_tokens(spark):
+    texts = [prose(n, 50) + prose(0, 50) * (n % 2) for n in range(1, 13)]
+    docs = small_table(spark, list(enumerate(texts)), "doc_id long, text string")
+    spark.sparkContext.setLogLevel("OFF")
+    try:
+        for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.pack):
+            retried, undisturbed = (stage(spark, rows, "") for rows in (unreliable(docs), docs.coalesce(1)))
+            assert rows_of(retried.drop("sequence_id")) == rows_of(undisturbed.drop("sequence_id"))
+    finally:
+        spark.sparkContext.setLogLevel("ERROR")
+    assert rows_of(retried.select("sequence_id")) == rows_of(undisturbed.select("sequence_id"))
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
@@ -41,7 +56,6 @@ def empty_corpus(spark, sample_dir, tmp_path_factory):
 @pytest.mark.parametrize(
     "query",
     [
-        corpus_pipeline.run,
         queries.document_languages,
         queries.document_licenses,
         queries.near_duplicate_vectors,
@@ -52,3 +66,9 @@ def empty_corpus(spark, sample_dir, tmp_path_factory):
 )
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_takes_an_empty_corpus_through_all_stages(empty_corpus, tmp_path):
+    corpus_pipeline.main([empty_corpus, str(tmp_path / "sequences")])
+    assert [path.name for path in tmp_path.glob("sequences/[!.]*")] == ["_SUCCESS"]

@@ -98,7 +98,7 @@ def test_fields_lines_and_faulty_sections(spark, codec):
         found = count_tokens(with_clashes(docs).coalesce(1), codec, sections)
         return [(row.section, row.stop, row.n_tokens, row.n_crossing) for row in found.collect()]
 
-    fields = small_table(spark, [(None, "Hello", "world again", None)], "doc_id long, title string, body string, note string")
+    fields = spark.sql("SELECT NULL AS doc_id, 'Hello' AS title, 'world again' AS body, NULL AS note")
     joined = joined_fields(fields, ["title", "body", "note"], separator=" ")
     assert counted(joined, F.col("sections")) == [("title", 6, 1, 1), ("body", 18, 3, 1), ("note", 18, 0, 0)]
     lines = [("opening", 4, 2, 0), ("blank", 5, 1, 0), ("body", 8, 1, 0)]

@@ -35,7 +35,9 @@ def _distance(a: Column, b: Column) -> Column:
 def _with_unit(points: DataFrame) -> DataFrame:
     points = points.withColumn("unit", F.col("vector"))
     for scale in (F.greatest(F.array_max("unit"), -F.array_min("unit")), norm(F.col("unit"))):
-        points = points.withColumn("unit", F.zip_with("unit", F.array_repeat(scale, F.size("unit")), lambda x, s: x / s))
+        # Inside the function, the scale would be computed again for every component.
+        divisors = F.array_repeat(scale, F.size("unit"))
+        points = points.withColumn("unit", F.zip_with("unit", divisors, lambda x, divisor: x / divisor))
     return points
 
 
@@ -51,7 +53,8 @@ def _divided(points: DataFrame, cell_size: int) -> DataFrame:
         tie = F.xxhash64("cell", "point", centre.turn)
         return F.struct(_distance(F.col("unit"), centre.unit).alias("distance"), tie, centre.turn.alias("turn"))
 
-    placed = join_lookup(points, centres, "cell", "point").withColumn("best", F.array_min(F.transform("centres", option)))
+    nearest = F.array_min(F.transform("centres", option))
+    placed = join_lookup(points, centres, "cell", "point").withColumn("best", nearest)
     cell = F.concat_ws("/", "cell", "best.turn")
     trail = F.array_append("trail", cell)
     return placed.select("point", "id", "weight", "vector", "best.distance", cell.alias("cell"), trail.alias("trail"))
@@ -73,7 +76,8 @@ def _descended(pairs: DataFrame, nodes: DataFrame, reach: float) -> DataFrame:
     pairs = pairs.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b").where("a != b OR x.cell <= y.cell")
     distance, spread = _distance(F.col("x.unit"), F.col("y.unit")), F.col("x.radius") + F.col("y.radius")
     sides = (F.col(side).dropFields("unit").alias(side) for side in "xy")
-    return pairs.where(distance - spread <= reach + SLACK).select(*sides, (distance + spread <= reach - SLACK).alias("whole"))
+    near = pairs.where(distance - spread <= reach + SLACK)
+    return near.select(*sides, (distance + spread <= reach - SLACK).alias("whole"))
 
 
 def _wholesale(points: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -93,21 +97,27 @@ def _grow(cell: pa.Table) -> pa.Table:
     return pa.table({"cell": cell["cell"][:1], **lists, "vectors": [vectors[order].tobytes()]})
 
 
+def _tree(cell: pa.StructScalar) -> CoverTree:
+    levels = cell["level"].values.to_numpy()
+    return CoverTree(np.frombuffer(cell["vectors"].as_py()).reshape(len(levels), -1), levels)
+
+
 def _links_between(cells: list[pa.StructScalar], min_cosine: float) -> pa.RecordBatch:
     """For the points of two cells, or of one with itself: their links there, and the first point that they reach."""
-    levels = [cell["level"].values.to_numpy() for cell in cells]
-    matrices = [np.frombuffer(cell["vectors"].as_py()).reshape(len(own), -1) for cell, own in zip(cells, levels)]
-    trees = list(map(CoverTree, matrices, levels))
-    points, ids, weights = (pa.concat_arrays([cell[name].values for cell in cells]) for name in ("point", "id", "weight"))
-    weight_before, roots = offsets_of(weights.to_numpy()), np.arange(len(ids))
+    points, ids, weights = (pa.concat_arrays([c[name].values for c in cells]) for name in ("point", "id", "weight"))
+    trees, weight_before, roots = list(map(_tree, cells)), offsets_of(weights.to_numpy()), np.arange(len(ids))
+    # A range is marked only at its ends. Running sums then give each point's links, and whether it reaches the next.
     links, chained = np.zeros((2, len(ids) + 1), np.int64)
     for of_a, of_b in linked_ranges(trees[0], trees[-1], min_cosine):
-        of_b = of_b + len(ids) - len(levels[-1])
+        of_b = of_b + len(ids) - len(trees[-1].points)
         roots = unite(roots, of_a[0], of_b[0])
-        for own, other in [(of_a, of_b), (of_b, of_a)][: len(cells)]:
-            np.add.at(links, own, np.outer([1, -1], np.diff(weight_before[other], axis=0)))
-            np.add.at(chained, own[0], 1)
-            np.add.at(chained, own[1] - 1, -1)
+        # A tree that meets itself gives every pair in both directions already.
+        for (start, stop), other in [(of_a, of_b), (of_b, of_a)][: len(cells)]:
+            gained = weight_before[other[1]] - weight_before[other[0]]
+            np.add.at(links, start, gained)
+            np.subtract.at(links, stop, gained)
+            np.add.at(chained, start, 1)
+            np.subtract.at(chained, stop - 1, 1)
     neighbours = np.flatnonzero(np.cumsum(chained))
     roots, links = unite(roots, neighbours, neighbours + 1), np.cumsum(links)[:-1]
     return pa.record_batch({"point": points, "links": links, "left": ids, "right": ids.take(roots)}).filter(links > 0)
@@ -154,7 +164,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, c
 
     totals = found.dropna().groupBy("point").agg((F.sum("links") - 1).alias("n_links"), F.min("left").alias("first"))
     rows = stored(join_lookup(rows.select("vec_id", "point"), totals, "point", "vec_id", "left"))
-    roots = connected_components(found.select("left", "right").union(rows.select("vec_id", "first")).where("left != right"))
+    links = found.select("left", "right").union(rows.select("vec_id", "first"))
+    roots = connected_components(links.where("left != right"))
     component = F.coalesce("root", "vec_id")
     return rows.join(roots.toDF("vec_id", "root"), "vec_id", "left").select(
         "vec_id",

@@ -17,10 +17,21 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.minhash import SYMBOL
 from timepoint.llm.spread import join_lookup, stored
-from timepoint.llm.tasks import Batches, expand, flat_bytes, numbers, portions, run_starts, scramble, whole_groups
+from timepoint.llm.tasks import (
+    Batches,
+    at_most,
+    expand,
+    flat_bytes,
+    numbers,
+    portions,
+    run_starts,
+    scramble,
+    whole_groups,
+)
 
 BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 2048
+SIGNATURES_AT_ONCE = 1024
 
 PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 """Takes some rows and two arrays of row numbers, and says which of those pairs to keep."""
@@ -66,12 +77,13 @@ def _postings(signatures: DataFrame, index: MultiIndex, skipped: list[str]) -> D
     """One row per key of each signature, but for the probes marked in the ``skipped`` columns of bits."""
 
     def post(batches: Batches) -> Batches:
-        for batch in (batch[at : at + 1024] for batch in batches for at in range(0, len(batch), 1024)):
+        for batch in at_most(batches, SIGNATURES_AT_ONCE):
             keys = index.keys(index.matrix(batch["signature"]))
             bits = np.column_stack([*numbers(batch, *skipped), np.zeros(len(batch), np.int64)]).view(np.uint8)
             wanted = np.unpackbits(bits, axis=1, count=keys.shape[1], bitorder="little") == 0
             counts = wanted.sum(axis=1)
-            yield pa.record_batch([keys[wanted], *np.repeat([*numbers(batch, "id"), counts], counts, 1)], ["key", "id", "keys"])
+            ids = batch["id"].to_numpy()
+            yield pa.record_batch({"key": keys[wanted], "id": ids.repeat(counts), "keys": counts.repeat(counts)})
 
     return signatures.select("id", "signature", *skipped).mapInArrow(post, "key bigint, id bigint, keys bigint")
 

@@ -38,12 +38,12 @@ def _windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 def learn_languages(
-    docs: DataFrame, windows_per_language: int = 1000, max_windows: int = 200_000, steps: int = 600
+    docs: DataFrame, windows_per_language: int = 8000, max_windows: int = 200_000, steps: int = 600
 ) -> LanguageModel:
     """Fit the network on windows of ``text`` labelled by ``lang``. Rows without a label or a letter are skipped.
 
-    The sample is bounded: each language gives at most ``windows_per_language`` from each of eight hash ranges,
-    and all together at most ``max_windows``. It is drawn by hashes of the text, so it ignores the rows' order.
+    The sample is bounded: a document gives at most four windows, a language ``windows_per_language``, and all
+    together ``max_windows``. It is drawn by hashes of the text, so the order of the rows doesn't matter.
     """
     data = F.col("text").cast("binary")
     draws = F.sequence(F.lit(1), F.least(F.ceil(F.length(data) / WINDOW_BYTES), F.lit(4)))
@@ -52,8 +52,9 @@ def learn_languages(
     drawn = drawn.withColumn("draw", F.explode(draws)).withColumn("draw", F.xxhash64("seed", "draw"))
     start = F.pmod("draw", F.greatest(F.length(data) - WINDOW_BYTES + 1, F.lit(1))).cast("int")
     drawn = drawn.select("lang", "draw", F.substring(data, start + 1, WINDOW_BYTES).alias("bytes"))
+    # Each task passes on only its own first draws, and each language is ranked in eight parts.
     turn = F.row_number().over(Window.partitionBy("lang", F.shiftright("draw", 61)).orderBy("draw"))
-    drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= windows_per_language)
+    drawn = drawn.withColumn("turn", turn).where(F.col("turn") * 8 <= windows_per_language)
     sample = drawn.orderBy("turn", "lang", "draw").limit(max_windows).toArrow()
     if not len(sample):
         return LanguageModel([], None)
@@ -76,7 +77,8 @@ def _classified(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         votes = np.exp(model.network.log_probabilities(_windows(data, starts[some], lengths[some])))
         np.add.at(evidence, text[some], votes * lengths[some, None])
     shares = np.minimum(evidence.max(axis=1) / np.maximum(np.diff(offsets), 1), 1)
-    return pa.StructArray.from_arrays([pa.array(model.languages).take(evidence.argmax(axis=1)), shares], ["lang", "score"])
+    languages = pa.array(model.languages).take(evidence.argmax(axis=1))
+    return pa.StructArray.from_arrays([languages, shares], ["lang", "score"])
 
 
 def _prediction(model: LanguageModel) -> Column:

@@ -55,8 +55,10 @@ def _prefix_index(blocks: DataFrame, templates: Sequence[Template], min_percent:
     order = sorted(set().union(*sets), key=lambda word: (-counts.get(word, 0), word))
     rows = []
     for number, words in enumerate(sets):
-        tokens, needed = sorted((order.index(word) + 1 for word in words), reverse=True), -(-len(words) * min_percent // 100)
-        rows += [(token, len(tokens) - at, number, tokens, needed) for at, token in enumerate(tokens[: len(tokens) - needed + 1])]
+        tokens = sorted((order.index(word) + 1 for word in words), reverse=True)
+        needed = -(-len(tokens) * min_percent // 100)
+        prefix = tokens[: len(tokens) - needed + 1]
+        rows += [(token, len(tokens) - at, number, tokens, needed) for at, token in enumerate(prefix)]
     return order, rows
 
 
@@ -72,7 +74,8 @@ def containment_join(blocks: DataFrame, templates: Sequence[Template], min_perce
     tokens = F.transform(F.array_distinct("words"), lambda word: F.array_position(F.lit(order), word))
     probes = blocks.where(F.size("words") >= least).withColumn("tokens", F.sort_array(tokens, asc=False))
     size, needed = F.size("tokens"), F.col("needed")
-    probes = probes.select("*", F.posexplode(F.slice("tokens", 1, F.greatest(size - least + 1, F.lit(0)))).alias("at", "token"))
+    prefix = F.slice("tokens", 1, F.greatest(size - least + 1, F.lit(0)))
+    probes = probes.select("*", F.posexplode(prefix).alias("at", "token"))
     long_enough, early_enough = size >= needed, F.least(size - F.col("at"), "room") >= needed
     pairs = probes.join(F.broadcast(index), "token").where(long_enough & early_enough)
     # A pair is counted at its rarest common word only.
@@ -97,12 +100,13 @@ def scan_licenses(
     lowered = F.translate(F.coalesce("text", F.lit("")), UPPER, UPPER.lower())
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0).alias("words"))
     words = F.col("words")
+    by_phrase = F.array(*(_places(words, phrase) for phrase in phrases.values()))
     scanned = stored(
         split.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size(words).cast("bigint").alias("n_words"),
-            F.array(*(_places(words, phrase) for phrase in phrases.values())).cast("array<array<long>>").alias("places"),
+            by_phrase.cast("array<array<bigint>>").alias("places"),
             _blocks(words, templates).alias("blocks"),
         )
     )

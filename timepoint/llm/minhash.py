@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from timepoint.llm.tasks import flat_bytes, numbers, offsets_of, run_starts, scramble
+from timepoint.llm.tasks import flat_bytes, offsets_of, run_starts, scramble
 
 # Each minimum is cut down to this type.
 SYMBOL = np.dtype("<u2")
@@ -77,6 +77,8 @@ def may_be_similar(sets: pa.RecordBatch, a: np.ndarray, b: np.ndarray, min_perce
 
     Every bit in which two parities differ stands for a shingle that only one of the sets has.
     """
-    (sizes,), bitmaps = numbers(sets, "n_shingles"), flat_bytes(sets["parity"])[0].view(np.uint64).reshape(len(sets), -1)
-    unshared = np.maximum(np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64), abs(sizes[a] - sizes[b]))
+    sizes = sets["n_shingles"].to_numpy()
+    bitmaps = flat_bytes(sets["parity"])[0].view(np.uint64).reshape(len(sets), -1)
+    differing_bits = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64)
+    unshared = np.maximum(differing_bits, np.abs(sizes[a] - sizes[b]))
     return unshared * (100 + min_percent) <= (sizes[a] + sizes[b]) * (100 - min_percent)

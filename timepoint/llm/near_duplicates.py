@@ -9,7 +9,6 @@ full sets of words.
 from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from timepoint.llm.components import connected_components
 from timepoint.llm.hamming_join import MultiIndex, close_pairs, likely_pairs, shared_postings
 from timepoint.llm.minhash import may_be_similar, parities, shingle_set, sketch
 from timepoint.llm.spread import join_lookup, self_contained, stored
-from timepoint.llm.tasks import Batches, flat_bytes, portions
+from timepoint.llm.tasks import Batches, by_bytes
 from timepoint.operators.columns import broadcast_if_small, union_all
 
 SHINGLE_WORDS = 5
@@ -32,9 +31,8 @@ def _described(rows: DataFrame, kept: list[str], describe: Callable[[pa.Array],
     """Some columns of the rows, and the ``added`` ones that a function derives from their ``text``."""
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for some in portions(np.diff(flat_bytes(batch["text"])[1]), BYTES_AT_ONCE):
-                yield pa.record_batch({name: batch[name][some] for name in kept} | describe(batch["text"][some]))
+        for batch in by_bytes(batches, "text", BYTES_AT_ONCE):
+            yield pa.record_batch({name: batch[name] for name in kept} | describe(batch["text"]))
 
     return rows.mapInArrow(run, f"{rows.select(kept).schema.toDDL()}, {added}")
 
@@ -58,6 +56,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
     return pairs.mapInArrow(confirm, "left bigint, right bigint")
 
 
+def _links(sets: DataFrame, rows: DataFrame, width: int, min_percent: int, index: MultiIndex) -> DataFrame:
+    """Pairs of the distinct sets' first ``doc_id`` that connect every group."""
+    postings = shared_postings(sets, index)
+    suspects = stored(sets.join(postings.select("id").distinct(), "id"))
+    texts = rows.join(broadcast_if_small(suspects.select("id", *_ROW)), _ROW).select("id", "text").distinct()
+    texts = stored(_described(texts, texts.columns, partial(parities, width=width), "n_shingles bigint, parity binary"))
+    confirmed = partial(_confirmed, texts=texts.select("id", "text"), width=width, min_percent=min_percent)
+    groups = connected_components(confirmed(likely_pairs(postings)))
+    grouped = suspects.select("id", "signature").join(texts.drop("text"), "id")
+    grouped = grouped.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    rest = close_pairs(grouped, postings, index, partial(may_be_similar, min_percent=min_percent))
+    links = stored(confirmed(rest).union(groups))
+
+    for end, other in (("left", "right"), ("right", "left")):
+        links = join_lookup(links, suspects.select(F.col("id").alias(end), "doc_id"), end, other)
+        links = links.select(F.col("doc_id").alias(end), other)
+    return links
+
+
 @self_contained
 def near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, index: MultiIndex = MultiIndex()
@@ -76,23 +93,9 @@ def near_duplicates(
     usable = sketches.dropna(subset=["doc_id", "digest"])
     sets = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("first"))
     sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "digest", "first.*"))
-
-    postings = shared_postings(sets, index)
-    suspects = stored(sets.join(postings.select("id").distinct(), "id"))
-    texts = rows.join(broadcast_if_small(suspects.select("id", *_ROW)), _ROW).select("id", "text").distinct()
-    texts = stored(_described(texts, texts.columns, partial(parities, width=width), "n_shingles bigint, parity binary"))
-    confirmed = partial(_confirmed, texts=texts.select("id", "text"), width=width, min_percent=min_percent)
-    groups = connected_components(confirmed(likely_pairs(postings)))
-    grouped = suspects.select("id", "signature").join(texts.drop("text"), "id").join(groups.toDF("id", "group"), "id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "id"))
-    rest = close_pairs(grouped, postings, index, partial(may_be_similar, min_percent=min_percent))
-    links = stored(confirmed(rest).union(groups))
-
-    for end, other in (("left", "right"), ("right", "left")):
-        links = join_lookup(links, suspects.select(F.col("id").alias(end), "doc_id"), end, other)
-        links = links.select(F.col("doc_id").alias(end), other)
     firsts = sets.select("digest", F.col("doc_id").alias("right"))
     copies = join_lookup(usable.select("digest", F.col("doc_id").alias("left")), firsts, "digest", "left")
+    links = _links(sets, rows, width, min_percent, index)
     roots = connected_components(union_all([links, copies.drop("digest").where("left != right")]))
     component = F.coalesce("root", "doc_id")
     return join_lookup(sketches, roots.toDF("doc_id", "root"), "doc_id", "text_hash", "left").select(

@@ -4,13 +4,15 @@ A document is cut by the binary digits of its length, and pieces of equal length
 a sequence of its own, so none crosses documents, and batches drawn from one bucket need no padding.
 """
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.llm.spread import stored
-from timepoint.llm.tasks import Batches, expand, flat_bytes, offsets_of, portions
+from timepoint.llm.tasks import Batches, by_bytes, expand, offsets_of
 from timepoint.llm.word_tokenizer import WordTokenizer
 from timepoint.operators.columns import broadcast_if_small
 from timepoint.operators.ranking import with_running_total
@@ -19,6 +21,8 @@ MAX_LENGTH = 2048
 END_ID = 1
 BYTES_AT_ONCE = 4 << 20
 
+_PIECES = "doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, number bigint"
+
 
 def decompose(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's document and length: as many of ``max_length`` as fit, then the rest's binary digits."""
@@ -44,6 +48,14 @@ def _pieces(docs: pa.RecordBatch, tokenizer: WordTokenizer, max_length: int, end
     }
 
 
+def _first_ids(pieces: DataFrame) -> DataFrame:
+    """Per ``part`` of the input, a map ``firsts`` from each length to the id of its first sequence there."""
+    sizes = pieces.groupBy(F.struct("length", "part").alias("slot")).count()
+    entry = F.struct("slot.length", F.col("running_total") - F.col("count"))
+    parts = with_running_total(sizes, [], "slot", "count").groupBy("slot.part")
+    return stored(parts.agg(F.map_from_entries(F.collect_list(entry)).alias("firsts")))
+
+
 def pack_sequences(
     docs: DataFrame, tokenizer: WordTokenizer, max_length: int = MAX_LENGTH, end_id: int = END_ID
 ) -> DataFrame:
@@ -59,26 +71,19 @@ def pack_sequences(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Batches) -> Batches:
-        filled = {}
-        for batch in batches:
-            for rows in portions(np.diff(flat_bytes(batch["text"])[1]), BYTES_AT_ONCE):
-                pieces = _pieces(batch[rows], shared.value, max_length, end_id)
-                pieces["number"] = np.empty_like(pieces["length"])
-                for length, count in zip(*np.unique(pieces["length"], return_counts=True)):
-                    pieces["number"][pieces["length"] == length] = filled.get(length, 0) + np.arange(count)
-                    filled[length] = filled.get(length, 0) + count
-                yield pa.record_batch(pieces)
-                pa.default_memory_pool().release_unused()
+        filled = Counter()
+        for batch in by_bytes(batches, "text", BYTES_AT_ONCE):
+            pieces = _pieces(batch, shared.value, max_length, end_id)
+            numbers = np.empty_like(pieces["length"])
+            for length, count in zip(*np.unique(pieces["length"], return_counts=True)):
+                numbers[pieces["length"] == length] = filled[length] + np.arange(count)
+                filled[length] += count
+            yield pa.record_batch(pieces | {"number": numbers})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, token_ids binary, doc_tokens long, number long")
     # Stored before they are counted, so that a retried task cannot number them differently.
-    pieces = stored(pieces.withColumn("part", F.spark_partition_id()))
-    sizes = pieces.groupBy(F.struct("length", "part").alias("slot")).count()
-    firsts = with_running_total(sizes, [], "slot", "count").groupBy("slot.part")
-    firsts = firsts.agg(F.collect_list(F.struct("slot.length", F.col("running_total") - F.col("count"))).alias("firsts"))
-    firsts = stored(firsts.withColumn("firsts", F.map_from_entries("firsts")))
-    numbered = pieces.join(broadcast_if_small(firsts), "part")
+    pieces = stored(texts.mapInArrow(cut, _PIECES).withColumn("part", F.spark_partition_id()))
+    numbered = pieces.join(broadcast_if_small(_first_ids(pieces)), "part")
     numbered = numbered.withColumn("sequence_id", F.col("firsts")[F.col("length")] + F.col("number"))
     return numbered.drop("part", "firsts", "number")
 

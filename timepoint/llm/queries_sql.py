@@ -34,8 +34,8 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-           AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.spread import self_contained, stored
 from timepoint.llm.suffix_sort import PrefixHashes, Suffixes, powers
-from timepoint.llm.tasks import Batches, expand, flat_bytes, numbers, portions, run_starts, whole_groups
+from timepoint.llm.tasks import Batches, at_most, by_bytes, expand, flat_bytes, numbers, run_starts, whole_groups
 from timepoint.operators.columns import MAX_BROADCAST_ROWS, union_all
 
 MIN_BYTES = 200
 MAX_GROUP = 512
 BYTES_AT_ONCE = 1 << 20
+SEGMENTS_AT_ONCE = 4096
 
 _ANCHOR_BASE = 0x9E3779B97F4A7C15
 # Windows are hashed in blocks that fit the processor's cache; the low bits of a hash make room for a position.
@@ -91,9 +92,8 @@ def _cut(stretches: DataFrame, window: int, reach: int, with_bytes: bool) -> Dat
 
     def cut(batches: Batches) -> Batches:
         table = powers(_ANCHOR_BASE, _BLOCK + window)
-        for batch in batches:
-            for rows in portions(np.diff(flat_bytes(batch["bytes"])[1]), BYTES_AT_ONCE // (4 if with_bytes else 1)):
-                yield _segments(batch[rows], window, reach, table, with_bytes)
+        for batch in by_bytes(batches, "bytes", BYTES_AT_ONCE // (4 if with_bytes else 1)):
+            yield _segments(batch, window, reach, table, with_bytes)
 
     schema = f"{_SEGMENTS}, {'bytes binary' if with_bytes else 'windows bigint'}"
     return stretches.select("copies", *_ROW, "start", "bytes").mapInArrow(cut, schema)
@@ -104,13 +104,16 @@ def _place(start: Column, windows: Column) -> Column:
     return (F.shiftleft(start, 32) + windows).alias("place")
 
 
+def _span(start: Column, stop: Column) -> Column:
+    return F.struct(start.alias("start"), stop.alias("stop"))
+
+
 def _gaps(places: Column, windows: Column) -> Column:
     """The runs of a text's windows, as ``start`` and ``stop``, that lie in none of the disjoint places."""
     places = F.array_sort(F.coalesce(places, F.array().cast("array<bigint>")))
     starts = F.array_prepend(F.transform(places, lambda place: F.shiftright(place, 32) + place % 2**32), 0)
     stops = F.array_append(F.transform(places, lambda place: F.shiftright(place, 32)), windows.cast("bigint"))
-    gaps = F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
-    return F.filter(gaps, lambda gap: gap.start < gap.stop)
+    return F.filter(F.zip_with(starts, stops, _span), lambda gap: gap.start < gap.stop)
 
 
 def _stretches(texts: DataFrame, known: Column, window: int) -> DataFrame:
@@ -174,8 +177,7 @@ def _unique_runs(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _sort_groups(batches: Batches, window: int) -> Batches:
-    small = (batch[at : at + 4096] for batch in batches for at in range(0, len(batch), 4096))
-    return (_unique_runs(segments, window) for segments in whole_groups(small, "anchor"))
+    return (_unique_runs(segments, window) for segments in whole_groups(at_most(batches, SEGMENTS_AT_ONCE), "anchor"))
 
 
 @self_contained
@@ -193,7 +195,7 @@ def _covered(gaps: Column, window: int) -> Column:
     """The maximal runs of bytes that sorted runs of windows cover."""
     opening = F.filter(gaps, lambda gap, at: F.coalesce(gap.start >= F.get(gaps, at - 1).stop + window, F.lit(True)))
     closing = F.filter(gaps, lambda gap, at: F.coalesce(F.get(gaps, at + 1).start >= gap.stop + window, F.lit(True)))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), (b.stop + window - 1).alias("stop")))
+    return F.zip_with(opening, closing, lambda first, last: _span(first.start, last.stop + window - 1))
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -235,7 +237,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         inside = [F.substring(data, (offset + 1 + step * n).cast("int"), 1).between(b"\x80", b"\xbf") for n in range(3)]
         return offset + step * F.when(~inside[0], 0).when(~inside[1], 1).when(~inside[2], 2).otherwise(3)
 
-    spans = F.transform("spans", lambda s: F.struct(whole(s.start, -1).alias("start"), whole(s.stop, 1).alias("stop")))
+    spans = F.transform("spans", lambda span: _span(whole(span.start, -1), whole(span.stop, 1)))
     untouched = F.size("spans") == 0
     cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(_without(data, spans).cast("string")))
     left = cut.where(untouched | (F.col("text") != ""))

@@ -57,9 +57,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, h
     rows are copied to each. The facts' keys are read twice.
     """
     counts = facts.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-    hot = counts.orderBy(F.desc("_rows"), key).limit(HOT_KEYS)
-    hot = F.broadcast(hot.select(key, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")))
+    wanted = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = F.broadcast(counts.orderBy(F.desc("_rows"), key).limit(HOT_KEYS).select(key, wanted.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    facts = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    # Facts without a key match nothing, so they may go anywhere.
+    salt = F.pmod(F.xxhash64(spread_by), F.when(F.isnull(key), MAX_SALTS).otherwise(salts))
+    facts = facts.join(hot, key, "left").withColumn("_salt", salt)
     lookup = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.drop("_salts").join(lookup.drop("_salts"), [key, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -80,6 +81,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def at_most(batches: Batches, rows: int) -> Batches:
+    """Cut batches down to so many rows."""
+    return (batch[at : at + rows] for batch in batches for at in range(0, len(batch), rows))
+
+
+def by_bytes(batches: Batches, column: str, limit: int) -> Batches:
+    """Cut batches down to about so many bytes of a column of strings, or to a single longer row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        yield from (batch[rows] for rows in portions(sizes, limit))
+        pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Batches, *keys: str) -> Batches:
     """Re-cut batches that are sorted by the keys so that no group is divided. Groups must be bounded."""
     held = None

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.llm.bpe import BytePairCodec
-from timepoint.llm.tasks import Batches, expand, flat_bytes, offsets_of, portions, run_starts
+from timepoint.llm.tasks import Batches, by_bytes, expand, flat_bytes, offsets_of, run_starts
 
 RULES = ("majority", "first", "proportional")
 BYTES_AT_ONCE = 1 << 19
@@ -111,11 +111,11 @@ def count_tokens(docs: DataFrame, codec: BytePairCodec, sections: Column, rule:
 
     def count(batches: Batches) -> Batches:
         characters = _characters(shared.value)
-        for batch in batches:
-            for rows in portions(np.diff(flat_bytes(batch["text"])[1]), BYTES_AT_ONCE):
-                yield _section_counts(batch[rows], shared.value, characters, rule)
-
-    fields = (("name", "string"), ("length", "bigint"))
-    sections = F.transform(sections, lambda s: F.struct(*(s[name].cast(kind).alias(name) for name, kind in fields)))
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"), sections.alias("sections"))
-    return texts.mapInArrow(count, _COUNTS)
+        for batch in by_bytes(batches, "text", BYTES_AT_ONCE):
+            yield _section_counts(batch, shared.value, characters, rule)
+
+    def typed(section: Column) -> Column:
+        return F.struct(section["name"].cast("string").alias("name"), section["length"].cast("bigint").alias("length"))
+
+    text, sections = F.make_valid_utf8("text").alias("text"), F.transform(sections, typed).alias("sections")
+    return docs.select(F.col("doc_id").cast("bigint"), text, sections).mapInArrow(count, _COUNTS)

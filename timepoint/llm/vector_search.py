@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from timepoint.llm import bit_slices
 from timepoint.llm.spread import stored
-from timepoint.llm.tasks import Batches, expand
+from timepoint.llm.tasks import Batches, at_most, expand
 from timepoint.llm.vectors import is_finite, norm
 
 SCALE = 1024
@@ -47,7 +47,7 @@ def build_index(quantised: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     """One row per block: its ascending ``ids``, each column's least value, and the ``slices`` of what lies above."""
 
     def build(batches: Batches) -> Batches:
-        for block in (batch[at : at + block_rows] for batch in batches for at in range(0, len(batch), block_rows)):
+        for block in at_most(batches, block_rows):
             block = block.sort_by("vec_id")
             matrix = _matrix(block["vector"], block["vector"].value_lengths().to_numpy().max(initial=1))
             lows = matrix.min(axis=0)

@@ -26,12 +26,13 @@ def _words(texts: pa.Array) -> pa.ListArray:
     data, offsets = flat_bytes(texts)
     stops = np.flatnonzero(_IS_STOP.take(data))
     cuts = stops[_IS_LETTER[data[stops - 1]]]
-    spaced = [None, pa.py_buffer(offsets + np.searchsorted(cuts, offsets)), pa.py_buffer(np.insert(data, cuts, ord(" ")))]
-    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(texts), spaced).cast(pa.string()))
+    offsets, data = offsets + np.searchsorted(cuts, offsets), np.insert(data, cuts, ord(" "))
+    spaced = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pc.ascii_split_whitespace(spaced.cast(pa.string()))
 
 
 class WordTokenizer:
-    """Gives the library's ids without special tokens. Unless words prove to encode independently, it passes whole texts."""
+    """Gives the library's ids, adding no special tokens. Whole texts are passed unless words encode independently."""
 
     def __init__(self, path: str):
         self.definition = Path(path).read_text(encoding="utf-8")
