@@ -5,6 +5,9 @@ that the stage before it kept. All but the last return the columns of ``docs``.
 texts and repeated rows is stated with its operator; an empty table passes through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from timepoint.llm.bpe import tokenizer_file
 from timepoint.llm.queries import WORD_TOKENIZER, read
 from timepoint.llm.spread import stored
 from timepoint.llm.word_tokenizer import WordTokenizer
+from timepoint.session import get_session
 from timepoint.workspace import discard
 
 
@@ -59,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*earlier)
         earlier = [docs]
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences, with a folder per length")
+    parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
+    args = parser.parse_args(argv)
+    packing.write_buckets(run(get_session(args.master), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
