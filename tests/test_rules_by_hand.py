@@ -10,7 +10,8 @@ from timepoint.operators.columns import lowercase_names
 from timepoint.plans import forecasts, preparation, quality, routes, series
 
 MONDAY = date(2024, 11, 18)
-LOADS = [{"capacity_bucket": name, "load_share": share} for name, share in (("low", 0.25), ("busy", 0.84), ("full", 0.85))]
+SHARES = {"low": 0.25, "busy": 0.84, "full": 0.85}
+LOADS = [{"capacity_bucket": name, "load_share": share} for name, share in SHARES.items()]
 
 
 def day(number):
@@ -44,12 +45,14 @@ def expect(spark, tmp_path):
 
 
 def test_column_names_are_lower_cased(spark):
-    assert lowercase_names(spark.sql("SELECT 1 AS ROUTE, 2 AS `Stop.Id`")).first().asDict() == {"route": 1, "stop.id": 2}
+    shouted = spark.sql("SELECT 1 AS ROUTE, 2 AS `Stop.Id`")
+    assert lowercase_names(shouted).first().asDict() == {"route": 1, "stop.id": 2}
 
 
 def test_a_bus_that_crosses_midnight_arrives_on_the_other_day(expect):
     rows = [record("23:55", "00:01"), record("00:02", "23:59"), record("23:00", "01:00")]
-    expected = [(datetime(2024, 11, 17, 23, 59), -3), (datetime(2024, 11, 19, 0, 1), 6), (datetime(2024, 11, 19, 1), 60)]
+    arrivals = [datetime(2024, 11, 17, 23, 59), datetime(2024, 11, 19, 0, 1), datetime(2024, 11, 19, 1, 0)]
+    expected = zip(arrivals, (-3, 6, 60))
     expect(preparation.corrected_stop_records, "actual_time lateness_minutes", expected, stop_records=rows)
 
 
@@ -83,7 +86,7 @@ def test_thirty_minutes_is_not_yet_extreme(expect):
 
 def test_persistence_needs_more_than_half_the_days_and_a_tie_ends_a_run(expect):
     days = {"late": [2, 2, 0, 2], "half": [1, -1, 0, 1], "early": [-3, -1, 0, -3]}
-    rows = [call(late, route=route, calendar_date=day(n)) for route, values in days.items() for n, late in enumerate(values)]
+    rows = [call(late, route=route, calendar_date=day(n)) for route in days for n, late in enumerate(days[route])]
     columns = "route days worse_days avg_excess longest_run"
     expect(routes.persistently_late_routes, columns, [("late", 4, 3, 1.5, 2)], labelled_stops=rows)
 
@@ -119,7 +122,8 @@ def test_delay_grows_only_between_direct_neighbours_by_their_least_late_reports(
 
 
 def test_load_counts_only_rated_records(expect):
-    rows = [record(capacity_bucket=" LOW ", total_capacity=80), record(capacity_bucket="full"), record(capacity_bucket="?")]
+    rows = [record(capacity_bucket=" LOW ", total_capacity=80), record(capacity_bucket="full")]
+    rows.append(record(capacity_bucket="not counted"))
     expected, columns = [(3, 2, 0.55, 20)], "records rated load_factor avg_passengers"
     expect(routes.route_load_factor, columns, expected, stop_records=rows, occupancy_levels=LOADS)
 

@@ -1,6 +1,6 @@
 """The evaluation jobs: forecasts against the held-out end of every series, as MASE and WQL.
 
-WQL is a mean over quantile ``levels``, which the ``metrics`` name. Give both jobs the same ones to compare their scores.
+WQL is a mean over quantile ``levels``, which the ``metrics`` name. Scores compare only if their levels are equal.
 """
 
 from collections.abc import Mapping, Sequence

@@ -95,7 +95,8 @@ class NormalEquations:
         entries = F.when(F.col("term") == F.col("other"), 1 + 2 * len(self._numeric_terms)).otherwise(2)
         pairs = self._level_sums.groupBy("term", "other").agg(F.collect_list("fold").alias("folds"))
         by_fold = pairs.select("*", F.explode("folds").alias("fold")).groupBy("fold", input_of("term").alias("input"))
-        self._inputs = by_fold.agg(F.min("term").alias("first"), F.sum(entries / F.size("folds")).alias("size")).collect()
+        size = F.sum(entries / F.size("folds")).alias("size")
+        self._inputs = by_fold.agg(F.min("term").alias("first"), size).collect()
 
     def _first_levels(self, folds: frozenset[int]) -> list[str]:
         present = sorted((row.first, row.input) for row in self._inputs if row.fold in folds)

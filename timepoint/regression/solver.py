@@ -125,7 +125,8 @@ class BlockSystems:
             state = self._across_blocks(entries, hubs, solved)
             discard(solved, *spent)
             sums = np.zeros((*self._shape, 4))
-            for system, setting, *values in state.groupBy(_MODEL).agg(*map(F.sum, (z * r, z * w, z * q, p * q))).collect():
+            totals = state.groupBy(_MODEL).agg(*map(F.sum, (z * r, z * w, z * q, p * q)))
+            for system, setting, *values in totals.collect():
                 sums[system, setting] = values
             if np.isnan(sums).any():
                 break

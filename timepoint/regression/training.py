@@ -87,7 +87,8 @@ class Trainer:
         inputs, active, penalties = self.spec.inputs, [], []
         for rows in systems:
             constant = {name for name, varies in zip(self.spec.scaled, self._numeric.varying(rows.folds)) if not varies}
-            active.append([[*(n not in s.without | constant for n in inputs), s.fit_intercept, False] for s in settings])
+            unused = [np.isin(inputs, [*setting.without, *constant]) for setting in settings]
+            active.append([[*~flags, setting.fit_intercept, False] for flags, setting in zip(unused, settings)])
             penalties.append([[s.alpha * rows.records] * len(inputs) + [0.0, 0.0] for s in settings])
         solutions = self._equations.solve(systems, np.array(active), np.array(penalties))
         numbered = {setting: number for number, setting in enumerate(settings)}
