@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.llm.minhash import SYMBOL
@@ -73,32 +73,33 @@ class MultiIndex:
         return (scramble(keys) >> len(probes).bit_length() + 1).astype(np.int64) * len(probes) + np.arange(len(probes))
 
 
-def _postings(signatures: DataFrame, index: MultiIndex, skipped: list[str]) -> DataFrame:
-    """One row per key of each signature, but for the probes marked in the ``skipped`` columns of bits."""
+def _post(batches: Batches, index: MultiIndex) -> Batches:
+    for batch in at_most(batches, SIGNATURES_AT_ONCE):
+        keys = index.keys(index.matrix(batch["signature"]))
+        yield pa.record_batch({"key": keys.ravel(), "id": batch["id"].to_numpy().repeat(keys.shape[1])})
 
-    def post(batches: Batches) -> Batches:
-        for batch in at_most(batches, SIGNATURES_AT_ONCE):
-            keys = index.keys(index.matrix(batch["signature"]))
-            bits = np.column_stack([*numbers(batch, *skipped), np.zeros(len(batch), np.int64)]).view(np.uint8)
-            wanted = np.unpackbits(bits, axis=1, count=keys.shape[1], bitorder="little") == 0
-            counts = wanted.sum(axis=1)
-            ids = batch["id"].to_numpy()
-            yield pa.record_batch({"key": keys[wanted], "id": ids.repeat(counts), "keys": counts.repeat(counts)})
 
-    return signatures.select("id", "signature", *skipped).mapInArrow(post, "key bigint, id bigint, keys bigint")
+def _without_lone_keys(batches: Batches) -> Batches:
+    """The sorted postings that have a neighbour's key, and the first and last, whose neighbours are in other tasks."""
+    last, last_is_shared = None, True
+    for batch in filter(len, batches):
+        batch = batch if last is None else pa.concat_batches([last, batch])
+        like_previous = np.append(last_is_shared, np.diff(batch["key"].to_numpy()) == 0)
+        yield batch[:-1].filter(like_previous[:-1] | like_previous[1:])
+        last, last_is_shared = batch[-1:], like_previous[-1]
+    if last is not None:
+        yield last
 
 
 def shared_postings(signatures: DataFrame, index: MultiIndex) -> DataFrame:
-    """From a unique ``id`` and its ``signature`` to each ``key`` that it shares, and the number of those ``keys``.
+    """From a unique ``id`` and its ``signature`` to each ``key`` that it may share, and the number of those ``keys``.
 
-    Most keys occur once. Counting finds these with their owners, so the whole index is shuffled only once.
+    Most keys occur once. A sort by ranges weeds them out in one shuffle, and divides a frequent key like any other.
     """
-    lone = _postings(signatures, index, []).groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("id"))
-    probe = (F.col("key") % len(index.probes)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), probe % 64)
-    words = {f"lone_{word}": F.when(F.shiftright(probe, 6) == word, bit) for word in range(-(-len(index.probes) // 64))}
-    lone = lone.where("n = 1").groupBy("id").agg(*(F.bit_or(bits).alias(name) for name, bits in words.items()))
-    return stored(_postings(signatures.join(lone, "id", "left").fillna(0, list(words)), index, list(words)))
+    postings = signatures.select("id", "signature").mapInArrow(partial(_post, index=index), "key bigint, id bigint")
+    in_order = postings.repartitionByRange("key", "id").sortWithinPartitions("key")
+    shared = in_order.mapInArrow(_without_lone_keys, postings.schema)
+    return stored(shared.withColumn("keys", F.count("*").over(Window.partitionBy("id"))))
 
 
 def likely_pairs(postings: DataFrame) -> DataFrame:

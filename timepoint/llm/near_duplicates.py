@@ -8,6 +8,7 @@ full sets of words.
 
 from collections.abc import Callable
 from functools import partial
+from itertools import batched, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ from timepoint.llm.components import connected_components
 from timepoint.llm.hamming_join import MultiIndex, close_pairs, likely_pairs, shared_postings
 from timepoint.llm.minhash import may_be_similar, parities, shingle_set, sketch
 from timepoint.llm.spread import join_lookup, self_contained, stored
-from timepoint.llm.tasks import Batches, by_bytes
+from timepoint.llm.tasks import Batches, by_bytes, whole_groups
 from timepoint.operators.columns import broadcast_if_small, union_all
 
 SHINGLE_WORDS = 5
@@ -38,7 +39,7 @@ def _described(rows: DataFrame, kept: list[str], describe: Callable[[pa.Array],
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """The pairs whose texts have that Jaccard similarity."""
+    """Those pairs of sets whose texts have that Jaccard similarity, as pairs of their first ``doc_id``."""
 
     def similar(left: pa.Scalar, right: pa.Scalar) -> bool:
         a, b = shingle_set(left.as_py(), width), shingle_set(right.as_py(), width)
@@ -46,33 +47,29 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
         return 100 * common >= min_percent * (len(a) + len(b) - common)
 
     def confirm(batches: Batches) -> Batches:
-        for batch in batches:
-            verdicts = pa.array(map(similar, batch["left_text"], batch["right_text"]), pa.bool_())
-            yield batch.select(["left", "right"]).filter(verdicts)
+        for batch in whole_groups(by_bytes(batches, "text", BYTES_AT_ONCE), "left", "right"):
+            links = batch["doc_id"].to_numpy().reshape(-1, 2)[list(starmap(similar, batched(batch["text"], 2)))]
+            yield pa.record_batch({"left": links[:, 0], "right": links[:, 1]})
 
     pairs = stored(pairs.select(F.least("left", "right"), F.greatest("left", "right")).toDF("left", "right").distinct())
-    pairs = join_lookup(pairs, texts.toDF("left", "left_text"), "left", "right")
-    pairs = join_lookup(pairs, texts.toDF("right", "right_text"), "right", "left")
-    return pairs.mapInArrow(confirm, "left bigint, right bigint")
+    ends = pairs.withColumns({"id": F.explode(F.array("left", "right")), "pair": F.xxhash64("left", "right")})
+    ends = join_lookup(ends, texts.select("id", "doc_id", "text"), "id", "pair").drop("id", "pair")
+    side_by_side = ends.repartition("left", "right").sortWithinPartitions("left", "right")
+    return side_by_side.mapInArrow(confirm, "left bigint, right bigint")
 
 
 def _links(sets: DataFrame, rows: DataFrame, width: int, min_percent: int, index: MultiIndex) -> DataFrame:
     """Pairs of the distinct sets' first ``doc_id`` that connect every group."""
     postings = shared_postings(sets, index)
     suspects = stored(sets.join(postings.select("id").distinct(), "id"))
-    texts = rows.join(broadcast_if_small(suspects.select("id", *_ROW)), _ROW).select("id", "text").distinct()
+    texts = rows.join(broadcast_if_small(suspects.select("id", *_ROW)), _ROW).drop("text_hash").distinct()
     texts = stored(_described(texts, texts.columns, partial(parities, width=width), "n_shingles bigint, parity binary"))
-    confirmed = partial(_confirmed, texts=texts.select("id", "text"), width=width, min_percent=min_percent)
-    groups = connected_components(confirmed(likely_pairs(postings)))
-    grouped = suspects.select("id", "signature").join(texts.drop("text"), "id")
-    grouped = grouped.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    rest = close_pairs(grouped, postings, index, partial(may_be_similar, min_percent=min_percent))
-    links = stored(confirmed(rest).union(groups))
-
-    for end, other in (("left", "right"), ("right", "left")):
-        links = join_lookup(links, suspects.select(F.col("id").alias(end), "doc_id"), end, other)
-        links = links.select(F.col("doc_id").alias(end), other)
-    return links
+    groups = connected_components(_confirmed(likely_pairs(postings), texts, width, min_percent))
+
+    grouped = texts.drop("text").join(groups.toDF("doc_id", "group"), "doc_id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "doc_id")).join(suspects.select("id", "signature"), "id")
+    rest = close_pairs(stored(grouped), postings, index, partial(may_be_similar, min_percent=min_percent))
+    return _confirmed(rest, texts, width, min_percent).union(groups)
 
 
 @self_contained
