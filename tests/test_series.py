@@ -70,7 +70,7 @@ def test_series_up_to_the_cutoff_are_for_training(spark, days, tested):
 
 def test_training_windows_with_a_stride(spark):
     found = windows.training_windows(packed(spark, {"target": [1.0, 2, 3, 4, 5, 6, 7]}), 3, 2, min_past=2, stride=3)
-    assert rows_of(found) == [("a", 2, [1, 2], [3, 4]), ("a", 5, [3, 4, 5], [6, 7])]
+    assert rows_of(found) == [("a", 2, [1, 2], [3, 4], "15min"), ("a", 5, [3, 4, 5], [6, 7], "15min")]
 
 
 @pytest.mark.parametrize(
@@ -81,6 +81,6 @@ def test_backtest_origins(spark, offset, rolls, origins):
     values = [float(i) for i in range(10)]
     found = windows.backtest_windows(packed(spark, {"target": values}), horizon=3, offset=offset, rolls=rolls)
     assert rows_of(found) == [
-        ("a", roll, EIGHT + timedelta(minutes=15 * origin), values[:origin], values[origin : origin + 3])
+        ("a", roll, EIGHT + timedelta(minutes=15 * origin), values[:origin], values[origin : origin + 3], "15min")
         for roll, origin in enumerate(origins)
     ]
