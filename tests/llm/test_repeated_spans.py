@@ -104,6 +104,13 @@ def test_cut_texts_keep_whole_characters_and_their_other_columns(spark):
     assert rows_of(cut.select("doc_id", "text")) == [(0, "ab"), (1, "cd"), (3, None), (4, ""), (5, "clean")]
 
 
+def test_a_very_long_text_with_thousands_of_spans(spark):
+    shared, own = prose(7, 45), [f"{chr(0x100 + n % 1500)}{n:08x}{n * 7919:016x}" for n in range(20_000)]
+    text = "".join(f"{part}{'=' * 50}{part[::-1]}|{shared}|" for part in own)
+    (found,) = remove_repeats(documents(spark, [text])).select("spans", "kept_bytes").collect()
+    assert len(found.spans) == len(own) == found.kept_bytes.count(b"=" * 50) and b"|" not in found.kept_bytes
+
+
 def test_the_query_on_the_sample_corpus(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     ids, texts = zip(*rows_of(queries.read(spark, folder, "documents").select("doc_id", "text")))

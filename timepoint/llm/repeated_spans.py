@@ -14,6 +14,7 @@ that share an anchor travel together as one *segment*.
 Only unique windows are reported back. They have one place each, so no step joins on a frequent key.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -38,6 +39,9 @@ _POSITION = np.uint64(2 * _BLOCK - 1)
 _ROW = ["id", "text_hash"]
 _SEGMENTS = "anchor bigint, lead bigint, copies bigint, id bigint, text_hash bigint, start bigint"
 
+Slicer = Callable[[Column, Column], Column]
+"""Gives the bytes from a start to a stop."""
+
 
 def _reaches(window: int) -> list[int]:
     """How many offsets an anchor can have within a window: at first, and each time anchors are lengthened."""
@@ -116,14 +120,28 @@ def _gaps(places: Column, windows: Column) -> Column:
     return F.filter(F.zip_with(starts, stops, _span), lambda gap: gap.start < gap.stop)
 
 
+def _slicing(data: Column, use: Callable[[Slicer], Column]) -> Column:
+    """An expression that takes many slices of some bytes. Named directly, Spark would copy them all for each."""
+
+    def bound(held: Column) -> Column:
+        return use(lambda start, stop: F.substring(held, (start + 1).cast("int"), (stop - start).cast("int")))
+
+    return F.transform(F.array(data), bound)[0]
+
+
 def _stretches(texts: DataFrame, known: Column, window: int) -> DataFrame:
     """The bytes of all windows outside the ``known`` places, in overlapping pieces of bounded length."""
-    gaps = texts.select(*_ROW, "bytes", F.inline(_gaps(known, F.length("bytes") - window + 1)))
-    step = F.lit(BYTES_AT_ONCE // 4)
-    pieces = gaps.withColumn("start", F.explode(F.sequence("start", F.col("stop") - 1, step)))
-    length = F.least(F.col("stop") - F.col("start"), step) + window - 1
-    piece = F.substring("bytes", (F.col("start") + 1).cast("int"), length.cast("int"))
-    return pieces.select(F.lit(1).cast("bigint").alias("copies"), *_ROW, "start", piece.alias("bytes"))
+    gaps, step = _gaps(known, F.length("bytes") - window + 1), F.lit(BYTES_AT_ONCE // 4)
+
+    def pieces_of(gap: Column) -> Column:
+        starts = F.sequence(gap.start, gap.stop - 1, step)
+        return F.transform(starts, lambda start: _span(start, F.least(start + step, gap.stop) + window - 1))
+
+    def filled(part: Slicer) -> Column:
+        pieces = F.flatten(F.transform(gaps, pieces_of))
+        return F.transform(pieces, lambda piece: piece.withField("bytes", part(piece.start, piece.stop)))
+
+    return texts.select(F.lit(1).cast("bigint").alias("copies"), *_ROW, F.inline(_slicing(F.col("bytes"), filled)))
 
 
 def _added_up(segments: DataFrame, *keys: str) -> DataFrame:
@@ -198,11 +216,20 @@ def _covered(gaps: Column, window: int) -> Column:
     return F.zip_with(opening, closing, lambda first, last: _span(first.start, last.stop + window - 1))
 
 
-def _without(data: Column, spans: Column) -> Column:
-    starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.length(data).cast("bigint"))
-    pieces = F.zip_with(starts, stops, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")))
-    # The casts only relabel bytes, so pieces that divide a character pass unchanged.
-    return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
+def _text_without(spans: Column, part: Slicer) -> Column:
+    starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.octet_length("text").cast("bigint"))
+    # The cast only relabels bytes, so pieces that divide a character pass unchanged.
+    return F.concat_ws("", F.zip_with(starts, stops, part).cast("array<string>"))
+
+
+def _whole_characters(spans: Column, part: Slicer) -> Column:
+    """The spans, each widened until it begins and ends between two characters."""
+
+    def boundary(offset: Column, step: int) -> Column:
+        inside = [part(offset + step * n, offset + step * n + 1).between(b"\x80", b"\xbf") for n in range(3)]
+        return offset + step * F.when(~inside[0], 0).when(~inside[1], 1).when(~inside[2], 2).otherwise(3)
+
+    return F.transform(spans, lambda span: _span(boundary(span.start, -1), boundary(span.stop, 1)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_group: int = MAX_GROUP) -> DataFrame:
@@ -220,7 +247,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_group: int =
     windows = F.coalesce(F.octet_length("doc.text"), F.lit(0)) - min_bytes + 1
     gaps = rows.select(F.col("doc").withField("spans", _gaps(F.col("places"), windows)).alias("doc")).select("doc.*")
     marked = gaps.withColumn("spans", _covered(F.col("spans"), min_bytes))
-    return marked.withColumn("kept_bytes", _without(data, F.col("spans")))
+    kept = _slicing(data, lambda part: _text_without(F.col("spans"), part))
+    return marked.withColumn("kept_bytes", kept.cast("binary"))
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -230,15 +258,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     rest = F.struct("*").withField("text", F.lit(""))
     marked = remove_repeats(docs.select("doc_id", "text", rest.alias("rest")), min_bytes)
-    data = F.col("text").cast("binary")
-
-    def whole(offset: Column, step: int) -> Column:
-        """The nearest offset in that direction that isn't inside a character."""
-        inside = [F.substring(data, (offset + 1 + step * n).cast("int"), 1).between(b"\x80", b"\xbf") for n in range(3)]
-        return offset + step * F.when(~inside[0], 0).when(~inside[1], 1).when(~inside[2], 2).otherwise(3)
-
-    spans = F.transform("spans", lambda span: _span(whole(span.start, -1), whole(span.stop, 1)))
-    untouched = F.size("spans") == 0
-    cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(_without(data, spans).cast("string")))
+    data, spans, untouched = F.col("text").cast("binary"), F.col("spans"), F.size("spans") == 0
+    shortened = _slicing(data, lambda part: _text_without(_whole_characters(spans, part), part))
+    cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(shortened))
     left = cut.where(untouched | (F.col("text") != ""))
     return left.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
