@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.llm.spread import stored
+from timepoint.llm.spread import join_lookup, self_contained, stored
 from timepoint.llm.text_signals import SIGNALS, text_signals
 from timepoint.workspace import discard
 
@@ -140,6 +140,26 @@ def _confident(unlabelled: DataFrame, views: dict[str, View], handed: pa.Table,
     return ranked.where(F.col("turn") <= settings.per_round).drop("odds").toArrow().sort_by("key")
 
 
+@self_contained
+def _features(docs: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every document as a hash ``key``, its two views' features, and whether it is ``good``, if that is known."""
+    votes = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("vote")).where("vote != 0.5")
+    features = docs.select(
+        "doc_id",
+        F.xxhash64("doc_id", "text", *columns).alias("key"),
+        text_signals("text").alias("text"),
+        _levels(docs, columns).alias("metadata"),
+    )
+    labelled = join_lookup(stored(features), votes, "doc_id", "key", "left")
+    return labelled.select("key", "text", "metadata", (F.col("vote") > 0.5).alias("good"))
+
+
+def _sample(rows: DataFrame, size: int) -> pa.Table:
+    """The rows with the smallest keys. They are thinned out first, so that only a few ever meet in one task."""
+    share = 4 * size / max(rows.count(), 1)
+    return rows.where(F.col("key") / 2.0**64 + 0.5 <= share).orderBy("key").limit(size).toArrow()
+
+
 def co_train(
     docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, settings: CoTraining = CoTraining()
 ) -> QualityModel:
@@ -149,18 +169,8 @@ def co_train(
     columns that ``docs`` lacks are left out. Without any label, every document later scores 0.5.
     """
     columns = [name for name in metadata if name in docs.columns]
-    votes = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("vote"))
-    votes = votes.where(F.isnotnull("doc_id") & (F.col("vote") != 0.5))
-    votes = votes.select(F.xxhash64(F.col("doc_id").cast("bigint")).alias("id"), (F.col("vote") > 0.5).alias("good"))
-    identity = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64(F.col("doc_id").cast("bigint")))
-    features = docs.select(
-        identity.alias("id"),
-        F.xxhash64("doc_id", "text", *columns).alias("key"),
-        text_signals("text").alias("text"),
-        _levels(docs, columns).alias("metadata"),
-    )
-    features = stored(features.join(votes, "id", "left").drop("id"))
-    sample = features.where(F.isnotnull("good")).orderBy("key").limit(settings.max_labelled).toArrow()
+    features = _features(docs, labels, columns)
+    sample = _sample(features.where(F.isnotnull("good")), settings.max_labelled)
     held_out = sample["key"].to_numpy() % 4 == 0
     training, calibration = sample.filter(~held_out), sample.filter(held_out)
     if np.bincount(calibration["good"].to_numpy(), minlength=2).min() < MIN_CALIBRATION:
