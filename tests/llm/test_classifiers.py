@@ -1,5 +1,6 @@
 """The quality and language classifiers, on documents whose labels they never saw."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -91,6 +92,12 @@ def test_languages_are_right_on_held_out_documents_whatever_their_labels_say(spa
     assert (found.lang == found.lang_pred)[found.held_out].mean() > 0.98 and found.score.between(0, 1).all()
 
 
+def test_copies_and_frequent_languages_do_not_crowd_the_sample(spark):
+    rows = [(prose(n, 90), "common") for n in range(600)] + [(prose(-n, 90), "copied") for n in (1, 2)] * 20
+    sample = language._sample(small_table(spark, rows, "text string, lang string"), per_language=64, max_windows=1000)
+    assert Counter(sample["lang"].to_pylist()) == {"common": 64, "copied": 8}
+
+
 def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark):
     alphabets = {"low": "abcdef", "high": "uvwxyz", "greek": "αβγδε", None: "abcdef"}
     sizes = dict.fromkeys(alphabets, 40) | {"greek": 2}

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.llm.byte_network import PADDING, ByteNetwork, train_network
+from timepoint.llm.spread import stored
 from timepoint.llm.tasks import expand, flat_bytes
+from timepoint.operators.columns import broadcast_if_small
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 WINDOWS_AT_ONCE = 4096
+WINDOWS_PER_PART = 16
 
 
 @dataclass(frozen=True)
@@ -37,25 +40,33 @@ def _windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return windows
 
 
+def _sample(docs: DataFrame, per_language: int, max_windows: int) -> pa.Table:
+    """Windows by ``lang``, taken in turn. Documents are thinned out before any window is shuffled."""
+    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
+    sizes = stored(labelled.groupBy("lang").count())
+    thinned = labelled.join(broadcast_if_small(sizes), "lang").withColumn("seed", F.xxhash64("text"))
+    thinned = thinned.where((F.col("seed") / 2.0**64 + 0.5 <= per_language / F.col("count")) & _has_letter())
+    data = F.col("text").cast("binary")
+    draws = F.sequence(F.lit(1), F.least(F.ceil(F.length(data) / WINDOW_BYTES), F.lit(4)))
+    drawn = thinned.withColumn("draw", F.explode(draws)).withColumn("draw", F.xxhash64("seed", "draw"))
+    start = F.pmod("draw", F.greatest(F.length(data) - WINDOW_BYTES + 1, F.lit(1))).cast("int")
+    drawn = drawn.select("lang", "draw", F.substring(data, start + 1, WINDOW_BYTES).alias("bytes")).distinct()
+    # Each language is ranked in several parts, so that no task has all of it.
+    parts = max(per_language // WINDOWS_PER_PART, 1)
+    part = Window.partitionBy("lang", F.pmod(F.hash("draw"), F.lit(parts))).orderBy("draw")
+    in_turn = drawn.withColumn("turn", F.row_number().over(part)).where(F.col("turn") * parts <= per_language)
+    return in_turn.orderBy("turn", "draw", "lang").limit(max_windows).toArrow()
+
+
 def learn_languages(
     docs: DataFrame, windows_per_language: int = 8000, max_windows: int = 200_000, steps: int = 600
 ) -> LanguageModel:
     """Fit the network on windows of ``text`` labelled by ``lang``. Rows without a label or a letter are skipped.
 
-    The sample is bounded: a document gives at most four windows, a language ``windows_per_language``, and all
-    together ``max_windows``. It is drawn by hashes of the text, so the order of the rows doesn't matter.
+    The sample is bounded: a text gives at most four windows however often it occurs, a language
+    ``windows_per_language``, and all together ``max_windows``. The order of the rows doesn't matter.
     """
-    data = F.col("text").cast("binary")
-    draws = F.sequence(F.lit(1), F.least(F.ceil(F.length(data) / WINDOW_BYTES), F.lit(4)))
-    labelled = docs.where(F.isnotnull("lang") & _has_letter())
-    drawn = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("seed"))
-    drawn = drawn.withColumn("draw", F.explode(draws)).withColumn("draw", F.xxhash64("seed", "draw"))
-    start = F.pmod("draw", F.greatest(F.length(data) - WINDOW_BYTES + 1, F.lit(1))).cast("int")
-    drawn = drawn.select("lang", "draw", F.substring(data, start + 1, WINDOW_BYTES).alias("bytes"))
-    # Each task passes on only its own first draws, and each language is ranked in eight parts.
-    turn = F.row_number().over(Window.partitionBy("lang", F.shiftright("draw", 61)).orderBy("draw"))
-    drawn = drawn.withColumn("turn", turn).where(F.col("turn") * 8 <= windows_per_language)
-    sample = drawn.orderBy("turn", "lang", "draw").limit(max_windows).toArrow()
+    sample = _sample(docs, windows_per_language, max_windows)
     if not len(sample):
         return LanguageModel([], None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
