@@ -45,6 +45,11 @@ def test_a_gap_of_exactly_the_limit_is_still_bridged(spark):
     assert series.fill_gaps(slots, max_gap_minutes=45).count() == 5
 
 
+def test_a_gap_of_months_is_filled_slot_by_slot(spark):
+    filled = series.fill_gaps(slots_of(spark, [("a", 0, 1), ("a", 15 * 8193, 2)])).select("slot", "value")
+    assert rows_of(filled) == [(EIGHT + timedelta(minutes=15 * slot), 1 + (slot == 8193)) for slot in range(8194)]
+
+
 def test_series_equal_pandas_resampling(spark, awkward_dir):
     calls = run_sql(f"SELECT * FROM {observations('labelled_stops')}", awkward_dir).to_pandas()
     expected = {

@@ -20,6 +20,7 @@ from timepoint.operators.ranking import with_group_position
 ITEM_PARTS = ("route_variant", "suburb")
 SERIES_INPUTS = (*ITEM_PARTS, "timetable_time", LATENESS, "seated_capacity", "standing_capacity")
 MIN_OBSERVED_SLOTS = 10
+_SLOTS_AT_ONCE = 4096
 
 
 def _in_time_order() -> WindowSpec:
@@ -68,7 +69,11 @@ def fill_gaps(slots: DataFrame, minutes: int = SLOT_MINUTES, max_gap_minutes: in
     if max_gap_minutes is not None:
         before_next = F.when(times.seconds_between("slot", "_next") <= 60 * max_gap_minutes, before_next)
     last_filled = F.coalesce(before_next, "slot")
-    filled = following.withColumn("filled", F.explode(F.sequence("slot", last_filled, times.minutes_interval(minutes))))
+    # A gap is filled in stretches, so that a stray date far ahead never becomes one huge list.
+    stretch = times.minutes_interval(minutes * _SLOTS_AT_ONCE)
+    stretches = following.withColumn("_from", F.explode(F.sequence("slot", last_filled, stretch)))
+    until = F.least(times.add_minutes("_from", minutes * (_SLOTS_AT_ONCE - 1)), last_filled)
+    filled = stretches.withColumn("filled", F.explode(F.sequence("_from", until, times.minutes_interval(minutes))))
     observed = F.col("filled") == F.col("slot")
     return filled.select(
         "item_id",
