@@ -260,6 +260,6 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     marked = remove_repeats(docs.select("doc_id", "text", rest.alias("rest")), min_bytes)
     data, spans, untouched = F.col("text").cast("binary"), F.col("spans"), F.size("spans") == 0
     shortened = _slicing(data, lambda part: _text_without(_whole_characters(spans, part), part))
-    cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(shortened))
-    left = cut.where(untouched | (F.col("text") != ""))
-    return left.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("rest").withField("text", F.when(untouched, F.col("text")).otherwise(shortened))
+    # Behind a generator the text is cut once; a filter would be pushed down and work out all spans again.
+    return marked.select(F.inline(F.filter(F.array(row), lambda cut: untouched | (cut.text != ""))))
