@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.llm.spread import shared_with_workers
 from timepoint.llm.tasks import Memo, flat_bytes
 
 # Contractions, words, numbers, other signs and white space: the pieces that merges never cross.
@@ -140,9 +141,9 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     Null and empty texts have no tokens, special tokens are ordinary text, and bytes that aren't UTF-8 count
     as U+FFFD. Every row is encoded on its own, repeated or not, and nothing is shuffled. The vocabulary is
-    broadcast, so executors need no copy of its file and keep their memos from task to task.
+    broadcast, so executors need no copy of its file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = shared_with_workers(docs.sparkSession, codec)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
@@ -155,7 +156,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def decode_tokens(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded``, the bytes of each row's ``token_ids``; null where those are null or invalid."""
-    shared = encoded.sparkSession.sparkContext.broadcast(codec)
+    shared = shared_with_workers(encoded.sparkSession, codec)
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.llm.spread import stored
+from timepoint.llm.spread import shared_with_workers, stored
 from timepoint.llm.tasks import Batches, by_bytes, expand, offsets_of
 from timepoint.llm.word_tokenizer import WordTokenizer
 from timepoint.operators.columns import broadcast_if_small
@@ -68,7 +68,7 @@ def pack_sequences(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = shared_with_workers(docs.sparkSession, tokenizer)
 
     def cut(batches: Batches) -> Batches:
         filled = Counter()

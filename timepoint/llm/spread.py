@@ -1,11 +1,13 @@
-"""Joins that tolerate hot keys, and the stored steps of long jobs."""
+"""The stored steps of long jobs, objects shared with all workers, and joins that tolerate hot keys."""
 
+import pickle
 from collections.abc import Callable
 from contextvars import ContextVar
 from functools import wraps
 from time import monotonic
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.workspace import discard, materialize
@@ -50,6 +52,16 @@ def self_contained(operator: Callable[..., DataFrame]) -> Callable[..., DataFram
     return run
 
 
+def shared_with_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object with the code of its class. Each worker keeps its copy, and its memos, between tasks."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join facts, any share of which may have the same key, to a lookup with few rows per key.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.llm.bpe import BytePairCodec
+from timepoint.llm.spread import shared_with_workers
 from timepoint.llm.tasks import Batches, by_bytes, expand, flat_bytes, offsets_of, run_starts
 
 RULES = ("majority", "first", "proportional")
@@ -107,7 +108,7 @@ def count_tokens(docs: DataFrame, codec: BytePairCodec, sections: Column, rule:
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = shared_with_workers(docs.sparkSession, codec)
 
     def count(batches: Batches) -> Batches:
         characters = _characters(shared.value)
