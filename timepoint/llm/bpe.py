@@ -118,7 +118,9 @@ class BytePairCodec:
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of a text. No merge crosses two matches of the pattern, so these join as they are."""
-        pieces = map(self._pieces.__getitem__, map(itemgetter(0), self.pattern.finditer(text or "")))
+        # By default the matcher gives up the interpreter's lock for every match, which costs as much as the match.
+        matches = self.pattern.finditer(text or "", concurrent=False)
+        pieces = map(self._pieces.__getitem__, map(itemgetter(0), matches))
         return b"".join(map(b"".join, batched(pieces, PIECES_AT_ONCE)))
 
     def _concatenate(self, tokens: pa.Array) -> bytes:
