@@ -1,7 +1,17 @@
 """Preparing text for language-model training: filtering, deduplication, search, tokenising and packing.
 
-Operators take a table of documents (``doc_id``, ``text``) or of vectors (``vec_id``, ``embedding``). Unless
-one says otherwise, it ignores further columns, and a column named like one of its results is replaced.
+Operators take a table of documents (``doc_id``, ``text``) or of vectors (``vec_id``, ``embedding``). All of them
+read whole texts, however long, and give an empty result for an empty table. Those that *add* columns keep the
+others, replacing any of the same name; those that return a table of their own ignore further columns.
+
+Each operator, with the modules that hold its method:
+
+- ``quality`` (``text_signals``), ``language`` (``byte_network``), ``licenses`` (``license_notices``)
+- ``near_duplicates`` (``minhash``, ``hamming_join``), ``repeated_spans`` (``suffix_sort``)
+- ``embedding_dedup`` (``cover_tree``), ``vector_search`` (``bit_slices``)
+- ``bpe``, ``token_counts``, ``packing`` (``word_tokenizer``)
+
+They share ``components``, ``spread``, ``tasks`` and ``vectors``. ``queries`` applies them to a folder of tables.
 """
 
 from pyspark import cloudpickle

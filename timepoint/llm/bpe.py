@@ -143,7 +143,8 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     Null and empty texts have no tokens, special tokens are ordinary text, and bytes that aren't UTF-8 count
     as U+FFFD. Every row is encoded on its own, repeated or not, and nothing is shuffled. The vocabulary is
-    broadcast, so executors need no copy of its file.
+    broadcast, so executors need no copy of its file. Other columns stay, but for any of those two names, and an
+    empty table stays empty.
     """
     shared = shared_with_workers(docs.sparkSession, codec)
 

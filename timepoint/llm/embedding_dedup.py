@@ -151,7 +151,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, c
     Two rows link if they have the same ``label``, and embeddings of one length with at least that cosine. A row
     links with nothing if its id, label or embedding is null, or the embedding is zero or has a null or non-finite
     component; one without an id is kept and has no component. Repeated rows link with each other, and rows with
-    one id share a component. ``cell_size`` affects only how work is divided.
+    one id share a component. Other columns are ignored, and an empty table gives no rows. ``cell_size``
+    affects only how work is divided.
     """
     vector, row_id = F.col("embedding").cast("array<double>"), F.col("vec_id").cast("bigint").alias("vec_id")
     usable = F.isnotnull("vec_id") & F.isnotnull("label") & is_finite(vector) & F.exists(vector, lambda x: x != 0)

@@ -109,7 +109,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The whole text is cut into windows, and their probabilities are averaged by length, so the score is about
     the share of the text in that language. Ties go to the first language in code order. A text that is null
-    or has no letter is ``und`` with score 0, as is every text if the model knows no language.
+    or has no letter is ``und`` with score 0, as is every text if the model knows no language. Repeated rows
+    come out alike. Other columns stay, but for any of those two names, and an empty table stays empty.
     """
     prediction = _prediction(model)
     return docs.withColumns({"lang_pred": prediction.lang, "score": prediction.score})

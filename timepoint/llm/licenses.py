@@ -95,7 +95,7 @@ def scan_licenses(
     ``n_base`` counts the places of all phrases, from ``first_word`` to ``last_word`` (null without any), and
     ``base_labels`` names them. ``labels`` adds each template that a block matches and has the mark of. Both are
     sorted and comma-joined. ``score`` is the best containment; a phrase counts as 1, and nothing as 0. A null
-    text has no words.
+    text has no words, and ``doc_id`` may be null. Other columns are ignored, and an empty table gives no rows.
     """
     lowered = F.translate(F.coalesce("text", F.lit("")), UPPER, UPPER.lower())
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0).alias("words"))

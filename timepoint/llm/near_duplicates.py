@@ -81,7 +81,8 @@ def near_duplicates(
     No false link is made. With the defaults, a pair of exactly 75% has a chance of about 2 in 100,000 that its
     signatures are too far apart, and one of 80% under 1 in 100 million; a lower threshold needs shorter chunks.
     Texts without words link with nothing. Rows with the same ``doc_id`` share a component. A row without an
-    id takes no part: it is kept and has no component.
+    id takes no part: it is kept and has no component. Texts of any length count whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
@@ -101,7 +102,10 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One row of each group, with its columns unchanged: the least ``doc_id``, and one row of a repeated id."""
+    """The row with the least ``doc_id`` of each group, and all rows without an id, with their columns unchanged.
+
+    Of several rows with that id, the one whose text sorts first stays. ``settings`` go to :func:`near_duplicates`.
+    """
     marks = near_duplicates(docs, **settings).where(F.isnotnull("doc_id")).groupBy("doc_id", "kept").count()
     marks = stored(marks.where(~F.col("kept") | (F.col("count") > 1)))
     rows = docs.select("doc_id", F.struct("*").alias("row"))

@@ -64,7 +64,8 @@ def pack_sequences(
     A document is its text's ids followed by ``end_id``, so a null or empty text gives one sequence of length 1.
     ``token_ids`` are little-endian unsigned 32-bit integers. Every row is packed, repeated or without an id.
     Sequences are numbered from 0 without gaps, bucket after bucket from the shortest; within a bucket they
-    follow the input's partitions. Only each partition's bucket sizes are shuffled, never the tokens.
+    follow the input's partitions. Only each partition's bucket sizes are shuffled, never the tokens. A very long
+    text just gives more sequences, other columns are ignored, and an empty table gives no rows.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")

@@ -208,7 +208,8 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5)
     """Add the chance of good quality by each view (``text_score``, ``metadata_score``) and by both (``score``).
 
     ``kept`` marks the rows that reach ``min_score`` and have some text: null, empty and blank texts are
-    scored but never kept. Repeated rows score alike, and nothing is shuffled.
+    scored but never kept. Texts count whole, null metadata is a value of its own, and repeated rows score alike.
+    Other columns stay, but for any of those four names. An empty table stays empty, and nothing is shuffled.
     """
     return docs.withColumns(_scores(docs, model)).withColumn("kept", _accepted(F.col("score"), min_score))
 

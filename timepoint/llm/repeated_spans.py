@@ -237,8 +237,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_group: int =
 
     All occurrences go, overlapping ones and those within one document too; matches never cross documents.
     Adds ``spans`` (the maximal removed runs, as byte offsets ``start`` and ``stop``) and ``kept_bytes``,
-    whose cuts may divide a UTF-8 character. A null text is empty. Every row counts as a document, so repeated
-    rows repeat each other, and ``doc_id`` may be null or repeated. ``max_group`` affects only how work is divided.
+    whose cuts may divide a UTF-8 character. Other columns stay, but for any of those two names.
+
+    A null text is empty, and a very long one is searched in overlapping pieces. Every row counts as a document,
+    so repeated rows repeat each other, and ``doc_id`` may be null or repeated. An empty table stays empty.
+    ``max_group`` affects only how work is divided.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     row = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")]

@@ -99,8 +99,10 @@ def count_tokens(docs: DataFrame, codec: BytePairCodec, sections: Column, rule:
 
     ``sections`` lists consecutive sections as structs of ``name`` and ``length`` in characters. They are
     clipped to the text, a null or negative length is 0, and any rest of the text is a section without a name.
-    So ``n_tokens`` always adds up to ``doc_tokens``, and even a null or empty text has a row. Repeated rows
-    are counted again. A token that touches several sections is in the ``n_crossing`` of each, and goes
+    So ``n_tokens`` always adds up to ``doc_tokens``, and even a null or empty text has a row. Every row is
+    counted whole, repeated or without an id; other columns are ignored, and an empty table gives no rows.
+
+    A token that touches several sections is in the ``n_crossing`` of each, and goes
 
     - by ``majority`` to the one with most of its characters, or the earliest of those;
     - by ``first`` to the one with its first character;

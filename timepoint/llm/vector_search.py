@@ -28,7 +28,7 @@ def quantise(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``vector``, the floor of ``scale`` times each component of ``embedding``.
 
     Rows are left out if the id or embedding is null, a component is null or not finite, or the vector is so
-    long that its scores could overflow.
+    long that its scores could overflow. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     usable = vectors.where(F.isnotnull("vec_id") & is_finite(scaled) & (norm(scaled) < MAX_NORM))
@@ -77,6 +77,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int
 
     Ties go to the smaller id, and rows with the query's own id are no candidates. A repeated query is answered
     once, while a repeated candidate can take several ranks. A shorter vector counts as filled up with zeros.
+    Without queries or without candidates there are no rows.
     """
     queries = stored(queries.distinct().withColumn("number", F.monotonically_increasing_id()))
     blocks = max(-(-queries.count() // block_queries), 1)
