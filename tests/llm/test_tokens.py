@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of
 from timepoint.llm import queries
-from timepoint.llm.bpe import SPLIT_PATTERN, BytePairCodec, Merges, decode_tokens, encode_texts, tokenizer_file
+from timepoint.llm.bpe import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    Merges,
+    decode_tokens,
+    encode_texts,
+    round_trip,
+    tokenizer_file,
+)
 from timepoint.llm.packing import pack_sequences, write_buckets
 from timepoint.llm.token_counts import RULES, count_tokens, joined_fields, line_sections
 from timepoint.llm.word_tokenizer import WordTokenizer
@@ -55,8 +63,10 @@ def test_any_text_encodes_as_the_library_does_and_comes_back(codec, library, tex
 
 def test_tables_of_odd_and_long_texts_make_the_round_trip(spark, codec, library):
     texts = [*ODD_TEXTS, prose(1, 80_000), prose(2, 3000).replace(" ", ""), "=" * 20_001, " " * 5000 + "a" * 9999]
-    found = decode_tokens(encode_texts(with_clashes(documents(spark, texts)), codec), codec).orderBy("doc_id").collect()
-    for row, text in zip(found, texts, strict=True):
+    docs = with_clashes(documents(spark, texts))
+    in_two_steps, at_once = decode_tokens(encode_texts(docs, codec), codec), round_trip(docs, codec)
+    assert_same_table(at_once, in_two_steps.select(at_once.columns))
+    for row, text in zip(at_once.collect(), texts, strict=True):
         ids = library.encode_ordinary(text or "")
         assert (unpacked(row.token_ids), row.n_tokens, row.decoded) == (ids, len(ids), (text or "").encode())
 
@@ -68,7 +78,7 @@ def test_invalid_ids_decode_to_null(codec):
 def test_the_round_trip_query_encodes_once_without_a_shuffle(spark, sample_dir, capsys):
     queries.token_round_trip(spark, sample_dir).explain()
     plan = capsys.readouterr().out
-    assert (plan.count("encode("), plan.count("decode("), plan.count("Exchange")) == (1, 1, 0)
+    assert (plan.count("converted("), plan.count("Exchange")) == (1, 0)
 
 
 @pytest.mark.parametrize("rule", RULES)

@@ -8,6 +8,7 @@ merge to cross a boundary in the whole list would also be the best merge within
 import base64
 import os
 from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from heapq import heappop, heappush
 from itertools import batched
@@ -17,8 +18,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from timepoint.llm.spread import shared_with_workers
 from timepoint.llm.tasks import Memo, flat_bytes
@@ -28,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 4
 LEAF_IDS = 4096
 PIECES_AT_ONCE = 65_536
+ROWS_AT_ONCE = 256
 REMEMBERED_PIECES = 600_000
 
 Tokens = tuple[bytes, ...]
@@ -138,6 +141,23 @@ class BytePairCodec:
         return self._concatenate(tokens)
 
 
+def _row_by_row(spark: SparkSession, codec: BytePairCodec, convert: Callable, kind: pa.DataType) -> Callable:
+    """A column function that calls ``convert(codec, value)``, and hands results back a few rows at a time."""
+    shared = shared_with_workers(spark, codec)
+
+    @F.arrow_udf(from_arrow_type(kind))
+    def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in (values for batch in batches for values in batched(batch, ROWS_AT_ONCE)):
+            yield pa.array([convert(shared.value, value.as_py()) for value in values], kind)
+
+    # The mark keeps the optimiser from repeating the call wherever its result is used.
+    return converted.asNondeterministic()
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("bigint"))
+
+
 def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``token_ids``, the packed ids of each whole ``text``, and their number ``n_tokens``.
 
@@ -146,23 +166,22 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     broadcast, so executors need no copy of its file. Other columns stay, but for any of those two names, and an
     empty table stays empty.
     """
-    shared = shared_with_workers(docs.sparkSession, codec)
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array((shared.value.encode(text.as_py()) for text in texts), pa.binary(), size=len(texts))
-
-    # The mark keeps the optimiser from repeating the call wherever its result is used.
-    encoded = docs.withColumn("token_ids", encode.asNondeterministic()(F.make_valid_utf8("text")))
-    return encoded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("bigint"))
+    encode = _row_by_row(docs.sparkSession, codec, BytePairCodec.encode, pa.binary())
+    return _counted(docs.withColumn("token_ids", encode(F.make_valid_utf8("text"))))
 
 
 def decode_tokens(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded``, the bytes of each row's ``token_ids``; null where those are null or invalid."""
-    shared = shared_with_workers(encoded.sparkSession, codec)
+    decode = _row_by_row(encoded.sparkSession, codec, BytePairCodec.decode, pa.binary())
+    return encoded.withColumn("decoded", decode("token_ids"))
 
-    @F.arrow_udf("binary")
-    def decode(packed: pa.Array) -> pa.Array:
-        return pa.array((shared.value.decode(ids.as_py()) for ids in packed), pa.binary(), size=len(packed))
 
-    return encoded.withColumn("decoded", decode("token_ids"))
+def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """``doc_id`` with what :func:`encode_texts` and then :func:`decode_tokens` add, from one worker per task."""
+
+    def there_and_back(own: BytePairCodec, text: str | None) -> tuple[bytes, bytes]:
+        return (ids := own.encode(text)), own.decode(ids)
+
+    kind = pa.struct({"token_ids": pa.binary(), "decoded": pa.binary()})
+    both = _row_by_row(docs.sparkSession, codec, there_and_back, kind)(F.make_valid_utf8("text"))
+    return _counted(docs.select("doc_id", both.alias("both")).select("doc_id", "both.*"))

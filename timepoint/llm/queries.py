@@ -79,7 +79,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     codec = bpe.BytePairCodec(bpe.tokenizer_file(BYTE_RANKS))
-    return bpe.decode_tokens(bpe.encode_texts(read(spark, data_dir, "documents"), codec), codec).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), codec).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
