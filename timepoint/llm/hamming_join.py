@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.llm.minhash import SYMBOL
-from timepoint.llm.spread import join_lookup, stored
+from timepoint.llm.spread import join_lookup, spent, stored
 from timepoint.llm.tasks import (
     Batches,
     at_most,
@@ -168,6 +168,7 @@ def close_pairs(
     A ``test`` on further columns of the signatures drops pairs before they leave their task.
     """
     members = stored(postings.select("key", "id").join(signatures.select("id", "group"), "id"))
-    tiles = _tiles(members, block_rows).join(signatures.drop("group"), "id")
+    tiles = stored(_tiles(members, block_rows)).join(signatures.drop("group"), "id")
+    spent(members)
     tiles = tiles.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "block")
     return tiles.mapInArrow(partial(_compare, index=index, test=test), "left bigint, right bigint")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from timepoint.llm.components import connected_components
 from timepoint.llm.hamming_join import MultiIndex, close_pairs, likely_pairs, shared_postings
 from timepoint.llm.minhash import may_be_similar, parities, shingle_set, sketch
-from timepoint.llm.spread import join_lookup, self_contained, stored
+from timepoint.llm.spread import join_lookup, self_contained, spent, stored
 from timepoint.llm.tasks import Batches, by_bytes, whole_groups
-from timepoint.operators.columns import broadcast_if_small, union_all
+from timepoint.operators.columns import broadcast_if_small
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -58,10 +58,29 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
     return side_by_side.mapInArrow(confirm, "left bigint, right bigint")
 
 
-def _links(sets: DataFrame, rows: DataFrame, width: int, min_percent: int, index: MultiIndex) -> DataFrame:
-    """Pairs of the distinct sets' first ``doc_id`` that connect every group."""
+def _indexed(rows: DataFrame, width: int, index: MultiIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's size and ``first`` equal document, the distinct sets that may share a key, and those keys.
+
+    Of all signatures, only those of these few sets outlive this step.
+    """
+    signed = partial(sketch, width=width, length=index.length)
+    sketches = stored(_described(rows, _ROW, signed, "n_shingles bigint, digest binary, signature binary"))
+    usable = sketches.dropna(subset=["doc_id", "digest"])
+    sets = usable.groupBy("digest").agg(F.min(F.struct(*_ROW, "signature")).alias("first"))
+    sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "digest", "first.*"))
+    firsts = sets.select("digest", F.col("doc_id").alias("first"))
+    sizes = stored(join_lookup(sketches.drop("signature"), firsts, "digest", "doc_id", "left").drop("digest"))
+    spent(sketches)
     postings = shared_postings(sets, index)
     suspects = stored(sets.join(postings.select("id").distinct(), "id"))
+    spent(sets)
+    return sizes, suspects, postings
+
+
+def _links(
+    rows: DataFrame, suspects: DataFrame, postings: DataFrame, width: int, min_percent: int, index: MultiIndex
+) -> DataFrame:
+    """Pairs of the distinct sets' first ``doc_id`` that connect every group."""
     texts = rows.join(broadcast_if_small(suspects.select("id", *_ROW)), _ROW).drop("text_hash").distinct()
     texts = stored(_described(texts, texts.columns, partial(parities, width=width), "n_shingles bigint, parity binary"))
     groups = connected_components(_confirmed(likely_pairs(postings), texts, width, min_percent))
@@ -86,17 +105,11 @@ def near_duplicates(
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    signed = partial(sketch, width=width, length=index.length)
-    sketches = stored(_described(rows, _ROW, signed, "n_shingles bigint, digest binary, signature binary"))
-    usable = sketches.dropna(subset=["doc_id", "digest"])
-    sets = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("first"))
-    sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "digest", "first.*"))
-    firsts = sets.select("digest", F.col("doc_id").alias("right"))
-    copies = join_lookup(usable.select("digest", F.col("doc_id").alias("left")), firsts, "digest", "left")
-    links = _links(sets, rows, width, min_percent, index)
-    roots = connected_components(union_all([links, copies.drop("digest").where("left != right")]))
+    sizes, suspects, postings = _indexed(rows, width, index)
+    copies = sizes.where("doc_id != first").select("doc_id", "first")
+    roots = connected_components(_links(rows, suspects, postings, width, min_percent, index).union(copies))
     component = F.coalesce("root", "doc_id")
-    return join_lookup(sketches, roots.toDF("doc_id", "root"), "doc_id", "text_hash", "left").select(
+    return join_lookup(sizes, roots.toDF("doc_id", "root"), "doc_id", "text_hash", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 

@@ -21,6 +21,11 @@ LONG_STEP_SECONDS = 5
 _steps: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark keeps finished steps' shuffle files until their owners are collected, by default for half an hour."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, so that lost executors never cost more than one step.
 
@@ -30,11 +35,18 @@ def stored(df: DataFrame) -> DataFrame:
     began, table = monotonic(), materialize(df, options=options)
     _steps.get([]).append(table)
     if monotonic() - began > LONG_STEP_SECONDS:
-        # Spark keeps a step's shuffle files until their owners are collected, by default for up to half an hour.
-        df.sparkSession.sparkContext._jvm.System.gc()
+        _release_shuffles(df.sparkSession)
     return table
 
 
+def spent(table: DataFrame) -> None:
+    """Free a stored step before the operator that made it ends."""
+    steps = _steps.get([])
+    steps[:] = [step for step in steps if step is not table]
+    discard(table)
+    _release_shuffles(table.sparkSession)
+
+
 def self_contained(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result and then free all the steps that it stored on the way."""
 
