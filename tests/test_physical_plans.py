@@ -68,4 +68,7 @@ def test_only_levels_that_measured_small_are_broadcast(spark, sample_dir, plan_o
     assert plan_of(model.predict(rows)).count("BroadcastHashJoin") == 4
     monkeypatch.setattr(levels, "BROADCAST_BYTES", max(model.levels.sizes) - 1)
     plan = plan_of(model.predict(rows))
-    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (3, 1)
+    # Both sides of the shuffled join first learn from the bounded table of hot keys how to salt.
+    assert sorted(re.findall(r"BroadcastHashJoin .*\], \[(_term|_hot)", plan)) == ["_hot"] * 2 + ["_term"] * 3
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (5, 1)
+    assert re.search("SortMergeJoin .*_salt", plan)

@@ -18,7 +18,7 @@ from timepoint.functions.times import WeekStart
 from timepoint.operators.columns import drop_incomplete
 from timepoint.operators.records import CYCLICAL_FEATURES, add_calendar_features
 from timepoint.operators.scaling import Scale
-from timepoint.regression.ordinals import Ranking, load_ranking
+from timepoint.regression.ordinals import Ranking, load_ranking, with_codes
 
 INPUT_DIGITS = 3
 
@@ -111,7 +111,7 @@ class NumericEncoder:
     def encode(self, rows: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, list[Column]]:
         """The rows, and over them the unscaled ordinal code and then the standardised columns."""
         scaled = [scale.standardize(name) for name, scale in zip(spec.scaled, self.scales)]
-        return self.ranking.encode(rows, spec.ordinal, "_code"), [F.col("_code"), *scaled]
+        return with_codes(rows, spec.ordinal, {self.ranking: "_code"}), [F.col("_code"), *scaled]
 
     def save(self, path: str) -> dict[str, Any]:
         """Write what needs files of its own inside a model's folder, and return the other fields."""

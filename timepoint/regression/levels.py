@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.operators.joins import join_lookup
 from timepoint.regression.features import FeatureSpec, input_of, term_prefix
 
 BROADCAST_BYTES = 64 << 20
@@ -40,13 +41,18 @@ class LevelTable:
         """Join ``value`` on for each one-hot column; null for a level that the table lacks.
 
         A column's levels are broadcast if they measured small enough. Larger ones are shuffled,
-        and adaptive execution splits the partitions of hot levels.
+        and the rows of a frequent level are dealt over many tasks.
         """
-        values = []
+        joined, values = df, []
         for number, (term, size) in enumerate(zip(spec.level_terms(), self.sizes)):
             key, found = f"_term_{number}", f"_{value}_{number}"
             levels = self.rows.where(F.col("term").startswith(term_prefix(number)))
             levels = levels.select(F.col("term").alias(key), F.col(value).alias(found))
-            df = df.join(F.broadcast(levels) if size <= BROADCAST_BYTES else levels, term == F.col(key), "left")
+            if size <= BROADCAST_BYTES:
+                joined = joined.join(F.broadcast(levels), term == F.col(key), "left")
+            else:
+                # Dealing rows by the partition they come from needs none of their other columns.
+                facts, keys = joined.withColumn(key, term), df.select(term.alias(key))
+                joined = join_lookup(facts, levels, key, F.spark_partition_id(), "left", keys)
             values.append(F.col(found))
-        return df, values
+        return joined, values

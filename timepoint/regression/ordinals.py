@@ -4,13 +4,15 @@ Stop sequences normally have a few hundred values, which are listed in the plan
 that is counted to have more is ranked across the cluster and joined on.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.functions.common import constant
+from timepoint.operators.joins import join_lookup
 from timepoint.operators.ranking import with_position
 from timepoint.workspace import materialize
 
@@ -26,10 +28,9 @@ class ListedRanking:
 
     values: tuple[int, ...]
 
-    def encode(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the column's code as ``name``."""
-        rank = F.array_position(constant(self.values, "array<bigint>"), F.col(column))
-        return rows.withColumn(name, rank - 1.0)
+    def code(self, column: str) -> Column:
+        """The column's code."""
+        return F.array_position(constant(self.values, "array<bigint>"), F.col(column)) - 1.0
 
     def save(self, path: str) -> Sequence[int]:
         """Return the values, which need no files of their own."""
@@ -42,10 +43,9 @@ class StoredRanking:
 
     ranks: DataFrame
 
-    def encode(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the column's code as ``name``. Adaptive execution splits the partitions of hot values."""
-        joined = rows.join(self.ranks, F.col(column) == F.col("_value"), "left")
-        return joined.select(*rows.columns, (F.coalesce("_rank", F.lit(0)) - 1.0).alias(name))
+    def codes(self, name: str) -> DataFrame:
+        """Each ``_value`` with its code as ``name``."""
+        return self.ranks.select("_value", (F.col("_rank") - 1.0).alias(name))
 
     def save(self, path: str) -> None:
         """Write the ranks as a table."""
@@ -55,6 +55,20 @@ class StoredRanking:
 Ranking = ListedRanking | StoredRanking
 
 
+def with_codes(rows: DataFrame, column: str, names: Mapping[Ranking, str]) -> DataFrame:
+    """Add the column's code by each ranking, under that ranking's name.
+
+    Stored rankings are put side by side first, so that the rows are shuffled once for all of them.
+    """
+    stored = {name: ranking.codes(name) for ranking, name in names.items() if isinstance(ranking, StoredRanking)}
+    if stored:
+        codes = reduce(lambda left, right: left.join(right, "_value", "full"), stored.values())
+        rows = rows.withColumn("_value", F.col(column).cast("bigint"))
+        rows = join_lookup(rows, codes, "_value", F.spark_partition_id(), "left")
+        rows = rows.drop("_value").fillna(-1.0, list(stored))
+    return rows.withColumns({name: ranking.code(column) for ranking, name in names.items() if name not in stored})
+
+
 def fit_rankings(
     rows: DataFrame, column: str, training_sets: Collection[frozenset[int]]
 ) -> dict[frozenset[int], Ranking]:

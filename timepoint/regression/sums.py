@@ -19,7 +19,7 @@ from timepoint.operators import moments
 from timepoint.operators.scaling import Scale
 from timepoint.regression.equations import CONSTANT, LABEL, EncodedRows
 from timepoint.regression.features import FeatureSpec, NumericEncoder
-from timepoint.regression.ordinals import fit_rankings
+from timepoint.regression.ordinals import fit_rankings, with_codes
 from timepoint.workspace import run_together
 
 
@@ -35,9 +35,7 @@ class RawRows:
             lambda: fit_rankings(rows, spec.ordinal, list(map(frozenset, training_sets))),
         )
         self.codes = {ranking: f"_code_{i}" for i, ranking in enumerate(dict.fromkeys(self.rankings.values()))}
-        self.table = moments.about_origin(rows, self.columns, self.origin)
-        for ranking, name in self.codes.items():
-            self.table = ranking.encode(self.table, spec.ordinal, name)
+        self.table = with_codes(moments.about_origin(rows, self.columns, self.origin), spec.ordinal, self.codes)
 
 
 class NumericSums:
@@ -94,9 +92,3 @@ def level_sums(raw: RawRows) -> DataFrame:
     return paired.withColumn("sums", F.when(on_diagonal, F.col("sums"))).groupBy("fold", "term", "other").agg(
         F.sum(RECORDS).alias(RECORDS), F.when(on_diagonal, totals).alias("sums")
     )
-
-
-def collected_bytes(sums: DataFrame) -> int:
-    """About how much memory stored :func:`level_sums` would take if they were collected."""
-    numbers = 3 + F.coalesce(F.array_size("sums"), F.lit(0))
-    return sums.agg(F.sum(F.octet_length("term") + F.octet_length("other") + 8 * numbers)).first()[0] or 0
