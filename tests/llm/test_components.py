@@ -1,13 +1,11 @@
-"""Connected components and salted joins."""
+"""Connected components, against merging sets one link at a time."""
 
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.samples import components
 from timepoint.llm.components import connected_components
-from timepoint.llm.spread import join_lookup
 from timepoint.workspace import small_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -19,12 +17,3 @@ def test_chains_and_stars_that_span_many_tasks(spark):
     found = connected_components(small_table(spark, [*links, (None, 3)], "left bigint, right bigint"))
     expected = components({node for link in links for node in link}, links)
     assert sorted(found.collect()) == sorted((node, root) for node, root in expected.items() if node != root)
-
-
-def test_a_hot_key_is_dealt_over_the_tasks(spark):
-    facts = spark.range(9000).withColumn("key", F.when(F.col("id") < 6000, 0).when(F.col("id") < 8999, F.col("id")))
-    lookup = spark.range(8000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
-    joined = join_lookup(facts, lookup, "key", "id", "left").withColumn("task", F.spark_partition_id()).toPandas()
-    assert sorted(joined.id) == list(range(9000))
-    assert ((joined.value == joined.key + 1) == (joined.id < 8000)).all()
-    assert joined.task.value_counts().max() < 2500

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.llm.minhash import SYMBOL
-from timepoint.llm.spread import join_lookup, spent, stored
+from timepoint.llm.spread import spent, stored
 from timepoint.llm.tasks import (
     Batches,
     at_most,
@@ -28,6 +28,7 @@ from timepoint.llm.tasks import (
     scramble,
     whole_groups,
 )
+from timepoint.operators.joins import join_lookup
 
 BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 2048

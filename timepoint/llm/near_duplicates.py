@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from timepoint.llm.components import connected_components
 from timepoint.llm.hamming_join import MultiIndex, close_pairs, likely_pairs, shared_postings
 from timepoint.llm.minhash import may_be_similar, parities, shingle_set, sketch
-from timepoint.llm.spread import join_lookup, self_contained, spent, stored
+from timepoint.llm.spread import self_contained, spent, stored
 from timepoint.llm.tasks import Batches, by_bytes, whole_groups
 from timepoint.operators.columns import broadcast_if_small
+from timepoint.operators.joins import join_lookup
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75

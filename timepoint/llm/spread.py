@@ -1,4 +1,4 @@
-"""The stored steps of long jobs, objects shared with all workers, and joins that tolerate hot keys."""
+"""The stored steps of long jobs, and objects shared with all workers."""
 
 import pickle
 from collections.abc import Callable
@@ -8,14 +8,9 @@ from time import monotonic
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from timepoint.workspace import discard, materialize
 
-# Only this many keys are salted and broadcast. Any other key holds under 1/HOT_KEYS of the rows.
-HOT_KEYS = 10_000
-ROWS_PER_SALT = 128
-MAX_SALTS = 4096
 LONG_STEP_SECONDS = 5
 
 _steps: ContextVar[list[DataFrame]] = ContextVar("steps")
@@ -72,20 +67,3 @@ def shared_with_workers(spark: SparkSession, value: object) -> Broadcast:
             return pickle.loads, (cloudpickle.dumps(value),)
 
     return spark.sparkContext.broadcast(Parcel())
-
-
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join facts, any share of which may have the same key, to a lookup with few rows per key.
-
-    The facts of a frequent key are dealt over several tasks by their ``spread_by`` column, and its lookup
-    rows are copied to each. The facts' keys are read twice.
-    """
-    counts = facts.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-    wanted = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(counts.orderBy(F.desc("_rows"), key).limit(HOT_KEYS).select(key, wanted.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    # Facts without a key match nothing, so they may go anywhere.
-    salt = F.pmod(F.xxhash64(spread_by), F.when(F.isnull(key), MAX_SALTS).otherwise(salts))
-    facts = facts.join(hot, key, "left").withColumn("_salt", salt)
-    lookup = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return facts.drop("_salts").join(lookup.drop("_salts"), [key, "_salt"], how).drop("_salt")
