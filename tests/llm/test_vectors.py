@@ -105,6 +105,18 @@ def test_search_with_ties_extremes_and_odd_rows(spark, k):
     assert rows_of(found) == expected
 
 
+@pytest.mark.parametrize("block_rows", [1, 4])
+def test_very_long_vectors_take_part_and_rank_exactly(spark, block_rows):
+    vectors = [[1.0, 0.5], [1e7, 0.0], [-1e7, 3.0], [9e15, 1.0], [-9e15, -9e15], [9e15, 2.0], [9e15, 9e15], [0.0, -1.0]]
+    table = quantise(embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors)]).coalesce(1))
+    integers, expected = [[int(x * 1024) for x in vector] for vector in vectors], []
+    for query, (a, b) in enumerate(integers):
+        best = sorted((-a * x - b * y, n) for n, (x, y) in enumerate(integers) if n != query)
+        expected += [(query, at, n, -loss if abs(loss) < 2**63 else None) for at, (loss, n) in enumerate(best[:6], 1)]
+    assert (0, 4, 1, 1024 * 1024 * 10**7) in expected and (6, 1, 5, None) in expected
+    assert rows_of(search(build_index(table, block_rows), table, k=6)) == expected
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

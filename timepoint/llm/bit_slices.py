@@ -74,6 +74,6 @@ def top_rows(sums: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarr
 
 
 def values_at(sums: np.ndarray, which: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Some rows' values of some sums, modulo 2**64."""
-    bits = sums[:64, which, rows // 64] >> (rows % 64).astype(np.uint64) & 1
-    return (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+    """Some rows' values of some sums, as integers of any size."""
+    bits = sums[:, which, rows // 64] >> (rows % 64).astype(np.uint64) & 1 == 1
+    return np.array([int.from_bytes(words.tobytes(), "little") for words in pack(bits.T)], object)

@@ -10,28 +10,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from timepoint.llm import bit_slices
 from timepoint.llm.spread import stored
 from timepoint.llm.tasks import Batches, at_most, expand
-from timepoint.llm.vectors import is_finite, norm
 
 SCALE = 1024
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 2048
 QUERIES_AT_ONCE = 8
-# No inner product of two shorter vectors overflows 64 bits.
-MAX_NORM = 3.037e9
+
+_LONG_RANGE = 2**63
+# The exact inner product is ``overflow * 2**64 + score``.
+_FOUND = pa.schema(
+    [*((name, pa.int64()) for name in ("query_id", "number", "vec_id", "score")), ("overflow", pa.decimal128(38))]
+)
 
 
 def quantise(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``vector``, the floor of ``scale`` times each component of ``embedding``.
 
-    Rows are left out if the id or embedding is null, a component is null or not finite, or the vector is so
-    long that its scores could overflow. Other columns are ignored.
+    Rows are left out if the id or embedding is null, or a component gives no 64-bit integer because it is
+    null, not finite or too large. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = vectors.where(F.isnotnull("vec_id") & is_finite(scaled) & (norm(scaled) < MAX_NORM))
+    usable = vectors.where(F.isnotnull("vec_id") & F.forall(scaled, lambda x: F.abs(x) < float(_LONG_RANGE)))
     return usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
 
@@ -51,7 +55,7 @@ def build_index(quantised: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
             block = block.sort_by("vec_id")
             matrix = _matrix(block["vector"], block["vector"].value_lengths().to_numpy().max(initial=1))
             lows = matrix.min(axis=0)
-            slices = bit_slices.to_slices(np.ascontiguousarray((matrix - lows).T))
+            slices = bit_slices.to_slices(np.ascontiguousarray((matrix - lows).view(np.uint64).T))
             yield pa.record_batch({"ids": [block["vec_id"].to_numpy()], "lows": [lows], "slices": [slices.tobytes()]})
 
     return quantised.mapInArrow(build, "ids array<bigint>, lows array<bigint>, slices binary")
@@ -66,10 +70,13 @@ def _search(batches: Batches, k: int) -> Batches:
             query_ids, weights = some.field("vec_id").to_numpy(), _matrix(some.field("vector"), len(lows))
             sums = bit_slices.weighted_sums(slices, weights)
             query, rows = bit_slices.top_rows(sums, bit_slices.pack(ids != query_ids[:, None]), k)
-            offsets = weights @ lows + np.minimum(weights, 0).sum(axis=1) * (2 ** len(slices) - 1)
+            exact = weights.astype(object)
+            offsets = exact @ lows + np.minimum(exact, 0).sum(axis=1) * (2 ** len(slices) - 1)
             scores = bit_slices.values_at(sums, query, rows) + offsets[query]
             found.append((query_ids[query], some.field("number").to_numpy()[query], ids[rows], scores))
-        yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "number", "vec_id", "score"])
+        *keys, scores = map(np.concatenate, zip(*found))
+        overflow = (scores + _LONG_RANGE) >> 64
+        yield pa.record_batch([*keys, scores - (overflow << 64), overflow], schema=_FOUND)
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int = BLOCK_QUERIES) -> DataFrame:
@@ -77,6 +84,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int
 
     Ties go to the smaller id, and rows with the query's own id are no candidates. A repeated query is answered
     once, while a repeated candidate can take several ranks. A shorter vector counts as filled up with zeros.
+    Ranks are exact however large the scores are, but a score that doesn't fit 64 bits is shown as null.
     Without queries or without candidates there are no rows.
     """
     queries = stored(queries.distinct().withColumn("number", F.monotonically_increasing_id()))
@@ -90,6 +98,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int
     # The work is large for its bytes, so the number of tasks isn't left to be chosen by size.
     left, right = (side.repartition(lanes, "block", "lane") for side in (index, batches))
     meetings = left.join(right.hint("merge"), ["block", "lane"])
-    found = meetings.mapInArrow(partial(_search, k=k), "query_id bigint, number bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    found = meetings.mapInArrow(partial(_search, k=k), from_arrow_schema(_FOUND))
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).alias("score")
+    return found.select("query_id", rank.alias("rank"), "vec_id", score).where(F.col("rank") <= k)
