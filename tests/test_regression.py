@@ -21,7 +21,7 @@ from timepoint.regression.solver import NotConverged, Solver
 from timepoint.regression.studies import predictor_groups
 from timepoint.regression.training import Setting, Trainer, fit_linear
 from timepoint.sources.tables import read_table, table_path
-from timepoint.workspace import small_table
+from timepoint.workspace import materialize, small_table
 
 TOY = FeatureSpec(onehot=("kind", "place"), ordinal="step", scaled=("x",), label="y")
 TOY_COLUMNS = "kind string, place string, step int, x double, y double"
@@ -297,6 +297,24 @@ def test_beyond_the_size_limits_the_cluster_gives_the_same_fit(spark, monkeypatc
         assert_same_table(table, expected, tolerance=1e-7)
 
 
+def test_a_fit_of_several_blocks_takes_few_steps_and_shuffles_its_vectors(spark, monkeypatch, capsys):
+    rng = np.random.default_rng(7)
+    rows = [(f"k{i % 7}", f"p{i % 300}", i % 7 + i % 2, rng.normal(i % 7), rng.normal(i % 7)) for i in range(900)]
+    rows = small_table(spark, rows, TOY_COLUMNS).coalesce(2)
+    expected = fit_linear(rows, TOY, 0.05)
+
+    def explained(df):
+        df.explain()
+        return materialize(df)
+
+    monkeypatch.setattr(solver, "materialize", explained)
+    model = fit_linear(rows, TOY, 0.05, solver=Solver(block_entries=1600))
+    steps = [plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "LeftAnti" in plan]
+    assert all("ShuffledHashJoin" in plan for plan in steps)
+    assert 1 < len(steps) <= 12
+    assert_same_table(model.coefficients(), expected.coefficients(), tolerance=1e-6)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_more_ordinal_values_than_can_be_listed_are_ranked_and_saved(spark, tmp_path):
     ranks = range(ordinals.MAX_LISTED_VALUES + 1)

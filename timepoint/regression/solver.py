@@ -2,13 +2,15 @@
 
 The terms are dealt into blocks of bounded size, and tasks solve each block's own equations. What the blocks owe
 each other is then settled by flexible conjugate gradients (Notay, 2000), with those block solutions as the search
-directions. Every step is stored in the shared folder, and only four sums per model reach the application.
+directions. Every step is stored in the shared folder. Of each model, only four sums and the values of a bounded number
+of hubs reach the application.
 
 A *model* is a ``system``, which has its own matrix, with a ``setting``, which has its own terms and penalties.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -85,28 +87,41 @@ def _per_model(values: np.ndarray) -> Column:
     return constant(values.astype(float).tolist(), "array<array<double>>")[F.col("system")][F.col("setting")]
 
 
+def _heaviest_terms(entries: DataFrame, count: int) -> list[str]:
+    """The terms with the largest diagonal entries: numeric inputs, the intercept and the commonest levels."""
+    weights = entries.where(F.col("term") == F.col("other")).groupBy("term").agg(F.max("value").alias("weight"))
+    return [row.term for row in weights.orderBy(F.desc("weight"), "term").limit(count).collect()]
+
+
 class BlockSystems:
     """Matrices given as ``system``, ``term``, ``other`` and ``value``, each with at most ``size`` entries."""
 
     def __init__(self, entries: DataFrame, shape: tuple[int, int], size: int, solver: Solver):
         self._entries, self._shape, self._solver = entries, shape, solver
         self._blocks = max(-(-size // solver.block_entries), 1)
-
-    def _block(self, term: str) -> Column:
-        return F.pmod(F.hash(term), F.lit(self._blocks))
+        self._block = {side: F.pmod(F.hash(side), F.lit(self._blocks)) for side in ("term", "other")}
+        if self._blocks > 1:
+            # The heaviest terms nearly repeat each other, and a penalty hardly restrains them. Dealt apart, they take
+            # many steps to settle, so they get one more block, which fits a task even if all their pairs occur.
+            self._entries = materialize(entries)
+            heavy = _heaviest_terms(self._entries, isqrt(solver.block_entries))
+            for side, dealt in self._block.items():
+                self._block[side] = F.when(F.col(side).isin(heavy), self._blocks).otherwise(dealt)
+            self._blocks += 1
 
     def _within_blocks(self, entries: DataFrame, state: DataFrame, tolerance: float) -> DataFrame:
-        task = F.col("system") * self._blocks + self._block("term")
+        task = F.col("system") * self._blocks + self._block["term"]
         solve = partial(_solve_block, tolerance=tolerance, max_iterations=self._solver.max_iterations)
-        inside = entries.where(self._block("term") == self._block("other"))
+        inside = entries.where(self._block["term"] == self._block["other"])
         return materialize(cogrouped(inside, state, task, self._shape[0] * self._blocks, solve, _STATE))
 
     def _across_blocks(self, entries: DataFrame, hubs: DataFrame, state: DataFrame) -> DataFrame:
         """Complete ``w`` with the entries that join two blocks."""
-        crossing, key = entries.where(self._block("term") != self._block("other")), ["system", "other"]
+        crossing, key = entries.where(self._block["term"] != self._block["other"]), ["system", "other"]
         vectors = state.select(*_MODEL, F.col("term").alias("other"), "z")
         near = crossing.join(F.broadcast(vectors.join(hubs, "other", "semi")), key)
-        far = crossing.join(hubs, "other", "anti").join(vectors, key)
+        # Stored vectors look small, so unless told to shuffle them Spark would collect and broadcast them at each step.
+        far = crossing.join(hubs, "other", "anti").join(vectors.hint("shuffle_hash"), key)
         parts = near.unionByName(far).select(*_MODEL, "term", (F.col("value") * F.col("z")).alias("w"))
         # The state goes through the same aggregation as the parts, which saves joining them afterwards.
         stacked = state.unionByName(parts, allowMissingColumns=True).groupBy(*_MODEL, "term")
@@ -115,7 +130,7 @@ class BlockSystems:
 
     def _settled(self, solved: DataFrame) -> DataFrame:
         """Iterate from the blocks' first solutions until every model has converged."""
-        entries = materialize(self._entries)
+        entries = self._entries
         # A hub, such as the intercept, occurs with a large part of all terms. Its values are broadcast, not joined.
         hubs = entries.groupBy("other").count().where(F.col("count") > entries.count() / MAX_HUBS)
         hubs = F.broadcast(materialize(hubs.select("other")))
