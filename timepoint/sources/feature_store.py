@@ -9,15 +9,24 @@ from pyspark.sql import functions as F
 from timepoint import schemas
 from timepoint.operators.columns import lowercase_names, tag_source
 from timepoint.sources.csv_files import read_csv
-from timepoint.workspace import materialize
+from timepoint.workspace import materialize, session_settings
 
 FileFormat = Literal["parquet", "csv"]
 
+# A task that meets more periods than this closes its files and sorts the rest of its rows.
+_OPEN_PERIODS = 32
+
+
+def _write_by_period(features: DataFrame, path: str, overwrite: Literal["static", "dynamic"]) -> None:
+    """Pass rows straight to an open file per period. By default a task would first hold and sort all its rows."""
+    writer = features.select(schemas.FEATURES.names).write.option("partitionOverwriteMode", overwrite)
+    with session_settings(features.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_PERIODS)}):
+        writer.parquet(path, mode="overwrite", partitionBy="dataset")
+
 
 def write_features(features: DataFrame, path: str) -> None:
     """Replace the whole table. Each task writes its own files, so a large period is no bottleneck."""
-    writer = features.select(schemas.FEATURES.names).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="dataset")
+    _write_by_period(features, path, "static")
 
 
 def replace_period(features: DataFrame, path: str, dataset: str) -> None:
@@ -25,9 +34,8 @@ def replace_period(features: DataFrame, path: str, dataset: str) -> None:
 
     The period's old files stay until the new ones are fully written.
     """
-    rows = tag_source(features, dataset).select(schemas.FEATURES.names)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="dataset")
+    rows = tag_source(features, dataset)
+    _write_by_period(rows, path, "dynamic")
     if rows.isEmpty():
         stored = read_features(rows.sparkSession, path).where(F.col("dataset") == dataset)
         if not stored.isEmpty():

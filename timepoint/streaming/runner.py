@@ -1,13 +1,13 @@
 """Reading arriving files, and running a stream into one of two exactly-once sinks."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from timepoint import schemas
 from timepoint.sources.deliveries import read_periods
+from timepoint.workspace import session_settings
 
 # A backlog is worked off in batches of about this much input, so that a failure repeats little.
 BATCH_BYTES = 64 << 30
@@ -37,22 +37,6 @@ def arriving_records(spark: SparkSession, source: str, periods: Mapping[str, str
     return read_periods(_reader(spark), source, periods)
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A stream started meanwhile keeps its own copy of them."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
@@ -82,6 +66,6 @@ def for_each_batch(
 
     ``settings`` are Spark settings for this stream alone.
     """
-    with _session_settings(rows.sparkSession, settings or {}):
+    with session_settings(rows.sparkSession, settings or {}):
         query = _start(rows.writeStream.outputMode("update").foreachBatch(handle), output, every)
     _wait_for(query)
