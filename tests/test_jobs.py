@@ -6,6 +6,7 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, file_times, read_csv_folder, read_text_folder, run_sql, write_table
 from timepoint import schemas
@@ -17,6 +18,7 @@ from timepoint.jobs.features import build_features, load_period
 from timepoint.jobs.forecast import forecast_next_calls, forecast_series
 from timepoint.jobs.ingest import ingest, validate
 from timepoint.jobs.series import build_series, merge_slots
+from timepoint.operators.validation import failing_records
 from timepoint.plans import exploration_sql, forecasts_sql, preparation_sql, series_sql
 from timepoint.sources.feature_store import read_features
 from timepoint.sources.folders import Folder
@@ -45,6 +47,25 @@ def test_quarantine_names_the_broken_rules(spark, tmp_path):
     ]
 
 
+def test_validation_adds_tasks_as_the_records_grow(spark, tmp_path, monkeypatch):
+    good = {"calendar_date": date(2024, 11, 18), "timetable_time": "08:00", "actual_time": "08:01", "dataset": "d"}
+    files, per_file, task_sizes = 2 * spark.sparkContext.defaultParallelism, 250_000, []
+    first = write_table(tmp_path / "records", "stop_records", [good] * per_file)
+    for number in range(1, files):
+        shutil.copy(first, tmp_path / "records" / f"{number}.parquet")
+
+    def watched(raw, weeks):
+        task_sizes.extend(size for _, size in raw.groupBy(F.spark_partition_id()).count().collect())
+        return failing_records(raw, weeks)
+
+    monkeypatch.setattr("timepoint.jobs.ingest.failing_records", watched)
+    settings = spark.conf.getAll
+    summary = validate(spark, str(tmp_path / "records"), write_table(tmp_path, "collection_weeks", []), str(tmp_path))
+    assert task_sizes == [per_file] * files
+    assert summary.where("failed > 0").collect() == [("d", "repeated", files * per_file, files * per_file - 1)]
+    assert spark.conf.getAll == settings
+
+
 def test_the_feature_job_overwrites_its_table_and_samples(spark, awkward_dir, delivered_files, tmp_path):
     raw, periods = delivered_files
     samples = []

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.operators.validation import failing_records, rule_summary
 from timepoint.sources.deliveries import read_deliveries
 from timepoint.sources.tables import read_as
-from timepoint.workspace import store
+from timepoint.workspace import session_settings, store
+
+# About how many whole records a task holds while it looks for copies.
+_RECORDS_PER_TASK = 250_000
 
 
 def ingest(spark: SparkSession, raw: str, output: str, periods: Mapping[str, str] | None = None) -> DataFrame:
@@ -15,8 +18,21 @@ def ingest(spark: SparkSession, raw: str, output: str, periods: Mapping[str, str
     return store(read_deliveries(spark, raw, periods), f"{output}/stop_records")
 
 
+def _tasks_by_rows(raw: DataFrame) -> dict[str, str]:
+    """Settings that size a table's scan and shuffle by its rows, unless the session asks for more tasks.
+
+    Spark sizes a scan by the bytes in the files, and records take some thirty times that in memory.
+    A row group is still read by one task.
+    """
+    spark = raw.sparkSession
+    tasks, cores = -(-raw.count() // _RECORDS_PER_TASK), spark.sparkContext.defaultParallelism
+    keys = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+    return {key: str(tasks) for key in keys if tasks > int(spark.conf.get(key) or cores)}
+
+
 def validate(spark: SparkSession, records: str, weeks: str, output: str) -> DataFrame:
     """Write the stop records that break a rule to ``quarantine``, and count failures per dataset and rule."""
     raw = read_as(spark, records, "stop_records")
-    failing = store(failing_records(raw, read_as(spark, weeks, "collection_weeks")), f"{output}/quarantine")
+    with session_settings(spark, _tasks_by_rows(raw)):
+        failing = store(failing_records(raw, read_as(spark, weeks, "collection_weeks")), f"{output}/quarantine")
     return rule_summary(raw, failing)
