@@ -40,6 +40,15 @@ def test_csv_keeps_every_value(spark, tmp_path, files):
         csv_files.read_csv_columns(spark, str(tmp_path), table.schema, ["typo"])
 
 
+def test_a_wide_table_is_cut_into_more_csv_files_than_a_narrow_one(spark, tmp_path):
+    narrow = spark.range(150_000, numPartitions=1)
+    wide = narrow.withColumns({f"plus_{number}": narrow.id + number for number in range(1, 20)})
+    for name, table, files in (("narrow", narrow, 1), ("wide", wide, 2)):
+        csv_files.write_csv(table, str(tmp_path / name))
+        assert len(list((tmp_path / name).glob("part-*"))) == files
+        assert_same_table(csv_files.read_csv(spark, str(tmp_path / name), table.schema), table)
+
+
 def test_inferred_types_turn_codes_into_numbers(spark, tmp_path):
     (tmp_path / "calls.csv").write_text("route,lateness\n007,1.5\n")
     assert csv_files.read_csv_inferred(spark, str(tmp_path)).collect() == [(7, 1.5)]

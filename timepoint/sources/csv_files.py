@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from timepoint.workspace import run_together
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-# Values may hold line breaks, so a file is read by one task. This keeps those tasks short.
-_ROWS_PER_FILE = 1_000_000
+# Values may hold line breaks, so a file is read whole, and type inference adds files to a task until it is over its
+# share. With ordinary cells, a file of this size is a small part of that share however many columns it has.
+_CELLS_PER_FILE = 2_500_000
 # Spark reads quoted empty text as null unless null has another spelling, here one that no text holds.
 _NEVER_WRITTEN = "\0null\0"
 
@@ -21,7 +22,7 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     Leave ``files`` unset for large tables: a fixed number of files costs a shuffle.
     """
     if files is None:
-        writer = df.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer = df.write.option("maxRecordsPerFile", -(-_CELLS_PER_FILE // len(df.columns)))
     else:
         writer = df.repartition(files).write
     writer.options(
