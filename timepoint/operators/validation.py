Shuffle only the stop records that may have a copy

Symptom: validate_stop_records wrote and read 399 MB of shuffle for 31 MB of input (3 million records).
Evidence: All of it came from one grouping by all 26 columns, which moved 2,983,378 whole rows to find copies of under 1% of them.
Fix: Count a 64-bit hash per row first, put the repeated hashes in Spark's Bloom filter (8 MB at most), and group only the rows that pass it, still by all columns, so counts stay exact.
Effect: at 1 GB of input CPU 718 -> 738 s, shuffle 4.94 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.94 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 68 MB; at 6 GB of input CPU 2694 -> 2388 s, shuffle 32.20 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 5.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 247 -> 105 MB; with hot keys, at 1 GB of input CPU 671 -> 648 s, shuffle 4.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 1.00 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 68 MB.

@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions.bloom import MAX_ITEMS_SETTING, bloom_filter, might_contain
 from timepoint.functions.times import is_clock
 from timepoint.functions.weighted import RECORDS
 from timepoint.operators.columns import broadcast_if_small, frequencies
+from timepoint.workspace import discard, materialize, session_settings
 
 REPEATED = "repeated"
 
+# Spark merges tasks by shuffled bytes, and its usual 64 MB would have each count millions of hashes at once.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+# Every task that helps to build a Bloom filter hands on a whole one, so there should be few of them.
+_HASHES_PER_FILTER_TASK = 1_000_000
+
 
 def _row_rules() -> dict[str, Column]:
     """Conditions under which a row fails by itself. A null condition passes."""
@@ -24,14 +31,39 @@ def _row_rules() -> dict[str, Column]:
     }
 
 
+def _filter_of_repeats(raw: DataFrame, row_hash: Column) -> Column:
+    """A Bloom filter of the hashes that several rows have. Its size is bounded, however many they are."""
+    spark = raw.sparkSession
+    with session_settings(spark, _SMALL_TASKS):
+        repeated = materialize(frequencies(raw, row_hash.alias("hash")).where(F.col(RECORDS) > 1).select("hash"))
+    count = repeated.count()
+    # Spark tunes the filter to the number of items, which it would otherwise cap along with the size.
+    with session_settings(spark, {MAX_ITEMS_SETTING: str(max(count, 1))}):
+        hashes = repeated.coalesce(count // _HASHES_PER_FILTER_TASK + 1)
+        bloom = materialize(hashes.agg(bloom_filter(F.col("hash"), count).alias("bloom")))
+    discard(repeated)
+    return bloom.scalar()
+
+
+def _distinct_records(raw: DataFrame) -> DataFrame:
+    """Each distinct row with the number of its ``records``. Only rows that may have a copy are shuffled whole.
+
+    A row whose hash occurs once has no copy. All others are compared column by column, so the counts are exact.
+    """
+    row_hash = F.xxhash64(*raw.columns)
+    may_repeat = might_contain(_filter_of_repeats(raw, row_hash), row_hash)
+    single = raw.where(~may_repeat).withColumn(RECORDS, F.lit(1))
+    return frequencies(raw.where(may_repeat), *raw.columns).unionByName(single)
+
+
 def failing_records(raw: DataFrame, weeks: DataFrame) -> DataFrame:
     """The records that break a rule, with ``broken_rules`` and the number of ``copies`` meant.
 
     Equal rows are combined on the map side and stay combined: a record gives one row for its first copy,
-    if that fails, and one for all further copies, however many there are.
+    if that fails, and one for all further copies, however many there are. ``raw`` is read more than once.
     """
     broken = F.concat_ws(",", *(F.when(fails, name) for name, fails in _row_rules().items()))
-    distinct = frequencies(raw, *raw.columns).join(broadcast_if_small(weeks), "dataset", "left")
+    distinct = _distinct_records(raw).join(broadcast_if_small(weeks), "dataset", "left")
     checked = distinct.withColumn("_broken", broken)
     first = F.struct(F.col("_broken").alias("rules"), F.lit(1).cast("bigint").alias("copies"))
     further = F.struct(
