@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, documents, prose, run_sql, with_clashes
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, largest_shuffle, rows_of
 from timepoint.llm import queries, queries_sql
 from timepoint.llm.hamming_join import MultiIndex, close_pairs, shared_postings
 from timepoint.llm.minhash import SYMBOL, may_be_similar, parities, sketch
@@ -33,6 +33,32 @@ def test_the_join_finds_exactly_the_pairs_within_its_distance(spark, index):
     assert sorted(tuple(sorted(pair)) for pair in found) == [p for p, d in distances.items() if d <= index.max_distance]
 
 
+def ungrouped(spark, symbols):
+    rows = [(n, n, bytes(own)) for n, own in enumerate(symbols.astype(SYMBOL))]
+    return small_table(spark, rows, "id bigint, group bigint, signature binary").coalesce(2)
+
+
+def test_similar_signatures_are_not_sent_once_per_shared_key(spark):
+    index, count = MultiIndex(), 12
+    signatures = ungrouped(spark, np.eye(count, index.length))
+    pairs = close_pairs(signatures, shared_postings(signatures, index), index)
+    assert largest_shuffle(pairs) < 10 * count
+    assert sorted(pairs.collect()) == list(combinations(range(count), 2))
+
+
+def test_large_buckets_that_share_only_their_least_id_stay_apart(spark):
+    index = MultiIndex(8, 1, 0)
+    symbols = np.arange(49 * 8).reshape(49, 8)
+    families = [[0, *range(1 + chunk, 49, 8)] for chunk in range(8)]
+    for chunk, family in enumerate(families):
+        symbols[family, chunk] = symbols[0, chunk]
+    signatures = ungrouped(spark, symbols)
+    pairs = close_pairs(signatures, shared_postings(signatures, index), index, block_rows=2)
+    # A family is cut into four blocks. One pool of them all would have 25.
+    assert largest_shuffle(pairs) <= 4 * sum(map(len, families))
+    assert sorted(pairs.collect()) == sorted(pair for family in families for pair in combinations(family, 2))
+
+
 def test_signatures_disagree_like_independent_draws():
     index = MultiIndex()
     texts = pa.array([numbered_words(f"{pair}.", first, 70) for pair in range(1500) for first in (0, 10)])
@@ -76,6 +102,14 @@ def test_one_row_stays_of_repeated_rows_and_ids(spark):
     assert rows_of(kept.select("doc_id", "kept")) == [(doc_id, "other") for doc_id in (5, 7, 9, None)]
 
 
+def test_odd_rows_among_texts_that_share_boilerplate(spark):
+    texts = [f"{prose(1, 70)} {prose(n, 20)}" for n in range(2, 10)]
+    rows = [*enumerate(texts), (3, texts[3]), (4, texts[5] + " end"), (None, texts[0]), (8, None), (9, "")]
+    ids, texts = zip(*rows)
+    groups = near_duplicates(documents(spark, texts, ids)).select("doc_id", "component_id")
+    assert rows_of(groups) == [(n, 4 if n == 5 else n) for n in (0, 1, 2, 3, 3, 4, 4, 5, 6, 7, 8, 9, None)]
+
+
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
     expected = run_sql(queries_sql.NEAR_DUPLICATE_DOCUMENTS, documents=queries.read(spark, sample_dir, "documents"))
     assert_same_table(queries.near_duplicate_documents(spark, sample_dir), expected)

@@ -113,29 +113,52 @@ def likely_pairs(postings: DataFrame) -> DataFrame:
     return meetings.groupBy(F.col("id").alias("left")).agg(F.max(F.struct("count", "hub")).hub.alias("right"))
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Each ``key`` with several groups: its ``size``, its ``least`` id, and its largest group, ``main``.
+
+    ``work`` is about twice the number of its pairs that don't lie within that group.
+    """
+    groups = members.groupBy("key", "group").agg(F.count("*").alias("count"), F.min("id").alias("least"))
+    buckets = groups.groupBy("key").agg(
+        F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("size"), F.min("least").alias("least")
+    )
+    return buckets.where("size > main.count").withColumn("work", F.col("size") ** 2 - F.col("main.count") ** 2)
+
+
+def _pooled(members: DataFrame, block_rows: int) -> DataFrame:
+    """Each ``id`` and ``group`` with the ``key``, ``size`` and ``main`` group of every bucket to compare it in.
+
+    Similar signatures meet in dozens of buckets. Those with the same least id are merged into a pool, which holds
+    each signature and so each pair once, if it fits in one block or makes no more work than they do apart.
+    """
+    summary = F.struct("key", "size", "main")
+    buckets = stored(_mixed_buckets(members))
+    places = stored(join_lookup(members, buckets.drop("work"), "key", "id"))
+    pools = _mixed_buckets(places.select(F.col("least").alias("key"), "id", "group").distinct())
+    apart = buckets.groupBy("least").agg(F.sum("work").alias("work_apart"))
+    cheap = pools.join(apart, "least").where((F.col("size") <= block_rows) | (F.col("work") <= F.col("work_apart")))
+    places = join_lookup(places, cheap.select("least", summary.alias("pool")), "least", "id", "left")
+    return places.withColumn("bucket", F.coalesce("pool", summary)).select("id", "group", "bucket.*").distinct()
+
+
 def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Cut each bucket into blocks, and send each member to every pair of blocks (``low``, ``high``) with its own.
 
     The blocks of a bucket's largest group are never paired with each other, so a bucket of one group is free.
+    A bucket that fits in one block is left whole.
     """
-    groups = members.groupBy("key", "group").count().groupBy("key")
-    buckets = groups.agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("size"))
-    buckets = buckets.where("size > main.count").select(
-        "key",
-        F.col("main.group").alias("main"),
-        F.ceil((F.col("size") - F.col("main.count")) / block_rows).alias("outer"),
-        F.ceil(F.col("main.count") / block_rows).alias("inner"),
-    )
-    in_main, draw, outer = F.col("group") == F.col("main"), F.xxhash64("id", "key"), F.col("outer")
-    block = F.when(in_main, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + F.col("inner")) - 1)
-    placed = join_lookup(members, buckets, "key", "id").withColumns({"block": block, "partner": F.explode(partners)})
+    is_cut = F.col("size") > block_rows
+    inner_rows = F.when(is_cut, F.col("main.count")).otherwise(0)
+    outer, inner = F.ceil((F.col("size") - inner_rows) / block_rows), F.ceil(inner_rows / block_rows)
+    in_main, draw = is_cut & (F.col("group") == F.col("main.group")), F.xxhash64("id", "key")
+    block = F.when(in_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
+    placed = members.withColumns({"block": block, "partner": F.explode(partners)})
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return placed.select("key", low.alias("low"), high.alias("high"), "block", "id", "group")
 
 
 def _compare(batches: Batches, index: MultiIndex, test: PairTest | None) -> Batches:
-    probes = index.probes
     for tiles in whole_groups(batches, "key", "low", "high"):
         key, low, high, block, ids, group = numbers(tiles, "key", "low", "high", "block", "id", "group")
         symbols, rows = index.matrix(tiles["signature"]), np.arange(len(tiles))
@@ -149,12 +172,10 @@ def _compare(batches: Batches, index: MultiIndex, test: PairTest | None) -> Batc
             if test is not None:
                 wanted[wanted] = test(tiles, a[wanted], b[wanted])
             a, b = a[wanted], b[wanted]
-            agree = symbols[a] == symbols[b]
-            close = agree.sum(axis=1) >= index.length - index.max_distance
-            # A pair meets once per matching probe, and is reported by the first.
-            close[close] = agree[close][:, probes].all(axis=2).argmax(axis=1) == key[a[close]] % len(probes)
+            close = (symbols[a] != symbols[b]).sum(axis=1) <= index.max_distance
             if close.any():
-                yield pa.record_batch({"left": ids[a[close]], "right": ids[b[close]]})
+                left, right = ids[a[close]], ids[b[close]]
+                yield pa.record_batch({"left": np.minimum(left, right), "right": np.maximum(left, right)})
 
 
 def close_pairs(
@@ -169,7 +190,7 @@ def close_pairs(
     A ``test`` on further columns of the signatures drops pairs before they leave their task.
     """
     members = stored(postings.select("key", "id").join(signatures.select("id", "group"), "id"))
-    tiles = stored(_tiles(members, block_rows)).join(signatures.drop("group"), "id")
+    tiles = stored(_tiles(_pooled(members, block_rows), block_rows)).join(signatures.drop("group"), "id")
     spent(members)
     tiles = tiles.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "block")
-    return tiles.mapInArrow(partial(_compare, index=index, test=test), "left bigint, right bigint")
+    return tiles.mapInArrow(partial(_compare, index=index, test=test), "left bigint, right bigint").distinct()
