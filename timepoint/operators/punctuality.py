Shuffle trips in legs of eight links for delay growth

Symptom: delay_growth_between_stops wrote and read 65 MB of shuffle for 31 MB of input (3 million records).
Evidence: Every report was doubled and grouped per link, so 2,990,370 rows (59 MB) each carried the trip's key and up to two reports.
Fix: Group per leg of eight links with a column per stop, so the key travels once per leg and only border reports are doubled; repeated reports still collapse before the shuffle, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 436 -> 315 s, shuffle 0.75 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 1573 -> 948 s, shuffle 5.17 -> 2.36 GB, spill 3.62 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 411 -> 324 s, shuffle 0.76 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -5,6 +5,7 @@ the clock or the range of lateness, not by how busy a route is.
 """
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from timepoint.operators.ranking import with_position
 from timepoint.workspace import materialize
 
 MIN_SHIFT_CALLS = 10
+# Longer legs shuffle a trip's key less often, but are mostly empty where its reports are scattered over many files.
+_LINKS_PER_LEG = 8
 
 
 def _totals(calls: DataFrame, *by: str) -> DataFrame:
@@ -203,17 +206,20 @@ def hour_interaction(calls: DataFrame, key: str) -> DataFrame:
 def delay_growth(timed: DataFrame) -> DataFrame:
     """Minutes of lateness gained between stops that follow each other directly in a trip.
 
-    Where a trip reports one sequence number several times, the least late report counts. A report
-    starts one link of its trip and ends the one before, so one aggregation per link both picks the
-    reports and pairs them, and no trip is ever gathered whole.
+    Where a trip reports one sequence number several times, the least late report counts. Trips are cut
+    into legs of a few links, and a report on the border belongs to both legs. One aggregation per leg,
+    with a column per stop, both picks the reports and pairs them, so a row stays small however busy its trip is.
     """
-    trip, sequence = ("calendar_date", "vehicletrip"), "transit_stop_sequence"
+    trip, sequence = ("vehicletrip", "calendar_date"), "transit_stop_sequence"
     reports = drop_incomplete(timed, [*trip, sequence, "transit_stop"])
-    roles = reports.withColumn("ends_link", F.explode(F.lit([False, True])))
-    report, ends_link = F.struct(LATENESS, "transit_stop"), F.col("ends_link")
-    links = roles.groupBy(F.col(sequence) - ends_link.cast("bigint"), *trip).agg(
-        F.min(F.when(~ends_link, report)).alias("start"), F.min(F.when(ends_link, report)).alias("end")
-    )
+    offset = F.pmod(F.col(sequence).cast("bigint"), _LINKS_PER_LEG)
+    places = F.when(offset == 0, F.lit([0, _LINKS_PER_LEG])).otherwise(F.array(offset))
+    report, place = F.struct(LATENESS, "transit_stop"), F.col("place")
+    stops = [f"stop_{at}" for at in range(_LINKS_PER_LEG + 1)]
+    legs = reports.withColumn("place", F.explode(places)).groupBy(*trip, F.col(sequence) - place).agg(
+        *(F.min(F.when(place == at, report)).alias(stop) for at, stop in enumerate(stops))
+    )
+    links = legs.select(F.stack(F.lit(_LINKS_PER_LEG), *chain.from_iterable(pairwise(stops))).alias("start", "end"))
     passes = drop_incomplete(links, ["start", "end"]).select(
         F.col("start.transit_stop").alias("from_stop"),
         F.col("end.transit_stop").alias("to_stop"),
